@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlytics.functions import paths
+from flowlytics.functions.arrays import with_following
 from flowlytics.functions.dates import MICROS, local_day, micros_between, parse_day_argument
 from flowlytics.operators.absorption import success_probabilities
 from flowlytics.operators.definitions import node_depths
 from flowlytics.operators.ordering import exact_medians
 from flowlytics.operators.skew import join_null_safe
+from flowlytics.operators.steps import moves_between_visits
 from flowlytics.operators.versions import latest_runs
 from flowlytics.sources.tables import read_table
 
@@ -89,11 +91,9 @@ def flow_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transitions(versions: DataFrame) -> DataFrame:
     """Per flow and pair of consecutive nodes: the moves, their share and their mean duration."""
-    moves = latest_runs(versions, "flow_uuid", "path").select(
-        "id", "flow_uuid", F.inline(paths.moves(F.col("path")))
-    )
     counts = (
-        moves.dropna(subset=["from_node", "to_node"])
+        moves_between_visits(latest_runs(versions, "flow_uuid", "path"))
+        .dropna(subset=["from_node", "to_node"])
         .groupBy("flow_uuid", "from_node", "to_node")
         .agg(
             F.count("*").alias("moves"),
@@ -199,11 +199,14 @@ def flow_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observed_moves(versions: DataFrame) -> DataFrame:
     """The finished runs as one Markov chain per flow, for ``success_probabilities``."""
-    runs = latest_runs(versions, "flow_uuid", "exit_type", paths.route(F.col("path")).alias("node"))
-    finished = runs.dropna(subset=["flow_uuid", "exit_type", "node"])
-    # The list of next nodes is one shorter, so the last visit is paired with null.
-    steps = finished.withColumn("target", F.slice("node", 2, F.size("node"))).select(
-        F.col("flow_uuid").alias("chain"), "exit_type", F.inline(F.arrays_zip("node", "target"))
+    runs = latest_runs(
+        versions,
+        F.col("flow.uuid").alias("chain"),
+        "exit_type",
+        paths.route(F.col("path")).alias("route"),
+    )
+    steps = runs.dropna(subset=["chain", "exit_type"]).select(
+        "chain", "exit_type", F.inline(with_following(F.col("route"))).alias("node", "target")
     )
     succeeds = F.col("target").isNull() & (F.col("exit_type") == "completed")
     return steps.groupBy("chain", "node", "target").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlytics.functions.dates import parse_typed_date
-from flowlytics.functions.json_values import is_object, json_type, members
+from flowlytics.functions.json_values import accept_repeated_keys, is_object, json_type, members
 from flowlytics.functions.text import empty_if_null, is_filled, matches, null_if_empty
 from flowlytics.operators.definitions import defined_flows
 from flowlytics.operators.membership import memberships
@@ -115,6 +115,7 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_shapes(pages: DataFrame) -> DataFrame:
     """Per endpoint, top-level key and JSON type: how many records have it, and since when."""
+    accept_repeated_keys(pages.sparkSession)
     shape = ["endpoint", "record_key", "json_type"]
     counts = (
         pages.withColumn("record", F.explode(page_results(F.col("body"))))

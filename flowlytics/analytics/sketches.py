@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from flowlytics.functions.dates import MICROS, local_month
 from flowlytics.functions.messages import is_incoming
-from flowlytics.functions.paths import moves
 from flowlytics.functions.text import is_filled, lower_ascii, strip
+from flowlytics.operators.steps import moves_between_visits
 from flowlytics.operators.versions import distinct_messages, latest_runs
 from flowlytics.sinks.files import replace_parquet
 from flowlytics.sources.tables import read_table
@@ -59,8 +59,7 @@ def approx_active_contacts(
 
 def stay_quantiles(versions: DataFrame) -> DataFrame:
     """Per flow and node: the number of timed stays and their median, 90th and 99th percentile."""
-    runs = latest_runs(versions, "flow_uuid", "path")
-    stays = runs.select("flow_uuid", F.inline(moves(F.col("path"))))
+    stays = moves_between_visits(latest_runs(versions, "flow_uuid", "path"))
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("micros", list(quantiles.values()), QUANTILE_ACCURACY)
     return (

@@ -1,5 +1,6 @@
 WITH per_clinic AS (
-    SELECT arm, count(DISTINCT contact_uuid) AS people, count(*) AS n, count(*) FILTER (responded) AS r
+    SELECT arm, count(DISTINCT contact_uuid) AS people, count(*) AS n,
+           count(*) FILTER (responded) AS r
     FROM {{study_contacts}} JOIN {{latest_runs}} USING (contact_uuid)
     GROUP BY arm, clues
 ), rated AS (

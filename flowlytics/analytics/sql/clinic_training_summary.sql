@@ -8,6 +8,7 @@ WITH reports AS (
 SELECT clues, count(*) AS sessions, count(*) FILTER (se_hizo = '1') AS held,
        count(*) FILTER (problemas_senal = '1') AS signal_problems,
        sum(num_asistentes)::BIGINT AS attendance, sum(num_altas)::BIGINT AS signups,
-       sum(num_celulares)::BIGINT AS phones_delivered, signups / nullif(attendance, 0) AS signup_rate,
+       sum(num_celulares)::BIGINT AS phones_delivered,
+       signups / nullif(attendance, 0) AS signup_rate,
        (SELECT count(*) FROM contacts WHERE fields['ext_clues'] = clues) AS enrolled
 FROM counted GROUP BY clues

@@ -1,6 +1,7 @@
 WITH cohorts AS (
     SELECT uuid AS contact_uuid,
-           date_trunc('month', make_timestamp(epoch_us(created_on)) - to_hours(6))::DATE AS cohort_month,
+           date_trunc('month', make_timestamp(epoch_us(created_on)) - to_hours(6))::DATE
+               AS cohort_month,
            count(*) OVER (PARTITION BY cohort_month) AS cohort_size
     FROM contacts
 )

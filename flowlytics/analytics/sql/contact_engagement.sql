@@ -3,7 +3,8 @@ WITH activity AS (
     UNION ALL BY NAME
     SELECT contact_uuid, direction, has_failed, created_on AS written_on FROM {{distinct_messages}}
 )
-SELECT uuid AS contact_uuid, count(responded) AS runs, count(*) FILTER (responded) AS responded_runs,
+SELECT uuid AS contact_uuid, count(responded) AS runs,
+       count(*) FILTER (responded) AS responded_runs,
        count(*) FILTER (exit_type = 'completed') AS completed_runs,
        count(*) FILTER (direction = 'in') AS messages_in,
        count(*) FILTER (direction = 'out') AS messages_out,

@@ -4,7 +4,8 @@ WITH cells AS (
     FROM roster_rows
 )
 SELECT *,
-       CASE WHEN regexp_full_match(cell, '\d\d?/\d\d?/\d{4}') AND cell[-4:] BETWEEN '1900' AND '2999'
+       CASE WHEN regexp_full_match(cell, '\d\d?/\d\d?/\d{4}')
+                 AND cell[-4:] BETWEEN '1900' AND '2999'
             THEN try_strptime(cell, '%d/%m/%Y')::DATE END AS parsed,
        strftime(parsed, '%d-%m-%Y') AS dashed,
        (parsed || ' 06:00:00+00')::TIMESTAMPTZ AS day_start,

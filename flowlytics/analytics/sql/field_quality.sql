@@ -2,7 +2,8 @@ WITH cells AS (
     SELECT unnest(map_keys(fields)) AS key, nullif(unnest(map_values(fields)), '') AS value
     FROM contacts
 )
-SELECT key AS field_key, value_type, count(value) AS filled, count(DISTINCT value) AS distinct_values,
+SELECT key AS field_key, value_type, count(value) AS filled,
+       count(DISTINCT value) AS distinct_values,
        filled / nullif((SELECT count(*) FROM contacts), 0) AS fill_rate,
        count(value) FILTER (CASE value_type
            WHEN 'numeric' THEN NOT regexp_full_match(value, '-?\d+(\.\d+)?')

@@ -14,6 +14,7 @@ WITH RECURSIVE definitions AS {{last_definitions}}, exits AS (
 )
 SELECT flow_uuid, node, depth, count(DISTINCT id) AS runs
 FROM (SELECT DISTINCT flow_uuid, node FROM exits WHERE node IS NOT NULL)
-LEFT JOIN (SELECT flow_uuid, node, min(depth) AS depth FROM walks GROUP BY ALL) USING (flow_uuid, node)
+LEFT JOIN (SELECT flow_uuid, node, min(depth) AS depth
+    FROM walks GROUP BY ALL) USING (flow_uuid, node)
 LEFT JOIN {{latest_visits}} USING (flow_uuid, node)
 GROUP BY ALL

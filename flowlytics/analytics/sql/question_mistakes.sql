@@ -1,5 +1,6 @@
 WITH visits AS (
-    SELECT *, lead(node, 2) OVER (PARTITION BY id ORDER BY position) AS two_later FROM {{latest_visits}}
+    SELECT *, lead(node, 2) OVER (PARTITION BY id ORDER BY position) AS two_later
+    FROM {{latest_visits}}
 ), questions AS (
     SELECT id, flow_uuid, node, count(*) FILTER (node = two_later) AS mistakes
     FROM visits SEMI JOIN {{latest_answer_entries}} USING (id, node) GROUP BY ALL

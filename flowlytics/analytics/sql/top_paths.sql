@@ -3,7 +3,8 @@ WITH routes AS (
     FROM {{latest_visits}} WHERE node IS NOT NULL GROUP BY ALL
 )
 SELECT flow_uuid,
-       row_number() OVER (PARTITION BY flow_uuid ORDER BY count(*) DESC, route)::INTEGER AS route_rank,
+       row_number() OVER (PARTITION BY flow_uuid ORDER BY count(*) DESC, route)::INTEGER
+           AS route_rank,
        route, count(*) AS runs, count(*) FILTER (exit_type = 'completed') AS completed
 FROM routes GROUP BY flow_uuid, route
 QUALIFY route_rank <= 5

@@ -11,6 +11,12 @@ def count_of(collection: Column | str) -> Column:
     return F.greatest(F.size(collection), F.lit(0))
 
 
+def with_following(items: Column, distance: int = 1) -> Column:
+    """Each item as ``this``, paired with the one ``following`` it; null beyond the end."""
+    later = F.slice(items, distance + 1, count_of(items))
+    return F.arrays_zip(items.alias("this"), later.alias("following"))
+
+
 def names_that_hold(conditions: Mapping[str, Column]) -> Column:
     """The list of the names whose condition is true, in the mapping's order."""
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))

@@ -12,6 +12,9 @@ HOUR = 3600
 DAY = 24 * HOUR
 MICROS = 1_000_000
 
+# In microseconds since the epoch, later than any instant.
+NEVER = 2**63 - 1
+
 _TYPED_DATE = "([0-9]{1,2})/([0-9]{1,2})/(19[0-9]{2}|2[0-9]{3})"
 _SERVER_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z"
 

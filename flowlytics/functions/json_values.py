@@ -1,6 +1,6 @@
 """Strict JSON parsing and lenient typing, on Spark's variant type."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -10,6 +10,11 @@ from flowlytics.functions.dates import parse_server_time
 _END_MARK = "end of the document"
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session parse objects that repeat a key, which are valid JSON; the last one wins."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_document(text: Column) -> Column:
     """The variant of a text that is one JSON value and nothing more; otherwise null.
 
@@ -55,7 +60,7 @@ def json_type(value: Column) -> Column:
 
 
 def localized_text(message: Column, language: str) -> Column:
-    """The translation in ``language`` if the message is a JSON object with one, else the message."""
+    """The text in ``language`` if the message is a JSON object with one, else the message."""
     translation = F.try_element_at(members(parse_document(message)), F.lit(language))
     return F.coalesce(evaluate_once(translation, lambda found: _exactly(found, "STRING")), message)
 

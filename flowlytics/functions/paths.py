@@ -3,8 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flowlytics.functions.arrays import count_of, evaluate_once
-from flowlytics.functions.dates import micros_between
+from flowlytics.functions.arrays import with_following
 
 
 def route(path: Column) -> Column:
@@ -22,22 +21,10 @@ def last_node(path: Column) -> Column:
     return F.try_element_at(path["node"], F.lit(-1))
 
 
-def first_visits(path: Column) -> Column:
-    """One ``(node, untimed, time)`` per distinct node, with its earliest known time."""
-    visits = F.transform(
-        F.filter(path, lambda visit: visit["node"].isNotNull()),
-        lambda visit: F.struct(
-            visit["node"].alias("node"),
-            visit["time"].isNull().alias("untimed"),
-            visit["time"].alias("time"),
-        ),
-    )
-    return evaluate_once(
-        F.sort_array(visits),
-        lambda ordered: F.filter(
-            ordered, lambda visit, at: ~visit["node"].eqNullSafe(F.get(ordered, at - 1)["node"])
-        ),
-    )
+def visits_by_time(path: Column) -> Column:
+    """The visits that have a time, earliest first. A node's first entry is its first visit."""
+    visits = F.arrays_zip(path["time"].alias("time"), path["node"].alias("node"))
+    return F.sort_array(F.filter(visits, lambda visit: visit["time"].isNotNull()))
 
 
 def retried_nodes(path: Column) -> Column:
@@ -45,27 +32,10 @@ def retried_nodes(path: Column) -> Column:
 
     That is the trace of an answer that wasn't understood: question, error message, question.
     """
-    return F.filter(path, lambda visit, at: visit["node"] == F.get(path, at + 2)["node"])["node"]
+    pairs = with_following(path["node"], distance=2)
+    return F.filter(pairs, lambda pair: pair["this"] == pair["following"])["this"]
 
 
 def mistakes_at(node: Column, retried: Column) -> Column:
     """How often ``node`` occurs among the ``retried_nodes`` of its run."""
     return F.size(retried) - F.size(F.array_remove(retried, node))
-
-
-def moves(path: Column) -> Column:
-    """One ``(from_node, to_node, micros)`` per pair of adjacent visits.
-
-    ``micros`` is null where a time is unknown or the clock went backwards.
-    """
-
-    def move(visit: Column, at: Column) -> Column:
-        following = F.get(path, at + 1)
-        micros = micros_between(visit["time"], following["time"])
-        return F.struct(
-            visit["node"].alias("from_node"),
-            following["node"].alias("to_node"),
-            F.when(micros >= 0, micros).alias("micros"),
-        )
-
-    return F.transform(F.slice(path, 1, F.greatest(count_of(path) - 1, F.lit(0))), move)

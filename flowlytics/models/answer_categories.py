@@ -34,7 +34,7 @@ _CUES = {
 
 
 def predicted_categories(versions: DataFrame, cutoff: datetime) -> DataFrame:
-    """The ``predicted`` category of each categorised answer of the runs created from ``cutoff`` on."""
+    """The ``predicted`` category of each categorised answer in runs created from ``cutoff`` on."""
     answers = all_answers(versions, "created_on")
     examples = materialize(
         answers.where(is_filled("value") & F.col("category").isNotNull()).select(
@@ -63,11 +63,12 @@ def classify_answers(
 
 def _with_cues(answers: DataFrame) -> DataFrame:
     words_as_letters = F.regexp_replace("text", r"\p{L}+", "a")
+    digits_as_nines = F.regexp_replace(words_as_letters, "[0-9]", "9")
     parts = {
         "label": F.lower("label"),
         "text": F.col("text"),
         "first_word": F.regexp_extract("text", r"[\p{L}\p{N}/]+", 0),
-        "shape": F.regexp_replace(F.regexp_replace(words_as_letters, "[0-9]", "9"), "a[^9]*a", "aa"),
+        "shape": F.regexp_replace(digits_as_nines, "a[^9]*a", "aa"),
     }
     cues = (
         F.struct(

@@ -41,7 +41,8 @@ def failure_scores(messages: DataFrame, cutoff: datetime) -> DataFrame:
             (F.col("created_on") < instant(cutoff)).alias("is_training"),
         )
     )
-    line, channel = (Window.partitionBy(key).orderBy("slot") for key in ("contact_uuid", "channel_uuid"))
+    line = Window.partitionBy("contact_uuid").orderBy("slot")
+    channel = Window.partitionBy("channel_uuid").orderBy("slot")
     line_spans = {
         "line_ever": line.rowsBetween(Window.unboundedPreceding, -1),
         "line_lately": line.rowsBetween(-3, -1),

@@ -60,7 +60,7 @@ def _with_flow_rates(runs: DataFrame) -> DataFrame:
 def _with_contact_records(runs: DataFrame, contacts: DataFrame) -> DataFrame:
     """Add ``contact_lean`` and ``arm_groups``.
 
-    A training run is left out of its own contact's record, or the model would read the answer there.
+    A training run is left out of its own contact's record, which would give away its outcome.
     """
     expected = 1 / (1 + F.exp(-F.col("flow_odds")))
     shares = {
@@ -75,10 +75,11 @@ def _with_contact_records(runs: DataFrame, contacts: DataFrame) -> DataFrame:
         }
     )
     arm_groups = F.array_intersect("groups.name", F.lit(list(ARM_GROUPS))).alias("arm_groups")
+    arms = contacts.select(F.col("uuid").alias("contact_uuid"), arm_groups)
     records = (
         weighed.groupBy("contact_uuid")
         .agg(*(F.sum(name).alias(f"all_{name}") for name in shares))
-        .join(contacts.select(F.col("uuid").alias("contact_uuid"), arm_groups), "contact_uuid", "left")
+        .join(arms, "contact_uuid", "left")
     )
     surprise, evidence = ((F.col(f"all_{name}") - F.col(name)).cast("double") for name in shares)
     joined = join_salted(weighed, records, ["contact_uuid"], "left", split_left_by="id")

@@ -25,7 +25,10 @@ def engagement_segments(engagement: DataFrame, segments: int, seed: int = 1) ->
     points = materialize(contacts.groupBy(*_COUNTS).agg(F.count("*").alias("weight")))
     centres = [[0.0] * len(_COUNTS)]
     if not points.isEmpty():
-        model = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=1e-3)
+        # Only the row solver copes with fewer distinct points than segments.
+        model = KMeans(
+            k=segments, weightCol="weight", solver="row", maxIter=60, tol=5e-3, seed=seed
+        )
         fitted = model.fit(points.withColumn("features", array_to_vector(F.array(*_coordinates()))))
         centres = sorted((centre.tolist() for centre in fitted.clusterCenters()), key=sum)
     centres, means = _fill_segments(points, centres, segments)

@@ -10,34 +10,40 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlytics.operators.skew import join_lookup, join_salted
+from flowlytics.operators.skew import join_lookup
 from flowlytics.storage import materialize
 
 # Tasks receive this module's code, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_RESULT = "chain string, node string, visits long, probability double"
+_NODE = ["chain", "node"]
+_SOLUTION = "chain string, node string, probability double"
 
 
-def success_probabilities(
-    moves: DataFrame, most_nodes_per_task: int = 3000, tolerance: float = 1e-12
-) -> DataFrame:
-    """One row per chain and node, with its ``visits`` and its ``probability`` of success.
+def success_probabilities(moves: DataFrame, most_nodes_per_task: int = 3000) -> DataFrame:
+    """One row per chain and node, with its ``visits`` and its exact ``probability`` of success.
 
-    A chain of up to ``most_nodes_per_task`` nodes is one small linear system, solved directly in a
-    task. Larger chains are iterated across the cluster until they are within ``tolerance``.
+    A chain of up to ``most_nodes_per_task`` nodes is one small linear system, solved in a task. A
+    larger one is first shrunk to that size across the cluster, by bypassing nodes; their chances
+    then follow from those of the nodes that they lead to.
     """
-    moves = materialize(moves)
-    sizes = moves.groupBy("chain").agg(F.count_distinct("node").alias("nodes"))
-    large = sizes.where(F.col("nodes") > most_nodes_per_task)
-    if large.isEmpty():
-        return moves.groupBy("chain").applyInPandas(_solve, _RESULT)
-    small_chains = join_lookup(moves, large, ["chain"], "anti").groupBy("chain")
-    iterated = _iterate(join_lookup(moves, large, ["chain"], "semi"), tolerance)
-    return small_chains.applyInPandas(_solve, _RESULT).unionByName(iterated)
+    moves = remaining = materialize(moves)
+    bypassed = []
+    while not (large := _chains_over(remaining, most_nodes_per_task)).isEmpty():
+        # Staying at a node changes nothing about where a walk ends.
+        remaining = remaining.where(~F.col("node").eqNullSafe(F.col("target")))
+        in_large = join_lookup(remaining, large, ["chain"], "semi")
+        leaving = materialize(in_large.join(_least_linked(in_large, len(bypassed)), _NODE))
+        remaining = materialize(_bypass(remaining, leaving))
+        bypassed.append(leaving)
+
+    solved = remaining.groupBy("chain").applyInPandas(_solve, _SOLUTION)
+    for leaving in reversed(bypassed):
+        solved = materialize(solved.union(_mean_of_targets(leaving, solved)))
+    return moves.groupBy(*_NODE).agg(F.sum("moves").alias("visits")).join(solved, _NODE)
 
 
 def _solve(moves: pd.DataFrame) -> pd.DataFrame:
@@ -56,33 +62,46 @@ def _solve(moves: pd.DataFrame) -> pd.DataFrame:
     system = (np.diag(nodes["moves"]) - counts)[np.ix_(hopeful, hopeful)]
     probability = np.zeros(len(nodes))
     probability[hopeful] = np.linalg.solve(system, nodes["successes"].to_numpy()[hopeful])
-    solved = nodes.assign(visits=nodes["moves"], probability=probability.clip(0, 1))
-    return solved[["chain", "node", "visits", "probability"]]
+    return nodes[["chain", "node"]].assign(probability=probability.clip(0, 1))
+
+
+def _chains_over(moves: DataFrame, nodes: int) -> DataFrame:
+    sizes = moves.groupBy("chain").agg(F.count_distinct("node").alias("nodes"))
+    return sizes.where(F.col("nodes") > nodes)
 
 
-def _iterate(moves: DataFrame, tolerance: float) -> DataFrame:
-    """Follow all walks one move further per pass.
+def _least_linked(moves: DataFrame, seed: int) -> DataFrame:
+    """The nodes with fewer links than all their neighbours, ties broken at random.
 
-    ``undecided`` is the chance that a walk is still going, which bounds the error of
-    ``probability``.
+    No two of them are linked, so all can be bypassed at once, and doing so adds the fewest links.
     """
-    moves = materialize(moves)
-    state = moves.select("chain", "node").distinct()
-    state = state.withColumns({"probability": F.lit(0.0), "undecided": F.lit(1.0)})
-    visits = F.sum("moves")
-
-    def onward(name: str):
-        return F.sum(F.col("moves") * F.coalesce(name, F.lit(0.0)))
-
-    while True:
-        ahead = state.select("chain", F.col("node").alias("target"), "probability", "undecided")
-        stepped = join_salted(moves, ahead, ["chain", "target"], "left", split_left_by="node")
-        state = materialize(
-            stepped.groupBy("chain", "node").agg(
-                visits.alias("visits"),
-                ((F.sum("successes") + onward("probability")) / visits).alias("probability"),
-                (onward("undecided") / visits).alias("undecided"),
-            )
-        )
-        if state.where(F.col("undecided") > tolerance).isEmpty():
-            return state.drop("undecided")
+    links = moves.select("chain", "node", "target")
+    links = links.union(links.select("chain", "target", "node")).dropna(subset="node")
+    rank = F.struct(F.count("target"), F.xxhash64(F.lit(seed), "node"))
+    ranks = links.groupBy(*_NODE).agg(rank).toDF("chain", "target", "rank")
+    compared = join_lookup(links, ranks, ["chain", "target"]).groupBy(*_NODE)
+    is_least = F.coalesce(rank < F.min("rank"), F.lit(True))
+    return compared.agg(is_least.alias("is_least")).where("is_least").select(*_NODE)
+
+
+def _bypass(moves: DataFrame, leaving: DataFrame) -> DataFrame:
+    """Replace each move into a node of ``leaving`` by that node's own moves, in proportion."""
+    total = F.sum("moves").over(Window.partitionBy(*_NODE))
+    onward = leaving.select(
+        "chain", "node", "target", F.col("moves") / total, F.col("successes") / total
+    ).toDF("chain", "target", "next", "share", "success_share")
+    kept = moves.join(leaving.select(*_NODE), _NODE, "anti")
+    target = F.when(F.col("share").isNull(), F.col("target")).otherwise(F.col("next"))
+    rerouted = F.coalesce(F.col("moves") * F.col("share"), "moves")
+    successes = F.coalesce(F.col("moves") * F.col("success_share"), "successes")
+    return (
+        join_lookup(kept, onward, ["chain", "target"])
+        .groupBy(*_NODE, target.alias("target"))
+        .agg(F.sum(rerouted).alias("moves"), F.sum(successes).alias("successes"))
+    )
+
+
+def _mean_of_targets(moves: DataFrame, solved: DataFrame) -> DataFrame:
+    ahead = join_lookup(moves, solved.toDF("chain", "target", "ahead"), ["chain", "target"])
+    worth = F.coalesce(F.col("moves") * F.col("ahead"), "successes")
+    return ahead.groupBy(*_NODE).agg((F.sum(worth) / F.sum("moves")).alias("probability"))

@@ -1,15 +1,17 @@
 """Connected components by randomised contraction.
 
 In each pass every node merges into the neighbour, or itself, with the least hash. The graph loses
-a constant share of its nodes whatever its shape, so a chain of any length takes a logarithmic number
-of passes and all passes together cost a few times the first. See Bögeholz, Brand and Todor,
-"In-database connected component analysis" (2020).
+a constant share of its nodes whatever its shape, so any chain takes a logarithmic number of passes
+and all passes together cost a few times the first. See Bögeholz, Brand and Todor, "In-database
+connected component analysis" (2020).
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlytics.operators.skew import join_salted
+from flowlytics.operators.skew import hot_key_rows, join_salted
 from flowlytics.storage import materialize
 
 
@@ -19,35 +21,47 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named after one of its nodes.
     """
     edges = _both_ways(links)
-    passes = []
-    while not edges.isEmpty():
+    passes: list[_Pass] = []
+    while size := edges.count():
         merges = _merges(edges, seed=len(passes))
-        passes.append(merges)
-        edges = _both_ways(_rename(_rename(edges, merges, "a", "b"), merges, "b", "a"))
+        passes.append(_Pass(merges, is_small=size <= hot_key_rows(links.sparkSession)))
+        edges = _both_ways(passes[-1].rename(passes[-1].rename(edges, "a"), "b"))
+
+    # Traced back from the last pass, every join is only as large as the graph was at the time.
+    traced = passes.pop() if passes else _Pass(edges.toDF("node", "component"), is_small=True)
+    for earlier in reversed(passes):
+        traced = _Pass(traced.rename(earlier.merges, "component"), earlier.is_small)
+    return traced.merges
+
+
+@dataclass(frozen=True)
+class _Pass:
+    """The ``(node, component)`` merges of one pass, and whether they were counted to be few."""
 
-    components = passes.pop() if passes else edges.toDF("node", "component")
-    for merges in reversed(passes):
-        later = components.toDF("component", "final")
-        traced = join_salted(merges, later, ["component"], "left", split_left_by="node")
-        components = traced.select("node", F.coalesce("final", "component").alias("component"))
-    return components
+    merges: DataFrame
+    is_small: bool
+
+    def rename(self, pairs: DataFrame, end: str) -> DataFrame:
+        """Replace one of the two columns of ``pairs`` by what its nodes merged into."""
+        merged = self.merges.toDF(end, "merged")
+        if self.is_small:
+            joined = pairs.join(F.broadcast(merged), end, "left")
+        else:
+            [other_end] = pairs.drop(end).columns
+            joined = join_salted(pairs, merged, [end], "left", split_left_by=other_end)
+        return joined.withColumn(end, F.coalesce("merged", end)).select(*pairs.columns)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
     directions = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return materialize(links.where(F.col("a") != F.col("b")).select(F.inline(directions)).distinct())
+    edges = links.where(F.col("a") != F.col("b")).select(F.inline(directions))
+    return materialize(edges.distinct())
 
 
 def _merges(edges: DataFrame, seed: int) -> DataFrame:
-    """The node that each node merges into in this pass."""
     ends = (
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
         for end in ("a", "b")
     )
     target = F.min(F.least(*ends))["node"]
     return materialize(edges.groupBy(F.col("a").alias("node")).agg(target.alias("component")))
-
-
-def _rename(edges: DataFrame, merges: DataFrame, end: str, other_end: str) -> DataFrame:
-    joined = join_salted(edges, merges.toDF(end, "component"), [end], split_left_by=other_end)
-    return joined.select(F.col("component").alias(end), other_end)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlytics.functions.arrays import evaluate_once
-from flowlytics.functions.json_values import localized_text
+from flowlytics.functions.json_values import accept_repeated_keys, localized_text
 from flowlytics.operators.versions import first_per_key
 from flowlytics.programme import LANGUAGE
 
@@ -22,6 +22,7 @@ def current_definitions(responses: DataFrame) -> DataFrame:
 
 def action_nodes(responses: DataFrame, language: str = LANGUAGE) -> DataFrame:
     """One row per flow and action node, with the ``type`` and ``text`` of its first action."""
+    accept_repeated_keys(responses.sparkSession)
     action_sets = current_definitions(responses).select(
         "flow_uuid", F.posexplode("action_sets").alias("position", "action_set")
     )

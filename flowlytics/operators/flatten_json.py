@@ -7,6 +7,7 @@ recurse. Pages are independent, so they stream through Arrow batches without a s
 import json
 import sys
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,29 +20,28 @@ _CELLS_PER_BATCH = 50_000
 
 
 def flatten_pages(pages: DataFrame) -> DataFrame:
-    """One ``(page_id, position, column_name, cell)`` per scalar of each record of a readable page.
+    """One ``(page_id, position, cells)`` per record of a readable page; ``cells`` is a map.
 
     Names are built as in ``flatten``, and the later of two scalars with one name wins. Numbers and
     booleans stay as written; JSON null is a null cell.
     """
-    schema = "page_id long, position int, column_name string, cell string"
+    schema = "page_id long, position int, cells map<string, string>"
     return pages.select("page_id", "body").dropna().mapInArrow(_flatten_batches, schema)
 
 
 def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    columns = page_ids, positions, names, texts = [], [], [], []
+    records, cell_count = [], 0
     for batch in batches:
         for page_id, body in zip(batch["page_id"].to_pylist(), batch["body"], strict=True):
             for position, record in enumerate(_results(body.as_py())):
-                cells = _cells(record) if isinstance(record, dict) else {}
-                page_ids += [page_id] * len(cells)
-                positions += [position] * len(cells)
-                names += cells.keys()
-                texts += cells.values()
-            if len(names) >= _CELLS_PER_BATCH:
-                yield _as_batch(*columns)
-                columns = page_ids, positions, names, texts = [], [], [], []
-    yield _as_batch(*columns)
+                if isinstance(record, dict):
+                    records.append((page_id, position, cells := _cells(record)))
+                    cell_count += len(cells) + 1
+            if cell_count >= _CELLS_PER_BATCH:
+                yield _as_batch(records)
+                records, cell_count = [], 0
+    if records:
+        yield _as_batch(records)
 
 
 def _results(body: str) -> list:
@@ -79,13 +79,17 @@ def _cells(record: dict) -> dict[str, str | None]:
     return cells
 
 
-def _as_batch(page_ids: list, positions: list, names: list, texts: list) -> pa.RecordBatch:
+def _as_batch(records: list[tuple[int, int, dict]]) -> pa.RecordBatch:
+    page_ids, positions, cells = zip(*records, strict=True)
     return pa.record_batch(
         {
             "page_id": pa.array(page_ids, pa.int64()),
             "position": pa.array(positions, pa.int32()),
-            "column_name": _as_strings(names),
-            "cell": _as_strings(texts),
+            "cells": pa.MapArray.from_arrays(
+                list(accumulate(map(len, cells), initial=0)),
+                _as_strings(list(chain.from_iterable(cells))),
+                _as_strings(list(chain.from_iterable(map(dict.values, cells)))),
+            ),
         }
     )
 

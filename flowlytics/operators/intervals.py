@@ -10,10 +10,9 @@ logarithmic number of blocks. No step depends on how many rows one key has.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlytics.functions.dates import NEVER
 from flowlytics.operators.ordering import number_rows
 
-_NEVER = 2**63 - 1
-
 # At equal times an interval opens before the instants and closes after them: both ends count.
 _OPENS, _INSTANT, _CLOSES = 0, 1, 2
 
@@ -53,7 +52,7 @@ def _instant_events(instants: DataFrame, key: str) -> DataFrame:
 
 
 def _interval_events(intervals: DataFrame, key: str) -> DataFrame:
-    start, end = F.unix_micros("start"), F.coalesce(F.unix_micros("end"), F.lit(_NEVER))
+    start, end = F.unix_micros("start"), F.coalesce(F.unix_micros("end"), F.lit(NEVER))
     interval = F.struct(start.alias("start"), "id", end.alias("end"), "label")
     ends = F.create_map(F.lit(_OPENS), start, F.lit(_CLOSES), end)
     return intervals.where(F.col(key).isNotNull() & (start <= end)).select(

@@ -58,7 +58,7 @@ def clinic_code() -> Column:
 
 
 def study_contacts(contacts: DataFrame, clinics: DataFrame) -> DataFrame:
-    """The contacts of clinics that are listed in exactly one study arm, with ``clues`` and ``arm``."""
+    """The contacts of the clinics listed in exactly one study arm, with ``clues`` and ``arm``."""
     arms = (
         clinics.where(is_filled("clues") & F.col("cl_treatmentarm").isin(*STUDY_ARMS))
         .groupBy("clues")
@@ -78,7 +78,9 @@ def flows_by_name(flows: DataFrame, listings: Sequence[str] = STORED_THEN_LIVE)
     )
 
 
-def find_flow(flows: DataFrame, name: str, listings: Sequence[str] = STORED_THEN_LIVE) -> str | None:
+def find_flow(
+    flows: DataFrame, name: str, listings: Sequence[str] = STORED_THEN_LIVE
+) -> str | None:
     """The uuid of the flow with this name, or None."""
     found = flows_by_name(flows, listings).where(F.col("flow_name") == name).first()
     return found and found["flow_uuid"]

@@ -73,7 +73,8 @@ def add_neighbours(
 
     def nearest(name: str, group: Sequence[str], along: str) -> Column:
         behind = Window.partitionBy(*group).orderBy(directions[name](along))
-        return F.last(name, ignorenulls=True).over(behind.rowsBetween(Window.unboundedPreceding, -1))
+        strictly_behind = behind.rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(name, ignorenulls=True).over(strictly_behind)
 
     def outermost(name: str) -> Column:
         pick = F.max_by if directions[name] is F.asc else F.min_by

@@ -51,7 +51,9 @@ def enrolment_upload(roster: DataFrame, clinics: DataFrame, contacts: DataFrame)
 def arm_upload(roster: DataFrame, clinics: DataFrame, contacts: DataFrame, day: str) -> DataFrame:
     """The upload of the roster that gives people their clinic, file number and study arm."""
     with_arms = attach_arms(roster, clinics)
-    return roster_upload(with_arms, contacts, programme.ARM_FIELDS, programme.ARM_GROUPS, F.lit(day))
+    return roster_upload(
+        with_arms, contacts, programme.ARM_FIELDS, programme.ARM_GROUPS, F.lit(day)
+    )
 
 
 def recovery_upload(roster: DataFrame, contacts: DataFrame, day: str) -> DataFrame:

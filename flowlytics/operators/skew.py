@@ -8,7 +8,7 @@ own per-key summary. These helpers cover the gap.
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A key with more rows than this setting gives is split over several tasks.
@@ -19,6 +19,11 @@ DEFAULT_HOT_KEY_ROWS = 250_000
 _MOST_HOT_KEYS = 1000
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """How many rows of one key a single task may be given."""
+    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -55,6 +60,7 @@ def join_salted(
     that column, and their partners are repeated once per share. Other keys are joined as usual.
     """
     salts = []
+    right = right.dropna(subset=list(keys))
     if split_left_by and (salted := _salt(left, right, keys, split_left_by, "_left_salt")):
         left, right = salted
         salts.append("_left_salt")
@@ -71,8 +77,7 @@ def _salt(
     dealt: DataFrame, repeated: DataFrame, keys: Sequence[str], split_by: str, salt: str
 ) -> tuple[DataFrame, DataFrame] | None:
     """Both sides with a ``salt`` column that is 0 for ordinary keys; None if no key is hot."""
-    settings = dealt.sparkSession.conf
-    share_size = int(settings.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    share_size = hot_key_rows(dealt.sparkSession)
     key_hash = F.xxhash64(*keys)
     hot = (
         dealt.groupBy(key_hash.alias("key_hash"))
@@ -84,7 +89,7 @@ def _salt(
     if not hot:
         return None
     is_hot = key_hash.isin([row["key_hash"] for row in hot])
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    tasks = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = F.lit(min(ceil(hot[0]["count"] / share_size), 2 * tasks))
     own_share = F.when(is_hot, F.pmod(F.hash(split_by), shares) + 1).otherwise(0)
     all_shares = F.when(is_hot, F.sequence(F.lit(1), shares)).otherwise(F.array(F.lit(0)))

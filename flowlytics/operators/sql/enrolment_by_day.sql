@@ -1,12 +1,14 @@
 -- What each row of the enrolment roster leads to, with its day of entry.
 WITH patches AS (
     SELECT date, row_id, urn, contact_uuid, nullif(rp_name, '') AS rp_name,
-           if(rp_duedate IN ('', 'a punto') OR length(rp_duedate) > 10, NULL, rp_duedate) AS rp_duedate,
+           if(rp_duedate IN ('', 'a punto') OR length(rp_duedate) > 10, NULL, rp_duedate)
+               AS rp_duedate,
            nullif(rp_ispregnant, '') AS rp_ispregnant,
            nullif(rp_isaux_decl, '') AS rp_isaux_decl,
            nullif(rp_isvocal_decl, '') AS rp_isvocal_decl,
            nullif(rp_isbeneficiary, '') AS rp_isbeneficiary,
-           if(rp_apptdate IN ('', 'a punto') OR length(rp_apptdate) > 10, NULL, rp_apptdate) AS rp_apptdate,
+           if(rp_apptdate IN ('', 'a punto') OR length(rp_apptdate) > 10, NULL, rp_apptdate)
+               AS rp_apptdate,
            nullif(ext_clues, '') AS ext_clues, arm AS ext_cl_treatmentarm
     FROM {{matched_roster_with_arms}} WHERE sheet = 'enrol'
 )

@@ -10,7 +10,9 @@ WITH visits AS (
 ), answers AS (
     SELECT id, modified_on, entry.value.node, entry.key AS label, entry.value AS answer
     FROM runs, unnest(map_entries("values")) WITH ORDINALITY AS entries(entry, position)
-    QUALIFY row_number() OVER (PARTITION BY id, modified_on, entry.value.node ORDER BY position DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY id, modified_on, entry.value.node ORDER BY position DESC
+    ) = 1
 ), steps AS (
     SELECT id, modified_on, node, answer.time, 'values' AS origin, label, answer.category,
            coalesce(answer.value, '') AS value, NULL AS type, NULL AS text, returns AS mistakes
@@ -22,7 +24,9 @@ WITH visits AS (
     SEMI JOIN {{last_definitions}} USING (flow_uuid)
     LEFT JOIN {{flow_nodes}} USING (flow_uuid, node)
 ), numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY id, modified_on ORDER BY time NULLS LAST, node) AS place
+    SELECT *, row_number() OVER (
+        PARTITION BY id, modified_on ORDER BY time NULLS LAST, node
+    ) AS place
     FROM steps
 )
 SELECT id, flow.uuid AS flow_uuid, flow.name AS flow_name, contact.uuid AS contact_uuid,

@@ -7,8 +7,9 @@ exploded. Nothing here shuffles the runs.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlytics.functions.dates import seconds_between
-from flowlytics.functions.paths import first_visits, mistakes_at, retried_nodes
+from flowlytics.functions import paths
+from flowlytics.functions.arrays import with_following
+from flowlytics.functions.dates import NEVER, micros_between, seconds_between
 from flowlytics.functions.text import STEP_NOISE, empty_if_null, scrub_text, to_printable_ascii
 from flowlytics.operators.definitions import action_nodes, defined_flows
 from flowlytics.operators.skew import join_lookup
@@ -18,6 +19,9 @@ from flowlytics.sources.schemas import STEP
 UNKNOWN_FLOW = "unknown flow"
 FREE_TEXT_COLUMNS = ("flow_name", "contact_name", "label", "category", "value", "text")
 
+_HEADER = STEP.names[: STEP.names.index("node")]
+_NESTED_HEADER = ("flow.uuid", "flow.name", "contact.uuid", "contact.name")
+
 
 def expand_steps(
     runs: DataFrame, definitions: DataFrame, language: str = LANGUAGE, keep_unknown: bool = False
@@ -30,42 +34,83 @@ def expand_steps(
     'unknown flow' with ``keep_unknown``. A run without steps keeps one row with null step columns.
     """
     steps = ordered_steps(runs, definitions, keep_unknown)
-    prompted = join_lookup(steps, action_nodes(definitions, language), ["flow_uuid", "node"])
+    return with_prompts(steps, action_nodes(definitions, language))
+
+
+def ordered_steps(runs: DataFrame, definitions: DataFrame, keep_unknown: bool = False) -> DataFrame:
+    """The rows of ``expand_steps`` without ``type`` and ``text``, and with ``is_defined``.
+
+    A run's answers, last first, and then its visits, earliest first, form one list of sightings.
+    A node's first sighting gives its time, and is its answer if it has one.
+    """
+    path, node = F.col("path"), F.col("node")
+    flows = defined_flows(definitions).withColumn("is_defined", F.lit(True))
+    flat = runs.select("*", *(F.col(name).alias(name.replace(".", "_")) for name in _NESTED_HEADER))
+    sighted = (
+        join_lookup(flat, flows, ["flow_uuid"])
+        .select(
+            "*",
+            F.coalesce(F.reverse(F.map_entries("values")), F.array()).alias("answers"),
+            paths.visits_by_time(path).alias("visits"),
+            paths.retried_nodes(path).alias("retried"),
+        )
+        .select(
+            "*",
+            F.concat("answers.value.node", "visits.node").alias("sighted_nodes"),
+            F.concat("answers.value.time", "visits.time").alias("sighted_times"),
+        )
+    )
+    answered_nodes = F.array_intersect(paths.route(path), "answers.value.node")
+    keeps_all = F.col("is_defined") | F.lit(keep_unknown)
+    nodes = F.when(keeps_all, paths.visited_nodes(path)).otherwise(answered_nodes)
+
+    is_step, is_answer = node.isNotNull(), F.col("answer").isNotNull()
+    mistakes = F.when(is_answer, paths.mistakes_at(node, F.col("retried"))).when(is_step, 0)
+    return (
+        sighted.withColumn("in_order", F.sort_array(F.transform(nodes, _sort_key))["node"])
+        .select("*", F.posexplode_outer("in_order").alias("at", "node"))
+        .withColumn("sighting", _first_sighting(node))
+        .withColumn("answer", F.get("answers", "sighting"))
+        .select(
+            *_HEADER,
+            "is_defined",
+            "node",
+            F.get("sighted_times", "sighting").alias("time"),
+            F.when(is_answer, "values").when(is_step, "steps").alias("origin"),
+            F.when(is_answer, F.col("answer.key")).when(is_step, "0").alias("label"),
+            "answer.value.category",
+            F.when(is_step, empty_if_null("answer.value.value")).alias("value"),
+            mistakes.alias("mistakes"),
+            (F.col("at") + 1).alias("order"),
+        )
+    )
+
+
+def with_prompts(steps: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Complete ``ordered_steps`` with the ``type`` and ``text`` of the flows' action ``nodes``."""
 
     def described(name: str) -> Column:
         known = F.when(F.col("is_defined"), F.col(name)).otherwise(UNKNOWN_FLOW)
         return F.when(F.col("origin") == "steps", known)
 
-    return prompted.withColumns({"type": described("type"), "text": described("text")}).select(
-        *STEP.names
+    return (
+        join_lookup(steps, nodes, ["flow_uuid", "node"])
+        .withColumns({"type": described("type"), "text": described("text")})
+        .select(*STEP.names)
     )
 
 
-def ordered_steps(runs: DataFrame, definitions: DataFrame, keep_unknown: bool = False) -> DataFrame:
-    """The rows of ``expand_steps`` without ``type`` and ``text``, and with ``is_defined``."""
-    flows = defined_flows(definitions).withColumn("is_defined", F.lit(True))
-    flagged = join_lookup(_with_flat_header(runs), flows, ["flow_uuid"])
-    header = [name for name in flagged.columns if name not in ("path", "values")]
-    prepared = flagged.withColumns(
-        {"answers": F.reverse(F.map_entries("values")), "retried": retried_nodes(F.col("path"))}
-    )
-    visits = F.transform(first_visits(F.col("path")), _with_answer)
-    if not keep_unknown:
-        visits = F.filter(visits, lambda visit: F.col("is_defined") | visit["answer"].isNotNull())
-    in_order = F.sort_array(F.transform(visits, _as_step))
-    exploded = prepared.select(*header, F.posexplode_outer(in_order).alias("at", "step"))
-
-    is_step, is_answer = F.col("step").isNotNull(), F.col("step.answer").isNotNull()
-    return exploded.select(
-        *header,
-        "step.node",
-        "step.time",
-        F.when(is_answer, "values").when(is_step, "steps").alias("origin"),
-        F.when(is_answer, F.col("step.answer.key")).when(is_step, "0").alias("label"),
-        "step.answer.value.category",
-        F.when(is_step, empty_if_null("step.answer.value.value")).alias("value"),
-        "step.mistakes",
-        (F.col("at") + 1).alias("order"),
+def moves_between_visits(runs: DataFrame) -> DataFrame:
+    """One row per run and visit, with ``from_node``, the next ``to_node`` and the ``micros`` to it.
+
+    ``micros`` is null after the last visit, where a time is unknown and where the clock went back.
+    """
+    micros = micros_between("this.time", "following.time")
+    return runs.select("*", F.inline(with_following(F.col("path")))).select(
+        *(name for name in runs.columns if name != "path"),
+        F.col("this.node").alias("from_node"),
+        F.col("following.node").alias("to_node"),
+        F.when(micros >= 0, micros).alias("micros"),
     )
 
 
@@ -90,37 +135,24 @@ def with_durations(steps: DataFrame) -> DataFrame:
     )
 
 
-def as_printable(steps: DataFrame) -> DataFrame:
-    """Reduce the free-text columns to printable ASCII without quotes or separators."""
-    return steps.withColumns(
-        {name: to_printable_ascii(scrub_text(name, STEP_NOISE)) for name in FREE_TEXT_COLUMNS}
-    )
+def printable(steps: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``with_prompts``, with all free text as printable ASCII without quotes or separators.
+
+    The prompts, which are most of the text, are cleaned once per node and not once per step.
+    """
 
+    def cleaned(name: str) -> Column:
+        return to_printable_ascii(scrub_text(name, STEP_NOISE))
 
-def _with_flat_header(runs: DataFrame) -> DataFrame:
-    flat = {
-        f"{entity}_{part}": F.col(entity)[part]
-        for entity in ("flow", "contact")
-        for part in ("uuid", "name")
-    }
-    return runs.withColumns(flat).drop("flow", "contact")
-
-
-def _with_answer(visit: Column) -> Column:
-    """``answers`` is reversed, so the last of several labels for a node is the one found."""
-    found_at = F.array_position("answers.value.node", visit["node"]).cast("int")
-    return visit.withField("answer", F.get("answers", found_at - 1))
-
-
-def _as_step(visit: Column) -> Column:
-    """A struct that sorts by time with nulls last, and then by node."""
-    node, answer = visit["node"], visit["answer"]
-    time = F.when(answer.isNull(), visit["time"]).otherwise(answer["value"]["time"])
-    mistakes = F.when(answer.isNull(), 0).otherwise(mistakes_at(node, F.col("retried")))
-    return F.struct(
-        time.isNull().alias("untimed"),
-        time.alias("time"),
-        node.alias("node"),
-        mistakes.alias("mistakes"),
-        answer.alias("answer"),
-    )
+    clean_steps = steps.withColumns({n: cleaned(n) for n in FREE_TEXT_COLUMNS if n != "text"})
+    return with_prompts(clean_steps, nodes.withColumn("text", cleaned("text"))).fillna("", "text")
+
+
+def _first_sighting(node: Column) -> Column:
+    return F.array_position("sighted_nodes", node).cast("int") - 1
+
+
+def _sort_key(node: Column) -> Column:
+    """Sorts by time with nulls last, and then by node."""
+    micros = F.unix_micros(F.get("sighted_times", _first_sighting(node)))
+    return F.struct(F.coalesce(micros, F.lit(NEVER)).alias("micros"), node.alias("node"))

@@ -51,7 +51,7 @@ def distinct_messages(messages: DataFrame, *columns: Column | str) -> DataFrame:
     """Each message once, cut down to ``id`` and any given ``columns``, such as ``contact_uuid``."""
     if columns:
         messages = messages.withColumn("contact_uuid", F.col("contact.uuid")).select("id", *columns)
-    return messages.dropDuplicates(["id"])
+    return first_per_key(messages, ["id"], "id")
 
 
 def high_water_mark(rows: DataFrame, time: str) -> Column | None:

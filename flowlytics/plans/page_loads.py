@@ -1,25 +1,25 @@
 """From landed server pages to tables. What can't be used goes to ``quarantine`` with a reason."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowlytics.functions.arrays import count_of
+from flowlytics.operators.flatten import flat_columns, flatten
 from flowlytics.operators.flatten_json import flatten_pages
 from flowlytics.operators.versions import first_per_key
-from flowlytics.session import run_together
-from flowlytics.sinks.files import replace_csv, replace_parquet
+from flowlytics.sinks.files import replace_csv, replace_parquet, safe_name
+from flowlytics.sinks.step_log import StepLog
 from flowlytics.sources.pages import (
     decode_entries,
     quarantined,
+    read_entries,
     read_pages,
-    read_record_lines,
-    unpack_pages,
     usable_records,
 )
-from flowlytics.sources.schemas import CONTACT, GROUP, RUN
+from flowlytics.sources.schemas import CONTACT, GROUP, MESSAGE, RUN
 from flowlytics.sources.tables import read_table, snapshots
 from flowlytics.storage import materialize, output_folder
 
@@ -34,18 +34,9 @@ def scan_run_pages(
     Returns a summary row per loaded record.
     """
     folder = output_folder(spark, out_dir)
-    if lines:
-        entries = read_record_lines(spark, lines, "runs")
-    else:
-        entries = unpack_pages(read_pages(spark, data_dir, "runs"))
-    runs = _load(
-        entries,
-        RUN,
-        required=["id"],
-        quarantine=f"{folder}/quarantine/runs",
-        store=lambda records: replace_parquet(records, f"{folder}/loaded_runs.parquet"),
-    )
-    return runs.select(
+    entries = read_entries(spark, data_dir, "runs", lines)
+    records = _sift(entries, RUN, ["id"], f"{folder}/quarantine/runs")
+    return replace_parquet(records, f"{folder}/loaded_runs.parquet").select(
         "page_id",
         "position",
         "id",
@@ -60,19 +51,49 @@ def scan_run_pages(
     )
 
 
+def log_run_pages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, lines: str | None = None
+) -> DataFrame:
+    """Extend the step log straight from landed JSON runs.
+
+    A run needs an id and a time of modification, which tells its versions apart. Loading the same
+    pages again adds nothing. Returns the log's steps of each run's latest version.
+    """
+    folder = output_folder(spark, out_dir)
+    entries = read_entries(spark, data_dir, "runs", lines)
+    records = _sift(entries, RUN, ["id", "modified_on"], f"{folder}/quarantine/logged_runs")
+    latest = first_per_key(records, ["id"], F.desc("modified_on"), *_last_landed_first())
+    log = StepLog(spark, folder)
+    log.extend(latest.select(*RUN.names), read_table(spark, data_dir, "flow_definitions"))
+    return log.current()
+
+
+def scan_message_pages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, lines: str | None = None
+) -> DataFrame:
+    """Load landed JSON messages into one typed table, each message as it was last downloaded.
+
+    A message's status changes between downloads, while the messages table holds one state per id.
+    Replaces ``loaded_messages.parquet``, which has that table's schema, and returns it flattened.
+    """
+    folder = output_folder(spark, out_dir)
+    entries = read_entries(spark, data_dir, "messages", lines)
+    required = ["id", "contact", "direction", "created_on"]
+    records = _sift(entries, MESSAGE, required, f"{folder}/quarantine/messages")
+    messages = first_per_key(records, ["id"], *_last_landed_first()).select(*MESSAGE.names)
+    return flatten(replace_parquet(messages, f"{folder}/loaded_messages.parquet"))
+
+
 def export_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the group catalogue from the landed pages, each group as it was last listed.
 
     Replaces ``groups.csv``. ``count`` is the server's figure and may be stale.
     """
     folder = output_folder(spark, out_dir)
-
-    def store(records: DataFrame) -> DataFrame:
-        groups = first_per_key(records, ["uuid"], F.desc("page_id"), F.desc("position"))
-        return replace_csv(groups.select(*GROUP.names), f"{folder}/groups.csv")
-
-    entries = unpack_pages(read_pages(spark, data_dir, "groups"))
-    return _load(entries, GROUP, ["uuid"], f"{folder}/quarantine/groups", store)
+    entries = read_entries(spark, data_dir, "groups")
+    records = _sift(entries, GROUP, ["uuid"], f"{folder}/quarantine/groups")
+    groups = first_per_key(records, ["uuid"], *_last_landed_first())
+    return replace_csv(groups.select(*GROUP.names), f"{folder}/groups.csv")
 
 
 def merge_contact_pages(
@@ -83,16 +104,11 @@ def merge_contact_pages(
     Merging the same pages again gives the same snapshot. Returns each contact's ``outcome``.
     """
     folder = output_folder(spark, out_dir)
-    stored = read_table(spark, data_dir, "contacts")
-
-    def store(records: DataFrame) -> DataFrame:
-        merged = materialize(newest_contacts(stored, records))
-        snapshots(spark, folder, "contacts").write(merged)
-        return merged
-
-    entries = unpack_pages(read_pages(spark, data_dir, "contacts"))
-    quarantine = f"{folder}/quarantine/contacts"
-    return _load(entries, CONTACT, ["uuid", "modified_on"], quarantine, store).select(
+    entries = read_entries(spark, data_dir, "contacts")
+    records = _sift(entries, CONTACT, ["uuid", "modified_on"], f"{folder}/quarantine/contacts")
+    merged = materialize(newest_contacts(read_table(spark, data_dir, "contacts"), records))
+    snapshots(spark, folder, "contacts").write(merged)
+    return merged.select(
         "uuid",
         "name",
         "phone",
@@ -106,42 +122,60 @@ def merge_contact_pages(
 def newest_contacts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Each contact's most recently modified version, marked 'inserted', 'updated' or 'kept'.
 
-    On a tie the later record wins, and any incoming record is later than the stored one.
+    On a tie the later record wins, and any incoming record is later than the stored one. A contact
+    that a field update created, and that has no uuid yet, gives way to a record with its urn.
     """
-    latest_first = (F.desc(name) for name in ("modified_on", "page_id", "position"))
     contact = F.struct(*CONTACT.names)
-    news = first_per_key(incoming, ["uuid"], *latest_first).select("uuid", contact.alias("new"))
+    newest = first_per_key(incoming, ["uuid"], F.desc("modified_on"), *_last_landed_first())
     outcome = (
         F.when(F.col("old").isNull(), "inserted")
         .when(F.col("new.modified_on") >= F.col("old.modified_on"), "updated")
         .otherwise("kept")
     )
+    arrived_urns = incoming.select(F.explode("urns").alias("urn")).distinct()
+    awaited = stored.where(F.col("uuid").isNull())
+    still_awaited = awaited.join(arrived_urns, F.get("urns", 0) == F.col("urn"), "anti")
     return (
-        stored.select("uuid", contact.alias("old"))
-        .join(news, "uuid", "full")
-        .withColumn("outcome", outcome)
+        stored.dropna(subset="uuid")
+        .select("uuid", contact.alias("old"))
+        .join(newest.select("uuid", contact.alias("new")), "uuid", "full")
         .withColumn("winner", F.when(outcome == "kept", F.col("old")).otherwise(F.col("new")))
-        .select("winner.*", "outcome")
+        .select("winner.*", outcome.alias("outcome"))
+        .unionByName(still_awaited.withColumn("outcome", F.lit("kept")))
     )
 
 
 def flatten_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the landed records of any shape and depth into named cells, without a schema."""
-    return flatten_pages(read_pages(spark, data_dir))
+    records = flatten_pages(read_pages(spark, data_dir))
+    return records.select("page_id", "position", F.explode("cells").alias("column_name", "cell"))
 
 
-def _load(
-    entries: DataFrame,
-    schema: StructType,
-    required: Sequence[str],
-    quarantine: str,
-    store: Callable[[DataFrame], DataFrame],
+def export_page_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, endpoint: str = "messages"
 ) -> DataFrame:
-    """Parse the entries once, ``store`` the usable records and set the rest aside."""
-    decoded = materialize(decode_entries(entries, schema, required))
-    stored, _ = run_together(
-        entries.sparkSession,
-        lambda: store(usable_records(decoded)),
-        lambda: replace_parquet(quarantined(decoded), quarantine),
+    """Export the landed records of any endpoint as a wide table, with whatever keys they have.
+
+    Unlike the typed loads, it keeps the keys that the server has added. Replaces
+    ``endpoints/<endpoint>.csv``, which has a row per record and a text column per flattened name.
+    """
+    records = materialize(flatten_pages(read_pages(spark, data_dir, endpoint)))
+    columns = flat_columns(records.select("cells"))
+    wide = records.select(
+        *(F.col(name).alias(f"landed_{name}") for name in ("page_id", "position")),
+        *(cell.alias(name.removeprefix("cells_")) for name, cell in columns.items()),
     )
-    return stored
+    return replace_csv(wide, f"{output_folder(spark, out_dir)}/endpoints/{safe_name(endpoint)}.csv")
+
+
+def _sift(
+    entries: DataFrame, schema: StructType, required: Sequence[str], quarantine: str
+) -> DataFrame:
+    """Parse the entries once, write the unusable ones to ``quarantine`` and return the others."""
+    decoded = materialize(decode_entries(entries, schema, required))
+    replace_parquet(quarantined(decoded), quarantine)
+    return usable_records(decoded)
+
+
+def _last_landed_first() -> list[Column]:
+    return [F.desc("page_id"), F.desc("position")]

@@ -6,7 +6,8 @@ WITH live AS (
                    strftime(make_timestamp(epoch_us(created_on)), '%Y-%m-%dT%H:%M:%S.%fZ')])
     FROM live
     UNION ALL
-    SELECT seq, 'labels_' || (ordinal - 1) || unnest(['_uuid', '_name']), unnest([tag.uuid, tag.name])
+    SELECT seq, 'labels_' || (ordinal - 1) || unnest(['_uuid', '_name']),
+           unnest([tag.uuid, tag.name])
     FROM live, unnest(labels) WITH ORDINALITY AS listed(tag, ordinal)
 )
 SELECT * FROM cells WHERE cell <> ''

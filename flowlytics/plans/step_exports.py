@@ -12,9 +12,9 @@ from flowlytics.operators.lookups import STORED_ONLY, find_flow
 from flowlytics.operators.ordering import number_rows
 from flowlytics.operators.steps import (
     FREE_TEXT_COLUMNS,
-    as_printable,
     expand_steps,
     ordered_steps,
+    printable,
     with_durations,
 )
 from flowlytics.operators.versions import latest_runs, latest_runs_of_flow
@@ -40,9 +40,7 @@ def run_steps(
 
     Replaces ``steps.csv``. Only each run's latest version counts.
     """
-    runs = latest_runs(read_table(spark, data_dir, "flow_runs"))
-    definitions = read_table(spark, data_dir, "flow_definitions")
-    steps = expand_steps(runs, definitions, language, keep_unknown)
+    steps = expand_steps(*_runs_and_definitions(spark, data_dir), language, keep_unknown)
     return replace_csv(steps, f"{output_folder(spark, out_dir)}/steps.csv")
 
 
@@ -98,7 +96,8 @@ def printable_steps(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Replaces ``printable_steps.csv`` and returns each step's key and cleaned columns.
     """
-    steps = as_printable(_current_steps(spark, data_dir))
+    runs, definitions = _runs_and_definitions(spark, data_dir)
+    steps = printable(ordered_steps(runs, definitions), action_nodes(definitions))
     written = replace_csv(steps, f"{output_folder(spark, out_dir)}/printable_steps.csv")
     return written.select("id", "node", "order", *FREE_TEXT_COLUMNS)
 
@@ -108,7 +107,7 @@ def sort_by_time(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Replaces ``steps_by_time.csv``, whose files hold the untimed steps first when read by name.
     """
-    steps = _current_steps(spark, data_dir)
+    steps = expand_steps(*_runs_and_definitions(spark, data_dir))
     numbered = number_rows(steps, [], ["time", "id", "node"], "place")
     write_csv(numbered.drop("place"), f"{output_folder(spark, out_dir)}/steps_by_time.csv")
 
@@ -126,8 +125,7 @@ def sort_by_time(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def step_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every step the seconds until the next one and the seconds that its whole run took."""
-    runs = latest_runs(read_table(spark, data_dir, "flow_runs"))
-    steps = ordered_steps(runs, read_table(spark, data_dir, "flow_definitions"))
+    steps = ordered_steps(*_runs_and_definitions(spark, data_dir))
     return with_durations(steps).select("id", "node", "order", "time", "step_time", "run_time")
 
 
@@ -136,6 +134,6 @@ def flow_nodes(spark: SparkSession, data_dir: str, *, language: str = LANGUAGE)
     return action_nodes(read_table(spark, data_dir, "flow_definitions"), language)
 
 
-def _current_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+def _runs_and_definitions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     runs = latest_runs(read_table(spark, data_dir, "flow_runs"))
-    return expand_steps(runs, read_table(spark, data_dir, "flow_definitions"))
+    return runs, read_table(spark, data_dir, "flow_definitions")

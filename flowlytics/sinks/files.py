@@ -8,11 +8,14 @@ from pyspark.sql.types import StructField, StructType
 
 from flowlytics.session import temporary_settings
 
-# UTF-8 with a header and doubled quotes. Null is an empty cell and '' is a quoted empty cell.
+# Without the second option, Spark's parser takes a NUL next to a quote for an escape and drops it.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+# Null is written as an empty cell and '' as a quoted empty cell.
 _CSV_DIALECT = {
+    **DOUBLED_QUOTES,
     "header": True,
     "encoding": "UTF-8",
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -27,7 +30,7 @@ _NEVER_A_CELL = "\uffff null \uffff"
 def write_csv(
     rows: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()
 ) -> None:
-    """Write ``rows`` as CSV. With ``partition_by``, only the partitions in ``rows`` are replaced."""
+    """Write ``rows`` as CSV. With ``partition_by``, only their own partitions are replaced."""
     writer = rows.write.mode(mode).options(**_CSV_DIALECT, timestampFormat=_CSV_TIME_FORMAT)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")

@@ -10,25 +10,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowlytics.functions.json_values import decode_record, is_object, parse_document
+from flowlytics.functions.json_values import (
+    accept_repeated_keys,
+    decode_record,
+    is_object,
+    parse_document,
+)
 from flowlytics.sources.tables import read_table
 
 UNREADABLE_PAGE = "unreadable page"
 NOT_AN_OBJECT = "not a JSON object"
 
 
-def accept_repeated_keys(spark: SparkSession) -> None:
-    """Let the session parse objects that repeat a key, which are valid JSON; the last one wins."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def read_pages(spark: SparkSession, data_dir: str, endpoint: str | None = None) -> DataFrame:
     """The landed pages of one endpoint, or of all."""
-    accept_repeated_keys(spark)
     pages = read_table(spark, data_dir, "api_pages")
     return pages if endpoint is None else pages.where(F.col("endpoint") == endpoint)
 
 
+def read_entries(
+    spark: SparkSession, data_dir: str, endpoint: str, lines: str | None = None
+) -> DataFrame:
+    """An endpoint's unpacked pages, or the files at ``lines`` with one of its records per line."""
+    if lines:
+        return _read_lines(spark, lines, endpoint)
+    return unpack_pages(read_pages(spark, data_dir, endpoint))
+
+
 def page_results(body: Column) -> Column:
     """The ``results`` of a page as variants; null unless the whole body is an object with them."""
     return F.try_variant_get(parse_document(body), "$.results", "array<variant>")
@@ -39,6 +47,7 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
 
     An unreadable page gives one row without a position, whose content is the whole body.
     """
+    accept_repeated_keys(pages.sparkSession)
     results = F.zip_with(
         page_results(F.col("body")),
         F.from_json("body", "results array<string>")["results"],
@@ -53,23 +62,6 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def read_record_lines(spark: SparkSession, path: str, endpoint: str) -> DataFrame:
-    """Files with one JSON record per line, in the form of ``unpack_pages`` but without page ids."""
-    accept_repeated_keys(spark)
-    line = F.col("value")
-    return (
-        spark.read.text(path)
-        .where(F.trim(line) != "")
-        .select(
-            F.lit(None).cast("long").alias("page_id"),
-            F.lit(endpoint).alias("endpoint"),
-            F.lit(None).cast("int").alias("position"),
-            line.alias("content"),
-            F.when(~is_object(parse_document(line)), NOT_AN_OBJECT).alias("problem"),
-        )
-    )
-
-
 def decode_entries(entries: DataFrame, schema: StructType, required: Sequence[str]) -> DataFrame:
     """Add each entry's typed ``record``. One that lacks a ``required`` field gets a problem.
 
@@ -96,5 +88,22 @@ def quarantined(entries: DataFrame) -> DataFrame:
     )
 
 
+def _read_lines(spark: SparkSession, path: str, endpoint: str) -> DataFrame:
+    """The lines in the form of ``unpack_pages``, without pages and positions."""
+    accept_repeated_keys(spark)
+    line = F.col("value")
+    return (
+        spark.read.text(path)
+        .where(F.trim(line) != "")
+        .select(
+            F.lit(None).cast("long").alias("page_id"),
+            F.lit(endpoint).alias("endpoint"),
+            F.lit(None).cast("int").alias("position"),
+            line.alias("content"),
+            F.when(~is_object(parse_document(line)), NOT_AN_OBJECT).alias("problem"),
+        )
+    )
+
+
 def _entry(content: Column, problem: Column) -> Column:
     return F.struct(content.alias("content"), problem.alias("problem"))

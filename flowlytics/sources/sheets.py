@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flowlytics.functions.text import clean_cell, empty_if_null, exact_column
 from flowlytics.operators.ordering import number_rows
+from flowlytics.sinks.files import DOUBLED_QUOTES
 from flowlytics.sources.tables import read_table
 
 LATIN_1 = "ISO-8859-1"
@@ -91,7 +92,7 @@ def _read_cells(
         path,
         header=True,
         encoding=encoding,
-        escape='"',
         multiLine=True,
         ignoreLeadingWhiteSpace=skip_initial_space,
+        **DOUBLED_QUOTES,
     )

@@ -1,0 +1,22 @@
+"""Shedding copies inside each task of a stream.
+
+A stream's ``dropDuplicates`` shuffles every row before it drops any, so all copies of a much
+repeated record would meet in one task. Spark has no stateless way to drop them earlier.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def thin_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per numeric ``key`` in each Arrow batch. Copies in other batches remain."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(firsts)
+
+    return rows.mapInArrow(thin, rows.schema)

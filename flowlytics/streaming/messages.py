@@ -16,7 +16,8 @@ from flowlytics.programme import MONITORED_GROUPS
 from flowlytics.sinks.batch_tables import UpsertTable
 from flowlytics.sources.schemas import LONG, TEXT, TIME, record
 from flowlytics.sources.tables import read_table, stream_table
-from flowlytics.storage import materialize, output_folder
+from flowlytics.storage import cached, output_folder
+from flowlytics.streaming.copies import thin_copies
 from flowlytics.streaming.runner import follow, start_stream
 
 _TALLY = record(
@@ -58,7 +59,10 @@ def stream_failed_messages(
     def write_batch(changed: DataFrame, batch: int) -> None:
         cohort = contacts_in_groups(read_table(spark, data_dir, "contacts"), groups)
         phones = cohort.select(F.col("uuid").alias("contact_uuid"), "phone")
-        table.upsert(phones.join(materialize(changed), "contact_uuid"), batch)
+        with cached(changed):
+            # State is saved only for rows that are read, and a join to nobody would read none.
+            changed.count()
+            table.upsert(phones.join(changed, "contact_uuid"), batch)
 
     follow(start_stream(tallies, write_batch, f"{folder}/checkpoints/failure_tallies", every))
     return table.current()
@@ -114,9 +118,8 @@ def stream_message_sessions(
     sessions = UpsertTable(spark, f"{folder}/sessions", _SESSION, ["contact_uuid"])
 
     def write_batch(changed: DataFrame, batch: int) -> None:
-        changed = materialize(changed)
         all_bursts.upsert(changed, batch)
-        touched = all_bursts.current(among=changed.select("contact_uuid"))
+        touched = all_bursts.current(among=all_bursts.read([batch]).select("contact_uuid"))
         sessions.upsert(merge_bursts(touched, gap_minutes), batch)
 
     follow(start_stream(bursts, write_batch, f"{folder}/checkpoints/sessions", every))
@@ -147,7 +150,7 @@ def _arriving(
     """The stream of the ``wanted`` messages, each once and without its text."""
     uuids = (F.col(f"{name}.uuid").alias(f"{name}_uuid") for name in ("contact", "channel"))
     messages = stream_table(spark, data_dir, "messages").where(wanted)
-    messages = messages.select("id", "created_on", "direction", "status", *uuids)
+    messages = thin_copies(messages.select("id", "created_on", "direction", "status", *uuids), "id")
     if max_lateness:
         messages = messages.withWatermark("created_on", max_lateness)
     return messages.dropDuplicates(["id", "created_on"])

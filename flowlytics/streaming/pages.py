@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 from flowlytics.functions.text import empty_if_null
 from flowlytics.session import run_together
 from flowlytics.sinks.batch_tables import BatchTable
-from flowlytics.sources.pages import (
-    UNREADABLE_PAGE,
-    accept_repeated_keys,
-    quarantined,
-    unpack_pages,
-)
+from flowlytics.sources.pages import UNREADABLE_PAGE, quarantined, unpack_pages
 from flowlytics.sources.schemas import INT, LONG, TEXT, record
 from flowlytics.sources.tables import stream_table
 from flowlytics.storage import cached, output_folder
@@ -33,7 +28,6 @@ def stream_page_ingest(
     Records are kept as JSON text under their id or uuid, so a new key or endpoint loses nothing;
     ``endpoint_records`` reads them. Returns the counts of pages and records per endpoint so far.
     """
-    accept_repeated_keys(spark)
     folder = output_folder(spark, out_dir)
     records = _records_table(spark, folder)
     quarantine = BatchTable(spark, f"{folder}/quarantine/pages", _REJECT)

@@ -7,12 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowlytics.session import temporary_settings
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-
 # State that is never expired must not live on the executors' heap.
 _STATE_ON_DISK = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -31,7 +32,8 @@ def start_stream(
     spark = rows.sparkSession
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(write_batch).outputMode("update").trigger(**trigger)
-    with temporary_settings(spark, {} if spark.conf.get(_STATE_STORE, None) else _STATE_ON_DISK):
+    state_settings = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+    with temporary_settings(spark, state_settings):
         return writer.option("checkpointLocation", checkpoint).start()
 
 

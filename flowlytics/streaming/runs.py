@@ -8,7 +8,7 @@ from flowlytics.sinks.batch_tables import BatchTable, UpsertTable
 from flowlytics.sinks.step_log import StepLog
 from flowlytics.sources.schemas import FLAG, LONG, TEXT, TIME, record
 from flowlytics.sources.tables import read_table, stream_table
-from flowlytics.storage import materialize, output_folder
+from flowlytics.storage import cached, output_folder
 from flowlytics.streaming.runner import follow, start_stream
 
 _STATUS = record(modified_on=TIME, flow_uuid=TEXT, state=TEXT, responded=FLAG)
@@ -50,9 +50,9 @@ def stream_flow_status(
         arrived = latest_runs(versions).select("id", F.struct(*_STATUS.names).alias("status"))
         known = statuses.current(before=batch, among=arrived).toDF("id", "old")
         is_newer = F.col("old").isNull() | (F.col("status.modified_on") > F.col("old.modified_on"))
-        changed = materialize(arrived.join(known, "id", "left").where(is_newer))
-        statuses.upsert(changed.drop("old"), batch)
-        counts.write(_recounted(counts.newest(before=batch), changed), batch)
+        with cached(arrived.join(known, "id", "left").where(is_newer)) as changed:
+            statuses.upsert(changed.drop("old"), batch)
+            counts.write(_recounted(counts.newest(before=batch), changed), batch)
 
     arriving = stream_table(spark, data_dir, "flow_runs").select(
         "id",
