@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlytics.functions.dates import local_month, seconds_between
+from flowlytics.functions.dates import HOUR, local_month, seconds_between
 from flowlytics.functions.messages import has_failed, is_incoming, is_outgoing, is_settled
 from flowlytics.operators.intervals import latest_covering
 from flowlytics.operators.membership import group_names
-from flowlytics.operators.ordering import add_neighbours, sort_into_slices
+from flowlytics.operators.ordering import look_along
 from flowlytics.operators.skew import join_salted
 from flowlytics.operators.versions import distinct_messages, latest_runs
 from flowlytics.sources.tables import read_table
@@ -87,9 +87,10 @@ def replies_with_prompts(messages: DataFrame) -> DataFrame:
         "created_on",
         is_outgoing().alias("is_prompt"),
     )
-    paired = add_neighbours(
-        sort_into_slices(turns, ["contact_uuid"], ["created_on", "id"]),
-        ["contact_uuid"],
+    paired = look_along(
+        turns,
+        keys=["contact_uuid"],
+        order=["created_on", "id"],
         earlier={
             "prompt": F.when(F.col("is_prompt"), F.struct("id", "created_on")),
             "follows_prompt": F.col("is_prompt"),
@@ -109,6 +110,37 @@ def reply_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies_with_prompts(read_table(spark, data_dir, "messages"))
 
 
+def outcomes_by_broadcast(messages: DataFrame, hours: int) -> DataFrame:
+    """Per bulk send: its messages, how many failed, and how many drew a reply within ``hours``.
+
+    A reply is credited only to the last message before it, so no two sends claim the same one.
+    """
+    in_time = F.col("first_reply") & (F.col("latency_seconds") <= hours * HOUR)
+    replies = replies_with_prompts(messages).where(in_time).select("prompt_id", "latency_seconds")
+    sent = distinct_messages(
+        messages.where(is_outgoing() & F.col("broadcast").isNotNull()),
+        "broadcast",
+        "created_on",
+        has_failed().alias("failed"),
+    )
+    return (
+        sent.join(replies.withColumnRenamed("prompt_id", "id"), "id", "left")
+        .groupBy("broadcast")
+        .agg(
+            F.min("created_on").alias("started_on"),
+            F.count("*").alias("messages"),
+            F.count_if("failed").alias("failed"),
+            F.count("latency_seconds").alias("answered"),
+            F.avg("latency_seconds").alias("mean_seconds"),
+        )
+    )
+
+
+def broadcast_outcomes(spark: SparkSession, data_dir: str, *, hours: int = 24) -> DataFrame:
+    """Show how many messages of each bulk send failed and how many were answered in time."""
+    return outcomes_by_broadcast(read_table(spark, data_dir, "messages"), hours)
+
+
 def attribute_to_runs(messages: DataFrame, versions: DataFrame) -> DataFrame:
     """Each message with the newest of its contact's runs that was open at the time, if any."""
     instants = distinct_messages(messages, "contact_uuid", F.col("created_on").alias("time"))

@@ -12,7 +12,7 @@ from flowlytics.functions.phones import after_prefix, normalize_phone, typed_num
 from flowlytics.functions.text import is_filled, matches
 from flowlytics.operators.rosters import drop_date_remarks
 from flowlytics.operators.skew import join_lookup, join_salted
-from flowlytics.operators.versions import first_per_key
+from flowlytics.operators.versions import first_per_key, latest_runs
 from flowlytics.programme import COUNTRY_PREFIX, DATE_FIELDS, ENROLMENT_FIELDS, FLAG_FIELDS
 from flowlytics.session import run_together
 from flowlytics.sinks.files import replace_parquet
@@ -118,9 +118,10 @@ def one_slip_matches(roster: DataFrame, contacts: DataFrame) -> DataFrame:
     replaced = _each_position(typed, lambda at: _key(at, _without(typed, at)))
     added = _each_position(typed, lambda at: _key(F.lit(0), _without(typed, at)))
     left_out = _each_position(typed, lambda at: _key(at, typed), beyond_end=1)
+    # The planner doesn't see that each number becomes dozens of keys, and might broadcast them.
     pairs = (
         unknown_numbers.select(typed, F.inline(F.concat(replaced, added, left_out)))
-        .join(known_numbers.select(known, F.inline(known_keys)), ["gap", "rest"])
+        .join(known_numbers.select(known, F.inline(known_keys)).hint("merge"), ["gap", "rest"])
         .select(typed, known)
         .distinct()
     )
@@ -134,6 +135,40 @@ def near_phone_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_slip_matches(_national_rows(spark, data_dir), contacts)
 
 
+def progress_by_day(roster: DataFrame, contacts: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per day of entry: how many phones were first entered, are known, got a run and answered one.
+
+    Everything is reduced to one row per phone before it is joined. A null day collects the phones
+    that were never entered under a valid date.
+    """
+    runs = latest_runs(versions, F.col("contact.uuid"), "responded")
+    by_contact = runs.groupBy("uuid").agg(F.bool_or("responded").alias("responded"))
+    by_phone = (
+        contacts.join(by_contact, "uuid", "left")
+        .groupBy("phone")
+        .agg(F.count("*").alias("holders"), F.bool_or("responded").alias("responded"))
+    )
+    return (
+        roster.groupBy(normalize_phone("phone").alias("phone"))
+        .agg(F.min(parse_typed_date("date")).alias("entered_on"))
+        .dropna(subset="phone")
+        .join(by_phone, "phone", "left")
+        .groupBy("entered_on")
+        .agg(
+            F.count("*").alias("phones"),
+            F.count("holders").alias("known"),
+            F.count("responded").alias("started"),
+            F.count_if("responded").alias("responded"),
+        )
+    )
+
+
+def enrolment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each day's enrolments from the roster to a first answer, to see where they stall."""
+    tables = (read_table(spark, data_dir, name) for name in ("contacts", "flow_runs"))
+    return progress_by_day(read_roster(spark, data_dir, "enrol"), *tables)
+
+
 def parsed_dates(roster: DataFrame) -> DataFrame:
     """One row per filled date cell, with its date and that local day's bounds if it is valid."""
     cells = roster.unpivot("row_id", ["date", *DATE_FIELDS], "column_name", "cell")

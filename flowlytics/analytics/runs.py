@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flowlytics.functions.arrays import count_of
 from flowlytics.functions.paths import last_node
-from flowlytics.operators.ordering import add_neighbours, add_row_numbers, sort_into_slices
+from flowlytics.operators.ordering import look_along
 from flowlytics.operators.versions import first_per_key, latest_runs
 from flowlytics.sinks.outbox import FLOW_TARGET, in_batches, job_outbox
 from flowlytics.sources.tables import read_table
@@ -13,22 +13,20 @@ from flowlytics.sources.tables import read_table
 
 def version_intervals(versions: DataFrame) -> DataFrame:
     """Per version of a run: its number, until when it was current and how the path grew."""
-    distinct = versions.groupBy("id", "modified_on").agg(
-        F.count("*").alias("copies"),
-        F.first("exit_type").alias("exit_type"),
-        F.first(count_of("path")).alias("visits"),
-    )
-    in_order = sort_into_slices(distinct, ["id"], ["modified_on"])
-    history = add_neighbours(
-        add_row_numbers(in_order, ["id"], "version_no"),
-        ["id"],
+    visits = count_of("path").alias("visits")
+    copies = F.count("*").alias("copies")
+    distinct = versions.groupBy("id", "modified_on", "exit_type", visits).agg(copies)
+    history = look_along(
+        distinct,
+        keys=["id"],
+        order=["modified_on"],
         earlier={"visits_before": F.col("visits")},
         later={"valid_to": F.col("modified_on")},
     )
     return history.select(
         "id",
         "modified_on",
-        F.col("version_no").cast("int"),
+        F.col("place").cast("int").alias("version_no"),
         "valid_to",
         "copies",
         "exit_type",

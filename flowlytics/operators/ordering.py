@@ -1,9 +1,9 @@
-"""Row numbers and neighbours within groups of any size.
+"""Row numbers, neighbours and medians within groups of any size.
 
 A window sends a whole group to one task, which fails for a group such as "all contacts" or the
 test line's messages. Here the rows are instead sorted across the cluster, which cuts them into
-slices of even size wherever the group borders fall. Each slice is worked on its own, and a summary
-with one row per group and slice carries the result over the cuts.
+slices of even size wherever the group borders fall. Each *piece*, the part of a group in one slice,
+is worked on its own, and a summary row per piece carries the result over the cuts.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlytics.operators.skew import join_null_safe
+from flowlytics.session import shuffle_partitions
 from flowlytics.storage import materialize
 
+Order = Sequence[Column | str]
+
 _SLICE = "_slice"
 _INDEX = "_index"
 
@@ -22,97 +25,74 @@ _INDEX = "_index"
 _INDEX_MASK = 2**33 - 1
 
 
-def sort_into_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
-    """Sort by ``keys`` and ``order``, for ``add_row_numbers`` and ``add_neighbours`` to work on.
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Add ``name``: each row's number from 1 within its group.
 
-    Spark picks the cuts by sampling, so they are fixed in a checkpoint: every later read, and every
-    retry after a lost executor, then sees the same slices.
+    Without keys all rows are one group, and the result is in that order.
     """
-    places = {
-        _SLICE: F.spark_partition_id(),
-        _INDEX: F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK),
-    }
-    return materialize(rows.orderBy(*keys, *order).withColumns(places))
-
-
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
-) -> DataFrame:
-    """Add ``name``: each row's number from 1 within its group. Without keys, all are one group."""
-    return add_row_numbers(sort_into_slices(rows, keys, order), keys, name).drop(_SLICE, _INDEX)
-
-
-def add_row_numbers(sliced: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each group of a ``sort_into_slices`` result from 1."""
-    if not keys:
-        return sliced.withColumn(name, _rows_before_slice(sliced) + F.col(_INDEX) + 1)
-    pieces = sliced.groupBy(*keys, _SLICE).agg(
-        F.count("*").alias("rows"), F.min(_INDEX).alias("first_index")
-    )
-    rows_before = F.sum("rows").over(Window.partitionBy(*keys).orderBy(_SLICE)) - F.col("rows")
-    shifts = pieces.select(*keys, _SLICE, (rows_before - F.col("first_index") + 1).alias("_shift"))
-    shifted = join_null_safe(sliced, shifts, [*keys, _SLICE])
-    return shifted.withColumn(name, F.col(_INDEX) + F.col("_shift")).drop("_shift")
-
-
-def add_neighbours(
-    sliced: DataFrame,
+    sliced = _sort_into_slices(rows, keys, order)
+    if keys:
+        shift = (F.col("_rows_before") - F.col("_first_index")).alias("_shift")
+        shifts = _pieces(sliced, keys).select(*keys, _SLICE, shift)
+        shifted = join_null_safe(sliced, shifts, [*keys, _SLICE])
+    else:
+        shifted = sliced.withColumn("_shift", _rows_before_slice(sliced))
+    number = F.col(_INDEX) + F.col("_shift") + 1
+    return shifted.withColumn(name, number).drop(_SLICE, _INDEX, "_shift")
+
+
+def look_along(
+    rows: DataFrame,
     keys: Sequence[str],
-    earlier: Mapping[str, Column] | None = None,
+    order: Order,
+    earlier: Mapping[str, Column],
     later: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Look along each group of a ``sort_into_slices`` result for the nearest non-null values.
+    """Add each row's ``place`` in its group, from 1, and the nearest non-null values around it.
 
     ``earlier`` and ``later`` map the name of each new column to the value to look for, among the
     rows strictly before and strictly after.
     """
-    values = {**(earlier or {}), **(later or {})}
-    directions = {name: F.desc if name in (later or {}) else F.asc for name in values}
-
-    def nearest(name: str, group: Sequence[str], along: str) -> Column:
-        behind = Window.partitionBy(*group).orderBy(directions[name](along))
-        strictly_behind = behind.rowsBetween(Window.unboundedPreceding, -1)
-        return F.last(name, ignorenulls=True).over(strictly_behind)
-
-    def outermost(name: str) -> Column:
-        pick = F.max_by if directions[name] is F.asc else F.min_by
-        return pick(name, F.when(F.col(name).isNotNull(), F.col(_INDEX))).alias(name)
-
-    rows = sliced.withColumns(values)
-    pieces = rows.groupBy(*keys, _SLICE).agg(*map(outermost, values))
-    handed_over = F.struct(*(nearest(name, keys, _SLICE).alias(name) for name in values))
-    crossings = (
-        pieces.withColumn("_carried", handed_over)
-        .withColumn("_pieces", F.count("*").over(Window.partitionBy(*keys)))
-        .where(F.col("_pieces") > 1)
-        .select(*keys, _SLICE, "_carried")
+    values = {**earlier, **(later or {})}
+    sliced = _sort_into_slices(rows, keys, order).withColumns(values)
+
+    def nearest(name: str) -> Column:
+        return F.expr(f"{'lag' if name in earlier else 'lead'}({name}) IGNORE NULLS")
+
+    def handed_on(name: str) -> Column:
+        outermost = F.max_by if name in earlier else F.min_by
+        return outermost(name, F.when(F.col(name).isNotNull(), F.col(_INDEX))).alias(name)
+
+    # A group that crosses a cut opens a slice, so both broadcasts have two rows per slice at most.
+    openers = F.broadcast(sliced.where(F.col(_INDEX) == 0).select(*keys))
+    crossing = _pieces(join_null_safe(sliced, openers, keys, "semi"), keys, *map(handed_on, values))
+    group = Window.partitionBy(*keys).orderBy(_SLICE)
+    carried = F.struct("_rows_before", *(nearest(name).over(group).alias(name) for name in values))
+    carries = F.broadcast(crossing.select(*keys, _SLICE, carried.alias("_carried")))
+
+    piece = Window.partitionBy(*keys, _SLICE).orderBy(_INDEX)
+    found = {name: F.coalesce(nearest(name).over(piece), f"_carried.{name}") for name in values}
+    place = F.row_number().over(piece) + F.coalesce("_carried._rows_before", F.lit(0))
+    # Hashing could send several large pieces to one task; going by slice keeps the even sizes.
+    by_slice = sliced.repartitionById(shuffle_partitions(rows.sparkSession), F.col(_SLICE))
+    return (
+        join_null_safe(by_slice, carries, [*keys, _SLICE], "left")
+        .withColumns({**found, "place": place})
+        .drop(_SLICE, _INDEX, "_carried")
     )
-    # Only the first and the last group of a slice can cross a cut: two rows per partition at most.
-    joined = join_null_safe(rows, F.broadcast(crossings), [*keys, _SLICE], "left")
-    found = {
-        name: F.coalesce(nearest(name, [*keys, _SLICE], _INDEX), F.col("_carried")[name])
-        for name in values
-    }
-    return joined.withColumns(found).drop("_carried")
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each group's ``median`` of the non-null values, without gathering a group in one task."""
-    sliced = sort_into_slices(rows.select(*keys, value).dropna(subset=value), keys, [value])
-    pieces = sliced.groupBy(*keys, _SLICE).agg(
-        F.count("*").alias("rows"), F.min(_INDEX).alias("first_index")
-    )
-    group = Window.partitionBy(*keys)
-    total = F.sum("rows").over(group)
+    sliced = _sort_into_slices(rows.select(*keys, value).dropna(subset=value), keys, [value])
+    total = F.sum("_rows").over(Window.partitionBy(*keys))
     middles = (
-        pieces.withColumn("before", F.sum("rows").over(group.orderBy(_SLICE)) - F.col("rows"))
+        _pieces(sliced, keys)
         .withColumn("ranks", F.array(F.floor((total - 1) / 2), F.floor(total / 2)))
         .withColumn("rank", F.explode("ranks"))
-        .withColumn("offset", F.col("rank") - F.col("before"))
-        .where(F.col("offset").between(0, F.col("rows") - 1))
-        .select(_SLICE, (F.col("first_index") + F.col("offset")).alias(_INDEX))
+        .withColumn("offset", F.col("rank") - F.col("_rows_before"))
+        .where(F.col("offset").between(0, F.col("_rows") - 1))
+        .select(_SLICE, (F.col("_first_index") + F.col("offset")).alias(_INDEX))
     )
     middle_rows = sliced.join(middles, [_SLICE, _INDEX], "semi")
     return middle_rows.groupBy(*keys).agg(F.avg(value).alias("median"))
@@ -131,6 +111,28 @@ def first_and_last(rows: DataFrame, ascending: Mapping[str, bool], count: int) -
     return head.unionByName(tail).select("side", position.alias("position"), *rows.columns)
 
 
+def _sort_into_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """The sorted rows, each with its slice and its index in that slice.
+
+    Spark picks the cuts by sampling, so they are fixed in a checkpoint: every later read, and every
+    retry after a lost executor, then sees the same slices.
+    """
+    places = {
+        _SLICE: F.spark_partition_id(),
+        _INDEX: F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK),
+    }
+    return materialize(rows.orderBy(*keys, *order).withColumns(places))
+
+
+def _pieces(sliced: DataFrame, keys: Sequence[str], *summaries: Column) -> DataFrame:
+    """One row per piece: its size, where it starts in its slice and in its group, and summaries."""
+    pieces = sliced.groupBy(*keys, _SLICE).agg(
+        F.count("*").alias("_rows"), F.min(_INDEX).alias("_first_index"), *summaries
+    )
+    rows_so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(_SLICE))
+    return pieces.withColumn("_rows_before", rows_so_far - F.col("_rows"))
+
+
 def _rows_before_slice(sliced: DataFrame) -> Column:
     """How many rows lie in earlier slices. Fetches one count per partition."""
     sizes = dict(sliced.groupBy(_SLICE).count().collect())

@@ -14,11 +14,13 @@ from flowlytics.functions.text import exact_column, is_filled, null_if_empty
 from flowlytics.operators.skew import join_salted
 from flowlytics.operators.versions import first_per_key
 from flowlytics.programme import STAMP_FIELD
-from flowlytics.storage import materialize
 
 # Either columns named like their fields, or a mapping from column to field key.
 FieldColumns = Sequence[str] | Mapping[str, str]
 
+# What a contact's join key starts with, so that no urn can pass for a uuid.
+_KNOWN_BY_UUID, _KNOWN_BY_URN = "=", "@"
+
 
 def field_keys(fields: FieldColumns) -> dict[str, str]:
     """The field key of each column."""
@@ -51,20 +53,21 @@ def changes_of(patches: DataFrame) -> DataFrame:
     )
 
 
-def merge_changes(changes: DataFrame, owner: str = "urn") -> DataFrame:
-    """One patch per ``owner`` with the same effect as all of its changes in order.
+def winning_changes(changes: DataFrame, owner: str = "urn") -> DataFrame:
+    """The one change per ``owner`` and field that stands after all are applied in order."""
+    return first_per_key(changes, [owner, "field_key"], F.desc("row_id"), F.desc("field_value"))
 
-    Only one value per field is left by the time they are gathered, however many rows name it.
-    """
-    winners = first_per_key(changes, [owner, "field_key"], F.desc("row_id"), F.desc("field_value"))
+
+def as_patches(winners: DataFrame, owner: str = "urn") -> DataFrame:
+    """``winning_changes`` as one patch per ``owner``, which gathers one value per field."""
     entries = F.sort_array(F.collect_list(F.struct("field_key", "field_value")))
     return winners.groupBy(owner).agg(
         F.max("row_id").alias("row_id"), F.map_from_entries(entries).alias("fields")
     )
 
 
-def apply_changes(contacts: DataFrame, changes: DataFrame) -> DataFrame:
-    """The contacts after the changes, with the keys that were set in ``patched_keys``.
+def apply_changes(contacts: DataFrame, winners: DataFrame) -> DataFrame:
+    """The contacts after the ``winning_changes``, with the keys that were set in ``patched_keys``.
 
     A change reaches every contact that holds its urn. A urn that nobody holds becomes a new
     contact. Only the server gives out uuids, so until the next download such a contact has none
@@ -72,24 +75,21 @@ def apply_changes(contacts: DataFrame, changes: DataFrame) -> DataFrame:
     """
     stored = contacts.withColumn("owner", _owner(F.col("uuid"), F.get("urns", 0)))
     holders = stored.select("owner", F.explode(F.array_distinct("urns")).alias("urn"))
-    latest = materialize(
-        first_per_key(changes, ["urn", "field_key"], F.desc("row_id"), F.desc("field_value"))
-    )
     addressed = join_salted(
-        latest, holders.where(is_filled("urn")), ["urn"], "left", split_right_by="owner"
+        winners, holders.where(is_filled("urn")), ["urn"], "left", split_right_by="owner"
     )
-    new_owner = _owner(F.lit(None).cast("string"), F.col("urn"))
-    owned = addressed.withColumn("owner", F.coalesce("owner", new_owner))
-    patches = merge_changes(owned, "owner").select("owner", F.col("fields").alias("patch"))
+    owned = addressed.withColumn("owner", F.coalesce("owner", _owner(F.lit(None), F.col("urn"))))
+    patches = as_patches(winning_changes(owned, "owner"), "owner")
 
     untouched = F.map_filter("fields", lambda key, _: ~F.map_contains_key("patch", key))
-    new_urn = F.col("owner.new_urn")
+    merged = F.when(F.col("patch").isNotNull(), F.map_concat(untouched, "patch"))
+    new_urn = after_prefix(F.col("owner"), _KNOWN_BY_URN)
     is_new = new_urn.isNotNull()
     return (
-        stored.join(patches, "owner", "full")
+        stored.join(patches.select("owner", F.col("fields").alias("patch")), "owner", "full")
         .withColumns(
             {
-                "fields": F.coalesce(F.map_concat(untouched, "patch"), "patch", "fields"),
+                "fields": F.coalesce(merged, "patch", "fields"),
                 "urns": F.coalesce("urns", F.when(is_new, F.array(new_urn))),
                 "phone": F.coalesce("phone", after_prefix(new_urn, PHONE_SCHEME)),
                 "blocked": F.coalesce("blocked", F.when(is_new, False)),
@@ -101,4 +101,4 @@ def apply_changes(contacts: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _owner(uuid: Column, urn: Column) -> Column:
-    return F.struct(uuid.alias("uuid"), F.when(uuid.isNull(), urn).alias("new_urn"))
+    return F.coalesce(F.concat(F.lit(_KNOWN_BY_UUID), uuid), F.concat(F.lit(_KNOWN_BY_URN), urn))

@@ -11,6 +11,8 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlytics.session import shuffle_partitions
+
 # A key with more rows than this setting gives is split over several tasks.
 HOT_KEY_SETTING = "spark.flowlytics.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
@@ -27,7 +29,7 @@ def hot_key_rows(spark: SparkSession) -> int:
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which null keys match each other."""
+    """An inner, left or semi join in which null keys match each other."""
     renamed = {key: f"_right_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
@@ -89,7 +91,7 @@ def _salt(
     if not hot:
         return None
     is_hot = key_hash.isin([row["key_hash"] for row in hot])
-    tasks = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(dealt.sparkSession)
     shares = F.lit(min(ceil(hot[0]["count"] / share_size), 2 * tasks))
     own_share = F.when(is_hot, F.pmod(F.hash(split_by), shares) + 1).otherwise(0)
     all_shares = F.when(is_hot, F.sequence(F.lit(1), shares)).otherwise(F.array(F.lit(0)))

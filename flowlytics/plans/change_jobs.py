@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flowlytics.functions.text import is_filled
 from flowlytics.operators.lookups import flows_by_name, mark_known_urns, match_by_urn
 from flowlytics.operators.membership import apply_actions, memberships
-from flowlytics.operators.patches import apply_changes
+from flowlytics.operators.patches import apply_changes, winning_changes
 from flowlytics.operators.skew import join_lookup
 from flowlytics.operators.versions import first_per_key
 from flowlytics.session import run_together
@@ -98,7 +98,8 @@ def apply_field_patches(
         .select("request_id", "urn", "target", "new_value")
         .toDF("row_id", "urn", "field_key", "field_value")
     )
-    patched = materialize(apply_changes(read_table(spark, data_dir, "contacts"), changes))
+    contacts = read_table(spark, data_dir, "contacts")
+    patched = materialize(apply_changes(contacts, winning_changes(changes)))
     snapshots(spark, output_folder(spark, out_dir), "contacts").write(patched)
 
     cells = patched.select(

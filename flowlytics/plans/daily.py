@@ -6,11 +6,11 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlytics.functions.dates import parse_day_argument, parse_typed_date
+from flowlytics.functions.dates import format_server_time, parse_day_argument, parse_typed_date
 from flowlytics.functions.text import fold_accents, is_filled
 from flowlytics.programme import DAY_START_HOUR, ENROLMENT_DAY
 from flowlytics.session import run_together
-from flowlytics.sinks.files import read_csv, replace_csv, write_csv
+from flowlytics.sinks.files import read_csv, replace_csv, replace_parquet, write_csv
 from flowlytics.sources.schemas import TABLES
 from flowlytics.sources.sheets import read_clean_table, read_worksheets
 from flowlytics.sources.tables import read_table
@@ -130,6 +130,33 @@ def daily_reports(
     return tallies.groupBy("report_date").agg(*sums)
 
 
+def process_contacts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Derive the processed contacts from the stored ones, for days when their file is late.
+
+    Replaces ``derived/processed_contacts.parquet``; that folder can be the ``data_dir`` of
+    ``missing_contacts``. A due or appointment date counts only if the field names a real day.
+    """
+
+    def field(key: str) -> Column:
+        return F.try_element_at("fields", F.lit(key))
+
+    def has_date(key: str) -> Column:
+        return F.when(parse_typed_date(field(key)).isNull(), "0").otherwise("1")
+
+    names = TABLES["processed_contacts"].names
+    to_milliseconds = F.regexp_replace(format_server_time(F.col("created_on")), "...Z$", "Z")
+    cells = {
+        "contact": F.col("uuid"),
+        "contact_created_on": to_milliseconds,
+        "has_duedate": has_date("rp_duedate"),
+        "has_apptdate": has_date("rp_apptdate"),
+        **{name: field(name.removeprefix("fields_")) for name in names if "fields_" in name},
+    }
+    processed = read_table(spark, data_dir, "contacts").withColumns(cells).select(*names)
+    path = f"{output_folder(spark, out_dir)}/derived/processed_contacts.parquet"
+    return replace_parquet(processed, path)
+
+
 def sessions_report(
     sheets: DataFrame, days: Sequence[date], names: Mapping[str, str] = REPORT_NAMES
 ) -> DataFrame:

@@ -20,10 +20,11 @@ from flowlytics.operators.membership import MEMBER, effective_actions
 from flowlytics.operators.patches import (
     FieldColumns,
     apply_changes,
+    as_patches,
     changes_of,
     field_keys,
     field_patches,
-    merge_changes,
+    winning_changes,
 )
 from flowlytics.session import run_together
 from flowlytics.sinks.outbox import GROUP_TARGET, Outbox, contacts_per_group, in_batches, job_outbox
@@ -209,7 +210,7 @@ def publish_upload(upload: DataFrame, fields: FieldColumns, outbox: Outbox) -> N
     run_together(
         upload.sparkSession,
         add_to_groups,
-        lambda: outbox.update_fields(merge_changes(_field_changes(upload, fields))),
+        lambda: outbox.update_fields(as_patches(_field_changes(upload, fields))),
         lambda: outbox.set_aside(upload, _why_unmatched("urn")),
     )
 
@@ -227,7 +228,7 @@ def _publish_and_apply(
 
 
 def _field_changes(upload: DataFrame, fields: FieldColumns) -> DataFrame:
-    return changes_of(field_patches(upload, fields, F.col(programme.STAMP_FIELD)))
+    return winning_changes(changes_of(field_patches(upload, fields, F.col(programme.STAMP_FIELD))))
 
 
 def _why_unmatched(address: str) -> Column:

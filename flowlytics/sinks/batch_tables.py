@@ -8,7 +8,7 @@ nothing. Earlier batches are never changed.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -75,38 +75,44 @@ class BatchTable:
 class UpsertTable(BatchTable):
     """A table in which a batch's rows replace all earlier rows with the same ``keys``.
 
-    A batch writes only the keys that changed. Every ``fold_every``-th one writes the whole table
-    instead, so readers merge a bounded number of folders and older ones can be expired.
+    A batch writes only the keys that changed. Every 16th one also takes in the 15 before it, every
+    256th the 255 before it, and so on. So both the folders that a reader merges and the times that
+    a row is rewritten grow with the logarithm of the table's age.
     """
 
     keys: Sequence[str]
-    fold_every: int = 32
+    fold_every: int = 16
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Store the changes of a micro-batch. Every batch number must be written, in order."""
-        if batch > 0 and self._is_fold(batch):
-            stored = self.read_numbered(self._live_batches(batch))
-            changes = self._merge(stored.unionByName(changes.withColumn("batch", F.lit(batch))))
+        folded = [older for older in self._live(batch - 1) if older > batch - self._span(batch)]
+        if folded:
+            numbered = changes.withColumn("batch", F.lit(batch))
+            changes = self._merge(self.read_numbered(folded).unionByName(numbered))
         self.write(changes, batch)
 
-    def current(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+    def current(self, before: int | None = None, among: Column | None = None) -> DataFrame:
         """The table as it is, or as it was ``before`` a batch.
 
-        ``among`` has some of the key columns; only the rows that match it are merged and returned.
+        The condition ``among`` narrows what is read. It is applied to all versions of a row before
+        they are merged, so it must hold for a newer version whenever it holds for an older one.
         """
-        live = self._live_batches(before)
+        live = self._live(max(self.batches(before), default=-1))
         rows = self.read_numbered(live)
         if among is not None:
-            rows = rows.join(among, [key for key in self.keys if key in among.columns], "semi")
+            rows = rows.where(among)
         return (self._merge(rows) if len(live) > 1 else rows).select(*self.schema.names)
 
-    def _is_fold(self, batch: int) -> bool:
-        return batch % self.fold_every == 0
+    def _span(self, batch: int) -> int:
+        """How many batches, up to and including this one, its folder stands for."""
+        span = 1
+        while (batch + 1) % (span * self.fold_every) == 0:
+            span *= self.fold_every
+        return span
 
-    def _live_batches(self, before: int | None) -> list[int]:
-        batches = self.batches(before)
-        last_fold = max(filter(self._is_fold, batches), default=0)
-        return [batch for batch in batches if batch >= last_fold]
+    def _live(self, last: int) -> list[int]:
+        """The batches whose folders together stand for all up to ``last``."""
+        return [] if last < 0 else [*self._live(last - self._span(last)), last]
 
     def _merge(self, numbered: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))

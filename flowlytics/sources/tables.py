@@ -10,6 +10,10 @@ from flowlytics.storage import exists
 
 FORMATS = ("parquet", "json", "orc")
 
+# A stream cuts a backlog into micro-batches of at most as many bytes as this setting gives.
+BATCH_BYTES_SETTING = "spark.flowlytics.bytesPerBatch"
+DEFAULT_BATCH_BYTES = 64 * 2**30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` with its declared schema.
@@ -22,19 +26,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return published.newest()
     file_format = _format_of(spark, data_dir, name)
     reader = spark.read.format(file_format).schema(TABLES[name]).option("mode", "FAILFAST")
-    return reader.load(f"{data_dir}/{name}.{file_format}")
+    return reader.load(f"{data_dir}/{name}.{file_format}").select(*TABLES[name].names)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 * 2**30
-) -> DataFrame:
-    """The table ``name`` as a stream of its files. A backlog is cut into bounded micro-batches."""
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` as a stream of its files."""
     file_format = _format_of(spark, data_dir, name)
     folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", data_dir)
-    # A file stream takes a plain path for a folder, while a pattern may also match a single file.
-    pattern = f"{folder}/{name}.{{{file_format}}}"
-    reader = spark.readStream.format(file_format).schema(TABLES[name])
-    return reader.options(mode="FAILFAST", maxBytesPerTrigger=bytes_per_batch).load(pattern)
+    return (
+        spark.readStream.format(file_format)
+        .schema(TABLES[name])
+        .option("mode", "FAILFAST")
+        .option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+        # Spark would skip a file that arrives dated over a week before the newest one.
+        .option("maxFileAge", "36500d")
+        # A plain path is taken for a folder, while a pattern may also match a single file.
+        .load(f"{folder}/{name}.{{{file_format}}}")
+        .select(*TABLES[name].names)
+    )
 
 
 def snapshots(spark: SparkSession, folder: str, name: str) -> BatchTable:

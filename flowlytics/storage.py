@@ -1,6 +1,5 @@
 """Where jobs keep what must outlive an executor, and how they look at any Hadoop file system."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -8,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowlytics.session import is_local
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine of the cluster can reach, from ``spark.checkpoint.dir``.
@@ -18,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="flowlytics-"))
     return context.getCheckpointDir()

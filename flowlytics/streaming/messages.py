@@ -6,12 +6,13 @@ By default nothing is too late, at the price of remembering every message id. Wi
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlytics.functions.dates import MICROS, micros_between
-from flowlytics.functions.messages import has_failed, is_incoming, is_outgoing
+from flowlytics.functions.messages import has_failed, is_outgoing
 from flowlytics.operators.lookups import contacts_in_groups
+from flowlytics.operators.sessions import bursts, session_changes
+from flowlytics.operators.versions import extent
 from flowlytics.programme import MONITORED_GROUPS
 from flowlytics.sinks.batch_tables import UpsertTable
 from flowlytics.sources.schemas import LONG, TEXT, TIME, record
@@ -102,46 +103,24 @@ def stream_message_sessions(
 ) -> DataFrame:
     """Group each contact's messages into conversations that end after a stretch of silence.
 
-    The stream sums messages into bursts, one per contact and window of ``gap_minutes``; no session
-    can end inside one. Each batch then rebuilds the sessions of the contacts it touched from their
-    bursts, so a late message can join two sessions. Even the test line has at most 48 bursts a day.
+    Each batch merges its messages with the stored sessions of the same time, so a late message can
+    join two of them. A session that was swallowed stays in ``sessions`` with no messages.
     """
     folder = output_folder(spark, out_dir)
-    messages = _arriving(spark, data_dir, F.col("contact.uuid").isNotNull(), max_lateness)
-    bursts = messages.groupBy("contact_uuid", F.window("created_on", f"{gap_minutes} minutes")).agg(
-        F.min("created_on").alias("first"),
-        F.max("created_on").alias("last"),
-        F.count("*").alias("messages"),
-        F.count_if(is_incoming()).alias("incoming"),
-    )
-    all_bursts = UpsertTable(spark, f"{folder}/bursts", bursts.schema, ["contact_uuid", "window"])
-    sessions = UpsertTable(spark, f"{folder}/sessions", _SESSION, ["contact_uuid"])
-
-    def write_batch(changed: DataFrame, batch: int) -> None:
-        all_bursts.upsert(changed, batch)
-        touched = all_bursts.current(among=all_bursts.read([batch]).select("contact_uuid"))
-        sessions.upsert(merge_bursts(touched, gap_minutes), batch)
-
-    follow(start_stream(bursts, write_batch, f"{folder}/checkpoints/sessions", every))
-    return sessions.current()
-
-
-def merge_bursts(bursts: DataFrame, gap_minutes: int) -> DataFrame:
-    """Join each contact's bursts into sessions where at most ``gap_minutes`` lie between them."""
-    in_order = Window.partitionBy("contact_uuid").orderBy("first")
-    silence = micros_between(F.lag("last").over(in_order), "first")
-    return (
-        bursts.withColumn("starts_anew", silence > gap_minutes * 60 * MICROS)
-        .withColumn("session", F.count_if("starts_anew").over(in_order))
-        .groupBy("contact_uuid", "session")
-        .agg(
-            F.min("first").alias("session_start"),
-            F.max("last").alias("session_end"),
-            F.sum("messages").alias("messages"),
-            F.sum("incoming").alias("incoming"),
-        )
-        .drop("session")
-    )
+    sessions = UpsertTable(spark, f"{folder}/sessions", _SESSION, ["contact_uuid", "session_start"])
+    gap = gap_minutes * 60
+
+    def write_batch(messages: DataFrame, batch: int) -> None:
+        with cached(bursts(messages, gap)) as arrived:
+            first, last = extent(arrived, F.unix_seconds("session_start"))
+            ends_late = F.col("session_end") >= F.timestamp_seconds(first - gap)
+            starts_early = F.col("session_start") <= F.timestamp_seconds(last + 2 * gap)
+            stored = sessions.current(before=batch, among=ends_late & starts_early)
+            sessions.upsert(session_changes(stored.where("messages > 0"), arrived, gap), batch)
+
+    arriving = _arriving(spark, data_dir, F.col("contact.uuid").isNotNull(), max_lateness)
+    follow(start_stream(arriving, write_batch, f"{folder}/checkpoints/sessions", every))
+    return sessions.current().where("messages > 0")
 
 
 def _arriving(

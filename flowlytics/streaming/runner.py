@@ -2,10 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from flowlytics.session import temporary_settings
+from flowlytics.session import is_local, temporary_settings
 
 # State that is never expired must not live on the executors' heap.
 _STATE_ON_DISK = {
@@ -32,8 +32,7 @@ def start_stream(
     spark = rows.sparkSession
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(write_batch).outputMode("update").trigger(**trigger)
-    state_settings = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
-    with temporary_settings(spark, state_settings):
+    with temporary_settings(spark, _state_settings(spark)):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -46,3 +45,12 @@ def follow(*streams: StreamingQuery) -> None:
     finally:
         for stream in running:
             stream.stop()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """How to keep state, wherever the session doesn't say."""
+    defaults = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # Every shuffle partition opens a store of its own, and one machine has no use for 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: spark.conf.get(name, value) for name, value in defaults.items()}

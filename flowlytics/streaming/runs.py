@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlytics.operators.versions import latest_runs
+from flowlytics.operators.versions import extent, latest_runs
 from flowlytics.sinks.batch_tables import BatchTable, UpsertTable
 from flowlytics.sinks.step_log import StepLog
 from flowlytics.sources.schemas import FLAG, LONG, TEXT, TIME, record
@@ -48,7 +48,8 @@ def stream_flow_status(
 
     def write_batch(versions: DataFrame, batch: int) -> None:
         arrived = latest_runs(versions).select("id", F.struct(*_STATUS.names).alias("status"))
-        known = statuses.current(before=batch, among=arrived).toDF("id", "old")
+        is_near = F.col("id").between(*extent(versions, "id"))
+        known = statuses.current(before=batch, among=is_near).toDF("id", "old")
         is_newer = F.col("old").isNull() | (F.col("status.modified_on") > F.col("old.modified_on"))
         with cached(arrived.join(known, "id", "left").where(is_newer)) as changed:
             statuses.upsert(changed.drop("old"), batch)

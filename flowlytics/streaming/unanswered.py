@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from flowlytics.functions.dates import HOUR, MICROS, period_number
 from flowlytics.functions.messages import is_incoming, is_outgoing
 from flowlytics.operators.skew import join_salted
+from flowlytics.operators.versions import extent
 from flowlytics.sinks.batch_tables import BatchTable, UpsertTable
 from flowlytics.sources.schemas import FLAG, LONG, TEXT, TIME, record
 from flowlytics.sources.tables import stream_table
 from flowlytics.storage import cached, output_folder
 from flowlytics.streaming.runner import follow, start_stream
 
+_PERIOD = ["contact_uuid", "period"]
 _REPLIES = record(contact_uuid=TEXT, period=LONG, first_reply=TIME, last_reply=TIME)
 _PROMPT = record(id=LONG, contact_uuid=TEXT, created_on=TIME, period=LONG, answered=FLAG)
 
@@ -36,8 +38,8 @@ def stream_unanswered_messages(
     open prompts whose deadline is behind the newest message seen.
     """
     folder = output_folder(spark, out_dir)
-    replies = BatchTable(spark, f"{folder}/reply_periods", _REPLIES)
-    prompts = UpsertTable(spark, f"{folder}/open_prompts", _PROMPT, ["period", "id"])
+    replies = UpsertTable(spark, f"{folder}/reply_periods", _REPLIES, _PERIOD)
+    prompts = UpsertTable(spark, f"{folder}/open_prompts", _PROMPT, ["id"])
     clock = BatchTable(spark, f"{folder}/message_clock", record(created_on=TIME))
     deadline = F.timestamp_micros(F.unix_micros("created_on") + hours * HOUR * MICROS)
 
@@ -45,13 +47,15 @@ def stream_unanswered_messages(
         with cached(arrived):
             times = arrived.select("created_on").union(clock.newest(before=batch))
             clock.write(times.agg(F.max("created_on").alias("created_on")), batch)
-            replies.write(_reply_periods(arrived.where("is_reply")), batch)
 
-            first, last = map(F.lit, arrived.agg(F.min("period"), F.max("period")).first())
+            first, last = extent(arrived, "period")
             is_near = F.col("period").between(first - 1, last + 1)
-            still_open = prompts.current(before=batch).where(is_near & ~F.col("answered"))
+            known_replies = replies.current(before=batch, among=is_near)
+            replies.upsert(_widened_periods(arrived.where("is_reply"), known_replies), batch)
+
+            still_open = prompts.current(before=batch, among=is_near).where(~F.col("answered"))
             changes = _prompt_changes(
-                arrived.where("is_prompt"), still_open, replies.read().where(is_near), deadline
+                arrived.where("is_prompt"), still_open, replies.current(among=is_near), deadline
             )
             prompts.upsert(changes, batch)
 
@@ -72,9 +76,18 @@ def stream_unanswered_messages(
     )
 
 
-def _reply_periods(replies: DataFrame) -> DataFrame:
-    return replies.groupBy("contact_uuid", "period").agg(
-        F.min("created_on").alias("first_reply"), F.max("created_on").alias("last_reply")
+def _widened_periods(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """The first and last reply so far, for each contact and period that a reply arrived for."""
+    time = F.col("created_on")
+    return (
+        arrived.groupBy(*_PERIOD)
+        .agg(F.min(time).alias("first_new"), F.max(time).alias("last_new"))
+        .join(known, _PERIOD, "left")
+        .select(
+            *_PERIOD,
+            F.least("first_reply", "first_new").alias("first_reply"),
+            F.greatest("last_reply", "last_new").alias("last_reply"),
+        )
     )
 
 
@@ -93,12 +106,12 @@ def _prompt_changes(
     deciding = (
         replies.drop("first_reply")
         .unionByName(seen_from_before, allowMissingColumns=True)
-        .groupBy("contact_uuid", "period")
+        .groupBy(*_PERIOD)
         .agg(F.max("last_reply").alias("last_own"), F.min("first_reply").alias("first_next"))
     )
     answered = (F.col("last_own") > F.col("created_on")) | (F.col("first_next") <= deadline)
     return (
-        join_salted(candidates, deciding, ["contact_uuid", "period"], "left", split_left_by="id")
+        join_salted(candidates, deciding, _PERIOD, "left", split_left_by="id")
         .withColumn("answered", answered.eqNullSafe(True))
         .where(F.col("answered") == F.col("is_stored"))
         .select(*_PROMPT.names)

@@ -96,13 +96,15 @@ def test_an_unfinished_batch_is_invisible_and_gets_written_again(spark, out):
 
 def test_upserts_survive_replays_and_are_folded(spark, out):
     table = UpsertTable(spark, str(out), PAIR, ["key"], fold_every=2)
-    changes = [[("a", 0), ("a", 1), (None, 0), ("z", 0)], [("a", 2)], [(None, 3)], [("b", 4)]]
-    for batch in (0, 1, 2, 2, 3):
+    changes = [[("a", 0), ("a", 1), (None, 0), ("z", 0)], [("a", 1)], [(None, 2)], [], [("b", 4)]]
+    changes += [[("b", 5)], [("c", 6)]]
+    for batch in (0, 1, 2, 3, 3, 4, 5, 6):
         table.upsert(spark.createDataFrame(changes[batch], PAIR), batch)
 
-    assert rows_of(table.current()) == [(None, 3), ("a", 2), ("b", 4), ("z", 0)]
-    assert rows_of(table.current(before=2)) == [(None, 0), ("a", 2), ("z", 0)]
-    assert {file.split("/")[-2] for file in table.current().inputFiles()} == {"batch=2", "batch=3"}
+    assert rows_of(table.current()) == [(None, 2), ("a", 1), ("b", 5), ("c", 6), ("z", 0)]
+    assert rows_of(table.current(before=2)) == [(None, 0), ("a", 1), ("z", 0)]
+    folders = {file.split("/")[-2] for file in table.current().inputFiles()}
+    assert folders == {"batch=3", "batch=5", "batch=6"}
 
 
 def test_a_cluster_gets_no_local_folder_in_place_of_a_shared_one():

@@ -43,7 +43,7 @@ def skewed(spark, many_tasks):
 
 
 def largest_share_of_a_task(rows) -> float:
-    sizes = Counter(rows_of(rows, F.spark_partition_id()))
+    sizes = Counter(row[-1] for row in rows_of(rows, "*", F.spark_partition_id()))
     return max(sizes.values()) / sizes.total()
 
 
@@ -60,12 +60,12 @@ def test_neighbours_are_carried_over_cuts_in_both_directions(skewed):
         "id",
         F.last("rare", ignorenulls=True).over(group.rowsBetween(Window.unboundedPreceding, -1)),
         F.first("rare", ignorenulls=True).over(group.rowsBetween(1, Window.unboundedFollowing)),
+        F.row_number().over(group),
     )
-    sliced = ordering.sort_into_slices(skewed, ["key"], ["id"])
-    found = ordering.add_neighbours(sliced, ["key"], {"a": F.col("rare")}, {"b": F.col("rare")})
+    found = ordering.look_along(skewed, ["key"], ["id"], {"a": F.col("rare")}, {"b": F.col("rare")})
 
-    assert rows_of(found, "id", "a", "b") == rows_of(expected)
-    assert largest_share_of_a_task(sliced) < 2 / TASKS
+    assert rows_of(found, "id", "a", "b", "place") == rows_of(expected)
+    assert largest_share_of_a_task(found) < 1.5 / TASKS
 
 
 def test_medians_are_exact(skewed):
