@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flowlytics.analytics.contacts import MESSAGE_COUNTS, RUN_COUNTS, contact_engagement
 from flowlytics.storage import materialize
 
-_COUNTS = (*RUN_COUNTS, *MESSAGE_COUNTS)
+_AXES = (*RUN_COUNTS, *MESSAGE_COUNTS)
 
 Point = Sequence[float]
 
@@ -21,21 +21,21 @@ def engagement_segments(engagement: DataFrame, segments: int, seed: int = 1) ->
     A contact's point is the logarithm of one plus each of its counts, so that the test line doesn't
     claim a segment by sheer size. Contacts with equal counts are clustered as one weighted point.
     """
-    contacts = materialize(engagement.select("contact_uuid", *_COUNTS))
-    points = materialize(contacts.groupBy(*_COUNTS).agg(F.count("*").alias("weight")))
-    centres = [[0.0] * len(_COUNTS)]
+    coordinates = (F.log1p(name).alias(name) for name in _AXES)
+    contacts = materialize(engagement.select("contact_uuid", *coordinates))
+    points = materialize(contacts.groupBy(*_AXES).agg(F.count("*").alias("weight")))
+    centres = [[0.0] * len(_AXES)]
     if not points.isEmpty():
         # Only the row solver copes with fewer distinct points than segments.
         model = KMeans(
             k=segments, weightCol="weight", solver="row", maxIter=60, tol=5e-3, seed=seed
         )
-        fitted = model.fit(points.withColumn("features", array_to_vector(F.array(*_coordinates()))))
+        fitted = model.fit(points.withColumn("features", array_to_vector(F.array(*_AXES))))
         centres = sorted((centre.tolist() for centre in fitted.clusterCenters()), key=sum)
     centres, means = _fill_segments(points, centres, segments)
 
     assigned = contacts.withColumn("segment", _nearest(centres))
-    distances = F.array(*map(_squared_distance, means or centres))
-    distance = F.sqrt(F.get(distances, F.col("segment")))
+    distance = F.sqrt(F.get(_squared_distances(means or centres), F.col("segment")))
     return assigned.select("contact_uuid", "segment", distance.alias("distance"))
 
 
@@ -52,29 +52,24 @@ def _fill_segments(
     K-means can leave a centre without points. It is replaced by the point farthest from the rest.
     """
     while True:
-        weighted = (F.sum(x * F.col("weight")) / F.sum("weight") for x in _coordinates())
+        weighted = (F.sum(F.col(axis) * F.col("weight")) / F.sum("weight") for axis in _AXES)
         means = dict(points.groupBy(_nearest(centres)).agg(F.array(*weighted)).collect())
         centres = [centres[at] for at in sorted(means)] or centres
         if len(means) < segments:
-            gap = F.array_min(F.array(*map(_squared_distance, centres)))
-            farthest = points.where(gap > 1e-18).orderBy(gap.desc()).select(*_coordinates()).first()
+            gap = F.array_min(_squared_distances(centres))
+            farthest = points.where(gap > 1e-18).orderBy(gap.desc()).select(*_AXES).first()
             if farthest:
                 centres.append(list(farthest))
                 continue
         return centres, [means[at] for at in sorted(means)]
 
 
-def _coordinates() -> list[Column]:
-    return [F.log1p(name) for name in _COUNTS]
-
-
-def _squared_distance(centre: Point) -> Column:
-    return sum((x - at) ** 2 for x, at in zip(_coordinates(), centre, strict=True))
+def _squared_distances(centres: Sequence[Point]) -> Column:
+    axes = [F.col(axis) for axis in _AXES]
+    gaps = ([axis - at for axis, at in zip(axes, centre, strict=True)] for centre in centres)
+    return F.array(*(sum(gap * gap for gap in to_centre) for to_centre in gaps))
 
 
 def _nearest(centres: Sequence[Point]) -> Column:
-    options = (
-        F.struct(_squared_distance(centre).alias("distance"), F.lit(at).alias("segment"))
-        for at, centre in enumerate(centres)
-    )
-    return F.array_min(F.array(*options))["segment"]
+    distances = _squared_distances(centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

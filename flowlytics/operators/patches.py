@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowlytics.functions.arrays import count_of
 from flowlytics.functions.phones import PHONE_SCHEME, after_prefix
 from flowlytics.functions.text import exact_column, is_filled, null_if_empty
 from flowlytics.operators.skew import join_salted
@@ -67,8 +68,9 @@ def as_patches(winners: DataFrame, owner: str = "urn") -> DataFrame:
 
 
 def apply_changes(contacts: DataFrame, winners: DataFrame) -> DataFrame:
-    """The contacts after the ``winning_changes``, with the keys that were set in ``patched_keys``.
+    """The contacts after the ``winning_changes``.
 
+    The fields that were set come last in a contact's map, and ``patched`` says how many they are.
     A change reaches every contact that holds its urn. A urn that nobody holds becomes a new
     contact. Only the server gives out uuids, so until the next download such a contact has none
     and is known by its urn.
@@ -96,7 +98,7 @@ def apply_changes(contacts: DataFrame, winners: DataFrame) -> DataFrame:
                 "stopped": F.coalesce("stopped", F.when(is_new, False)),
             }
         )
-        .select(*contacts.columns, F.map_keys("patch").alias("patched_keys"))
+        .select(*contacts.columns, count_of("patch").alias("patched"))
     )
 
 

@@ -15,7 +15,13 @@ from flowlytics.functions.phones import normalize_phone, phone_urn
 from flowlytics.functions.text import null_if_empty
 from flowlytics.operators.lookups import attach_arms, match_by_phone
 from flowlytics.operators.membership import MEMBER, earned_groups
-from flowlytics.operators.patches import FieldColumns, patch_stamp
+from flowlytics.operators.patches import (
+    FieldColumns,
+    changes_of,
+    field_patches,
+    patch_stamp,
+    winning_changes,
+)
 
 
 def roster_upload(
@@ -75,6 +81,11 @@ def with_group_names(upload: DataFrame) -> DataFrame:
     return upload.withColumn("group_names", F.array_join("groups", ",")).drop("groups")
 
 
+def field_changes(upload: DataFrame, fields: FieldColumns) -> DataFrame:
+    """The value that each urn ends up with for each field that the upload sets."""
+    return winning_changes(changes_of(field_patches(upload, fields, F.col(programme.STAMP_FIELD))))
+
+
 def group_additions(upload: DataFrame) -> DataFrame:
     """One 'add' per matched contact and group, with the first ``row_id`` that asks for it."""
     return (

@@ -25,7 +25,7 @@ from flowlytics.sinks.outbox import (
     job_outbox,
 )
 from flowlytics.sources.tables import read_table, snapshots
-from flowlytics.storage import materialize, output_folder
+from flowlytics.storage import output_folder
 
 
 def resolve_by_urn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,17 +99,22 @@ def apply_field_patches(
         .toDF("row_id", "urn", "field_key", "field_value")
     )
     contacts = read_table(spark, data_dir, "contacts")
-    patched = materialize(apply_changes(contacts, winning_changes(changes)))
+    patched = apply_changes(contacts, winning_changes(changes))
     snapshots(spark, output_folder(spark, out_dir), "contacts").write(patched)
 
     cells = patched.select(
-        F.col("uuid").alias("contact_uuid"),
+        "uuid",
         F.when(F.col("uuid").isNull(), F.get("urns", 0)).alias("new_urn"),
-        F.explode("fields").alias("field_key", "field_value"),
-        "patched_keys",
+        (F.size("fields") - F.col("patched")).alias("untouched"),
+        F.posexplode("fields").alias("at", "field_key", "field_value"),
+    )
+    return cells.dropna(subset="field_value").select(
+        F.col("uuid").alias("contact_uuid"),
+        "new_urn",
+        "field_key",
+        "field_value",
+        (F.col("at") >= F.col("untouched")).alias("patched"),
     )
-    was_set = F.array_contains("patched_keys", F.col("field_key")).eqNullSafe(True)
-    return cells.dropna(subset="field_value").withColumn("patched", was_set).drop("patched_keys")
 
 
 def apply_group_actions(

@@ -106,7 +106,7 @@ def merge_contact_pages(
     folder = output_folder(spark, out_dir)
     entries = read_entries(spark, data_dir, "contacts")
     records = _sift(entries, CONTACT, ["uuid", "modified_on"], f"{folder}/quarantine/contacts")
-    merged = materialize(newest_contacts(read_table(spark, data_dir, "contacts"), records))
+    merged = newest_contacts(read_table(spark, data_dir, "contacts"), records)
     snapshots(spark, folder, "contacts").write(merged)
     return merged.select(
         "uuid",

@@ -21,10 +21,8 @@ from flowlytics.operators.patches import (
     FieldColumns,
     apply_changes,
     as_patches,
-    changes_of,
     field_keys,
     field_patches,
-    winning_changes,
 )
 from flowlytics.session import run_together
 from flowlytics.sinks.outbox import GROUP_TARGET, Outbox, contacts_per_group, in_batches, job_outbox
@@ -101,7 +99,7 @@ def recover_contacts(
     contacts = read_table(spark, data_dir, "contacts")
     roster = read_roster(spark, data_dir, "recover", worksheet)
     upload = materialize(rosters.recovery_upload(roster, contacts, day))
-    publish_upload(upload, programme.RECOVERY_FIELDS, outbox)
+    publish_upload(upload, rosters.field_changes(upload, programme.RECOVERY_FIELDS), outbox)
     return rosters.with_group_names(upload)
 
 
@@ -194,8 +192,8 @@ def update_fields_from_csv(
     return requests.select("row_id", "urn", *values, "payload")
 
 
-def publish_upload(upload: DataFrame, fields: FieldColumns, outbox: Outbox) -> None:
-    """Fill the outbox from a roster upload.
+def publish_upload(upload: DataFrame, changes: DataFrame, outbox: Outbox) -> None:
+    """Fill the outbox from a roster upload and its ``field_changes``.
 
     It gets one field update per urn, the group additions in batches, the unresolved rows, and a
     report of the rows to update and the contacts per group.
@@ -210,7 +208,7 @@ def publish_upload(upload: DataFrame, fields: FieldColumns, outbox: Outbox) -> N
     run_together(
         upload.sparkSession,
         add_to_groups,
-        lambda: outbox.update_fields(as_patches(_field_changes(upload, fields))),
+        lambda: outbox.update_fields(as_patches(changes)),
         lambda: outbox.set_aside(upload, _why_unmatched("urn")),
     )
 
@@ -219,18 +217,14 @@ def _publish_and_apply(
     upload: DataFrame, fields: FieldColumns, outbox: Outbox, contacts: DataFrame, folder: str
 ) -> None:
     spark = upload.sparkSession
-    snapshot = snapshots(spark, folder, "contacts")
+    changes = materialize(rosters.field_changes(upload, fields))
     run_together(
         spark,
-        lambda: publish_upload(upload, fields, outbox),
-        lambda: snapshot.write(apply_changes(contacts, _field_changes(upload, fields))),
+        lambda: publish_upload(upload, changes, outbox),
+        lambda: snapshots(spark, folder, "contacts").write(apply_changes(contacts, changes)),
     )
 
 
-def _field_changes(upload: DataFrame, fields: FieldColumns) -> DataFrame:
-    return winning_changes(changes_of(field_patches(upload, fields, F.col(programme.STAMP_FIELD))))
-
-
 def _why_unmatched(address: str) -> Column:
     no_address, no_contact = F.col(address).isNull(), F.col("contact_uuid").isNull()
     return F.when(no_address, "no phone").when(no_contact, "unknown contact")

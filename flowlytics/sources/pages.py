@@ -16,7 +16,7 @@ from flowlytics.functions.json_values import (
     is_object,
     parse_document,
 )
-from flowlytics.sources.tables import read_table
+from flowlytics.sources.tables import on_all_cores, read_table
 
 UNREADABLE_PAGE = "unreadable page"
 NOT_AN_OBJECT = "not a JSON object"
@@ -25,7 +25,7 @@ NOT_AN_OBJECT = "not a JSON object"
 def read_pages(spark: SparkSession, data_dir: str, endpoint: str | None = None) -> DataFrame:
     """The landed pages of one endpoint, or of all."""
     pages = read_table(spark, data_dir, "api_pages")
-    return pages if endpoint is None else pages.where(F.col("endpoint") == endpoint)
+    return on_all_cores(pages if endpoint is None else pages.where(F.col("endpoint") == endpoint))
 
 
 def read_entries(

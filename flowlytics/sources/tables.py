@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` as a stream of its files."""
     file_format = _format_of(spark, data_dir, name)
-    folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", data_dir)
+    folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
     return (
         spark.readStream.format(file_format)
         .schema(TABLES[name])
@@ -46,6 +46,18 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     )
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan of only a few files, ahead of work that is costly per row.
+
+    Such a scan may be a single task, because a Parquet row group can't be split. A table with at
+    least a file per core is left as it is, so large inputs aren't shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    # A micro-batch doesn't name its files.
+    parts = len(rows.inputFiles()) or rows.rdd.getNumPartitions()
+    return rows.repartition(cores) if parts < cores else rows
+
+
 def snapshots(spark: SparkSession, folder: str, name: str) -> BatchTable:
     """The successive whole versions of table ``name`` that jobs publish in ``folder``."""
     return BatchTable(spark, f"{folder}/{name}.snapshots", TABLES[name])

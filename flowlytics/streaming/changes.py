@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlytics.functions.text import is_filled
-from flowlytics.operators.rosters import enrolment_upload, with_group_names
+from flowlytics.operators.rosters import enrolment_upload, field_changes, with_group_names
 from flowlytics.plans.roster_jobs import publish_upload
 from flowlytics.programme import ENROLMENT_FIELDS, STAMP_FIELD
 from flowlytics.sinks.batch_tables import BatchTable, UpsertTable
@@ -37,7 +37,8 @@ def stream_enrolment(
         contacts = read_table(spark, data_dir, "contacts")
         enrolled.write(enrolment_upload(roster, read_clinics(spark, data_dir), contacts), batch)
         outbox = Outbox(f"{folder}/outbox/stream_enrolment", batch)
-        publish_upload(enrolled.read([batch]), ENROLMENT_FIELDS, outbox)
+        upload = enrolled.read([batch])
+        publish_upload(upload, field_changes(upload, ENROLMENT_FIELDS), outbox)
 
     rows = stream_table(spark, data_dir, "roster_rows")
     arriving = rows.where((F.col("sheet") == "enrol") & is_filled("date"))

@@ -10,7 +10,7 @@ from flowlytics.session import run_together
 from flowlytics.sinks.batch_tables import BatchTable
 from flowlytics.sources.pages import UNREADABLE_PAGE, quarantined, unpack_pages
 from flowlytics.sources.schemas import INT, LONG, TEXT, record
-from flowlytics.sources.tables import stream_table
+from flowlytics.sources.tables import on_all_cores, stream_table
 from flowlytics.storage import cached, output_folder
 from flowlytics.streaming.runner import follow, start_stream
 
@@ -35,7 +35,7 @@ def stream_page_ingest(
 
     def write_batch(pages: DataFrame, batch: int) -> None:
         received = pages.groupBy("endpoint").agg(F.count("*").alias("pages"))
-        with cached(_with_keys(unpack_pages(pages))) as entries:
+        with cached(_with_keys(unpack_pages(on_all_cores(pages)))) as entries:
             keyed = entries.where(F.col("problem").isNull())
             run_together(
                 spark,

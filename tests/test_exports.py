@@ -105,7 +105,7 @@ def test_labels_that_differ_in_case_get_their_own_columns(spark, data_dir, out):
 def test_contacts_are_written_wide_and_long_names_reported(spark, data_dir, out, caplog):
     with caplog.at_level(logging.INFO, "flowlytics"):
         entity_exports.export_contacts(spark, data_dir, str(out))
-    ana, eva = csv_records(out / "contacts.csv")
+    ana, eva = sorted(csv_records(out / "contacts.csv"), key=lambda record: record["uuid"])
 
     assert (ana["urns_0"], ana["groups_1_name"]) == ("tel:+525500000001", "Muerte")
     assert [name for name in ana if name.startswith("fields")] == ["fields_K", "fields_k"]
