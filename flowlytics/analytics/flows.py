@@ -43,7 +43,7 @@ def outcomes_by_flow(versions: DataFrame) -> DataFrame:
         *(F.count_if(F.col("exit_type") == kind).alias(kind) for kind in EXIT_TYPES),
         F.count_if(F.col("exit_type").isNull()).alias("still_open"),
     )
-    medians = exact_medians(runs, ["flow_uuid"], "micros")
+    medians = exact_medians(runs, ["flow_uuid"], "micros", tie_break="id")
     return join_null_safe(counts, medians, ["flow_uuid"], "left").select(
         *counts.columns,
         (F.col("completed") / F.col("runs")).alias("completion_rate"),

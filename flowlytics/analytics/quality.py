@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from flowlytics.functions.dates import parse_typed_date
 from flowlytics.functions.json_values import accept_repeated_keys, is_object, json_type, members
-from flowlytics.functions.text import empty_if_null, is_filled, matches, null_if_empty
+from flowlytics.functions.text import empty_if_null, matches, null_if_empty
 from flowlytics.operators.definitions import defined_flows
 from flowlytics.operators.membership import memberships
-from flowlytics.operators.skew import join_lookup
 from flowlytics.operators.versions import distinct_messages, latest_runs
 from flowlytics.sources.pages import page_results, read_pages
 from flowlytics.sources.sheets import read_roster
@@ -39,25 +38,31 @@ def profile_fields(contacts: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     Each distinct value is checked once, however many contacts hold it.
     """
-    types = catalogue.select(F.col("key").alias("field_key"), "value_type")
-    cells = contacts.select(F.explode("fields").alias("field_key", "value"))
-    unused = types.select("field_key", F.lit(None))
-    values = cells.union(unused).groupBy("field_key", null_if_empty("value").alias("value")).count()
-
-    is_invalid = F.when(
-        F.col("value_type") == "numeric", ~matches("value", r"-?[0-9]+(\.[0-9]+)?")
-    ).when(F.col("value_type") == "datetime", parse_typed_date("value").isNull())
-    holders = F.when(is_filled("value"), F.col("count")).otherwise(0)
-    fill_rate = F.try_divide("filled", contacts.select(F.count("*")).scalar()).alias("fill_rate")
-    return (
-        join_lookup(values, types, ["field_key"])
-        .groupBy("field_key", "value_type")
+    breaks_type = {
+        "numeric": ~matches("value", r"-?[0-9]+(\.[0-9]+)?"),
+        "datetime": parse_typed_date("value").isNull(),
+    }
+    holders = F.when(F.col("value").isNotNull(), F.col("count"))
+    in_use = (
+        contacts.select(F.explode("fields"))
+        .groupBy("key", null_if_empty("value").alias("value"))
+        .count()
+        .groupBy("key")
         .agg(
             F.sum(holders).alias("filled"),
             F.count("value").alias("distinct_values"),
-            F.sum(F.when(is_invalid, holders).otherwise(0)).alias("invalid"),
+            *(F.sum(F.when(breaks, holders)).alias(kind) for kind, breaks in breaks_type.items()),
         )
-        .select("field_key", "value_type", "filled", "distinct_values", fill_rate, "invalid")
+    )
+    invalid = (F.when(F.col("value_type") == kind, F.col(kind)) for kind in breaks_type)
+    profiles = in_use.join(catalogue, "key", "full").fillna(0)
+    return profiles.select(
+        F.col("key").alias("field_key"),
+        "value_type",
+        "filled",
+        "distinct_values",
+        F.try_divide("filled", contacts.select(F.count("*")).scalar()).alias("fill_rate"),
+        F.coalesce(*invalid, F.lit(0)).alias("invalid"),
     )
 
 

@@ -1,11 +1,16 @@
 """Small helpers for lists, maps and lambda expressions."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def text_list(texts: Iterable[str]) -> Column:
+    """A literal list that has the type of texts even if it is empty."""
+    return F.lit(list(texts)).cast("array<string>")
+
+
 def count_of(collection: Column | str) -> Column:
     """The number of entries of a list or map, 0 if it is null."""
     return F.greatest(F.size(collection), F.lit(0))

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlytics.functions.text import empty_if_null
-from flowlytics.operators.skew import join_lookup
 from flowlytics.operators.versions import distinct_messages
 from flowlytics.sinks.files import replace_parquet
 from flowlytics.sources.tables import read_table
@@ -62,8 +61,9 @@ def describe_topics(assigned: DataFrame, keywords: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("keywords"))
     )
     likeness = F.try_divide(F.size(F.array_intersect("words", "keywords")) ** 2, F.size("words"))
+    # There is one short list per topic, and a shuffle by topic would give each a single task.
     summaries = (
-        join_lookup(assigned, lists, ["topic"])
+        assigned.join(F.broadcast(lists), "topic", "left")
         .groupBy("topic", empty_if_null(F.array_join("keywords", " ")).alias("keywords"))
         .agg(
             F.count("*").alias("messages"),

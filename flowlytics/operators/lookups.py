@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowlytics.functions.arrays import text_list
 from flowlytics.functions.text import is_filled
 from flowlytics.operators.skew import join_lookup, join_salted
 from flowlytics.operators.versions import first_per_key
@@ -40,8 +41,7 @@ def mark_known_urns(rows: DataFrame, contacts: DataFrame) -> DataFrame:
 
 def contacts_in_groups(contacts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The contacts that belong to at least one of the named groups, each once."""
-    names = F.lit(list(groups)).cast("array<string>")
-    return contacts.where(F.arrays_overlap("groups.name", names))
+    return contacts.where(F.arrays_overlap("groups.name", text_list(groups)))
 
 
 def attach_arms(roster: DataFrame, clinics: DataFrame) -> DataFrame:

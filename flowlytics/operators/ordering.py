@@ -82,9 +82,13 @@ def look_along(
     )
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's ``median`` of the non-null values, without gathering a group in one task."""
-    sliced = _sort_into_slices(rows.select(*keys, value).dropna(subset=value), keys, [value])
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, tie_break: str) -> DataFrame:
+    """Each group's ``median`` of the non-null values, without gathering a group in one task.
+
+    ``tie_break`` tells equal values apart, so that the sort can cut through a very common one.
+    """
+    known = rows.select(*keys, value, tie_break).dropna(subset=value)
+    sliced = _sort_into_slices(known, keys, [value, tie_break])
     total = F.sum("_rows").over(Window.partitionBy(*keys))
     middles = (
         _pieces(sliced, keys)

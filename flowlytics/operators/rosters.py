@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlytics import programme
+from flowlytics.functions.arrays import text_list
 from flowlytics.functions.dates import without_date_remarks
 from flowlytics.functions.phones import normalize_phone, phone_urn
 from flowlytics.functions.text import null_if_empty
@@ -111,7 +112,9 @@ def cohort_of(matched: DataFrame) -> DataFrame:
 
 def group_moves(cohort: DataFrame, moves: Mapping[str, str]) -> DataFrame:
     """One row per contact and entry of ``moves``, which maps ``group_name`` to ``action``."""
-    actions = F.map_from_arrays(F.lit(list(moves)), F.lit(list(moves.values())))
+    if not set(moves.values()) <= {"add", "remove"}:
+        raise ValueError(f"Each group's action must be 'add' or 'remove': {dict(moves)}")
+    actions = F.map_from_arrays(text_list(moves), text_list(moves.values()))
     return cohort.select("*", F.explode(actions).alias("group_name", "action"))
 
 

@@ -10,9 +10,8 @@ from flowlytics.plans import entity_exports
 from flowlytics.session import run_together
 from flowlytics.sinks.files import read_csv
 from flowlytics.sinks.step_log import StepLog
-from flowlytics.sources.schemas import TEXT, record
 from flowlytics.sources.tables import read_table
-from flowlytics.storage import exists, output_folder
+from flowlytics.storage import list_folder, output_folder
 
 # The datasets that are replaced: the job that writes each, and where it does.
 _EXPORTS = {
@@ -51,6 +50,5 @@ def refresh_datasets(
 
 
 def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
-    if not exists(spark, path):
-        return spark.range(0)
-    return read_csv(spark, path, record(first_cell=TEXT))
+    has_files = any(name.endswith(".csv") for name in list_folder(spark, path))
+    return read_csv(spark, path) if has_files else spark.range(0)

@@ -6,33 +6,20 @@ field update creates the contact, and a rerun after the next download adds its g
 """
 
 from collections.abc import Mapping
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlytics import programme
 from flowlytics.functions.dates import parse_day_argument
-from flowlytics.functions.text import is_filled
 from flowlytics.operators import rosters
 from flowlytics.operators.lookups import find_flow
 from flowlytics.operators.membership import MEMBER, effective_actions
-from flowlytics.operators.patches import (
-    FieldColumns,
-    apply_changes,
-    as_patches,
-    field_keys,
-    field_patches,
-)
+from flowlytics.operators.patches import FieldColumns, apply_changes
 from flowlytics.session import run_together
-from flowlytics.sinks.outbox import GROUP_TARGET, Outbox, contacts_per_group, in_batches, job_outbox
-from flowlytics.sources.sheets import (
-    LATIN_1,
-    clean_cells,
-    read_clinics,
-    read_roster,
-    read_worksheets,
-)
+from flowlytics.sinks.outbox import GROUP_TARGET, Outbox, in_batches, job_outbox
+from flowlytics.sinks.uploads import publish_cohort, publish_upload
+from flowlytics.sources.sheets import read_clinics, read_roster
 from flowlytics.sources.tables import read_table, snapshots
 from flowlytics.storage import materialize, output_folder
 
@@ -117,24 +104,10 @@ def migrate_cohort(
     ``moves`` maps each group to 'add' or 'remove'. If the flow is unknown the groups still change
     and the cohort is set aside. Returns one row per contact and action, with its request's number.
     """
-    outbox = job_outbox(spark, out_dir, "migrate_cohort")
     roster = read_roster(spark, data_dir, "migrate", worksheet)
-    matched = materialize(rosters.match_migrants(roster, read_table(spark, data_dir, "contacts")))
-    cohort = in_batches(rosters.cohort_of(matched), target=[], order=["row_id"])
-    flow_uuid = F.lit(find_flow(read_table(spark, data_dir, "flows"), flow_name)).cast("string")
-
-    group_moves = rosters.group_moves(cohort, moves)
-    starts = cohort.withColumn("flow_uuid", flow_uuid).dropna(subset="flow_uuid")
-    reason = F.coalesce(_why_unmatched("phone"), F.when(flow_uuid.isNull(), "unknown flow"))
-    run_together(
-        spark,
-        partial(outbox.change_groups, group_moves),
-        partial(outbox.start_flows, starts),
-        partial(outbox.set_aside, matched, reason),
-    )
-    return group_moves.select(
-        "action", F.col("group_name").alias("target"), "contact_uuid", "batch_no"
-    ).union(starts.select(F.lit("start"), "flow_uuid", "contact_uuid", "batch_no"))
+    matched = rosters.match_migrants(roster, read_table(spark, data_dir, "contacts"))
+    flow_uuids = [find_flow(read_table(spark, data_dir, "flows"), flow_name)]
+    return publish_cohort(matched, moves, flow_uuids, job_outbox(spark, out_dir, "migrate_cohort"))
 
 
 def roster_jobs_membership(
@@ -156,63 +129,6 @@ def roster_jobs_membership(
     return batched.select(*MEMBER, "action")
 
 
-def update_fields_from_csv(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    file: str | None = None,
-    encoding: str = LATIN_1,
-    skip_initial_space: bool = False,
-    fields: FieldColumns = programme.AGE_FIELDS,
-    stamp: str | None = None,
-) -> DataFrame:
-    """Turn any file with a ``phone`` column of urns into contact-field updates, one per row.
-
-    ``file`` is a CSV file or saved worksheet; without it the landed sheet of ages is used.
-    ``fields`` lists the columns to upload, or maps them to field keys. ``stamp`` is a date to
-    record with every update.
-    """
-    keys = field_keys(fields)
-    if file:
-        sheet = read_worksheets(spark, [file], encoding, skip_initial_space)
-    else:
-        sheet = read_roster(spark, data_dir, "ages")
-    rows = clean_cells(sheet, sorted({"phone", *keys}), keep=["row_id"])
-    stamp_cell = F.lit(stamp) if stamp else None
-    patches = field_patches(rows.withColumn("urn", F.col("phone")), keys, stamp_cell)
-
-    outbox = job_outbox(spark, out_dir, "update_fields_from_csv")
-    requests, _ = run_together(
-        spark,
-        partial(outbox.update_fields, patches.where(is_filled("urn")).orderBy("row_id")),
-        partial(outbox.set_aside, patches, F.when(~is_filled("urn"), "no phone")),
-    )
-    values = (F.try_element_at("fields", F.lit(key)).alias(key) for key in keys.values())
-    return requests.select("row_id", "urn", *values, "payload")
-
-
-def publish_upload(upload: DataFrame, changes: DataFrame, outbox: Outbox) -> None:
-    """Fill the outbox from a roster upload and its ``field_changes``.
-
-    It gets one field update per urn, the group additions in batches, the unresolved rows, and a
-    report of the rows to update and the contacts per group.
-    """
-
-    def add_to_groups() -> None:
-        batched = in_batches(rosters.group_additions(upload), GROUP_TARGET, ["row_id"])
-        per_group = contacts_per_group(outbox.change_groups(batched))
-        rows = upload.select(F.lit("update"), F.lit("rows"), F.count_distinct("row_id"))
-        outbox.store("report", per_group.union(rows))
-
-    run_together(
-        upload.sparkSession,
-        add_to_groups,
-        lambda: outbox.update_fields(as_patches(changes)),
-        lambda: outbox.set_aside(upload, _why_unmatched("urn")),
-    )
-
-
 def _publish_and_apply(
     upload: DataFrame, fields: FieldColumns, outbox: Outbox, contacts: DataFrame, folder: str
 ) -> None:
@@ -223,8 +139,3 @@ def _publish_and_apply(
         lambda: publish_upload(upload, changes, outbox),
         lambda: snapshots(spark, folder, "contacts").write(apply_changes(contacts, changes)),
     )
-
-
-def _why_unmatched(address: str) -> Column:
-    no_address, no_contact = F.col(address).isNull(), F.col("contact_uuid").isNull()
-    return F.when(no_address, "no phone").when(no_contact, "unknown contact")

@@ -80,9 +80,12 @@ RECOVERY_FIELDS = {
 }
 AGE_FIELDS = {"age": "rp_age"}
 
+# The group of all participants.
+EVERYONE = "ALL"
+
 # A roster row earns a group if each listed column holds one of the listed values.
 GROUP_RULES = {
-    "ALL": {},
+    EVERYONE: {},
     "PREGNANT": {"rp_ispregnant": ["1"]},
     "PUERPERIUM": {"rp_ispuerperium": ["1"]},
     "spillovers": {
@@ -100,7 +103,7 @@ GROUP_RULES = {
 # The groups that each roster hands out.
 ENROLMENT_GROUPS = ("PREGNANT", "spillovers", "NOT3", "T1", "T2", "T3")
 ARM_GROUPS = ("T1", "T2", "T3")
-RECOVERY_GROUPS = ("ALL", "PREGNANT", "PUERPERIUM")
+RECOVERY_GROUPS = (EVERYONE, "PREGNANT", "PUERPERIUM")
 
 # The study arms, and the groups that follow from a contact's arm.
 STUDY_ARMS = ("1", "2", "3")

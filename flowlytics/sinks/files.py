@@ -38,13 +38,18 @@ def write_csv(
         writer.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Exactly what ``write_csv`` wrote: nulls, empty texts, outer spaces and line breaks."""
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Exactly what ``write_csv`` wrote: nulls, empty texts, outer spaces and line breaks.
+
+    Without a ``schema``, the columns are those of the header, as text.
+    """
+    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, nullValue=_NEVER_A_CELL)
+    if schema is None:
+        return reader.csv(path)
     names = schema.names
     if _case_settings(names):
         schema = StructType([StructField(f"_{at}", f.dataType) for at, f in enumerate(schema)])
-    reader = spark.read.schema(schema).options(**_CSV_DIALECT)
-    return reader.csv(path, multiLine=True, nullValue=_NEVER_A_CELL).toDF(*names)
+    return reader.csv(path, schema).toDF(*names)
 
 
 def replace_csv(rows: DataFrame, path: str) -> DataFrame:

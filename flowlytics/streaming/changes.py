@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from flowlytics.functions.text import is_filled
 from flowlytics.operators.rosters import enrolment_upload, field_changes, with_group_names
-from flowlytics.plans.roster_jobs import publish_upload
 from flowlytics.programme import ENROLMENT_FIELDS, STAMP_FIELD
 from flowlytics.sinks.batch_tables import BatchTable, UpsertTable
 from flowlytics.sinks.outbox import Outbox
+from flowlytics.sinks.uploads import publish_upload
 from flowlytics.sources.schemas import LONG, TEXT, TEXTS, record
 from flowlytics.sources.sheets import read_clinics
 from flowlytics.sources.tables import read_table, stream_table

@@ -113,6 +113,7 @@ def stream_message_sessions(
     def write_batch(messages: DataFrame, batch: int) -> None:
         with cached(bursts(messages, gap)) as arrived:
             first, last = extent(arrived, F.unix_seconds("session_start"))
+            # A burst lasts less than one gap, and reaches one gap further on either side.
             ends_late = F.col("session_end") >= F.timestamp_seconds(first - gap)
             starts_early = F.col("session_start") <= F.timestamp_seconds(last + 2 * gap)
             stored = sessions.current(before=batch, among=ends_late & starts_early)

@@ -70,10 +70,10 @@ def test_neighbours_are_carried_over_cuts_in_both_directions(skewed):
 
 def test_medians_are_exact(skewed):
     groups = defaultdict(list)
-    for key, id in rows_of(skewed, "key", "id"):
-        groups[key].append(id)
-    expected = {key: statistics.median(ids) for key, ids in groups.items()}
-    assert dict(rows_of(ordering.exact_medians(skewed, ["key"], "id"))) == expected
+    for key, score in rows_of(skewed, "key", "score"):
+        groups[key].append(score)
+    expected = {key: statistics.median(scores) for key, scores in groups.items()}
+    assert dict(rows_of(ordering.exact_medians(skewed, ["key"], "score", "id"))) == expected
 
 
 def test_the_two_ends_of_a_short_table_overlap(spark):
