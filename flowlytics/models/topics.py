@@ -36,7 +36,9 @@ def assign_topics(
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     counted = counter.transform(worded)
     has_direction = F.size(F.unwrap_udt("features")["values"]) > 0
-    k_means = KMeans(k=topics, distanceMeasure="cosine", predictionCol="topic", tol=1e-3, seed=seed)
+    k_means = KMeans(
+        k=topics, distanceMeasure="cosine", solver="row", predictionCol="topic", tol=1e-3, seed=seed
+    )
     usable = counted.where(has_direction)
     rest = counted.where(~has_direction).withColumn("topic", F.lit(NO_TOPIC))
     return k_means.fit(usable).transform(usable).unionByName(rest).drop("features")

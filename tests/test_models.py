@@ -145,6 +145,12 @@ def test_planted_themes_are_recovered(spark, tmp_path, out):
     assert [len(planted) for planted in members.values()] == [1, 1, 1]
 
 
+def test_an_inbox_of_one_repeated_text_has_one_theme(spark, tmp_path):
+    inbox = [message(id, 0, "in", folder="inbox", text="hola") for id in range(3)]
+    topics = inbox_topics(spark, land(tmp_path, messages=inbox))
+    assert rows_of(topics) == [(0, 3, 1.0, "hola", "hola")]
+
+
 @pytest.mark.parametrize(
     "job",
     [
