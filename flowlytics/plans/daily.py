@@ -77,14 +77,16 @@ def missing_contacts(
     *,
     day: str = ENROLMENT_DAY,
     contacts_file: str | None = None,
+    include_day_start: bool = False,
 ) -> DataFrame:
     """List a day's new contacts who have a phone but lack a due date or appointment date.
 
     Reads the processed contacts, or the Latin-1 CSV ``contacts_file``, and appends those that
-    aren't on it yet to ``follow_up.csv``.
+    aren't on it yet to ``follow_up.csv``. A contact created at the very start of the day belongs to
+    no day, unless ``include_day_start`` is set.
     """
     processed = _read_processed(spark, data_dir, contacts_file)
-    listed = incomplete_contacts(processed, [parse_day_argument(day)])
+    listed = incomplete_contacts(processed, [parse_day_argument(day)], include_day_start)
     return _extend_follow_up(listed, output_folder(spark, out_dir))
 
 
@@ -97,6 +99,7 @@ def daily_reports(
     last_day: str = "31/05/2016",
     worksheets: Sequence[str] = (),
     contacts_file: str | None = None,
+    include_day_start: bool = False,
 ) -> DataFrame:
     """Write the field report and extend the follow-up list for every day of a period.
 
@@ -112,7 +115,8 @@ def daily_reports(
     sessions = sessions_report(_read_sessions(spark, data_dir, worksheets), days)
     reports = sessions.withColumn("report_date", parse_typed_date("fecha"))
     by_day = reports.hint("rebalance", "report_date")
-    incomplete = incomplete_contacts(_read_processed(spark, data_dir, contacts_file), days)
+    processed = _read_processed(spark, data_dir, contacts_file)
+    incomplete = incomplete_contacts(processed, days, include_day_start)
     _, listed = run_together(
         spark,
         lambda: write_csv(by_day, f"{folder}/field_reports_by_day", partition_by=["report_date"]),
@@ -169,27 +173,30 @@ def sessions_report(
     )
 
 
-def incomplete_contacts(processed: DataFrame, days: Sequence[date]) -> DataFrame:
+def incomplete_contacts(
+    processed: DataFrame, days: Sequence[date], include_day_start: bool = False
+) -> DataFrame:
     """The follow-up rows of the cleaned, processed contacts created on the consecutive ``days``."""
     lacks_a_date = (F.col("has_duedate") == "0") | (F.col("has_apptdate") == "0")
     return (
         processed.where(lacks_a_date & is_filled("phone"))
-        .withColumn("date", _day_of_text(F.col("contact_created_on"), days))
+        .withColumn("date", _day_of_text(F.col("contact_created_on"), days, include_day_start))
         .dropna(subset="date")
         .select(*FOLLOW_UP_COLUMNS)
     )
 
 
-def _day_of_text(created: Column, days: Sequence[date]) -> Column:
-    """The day whose start and end the text lies strictly between, or null.
+def _day_of_text(created: Column, days: Sequence[date], include_day_start: bool) -> Column:
+    """The day whose start and end the text lies between, or null.
 
     The other team writes times in several formats, so they are compared as text and not parsed.
     """
     day_after = days[-1] + timedelta(days=1)
     starts = [f"{day.isoformat()}T{DAY_START_HOUR:02}:00:00.000Z" for day in (*days, day_after)]
-    starts_passed = F.size(F.filter(F.lit(starts), lambda start: start < created))
+    starts_passed = F.size(F.filter(F.lit(starts), lambda start: start <= created))
+    left_out = starts[-1:] if include_day_start else starts
     return F.when(
-        created.between(starts[0], starts[-1]) & ~created.isin(starts),
+        created.between(starts[0], starts[-1]) & ~created.isin(left_out),
         F.get(F.lit(list(map(_as_typed, days))), starts_passed - 1),
     )
 

@@ -38,8 +38,14 @@ class BatchTable:
         self, rows: DataFrame, batch: int | None = None, partition_by: Sequence[str] = ()
     ) -> int:
         """Store ``rows`` as the given batch, or as the next one, and return its number."""
+        last = max(self.batches(), default=-1)
         if batch is None:
-            batch = max(self.batches(), default=-1) + 1
+            batch = last + 1
+        elif batch < last:
+            raise ValueError(
+                f"{self.path} already has batch {last}, so a stream that is at batch {batch} has"
+                " lost its checkpoint. Start it again with a new output folder."
+            )
         (
             rows.select(*self.schema.names)
             .write.mode("overwrite")

@@ -1,12 +1,10 @@
 """The landed tables of a data folder, as batch or streaming DataFrames."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlytics.sinks.batch_tables import BatchTable
 from flowlytics.sources.schemas import TABLES
-from flowlytics.storage import exists
+from flowlytics.storage import exists, is_file
 
 FORMATS = ("parquet", "json", "orc")
 
@@ -32,7 +30,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` as a stream of its files."""
     file_format = _format_of(spark, data_dir, name)
-    folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
+    path = f"{data_dir}/{name}.{file_format}"
+    if is_file(spark, path):
+        # A stream takes a plain path for a folder, so a single file is named by a pattern.
+        path = f"{data_dir}/{name}.{{{file_format}}}"
     return (
         spark.readStream.format(file_format)
         .schema(TABLES[name])
@@ -40,8 +41,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         .option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
         # Spark would skip a file that arrives dated over a week before the newest one.
         .option("maxFileAge", "36500d")
-        # A plain path is taken for a folder, while a pattern may also match a single file.
-        .load(f"{folder}/{name}.{{{file_format}}}")
+        .load(path)
         .select(*TABLES[name].names)
     )
 

@@ -54,6 +54,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the existing ``path`` is a file and not a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isFile()
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if there is no such folder."""
     file_system, location = _locate(spark, path)

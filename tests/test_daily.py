@@ -36,6 +36,13 @@ def test_the_follow_up_list_only_grows_and_never_doubles(spark, tmp_path, out):
     assert report["observaciones"] == "Senal"
 
 
+def test_a_day_can_include_its_first_instant_but_never_its_end(spark, tmp_path):
+    people = [processed(day, f"2016-05-{day}T06:00:00.000Z") for day in ("06", "07")]
+    data_dir = land(tmp_path, processed_contacts=people)
+    listed = daily.missing_contacts(spark, data_dir, day="06/05/2016", include_day_start=True)
+    assert rows_of(listed, "contact", "date") == [("06", "06/05/2016")]
+
+
 def test_the_layout_is_by_name_with_first_and_last_swapped():
     first, *middle, last = sorted(daily.FOLLOW_UP_COLUMNS)
     assert daily.FOLLOW_UP_COLUMNS == (last, *middle, first)

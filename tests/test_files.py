@@ -94,6 +94,15 @@ def test_an_unfinished_batch_is_invisible_and_gets_written_again(spark, out):
     assert rows_of(table.read()) == [("again", 1), ("kept", 0)]
 
 
+def test_a_stream_that_lost_its_checkpoint_cannot_overwrite_history(spark, out):
+    table = BatchTable(spark, str(out), PAIR)
+    rows = spark.createDataFrame([("a", 0)], PAIR)
+    table.write(rows, 0)
+    table.write(rows, 1)
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        table.write(rows, 0)
+
+
 def test_upserts_survive_replays_and_are_folded(spark, out):
     table = UpsertTable(spark, str(out), PAIR, ["key"], fold_every=2)
     changes = [[("a", 0), ("a", 1), (None, 0), ("z", 0)], [("a", 1)], [(None, 2)], [], [("b", 4)]]
