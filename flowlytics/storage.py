@@ -38,6 +38,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` as Parquet in a new folder on shared storage, for the length of a block.
+
+    Unlike a checkpoint, it can be read column by column.
+    """
+    spark = rows.sparkSession
+    folder = output_folder(spark, None)
+    try:
+        rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(
+            folder, compression="zstd"
+        )
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` while a block writes several outputs from them. Lost blocks are recomputed."""
