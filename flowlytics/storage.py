@@ -3,12 +3,14 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlytics.session import is_local
 
+_ABSURD_BYTES = 1e100
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine of the cluster can reach, from ``spark.checkpoint.dir``.
@@ -35,7 +37,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if estimated_bytes(stored) < _ABSURD_BYTES:
+        return stored
+    # A checkpoint keeps its plan's size estimate, and each join multiplies those of its sides. In a
+    # loop their digits soon take longer to plan with than the job takes to run, so they are dropped.
+    spark, inner = rows.sparkSession, stored._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(inner.rdd(), inner.schema()), spark)
+
+
+def estimated_bytes(rows: DataFrame) -> float:
+    """Spark's estimate of the size of ``rows``, from those of the files. Runs no job."""
+    return float(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 @contextmanager
@@ -78,6 +91,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
+def first_bytes(spark: SparkSession, file: str, count: int) -> bytes:
+    """The start of a file, given by its URI."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(file))
+    with closing(location.getFileSystem(spark._jsc.hadoopConfiguration()).open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if there is no such folder."""
     file_system, location = _locate(spark, path)
