@@ -15,9 +15,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlytics.llm.frames import fits_broadcast, join_counted, same_columns, spare_name
-from flowlytics.operators.skew import join_lookup
-from flowlytics.storage import materialize
+from flowlytics.llm.frames import Lookup, same_columns, spare_name
 
 
 @dataclass(frozen=True)
@@ -94,7 +92,7 @@ def flag_contaminated(
         "overlap_words": F.coalesce(-F.col(found)["shortfall"], F.lit(0)),
         "item_id": F.col(found)["item_id"],
     }
-    joined = join_counted(docs.withColumn(key, _row_key()), materialize(longest), [key], "left")
+    joined = Lookup(longest).join_to(docs.withColumn(key, _row_key()), [key], "left")
     return joined.withColumns(verdict).drop(key, found)
 
 
@@ -104,7 +102,7 @@ def drop_contaminated(
     """The rows that ``flag_contaminated`` finds clean, with their columns unchanged."""
     key = spare_name(docs, "row_key")
     leaks = _overlaps(docs, benchmark, seeds).select(F.col("row_key").alias(key)).distinct()
-    clean = join_counted(docs.withColumn(key, _row_key()), materialize(leaks), [key], "anti")
+    clean = Lookup(leaks).join_to(docs.withColumn(key, _row_key()), [key], "anti")
     return same_columns(clean, docs)
 
 
@@ -114,7 +112,7 @@ def _row_key() -> Column:
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     texts = docs.select(_row_key().alias("row_key"), "doc_id", "text")
-    tests = materialize(
+    tests = Lookup(
         _seeds(benchmark.select("item_id", "text").distinct(), seeds).select(
             "seed",
             "item_id",
@@ -123,14 +121,11 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
             F.least("word_count", F.lit(seeds.window)).alias("width"),
         )
     )
-    if fits_broadcast(tests):
-        hits = _seeds(texts, seeds).join(F.broadcast(tests), "seed")
-    else:
+    if not tests.fits_broadcast:
         # Bare seeds find the documents with a hit; only theirs are shuffled with the words around.
-        bare = _seeds(texts, seeds).select("seed", "row_key")
-        suspects = join_lookup(bare, tests.select("seed"), ["seed"], "semi").select("row_key")
-        suspect_texts = join_counted(texts, materialize(suspects.distinct()), ["row_key"], "semi")
-        hits = join_lookup(_seeds(suspect_texts, seeds), tests, ["seed"], "inner")
+        bare = tests.join_to(_seeds(texts, seeds).select("seed", "row_key"), ["seed"], "semi")
+        texts = Lookup(bare.select("row_key").distinct()).join_to(texts, ["row_key"], "semi")
+    hits = tests.join_to(_seeds(texts, seeds), ["seed"])
 
     start = F.col("position") - seeds.reach + F.col("shift")
     return (

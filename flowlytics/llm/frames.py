@@ -2,29 +2,39 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flowlytics.operators.skew import join_lookup
+from flowlytics.storage import materialize
 
 # A table of short rows is broadcast if it is counted to have at most as many as this setting gives.
 BROADCAST_SETTING = "spark.flowlytics.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 
+_LEAST_ROWS_PER_TASK = 50_000
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Count ``rows``, which should be short and cheap to read again, against the broadcast bound."""
-    bound = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return rows.count() <= bound
 
+class Lookup:
+    """Short ``rows``, computed once into a checkpoint and counted on their way there.
 
-def join_counted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Broadcast ``lookup`` if it fits, or else shuffle both sides so that hot keys can be split."""
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return join_lookup(rows, lookup, keys, how)
+    Where rows hold lists, ``weight`` says how many short rows each one counts for.
+    """
+
+    def __init__(self, rows: DataFrame, weight: Column | int = 1):
+        spark, counter = rows.sparkSession, Observation()
+        stored = materialize(rows.observe(counter, F.sum(F.lit(weight)).alias("count")))
+        self.count = counter.get["count"] or 0
+        bound = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+        self.fits_broadcast = self.count <= bound
+        tasks = max(self.count // _LEAST_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
+        self.rows = stored.coalesce(tasks)
+
+    def join_to(self, left: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Broadcast the rows if they fit, or else shuffle both sides so that hot keys are split."""
+        if self.fits_broadcast:
+            return left.join(F.broadcast(self.rows), list(keys), how)
+        return join_lookup(left, self.rows, keys, how)
 
 
 def spare_name(rows: DataFrame, name: str) -> str:
@@ -46,7 +56,7 @@ def one_row_per_id(rows: DataFrame, key: str, greatest: str) -> DataFrame:
     The keys alone are counted first, so a table without repeats is not shuffled.
     """
     keyed = rows.where(F.col(key).isNotNull())
-    if keyed.select(key).groupBy(key).count().where("count > 1").isEmpty():
+    if keyed.select(F.count(key) == F.count_distinct(key)).first()[0]:
         return keyed
     wrapped = keyed.select(key, F.struct("*").alias("row"), F.struct(greatest).alias("order"))
     return wrapped.groupBy(key).agg(F.max_by("row", "order").alias("row")).select("row.*")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlytics.llm.arrays import as_bytes, map_bytes, pack
-from flowlytics.llm.frames import join_counted, one_row_per_id, same_columns
+from flowlytics.llm.frames import Lookup, one_row_per_id, same_columns
 from flowlytics.llm.jaccard_tiles import Tile
 from flowlytics.llm.shingle_prefixes import shared_prefixes, take_census
 from flowlytics.llm.words import shingle_sets
@@ -58,10 +58,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILAR
     than ``doc_id`` and ``text`` are ignored.
     """
     join = _Join(docs, similarity)
-    linked = materialize(connected_components(join.spanning_links()))
-    least = materialize(linked.groupBy("component").agg(F.min("node").alias("least")))
-    classes = join_counted(linked, least, ["component"]).select(F.col("node").alias("set_id"), "least")
-    return join_counted(join.membership, classes, ["set_id"], "left").select(
+    classes = Lookup(_least_of_components(join.stars()))
+    return classes.join_to(join.membership, ["set_id"], "left").select(
         "doc_id", "n_shingles", F.coalesce("least", "set_id").alias("component_id")
     )
 
@@ -82,8 +80,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
     """One row for each class, the one with the least id, and any rows without an id."""
     named = one_row_per_id(docs, "doc_id", greatest="text")
     classes = similarity_classes(named, similarity)
-    later = materialize(classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    firsts = same_columns(join_counted(named, later, ["doc_id"], "anti"), docs)
+    later = Lookup(classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+    firsts = same_columns(later.join_to(named, ["doc_id"], "anti"), docs)
     return firsts.union(docs.where(F.isnull("doc_id")))
 
 
@@ -100,41 +98,43 @@ class _Join:
         self.membership = _membership(census.sets)
         distinct = self.membership.where("doc_id = set_id AND n_shingles > 0")
         wanted = distinct.withColumnRenamed("n_shingles", "size")
-        prefixes = materialize(shared_prefixes(texts, census, wanted, words, percent))
-        self.members = materialize(_cell_members(prefixes, percent))
+        found = shared_prefixes(texts, census, wanted, words, percent)
+        prefixes = Lookup(found, F.size("prefix")).rows
+        members = Lookup(_cell_members(prefixes, percent))
+        self.members = members.rows
 
-        needed = materialize(self.members.select("doc_id").distinct())
         shingles = map_bytes("text", lambda rows: pack(*shingle_sets(rows, words)), "binary")
-        sets = join_counted(texts, needed, ["doc_id"], "semi").select("doc_id", shingles.alias("shingles"))
-        self.sets = materialize(sets.join(prefixes, "doc_id"))
+        needed = members.join_to(texts, ["doc_id"], "semi")
+        sets = needed.select("doc_id", shingles.alias("shingles")).join(prefixes, "doc_id")
+        self.sets = Lookup(sets, F.col("size")).rows
 
-    def spanning_links(self) -> DataFrame:
-        """Pairs ``(a, b)`` that connect exactly what the links connect, but are far fewer."""
+    def stars(self) -> DataFrame:
+        """Rows ``(doc_id, root)`` that connect exactly what the links connect, but are far fewer."""
         percent = self.similarity.percent
 
         def classes(rows: pa.Table) -> pa.Table:
-            rows = rows.sort_by([(name, "ascending") for name in ("off_centre", "lonely", "doc_id")])
+            order = ("off_centre", "lonely", "doc_id")
+            rows = rows.sort_by([(name, "ascending") for name in order])
             roots = rows["doc_id"].take(Tile(rows, percent).classes())
             return rows.select(["cell", "doc_id", "size"]).append_column("root", roots)
 
         def connect(tiles: DataFrame) -> DataFrame:
             schema = "cell long, doc_id long, size long, root long"
-            return self._grouped(tiles).applyInArrow(classes, schema)
+            return Lookup(self._grouped(tiles).applyInArrow(classes, schema)).rows
 
         # A cell is named after its centre, which joins each block of the others.
-        others = self._in_blocks(self.members.where("doc_id != cell"), "cell")
-        blocks = others.select("cell", F.array("block").alias("tile"), "doc_id")
-        centres = blocks.withColumn("doc_id", F.col("cell")).distinct()
-        first = materialize(connect(blocks.union(centres)).where("doc_id != cell"))
-
-        is_open = F.col("root") != F.col("cell")
-        large = others.where("blocks > 1").select("cell").distinct()
-        unsettled = materialize(first.where(is_open).select("cell").distinct().join(large, "cell"))
-        found = first
-        if not unsettled.isEmpty():
-            rest = join_counted(first, unsettled, ["cell"], "semi").withColumn("is_open", is_open)
-            found = first.union(connect(self._tiles_of_open_members(rest)))
-        return found.select(F.col("doc_id").alias("a"), F.col("root").alias("b"))
+        blocks = self._block_count(F.lit(True)).alias("blocks")
+        large = Lookup(self.members.groupBy("cell").agg(blocks).where("blocks > 1"))
+        own_blocks = F.when(F.expr("doc_id = cell"), F.sequence(F.lit(0), F.col("blocks") - 1))
+        own_blocks = own_blocks.otherwise(F.array(F.pmod(F.xxhash64("doc_id"), "blocks")))
+        counted = large.join_to(self.members, ["cell"], "left").fillna(1, "blocks")
+        found = connect(counted.select("cell", F.explode(own_blocks).alias("tile"), "doc_id"))
+
+        if large.count:
+            others = large.join_to(found.where("doc_id != cell"), ["cell"], "semi")
+            tiles = self._tiles_of_open_members(others.withColumn("is_open", F.expr("root != cell")))
+            found = found.union(connect(tiles))
+        return found.select("doc_id", "root")
 
     def all_links(self) -> DataFrame:
         """Every link once."""
@@ -157,11 +157,6 @@ class _Join:
         by_documents = F.ceil(F.count_if(counted) / self.similarity.block_documents)
         return F.least(F.greatest(by_shingles, by_documents), F.count_if(counted))
 
-    def _in_blocks(self, members: DataFrame, key: str) -> DataFrame:
-        counts = members.groupBy(key).agg(self._block_count(F.lit(True)).alias("blocks"))
-        counted = join_counted(members, materialize(counts), [key])
-        return counted.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-
     def _tiles_of_open_members(self, members: DataFrame) -> DataFrame:
         """Pair each block of a cell's open members with itself and with every later block.
 
@@ -177,7 +172,8 @@ class _Join:
         block = F.when(is_open, F.pmod(spread, open_blocks)).otherwise(settled_block)
         met_blocks = F.when(is_open, open_blocks + F.col("settled_blocks")).otherwise(open_blocks)
         return (
-            join_counted(members, materialize(counts), ["cell"])
+            Lookup(counts.where(open_blocks > 0))
+            .join_to(members, ["cell"])
             .withColumn("met", F.explode(F.sequence(F.lit(0), met_blocks - 1)))
             .select("cell", F.sort_array(F.array(block, "met")).alias("tile"), "doc_id")
         )
@@ -191,8 +187,11 @@ def _membership(sets: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    return join_counted(sets, materialize(copied), ["digest"], "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("first", "doc_id").alias("set_id")
+    return (
+        Lookup(copied)
+        .join_to(sets, ["digest"], "left")
+        .withColumn("set_id", F.coalesce("first", "doc_id"))
+        .select("doc_id", F.col("size").alias("n_shingles"), "set_id")
     )
 
 
@@ -219,7 +218,23 @@ def _cell_members(prefixes: DataFrame, percent: int) -> DataFrame:
         .where("documents > 1 AND cell IS NOT NULL")
         .select("token", "cell")
     )
-    cells = join_counted(postings.select("token", "group"), materialize(elected), ["token"])
-    distinct = materialize(cells.select("group", "cell").distinct())
-    members = join_counted(prefixes.select(group, "doc_id", "size"), distinct, ["group"])
+    cells = Lookup(elected).join_to(postings.select("token", "group"), ["token"])
+    distinct = Lookup(cells.select("group", "cell").distinct())
+    members = distinct.join_to(prefixes.select(group, "doc_id", "size"), ["group"])
     return members.select("cell", "doc_id", "size")
+
+
+def _least_of_components(stars: DataFrame) -> DataFrame:
+    """``(set_id, least)`` from rows ``(doc_id, root)`` in which each root is also its own member.
+
+    Every set first moves to the least of its roots. Only the few stars that overlap are then left
+    for the general algorithm.
+    """
+    homes = Lookup(stars.groupBy("doc_id").agg(F.min("root").alias("home")))
+    bridges = homes.join_to(stars, ["doc_id"]).selectExpr("root AS a", "home AS b")
+    merged = Lookup(connected_components(bridges).toDF("home", "merged"))
+    placed = merged.join_to(homes.rows, ["home"], "left").select(
+        F.col("doc_id").alias("set_id"), F.coalesce("merged", "home").alias("component")
+    )
+    least = Lookup(placed.groupBy("component").agg(F.min("set_id").alias("least")))
+    return least.join_to(placed, ["component"]).select("set_id", "least")

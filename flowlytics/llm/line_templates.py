@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlytics.llm.arrays import as_lists, map_bytes, offsets_of, ranges, sums
-from flowlytics.llm.frames import fits_broadcast, join_counted, spare_name
+from flowlytics.llm.frames import Lookup, spare_name
 from flowlytics.llm.words import STEP, ended_lines, hashed_words, mix
-from flowlytics.operators.skew import join_lookup
 from flowlytics.storage import materialize
 
 
@@ -84,13 +83,13 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = DEFAULT_TREE) -> DataF
         .select("doc_id", "text_hash", "line", needed, F.explode("fields").alias("field"))
     )
     votes = fields.groupBy("field").agg(F.count("*").alias("votes"))
-    supported = materialize(votes.where(F.col("votes") >= tree.min_documents))
+    supported = Lookup(votes.where(F.col("votes") >= tree.min_documents))
 
     ranked = F.sort_array(F.collect_set(F.struct("votes", "field")), asc=False)
     least = F.get("ranked", F.col("needed") - 1)["votes"]
     constants = F.filter("ranked", lambda field: field["votes"] >= least)["field"]
     lines = materialize(
-        join_counted(fields, supported, ["field"])
+        supported.join_to(fields, ["field"])
         .groupBy("text_hash", "line", "needed")
         .agg(F.min("doc_id").alias("doc_id"), ranked.alias("ranked"))
         .where(F.size("ranked") >= F.col("needed"))
@@ -98,13 +97,13 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = DEFAULT_TREE) -> DataF
     )
 
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))["text_hash"]
-    templates = materialize(
+    templates = Lookup(
         lines.groupBy("template")
         .agg(F.count_distinct("text_hash").alias("n_texts"), first.alias("first_text"))
         .where(F.col("n_texts") >= tree.min_documents)
     )
     is_first = (F.col("text_hash") == F.col("first_text")).alias("is_first")
-    recurring = join_counted(lines, templates, ["template"])
+    recurring = templates.join_to(lines, ["template"])
     return recurring.select("text_hash", "line", "template", "n_texts", is_first)
 
 
@@ -128,13 +127,8 @@ def drop_recurring_lines(
     if keep_first:
         lines = lines.where(~F.col("is_first"))
     numbers = F.sort_array(F.collect_list("line")).alias(dropped)
-    by_text = materialize(lines.groupBy(F.col("text_hash").alias(key)).agg(numbers))
-
-    keyed = docs.withColumn(key, F.xxhash64("text"))
-    if fits_broadcast(by_text.select(F.explode(dropped))):
-        joined = keyed.join(F.broadcast(by_text), key, "left")
-    else:
-        joined = join_lookup(keyed, by_text, [key])
+    by_text = Lookup(lines.groupBy(F.col("text_hash").alias(key)).agg(numbers), F.size(dropped))
+    joined = by_text.join_to(docs.withColumn(key, F.xxhash64("text")), [key], "left")
 
     def without_dropped(all_lines):
         kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), dropped)

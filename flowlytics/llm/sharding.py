@@ -19,9 +19,8 @@ from operator import attrgetter
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlytics.llm.frames import join_counted, same_columns, spare_name
+from flowlytics.llm.frames import Lookup, same_columns, spare_name
 from flowlytics.session import shuffle_partitions
-from flowlytics.storage import materialize
 
 _LEVELS = ("region", "rack", "number")
 _NODE_FIELDS = "name: string, weight: double, is_open: boolean"
@@ -80,9 +79,9 @@ def assign_shards(
 
     so_far = F.sum("count").over(Window.partitionBy("shard").orderBy(stretch))
     counts = cut.select("shard", stretch).groupBy("shard", stretch).count()
-    starts = materialize(counts.select("shard", stretch, (so_far - F.col("count")).alias(before)))
+    starts = Lookup(counts.select("shard", stretch, (so_far - F.col("count")).alias(before)))
     within = Window.partitionBy("shard", stretch).orderBy(shuffled, "doc_id", *tie_breaks)
-    numbered = join_counted(cut, starts, ["shard", stretch], "left").withColumn(
+    numbered = starts.join_to(cut, ["shard", stretch], "left").withColumn(
         "slot", F.col(before) + F.row_number().over(within) - 1
     )
     return same_columns(numbered, placed.withColumn("slot", F.lit(0)))
