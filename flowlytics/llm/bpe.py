@@ -16,19 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlytics.llm.arrays import as_lists, map_bytes, offsets_of, pack, ranges, run_offsets, unpack
-from flowlytics.llm.tokens import ID_TYPE, WordMemo, load_tokenizer
-
-_ENCODING_SLICE_BYTES = 2**22
-
-
-def byte_alphabet() -> dict[str, int]:
-    """The byte behind each character of a byte-level vocabulary.
-
-    Visible Latin-1 characters stand for themselves; the other bytes follow in order from U+0100.
-    """
-    visible = [byte for byte in range(0x21, 0x100) if chr(byte).isprintable()]
-    hidden = sorted(set(range(0x100)) - set(visible))
-    return {chr(byte): byte for byte in visible} | dict(zip(map(chr, range(0x100, 0x200)), hidden))
+from flowlytics.llm.tokens import ID_TYPE, WordMemo, byte_alphabet, load_tokenizer
 
 
 class MergeTable:
@@ -178,7 +166,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     is encoded as the empty text, and columns that already have these names are replaced.
     """
     encode = WordMemo(BytePairEncoder(tokenizer_path))
-    encoded = docs.withColumn("ids", map_bytes("text", encode, "binary", _ENCODING_SLICE_BYTES))
+    encoded = docs.withColumn("ids", map_bytes("text", encode, "binary"))
     return encoded.withColumn("n_tokens", F.expr("length(ids) div 4"))
 
 

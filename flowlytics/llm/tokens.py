@@ -6,7 +6,8 @@ Spark moves without looking at each id and which training loaders can map direct
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -14,12 +15,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from flowlytics.llm.arrays import offsets_of, pack, unpack
+from flowlytics.llm.arrays import offsets_of, pack, unpack, windows
+from flowlytics.llm.words import STEP, ended_lines
 
 ID_TYPE = "<u4"
 
 _CLAUSE_MARKS = b".,;:!?"
-_WORDS_PER_CALL = 64
+_SLOT_BITS = 20
+_KEY_BYTES = 15
+
+# A space and then Latin or Cyrillic letters, which the byte-level pre-tokenizer leaves in one piece.
+_PLAIN_WORD = r"^ [A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}\x{400}-\x{47F}]+$"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -39,6 +45,22 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
+def byte_alphabet() -> dict[str, int]:
+    """The byte behind each character of a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for themselves; the other bytes follow in order from U+0100.
+    """
+    visible = [byte for byte in range(0x21, 0x100) if chr(byte).isprintable()]
+    hidden = sorted(set(range(0x100)) - set(visible))
+    return {chr(byte): byte for byte in visible} | dict(zip(map(chr, range(0x100, 0x200)), hidden))
+
+
+def encode_each(tokenizer: Tokenizer, texts: Sequence[str]) -> list[list[int]]:
+    """The library's ids for each text, worked out on the one core that a task has."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
 def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts into words that encode the same alone as in place; also give offsets by text.
 
@@ -51,7 +73,7 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     ends_visible[1:] |= data[:-1] - np.uint8(0xC3) < 0x1D
     ends_visible[2:] |= data[:-2] - np.uint8(0xE4) < 0x0C
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    is_mark = np.logical_or.reduce([data == mark for mark in _CLAUSE_MARKS])
+    is_mark = reduce(np.logical_or, (data == mark for mark in _CLAUSE_MARKS))
     is_gap = (data == ord(" ")) | (data == ord("\n"))
 
     is_cut = np.zeros(len(data) + 1, bool)
@@ -64,24 +86,30 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class WordMemo:
     """Encodes texts through ``encode_words``, which sees only the words that weren't met lately.
 
-    ``encode_words`` maps binary words to binary ids. The memo starts afresh beyond ``max_bytes``.
+    ``encode_words`` maps binary words to binary ids. Each slot of a fixed table holds the last word
+    of up to 15 bytes that hashed to it. The memo starts afresh once its ids exceed ``max_bytes``.
     """
 
     def __init__(self, encode_words: Callable[[pa.Array], pa.Array], max_bytes: int = 2**25):
         self.encode_words, self.max_bytes = encode_words, max_bytes
-        self.words = self.ids = pa.array([], pa.binary())
+        self.table = self.ids = None
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        if self.words.nbytes + self.ids.nbytes > self.max_bytes:
-            self.words = self.ids = pa.array([], pa.binary())
+        if self.ids is None or self.ids.nbytes > self.max_bytes:
+            self.table = np.zeros((2**_SLOT_BITS, 3), np.uint64)
+            self.ids = pa.array([], pa.binary())
         words, word_offsets = cut_words(texts)
-        known = len(self.words)
-        # A dictionary numbers its values as they first appear, so known words keep their numbers.
-        numbered = pa.concat_arrays([self.words, words]).dictionary_encode()
-        self.words = numbered.dictionary
-        if len(self.words) > known:
-            self.ids = pa.concat_arrays([self.ids, self.encode_words(self.words[known:])])
-        ids, offsets = unpack(self.ids.take(numbered.indices[known:]))
+        low, high, is_long = _spellings(words)
+        slots = (((low ^ low >> 32) * STEP + high) * STEP >> 64 - _SLOT_BITS).view(np.int64)
+        known_low, known_high, numbers = self.table.take(slots, axis=0).T
+
+        missing = np.flatnonzero((known_low != low) | (known_high != high) | is_long)
+        if len(missing):
+            new = words.take(missing).dictionary_encode()
+            numbers[missing] = len(self.ids) + new.indices.to_numpy()
+            self.ids = pa.concat_arrays([self.ids, self.encode_words(new.dictionary)])
+            self.table[slots[missing]] = np.stack([low[missing], high[missing], numbers[missing]], 1)
+        ids, offsets = unpack(self.ids.take(numbers))
         return pack(ids, offsets[word_offsets])
 
 
@@ -89,8 +117,8 @@ def byte_level_encoder(path: str) -> WordMemo:
     """Texts to binary ids, by the tokenizers library and without added special tokens."""
     tokenizer = load_tokenizer(path)
     splitter = json.loads(tokenizer.to_str())["pre_tokenizer"] or {}
-    is_plain = splitter.get("use_regex") and not splitter.get("add_prefix_space")
-    if tokenizer.normalizer or splitter.get("type") != "ByteLevel" or not is_plain:
+    only_splits = splitter.get("use_regex") and not splitter.get("add_prefix_space")
+    if tokenizer.normalizer or splitter.get("type") != "ByteLevel" or not only_splits:
         raise ValueError(f"{path} is not a byte-level tokenizer that leaves the text as it is.")
     vocabulary = tokenizer.get_vocab()
     token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
@@ -98,19 +126,40 @@ def byte_level_encoder(path: str) -> WordMemo:
     for token_id, added in tokenizer.get_added_tokens_decoder().items():
         token_bytes[token_id] = len(added.content.encode())
 
+    spelling = {byte: character for character, byte in byte_alphabet().items() if byte != ord("\n")}
+
     def encode_words(words: pa.Array) -> pa.Array:
-        # Words that start with a space and end in a letter can be joined and still split the same
-        # way, which saves the library's cost per call. Their byte counts tell their ids apart.
-        texts = pa.array([word.decode(errors="replace") for word in words.to_pylist()])
-        can_join = pc.match_substring_regex(texts, r"^ \pL+$").to_numpy(zero_copy_only=False)
-        order = np.argsort(~can_join, kind="stable")
-        data, offsets = unpack(texts.take(order))
-        joined = int(can_join.sum())
-        calls = np.append(np.arange(0, joined, _WORDS_PER_CALL), np.arange(joined, len(texts) + 1))
-        inputs = pack(data, offsets[calls]).cast(pa.string()).to_pylist()
-        encodings = tokenizer.encode_batch_fast(inputs, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
-        by_word = pack(ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets))
-        return by_word.take(np.argsort(order))
+        """Plain words go straight to the library's model, at half the cost of its whole pipeline."""
+        texts = _as_texts(words)
+        is_plain = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        lines, _ = ended_lines(texts.filter(is_plain))
+        pieces = lines.tobytes().decode("latin-1").translate(spelling).split("\n")[:-1]
+        plain = [token.id for tokens in map(tokenizer.model.tokenize, pieces) for token in tokens]
+        others = encode_each(tokenizer, texts.filter(~is_plain).to_pylist())
+        ids = np.array([*plain, *chain.from_iterable(others)], ID_TYPE)
+
+        # The tokens' lengths in bytes tell where each word's ids end.
+        order = np.argsort(~is_plain, kind="stable")
+        ends = offsets_of(pc.binary_length(texts).to_numpy()[order])
+        return pack(ids, np.searchsorted(offsets_of(token_bytes[ids]), ends)).take(np.argsort(order))
 
     return WordMemo(encode_words)
+
+
+def _spellings(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's bytes and length as two numbers, and whether it is too long for that."""
+    data, offsets = unpack(words)
+    starts, lengths = offsets[:-1], np.minimum(np.diff(offsets), _KEY_BYTES + 1)
+    masks = [divmod(256 ** min(length, _KEY_BYTES) - 1, 2**64) for length in range(_KEY_BYTES + 2)]
+    high_masks, low_masks = np.array(masks, np.uint64).T
+    eight_bytes = windows(data, "<u8")
+    low = eight_bytes[starts] & low_masks[lengths]
+    high = eight_bytes[np.minimum(starts + 8, len(data))] & high_masks[lengths]
+    return low, high | lengths.view(np.uint64) << 56, lengths > _KEY_BYTES
+
+
+def _as_texts(words: pa.Array) -> pa.Array:
+    try:
+        return words.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([word.decode(errors="replace") for word in words.to_pylist()])
