@@ -3,9 +3,13 @@
 A text is covered from end to end by overlapping chunks. Learned filters slide over each chunk and
 are max-pooled, a hidden layer turns the maxima into the chunk's log-odds, and the mean log-odds of
 all chunks give the document's probability. Length alone therefore doesn't move the score.
+
+A narrow filter can't see that a word is said over and over. So a byte that only continues a repeat
+of what came just before is given to the filters as a symbol of its own.
 """
 
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +24,11 @@ FILTER_WIDTH = 4
 FILTERS = 32
 HIDDEN_UNITS = 32
 
-# The symbol that fills the chunk of a short text.
-_PADDING = 256
+# The symbols beside the bytes. One fills the chunk of a short text; the other stands for the last
+# of eight bytes that also occurred within the given distance.
+_PADDING, _REPEAT = 256, 257
+_REPEAT_BYTES, _REPEAT_DISTANCE = 8, 24
+
 _CHUNKS_AT_ONCE = 16
 _BATCH_CHUNKS = 64
 _SHORTENED_SHARE = 0.15
@@ -31,7 +38,7 @@ _WEIGHT_DECAY = 0.1
 
 @dataclass(frozen=True)
 class ByteNetwork:
-    """The weights. ``filters[place, symbol]`` is what a symbol at that place adds to each filter."""
+    """The weights. ``filters[place, symbol]`` is what a symbol there adds to each filter."""
 
     filters: np.ndarray
     hidden: np.ndarray
@@ -59,7 +66,7 @@ class ByteNetwork:
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
         chunks, offsets = _covering_chunks(texts)
-        parts = np.split(chunks, range(_CHUNKS_AT_ONCE, len(chunks), _CHUNKS_AT_ONCE))
+        parts = np.array_split(_mark_repeats(chunks), ceil(len(chunks) / _CHUNKS_AT_ONCE))
         pooled = np.concatenate([self.responses(part).max(axis=0) for part in parts])
         _, log_odds = self.head(pooled.astype(np.float64))
         return pa.array(_sigmoid(np.add.reduceat(log_odds, offsets[:-1]) / np.diff(offsets)))
@@ -72,22 +79,24 @@ def train_network(
     chunks_per_document: int = 8,
     steps: int = 600,
 ) -> ByteNetwork:
-    """Fit a network to the ``(doc_id, label)`` rows whose label is 0 or 1 and whose document exists.
+    """Fit a network to the ``(doc_id, label)`` rows that have a document and a label of 0 or 1.
 
     The fit sees a bounded sample: the ``max_documents`` labelled documents with the least hash, and
-    ``chunks_per_document`` chunks spread evenly over each, 8 MB by default. The same tables give the
-    same network. Of contradicting labels the lower counts, and of rows with one id a single text.
-    Without examples of both labels, every text scores the smoothed share of label 1.
+    ``chunks_per_document`` chunks spread evenly over each, 8 MB by default. The same tables give
+    the same network. Of contradicting labels the lower counts, and of rows with one id a single
+    text. Without examples of both labels, every text scores the smoothed share of label 1.
     """
-    known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.min("label").alias("label"))
     chosen = (
-        known.join(docs.select("doc_id"), "doc_id", "semi")
+        labels.where(F.col("label").isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.min("label").alias("label"))
+        .join(docs.select("doc_id"), "doc_id", "semi")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_documents)
     )
     slack = F.greatest(F.length("bytes") - CHUNK_BYTES, F.lit(0))
     starts = (slack * ((at + 0.5) / chunks_per_document) for at in range(chunks_per_document))
-    chunks = F.array(*(F.substring("bytes", start.cast("int") + 1, CHUNK_BYTES) for start in starts))
+    chunks = F.array(*(F.substring("bytes", at.cast("int") + 1, CHUNK_BYTES) for at in starts))
     sample = (
         docs.select("doc_id", as_bytes("text").alias("bytes"))
         .join(F.broadcast(chosen), "doc_id")
@@ -98,7 +107,8 @@ def train_network(
         .sort_by("doc_id")
     )
     symbols, _ = _covering_chunks(sample["chunks"].combine_chunks().flatten())
-    return _fit(symbols, np.repeat(sample["label"].to_numpy(), chunks_per_document), steps)
+    chunk_labels = np.repeat(sample["label"].to_numpy(), chunks_per_document)
+    return _fit(_mark_repeats(symbols), chunk_labels, steps)
 
 
 def score_quality(docs: DataFrame, network: ByteNetwork, threshold: float = 0.7) -> DataFrame:
@@ -116,7 +126,7 @@ def drop_low_quality(docs: DataFrame, network: ByteNetwork, threshold: float = 0
 
 
 def _covering_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The chunks of all texts, and their offsets by text. A text's last chunk ends where it ends."""
+    """The chunks of all texts, and their offsets by text. A text's last chunk ends with it."""
     data, offsets = unpack(texts)
     lengths = np.diff(offsets)
     slack = np.maximum(lengths - CHUNK_BYTES, 0)
@@ -128,6 +138,16 @@ def _covering_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return _shortened(chunks, np.repeat(lengths, counts)), offsets_of(counts)
 
 
+def _mark_repeats(chunks: np.ndarray) -> np.ndarray:
+    hashes, width = np.ascontiguousarray(chunks.T, np.uint32), 1
+    while width < _REPEAT_BYTES:
+        hashes, width = hashes[:-width] * pow(263, width, 2**32) + hashes[width:], 2 * width
+    is_repeat = np.zeros(chunks.T.shape, bool)
+    for distance in range(1, _REPEAT_DISTANCE + 1):
+        is_repeat[width - 1 + distance :] |= hashes[distance:] == hashes[:-distance]
+    return np.where(is_repeat.T & (chunks != _PADDING), _REPEAT, chunks)
+
+
 def _shortened(chunks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.where(np.arange(CHUNK_BYTES) < lengths[:, None], chunks, _PADDING)
 
@@ -137,10 +157,10 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _fit(chunks: np.ndarray, labels: np.ndarray, steps: int) -> ByteNetwork:
-    """Adam on batches with as many chunks of either label; the true odds are put back at the end."""
+    """Adam on batches with as many chunks of either label; the true odds are put back last."""
     random = np.random.default_rng(0)
     network = ByteNetwork(
-        filters=0.1 * random.standard_normal((FILTER_WIDTH, _PADDING + 1, FILTERS), np.float32),
+        filters=0.1 * random.standard_normal((FILTER_WIDTH, _REPEAT + 1, FILTERS), np.float32),
         hidden=0.2 * random.standard_normal((FILTERS, HIDDEN_UNITS), np.float32),
         hidden_bias=np.zeros(HIDDEN_UNITS, np.float32),
         output=np.zeros(HIDDEN_UNITS, np.float32),
