@@ -1,9 +1,9 @@
 """Finding benchmark passages in training documents, even where some words were replaced.
 
-A *spaced seed* is the hash of the words that a fixed mask picks out around a position. Documents and
-benchmark items are joined on their seeds, and the words around each hit are then compared. The masks
-are checked to be lossless: wherever the substitutions fall in a window, some seed avoids them all.
-See Kucherov, Noé and Roytberg, "Multiseed lossless filtration" (2005).
+A *spaced seed* is the hash of the words that a fixed mask picks out around a position. Documents
+and benchmark items are joined on their seeds, and the words around each hit are then compared. The
+masks are checked to be lossless: wherever the substitutions fall in a window, some seed avoids them
+all. See Kucherov, Noé and Roytberg, "Multiseed lossless filtration" (2005).
 
 Words are runs of letters, marks and digits, in lower case, so punctuation and line breaks hide
 nothing. Everything is done with built-in functions.
@@ -23,8 +23,8 @@ class SpacedSeeds:
     """What counts as an overlap, and the masks that find it.
 
     A document overlaps an item if they share ``window`` consecutive words, of which at most
-    ``substitutions`` differ. A shorter item must occur whole and unchanged. An item with fewer words
-    than the masks span is too common to prove anything, and is never matched.
+    ``substitutions`` differ. A shorter item must occur whole and unchanged. An item with fewer
+    words than the masks span is too common to prove anything, and is never matched.
     """
 
     masks: tuple[str, ...] = ("11110011", "11010111")
@@ -34,9 +34,8 @@ class SpacedSeeds:
     def __post_init__(self):
         if any(len(mask) != self.span or "1" not in mask for mask in self.masks):
             raise ValueError("Masks must be equally long and each keep a word.")
-        placements = [
-            {shift + place for place in kept} for kept in self.kept for shift in range(self.reach + 1)
-        ]
+        shifts = range(self.reach + 1)
+        placements = [{shift + place for place in kept} for kept in self.kept for shift in shifts]
         for changed in combinations(range(self.window), self.substitutions):
             if not any(placement.isdisjoint(changed) for placement in placements):
                 raise ValueError(f"The masks miss a window with substitutions at {changed}.")
@@ -127,12 +126,16 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
         texts = Lookup(bare.select("row_key").distinct()).join_to(texts, ["row_key"], "semi")
     hits = tests.join_to(_seeds(texts, seeds), ["seed"])
 
-    start = F.col("position") - seeds.reach + F.col("shift")
+    # A window may start or end with a substitution, which is not part of the overlap.
+    window_start = F.col("position") - seeds.reach + F.col("shift")
+    start = window_start + F.array_position("differences", 0) - 1
+    end = window_start + F.col("width") + 1 - F.array_position(F.reverse("differences"), 0)
     return (
         hits.withColumn("shift", F.explode(_matching_shifts(seeds)))
+        .withColumn("differences", _differences(F.col("shift")))
         .withColumn("lag", F.col("position") - F.col("item_position"))
         .groupBy("row_key", "doc_id", "item_id", "lag")
-        .agg(F.min(start).alias("start"), F.max(start + F.col("width")).alias("end"))
+        .agg(F.min(start).alias("start"), F.max(end).alias("end"))
         .withColumn("item_start", F.col("start") - F.col("lag"))
         .drop("lag")
     )
@@ -167,9 +170,13 @@ def _matching_shifts(seeds: SpacedSeeds) -> Column:
     allowed = F.when(F.col("width") == seeds.window, seeds.substitutions).otherwise(0)
 
     def agrees(shift: Column) -> Column:
-        sides = (F.slice(side, shift + 1, F.col("width")) for side in ("context", "item_context"))
-        differences = F.zip_with(*sides, lambda ours, theirs: (ours != theirs).cast("int"))
         # A window that runs over the end of either text sums to null, and so is left out.
-        return F.aggregate(differences, F.lit(0), lambda total, one: total + one) <= allowed
+        return F.aggregate(_differences(shift), F.lit(0), lambda total, one: total + one) <= allowed
 
     return F.filter(F.sequence(F.lit(0), F.lit(seeds.reach)), agrees)
+
+
+def _differences(shift: Column) -> Column:
+    """For each word of a window, 1 where document and item differ and 0 where they agree."""
+    sides = (F.slice(side, shift + 1, F.col("width")) for side in ("context", "item_context"))
+    return F.zip_with(*sides, lambda ours, theirs: (ours != theirs).cast("int"))
