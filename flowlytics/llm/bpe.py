@@ -12,10 +12,11 @@ import re
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlytics.llm.arrays import as_lists, map_bytes, offsets_of, pack, ranges, run_offsets, unpack
+from flowlytics.llm.frames import spare_name
 from flowlytics.llm.tokens import ID_TYPE, WordMemo, byte_alphabet, load_tokenizer
 
 
@@ -39,12 +40,13 @@ class MergeTable:
 
     def apply(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The symbols of all words after every merge, and their new offsets."""
-        symbols, words = symbols.astype(np.int64), np.arange(len(offsets) - 1).repeat(np.diff(offsets))
+        symbols = symbols.astype(np.int64)
+        words = np.arange(len(offsets) - 1).repeat(np.diff(offsets))
         ranks = self._pair_ranks(symbols, words, np.arange(len(symbols)))
         finished = [(symbols[:0], words[:0])]
         while len(symbols):
             runs = run_offsets(words)
-            is_done = np.repeat(np.minimum.reduceat(ranks, runs[:-1]) == self.no_rank, np.diff(runs))
+            is_done = (np.minimum.reduceat(ranks, runs[:-1]) == self.no_rank).repeat(np.diff(runs))
             finished.append((symbols[is_done], words[is_done]))
 
             merging = self._lowest_pairs(ranks, runs)
@@ -70,8 +72,8 @@ class MergeTable:
     def _lowest_pairs(self, ranks: np.ndarray, word_offsets: np.ndarray) -> np.ndarray:
         """Where to merge in this round.
 
-        A merge further away than ``reach`` can't come first to a pair's symbols. So a very long word
-        is judged in stretches of that length, and takes no more rounds than a short one.
+        A merge further away than ``reach`` can't come first to a pair's symbols. So a very long
+        word is judged in stretches of that length, and takes no more rounds than a short one.
         """
         stretch_counts = -(-np.diff(word_offsets) // self.reach)
         numbers = ranges(0, stretch_counts)
@@ -162,12 +164,12 @@ class BytePairDecoder:
 def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add each whole text's ``ids``, as little-endian unsigned 32-bit integers, and ``n_tokens``.
 
-    No special token is added, but one that a text spells out becomes its id. Every row is kept, null
-    is encoded as the empty text, and columns that already have these names are replaced.
+    No special token is added, but one that a text spells out becomes its id. Every row is kept,
+    null is encoded as the empty text, and columns that already have these names are replaced.
     """
     encode = WordMemo(BytePairEncoder(tokenizer_path))
     encoded = docs.withColumn("ids", map_bytes("text", encode, "binary"))
-    return encoded.withColumn("n_tokens", F.expr("length(ids) div 4"))
+    return encoded.withColumn("n_tokens", _token_count())
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -179,6 +181,27 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return encoded.withColumn("decoded", map_bytes("ids", decode, "string"))
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``encode_documents`` and then ``decode_documents``, with one Python worker per task."""
+    encode, decode = WordMemo(BytePairEncoder(tokenizer_path)), BytePairDecoder(tokenizer_path)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
+
+    coded = spare_name(docs, "coded")
+    return (
+        docs.withColumn(coded, map_bytes("text", both, "ids binary, decoded string"))
+        .withColumns({name: F.col(coded)[name] for name in ("ids", "decoded")})
+        .withColumn("n_tokens", _token_count())
+        .drop(coded)
+    )
+
+
+def _token_count() -> Column:
+    return F.expr("length(ids) div 4")
+
+
 def _token_bytes(token: str, byte_of: dict[str, int]) -> bytes:
     if all(character in byte_of for character in token):
         return bytes(byte_of[character] for character in token)

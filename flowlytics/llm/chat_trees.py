@@ -1,19 +1,20 @@
 """Formatting conversations for training, with the opening turns that they share emitted only once.
 
-Conversations that start alike form a prefix tree with a turn at each node. The tree is laid out depth
-first as one token sequence. Each token has the position that it would have in its own conversation,
-and each node lists the intervals of its ancestors. A token attends to those and to its node's earlier
-tokens, and so sees exactly its own conversation.
-
-Sorting conversations by their turns puts them in depth-first order. A range sort also cuts through an
-opening that most of them share, so no task gets more than its share and trees are built as a stream.
+Conversations that start alike form a prefix tree with a turn at each node. The tree is laid out
+depth first as one token sequence. Each token has the position that it would have in its own
+conversation, and each node lists the intervals of its ancestors. A token attends to those and to
+its node's earlier tokens, and so sees exactly its own conversation.
+
+Sorting conversations by their turns puts them in depth-first order. A range sort also cuts through
+an opening that most of them share, so no task gets more than its share and trees are built as a
+stream.
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from flowlytics.llm.arrays import ranges
-from flowlytics.llm.tokens import load_tokenizer
+from flowlytics.llm.tokens import encode_each, load_tokenizer
 
 _TURN = pa.struct({"role": pa.string(), "text": pa.string()})
 _INTERVAL = pa.struct({"start": pa.int32(), "end": pa.int32()})
@@ -101,15 +102,16 @@ def prefix_trees(
     """Rows ``(conv_id, turn, role, text)`` as one row per tree, in a byte-level tokenizer's ids.
 
     ``token_ids``, ``position_ids`` and ``loss_mask`` have an entry per token; the mask covers the
-    texts of the trained role. Each of the ``nodes`` has its ``start`` and ``end``, its ``ancestors``
-    as intervals, and ``n_conversations`` to weigh its loss by. ``conversations`` names their last
-    nodes.
+    texts of the trained role. Each of the ``nodes`` has its ``start`` and ``end``, its
+    ``ancestors`` as intervals, and ``n_conversations`` to weigh its loss by. ``conversations``
+    names their last nodes.
 
     A full tree is closed and the next one repeats the shared turns, as happens between tasks. A
     conversation is never cut: one beyond ``max_tokens`` is a tree by itself.
 
-    A null role or text is empty, and a null ``conv_id`` is an id like any other. Every row is a turn,
-    repeats too; they go by ``turn`` with null last, then by role and text. Other columns are ignored.
+    A null role or text is empty, and a null ``conv_id`` is an id like any other. Every row is a
+    turn, repeats too; they go by ``turn`` with null last, then by role and text. Other columns are
+    ignored.
     """
     tokenizer = load_tokenizer(tokenizer_path)
     said = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
@@ -138,9 +140,7 @@ def prefix_trees(
         if tree.conversations:
             yield tree.as_row()
 
-    return conversations.drop("path").mapInArrow(
-        lambda batches: _in_batches(build(batches), _TREES), from_arrow_schema(_TREES)
-    )
+    return _map_to_rows(conversations.drop("path"), build, _TREES)
 
 
 def read_conversations(
@@ -162,8 +162,8 @@ def read_conversations(
             loss_mask = tree["loss_mask"].values.to_numpy(zero_copy_only=False)
             for conversation in tree["conversations"].as_py():
                 last = nodes[conversation["last_node"]]
-                spans = [np.arange(span["start"], span["end"]) for span in (*last["ancestors"], last)]
-                seen = np.concatenate(spans)
+                spans = (*last["ancestors"], last)
+                seen = np.concatenate([np.arange(span["start"], span["end"]) for span in spans])
                 formatted = decode(ids[seen])
                 yield {
                     "conv_id": conversation["conv_id"],
@@ -172,9 +172,8 @@ def read_conversations(
                     "loss_text": unescape(decode(ids[seen[loss_mask[seen]]])),
                 }
 
-    return trees.select("token_ids", "loss_mask", "nodes", "conversations").mapInArrow(
-        lambda batches: _in_batches(read(batches), _CONVERSATIONS), from_arrow_schema(_CONVERSATIONS)
-    )
+    needed = trees.select("token_ids", "loss_mask", "nodes", "conversations")
+    return _map_to_rows(needed, read, _CONVERSATIONS)
 
 
 @dataclass(frozen=True)
@@ -239,22 +238,29 @@ def _with_ancestors(node: dict) -> list[tuple[int, int]]:
 def _tokenize(
     said: list[tuple[str, str]], tokenizer: Tokenizer, template: ChatTemplate
 ) -> list[_Turn]:
-    """The parts of a turn are encoded apart, so that no token straddles the edge of the loss mask."""
+    """A turn's parts are encoded apart, so that no token straddles the edge of the loss mask."""
     turns = []
     for role, text in said:
-        parts = tokenizer.encode_batch_fast(template.parts(role, text), add_special_tokens=False)
-        ids = np.concatenate([np.array(part.ids, np.int32) for part in parts])
+        parts = encode_each(tokenizer, template.parts(role, text))
+        ids = np.fromiter(chain.from_iterable(parts), np.int32)
         is_trained = [False, role == template.trained_role, False]
         turns.append(_Turn((role, text), ids, np.repeat(is_trained, [len(part) for part in parts])))
     return turns
 
 
 def _escape(text: str, controls: tuple[str, ...]) -> str:
-    firsts = "|".join(f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in controls)
+    firsts = "|".join(f"{re.escape(one[0])}(?={re.escape(one[1:])})" for one in controls)
     return re.sub(rf"\\|{firsts}", r"\g<0>\\", text)
 
 
-def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    rows = iter(rows)
-    while batch := list(islice(rows, _ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(batch, schema)
+def _map_to_rows(
+    table: DataFrame,
+    make_rows: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]],
+    schema: pa.Schema,
+) -> DataFrame:
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = make_rows(batches)
+        while batch := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(batch, schema)
+
+    return table.mapInArrow(in_batches, from_arrow_schema(schema))

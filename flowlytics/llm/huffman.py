@@ -1,8 +1,8 @@
 """A canonical, length-limited Huffman code for token ids, applied to many documents at once.
 
 The lengths alone define a canonical code, so they are all that a file must store. The limit on them
-lets one table lookup decode an id. A checkpoint gives the bit offset of every block of ids, so blocks
-decode independently: a reader can start at any, and here all are decoded side by side.
+lets one table lookup decode an id. A checkpoint gives the bit offset of every block of ids, so
+blocks decode independently: a reader can start at any, and here all are decoded side by side.
 """
 
 import numpy as np

@@ -1,16 +1,17 @@
 """An exact similarity self-join of documents on their sets of word shingles.
 
 It is a grouped prefix join: documents with the same size and prefix are one group, the filters are
-applied to pairs of groups, and the pairs that pass are expanded to members and verified. See Bouros,
-Ge and Mamoulis, "Spatio-textual similarity joins" (2012).
+applied to pairs of groups, and the pairs that pass are expanded to members and verified. See
+Bouros, Ge and Mamoulis, "Spatio-textual similarity joins" (2012).
 
-No pair is ever shuffled. Equal sets are reduced to one. Each prefix shingle that two of the rest share
-elects the most typical of its groups, and the groups that elected the same one form a *cell*, so any
-linked pair has a cell in common. A cell is joined in tiles of bounded size. In a large cell, those who
-link to its centre are settled at once, and only the others are compared with all the rest.
+No pair is ever shuffled. Equal sets are reduced to one. Each prefix shingle that two of the rest
+share elects the most typical of its groups, and the groups that elected the same one form a *cell*,
+so any linked pair has a cell in common. A cell is joined in tiles of bounded size. In a large cell,
+those who link to its centre are settled at once, and only the others are compared with all the
+rest.
 
-Words are runs of anything but ASCII white space, with A to Z in lower case. Shingles are compared by
-their 64-bit hashes.
+Words are runs of anything but ASCII white space, with A to Z in lower case. Shingles are compared
+by their 64-bit hashes.
 """
 
 from dataclasses import dataclass
@@ -25,7 +26,6 @@ from flowlytics.llm.jaccard_tiles import Tile
 from flowlytics.llm.shingle_prefixes import shared_prefixes, take_census
 from flowlytics.llm.words import shingle_sets
 from flowlytics.operators.components import connected_components
-from flowlytics.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -53,9 +53,9 @@ DEFAULT_SIMILARITY = Similarity()
 def similarity_classes(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
     """``(doc_id, n_shingles, component_id)``, the last being the least id that links lead to.
 
-    A text that is null or has no word has no shingle and links to nothing. Rows that share an id are
-    one document, with the greatest of their texts, and a row without an id is none. Columns other
-    than ``doc_id`` and ``text`` are ignored.
+    A text that is null or has no word has no shingle and links to nothing. Rows that share an id
+    are one document, with the greatest of their texts, and a row without an id is none. Columns
+    other than ``doc_id`` and ``text`` are ignored.
     """
     join = _Join(docs, similarity)
     classes = Lookup(_least_of_components(join.stars()))
@@ -109,7 +109,7 @@ class _Join:
         self.sets = Lookup(sets, F.col("size")).rows
 
     def stars(self) -> DataFrame:
-        """Rows ``(doc_id, root)`` that connect exactly what the links connect, but are far fewer."""
+        """Rows ``(doc_id, root)`` that connect exactly what the links do, but are far fewer."""
         percent = self.similarity.percent
 
         def classes(rows: pa.Table) -> pa.Table:
@@ -132,8 +132,8 @@ class _Join:
 
         if large.count:
             others = large.join_to(found.where("doc_id != cell"), ["cell"], "semi")
-            tiles = self._tiles_of_open_members(others.withColumn("is_open", F.expr("root != cell")))
-            found = found.union(connect(tiles))
+            marked = others.withColumn("is_open", F.expr("root != cell"))
+            found = found.union(connect(self._tiles_of_open_members(marked)))
         return found.select("doc_id", "root")
 
     def all_links(self) -> DataFrame:
@@ -203,9 +203,8 @@ def _cell_members(prefixes: DataFrame, percent: int) -> DataFrame:
     )
     # Typical is who has the fewest shingles of their own, and then the least rare ones.
     oddness = F.struct("lonely", -F.col("prefix")[0], "first").alias("oddness")
-    postings = groups.select(
-        group, oddness, "size", "lonely", "documents", F.posexplode("prefix").alias("place", "token")
-    )
+    tokens = F.posexplode("prefix").alias("place", "token")
+    postings = groups.select("*", group, oddness).select("*", tokens)
     # In the smaller of two linked sets, their first common shingle comes at least this early.
     remaining = F.col("size") - F.col("lonely") - F.col("place")
     is_early = (100 + percent) * remaining >= 2 * percent * F.col("size")

@@ -68,7 +68,7 @@ class Tile:
         return 100 * overlaps >= self.percent * unions
 
     def classes(self) -> np.ndarray:
-        """For each row, the first row that links lead to. Pairs already connected aren't verified."""
+        """For each row, the first row that links lead to. Connected pairs aren't verified."""
         roots = np.arange(len(self.ids))
         for row, others in self.candidates():
             others = others[roots[others] != roots[row]]
@@ -85,7 +85,8 @@ class Tile:
         found = [np.empty((0, 4), np.int64)]
         for row, others in self.candidates():
             overlaps = self.overlaps(row, others)
-            ends = np.minimum(self.ids[row], self.ids[others]), np.maximum(self.ids[row], self.ids[others])
-            pairs = np.stack([*ends, overlaps, self.sizes[row] + self.sizes[others] - overlaps], axis=1)
+            unions = self.sizes[row] + self.sizes[others] - overlaps
+            ends = (pick(self.ids[row], self.ids[others]) for pick in (np.minimum, np.maximum))
+            pairs = np.stack([*ends, overlaps, unions], axis=1)
             found.append(pairs[self.is_enough(row, others, overlaps)])
         return np.concatenate(found)

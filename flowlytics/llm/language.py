@@ -77,8 +77,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     """Add ``lang_pred`` and its ``score`` from 0 to 1, both from the whole text and nothing else.
 
     A text that is null or has no letter is ``und`` with score 0, as is any text if no language was
-    learned. Ties go to the first language in sorted order. Every row is kept, and columns with these
-    names are replaced.
+    learned. Ties go to the first language in sorted order. Every row is kept, and columns with
+    these names are replaced.
     """
 
     def nearest(texts: pa.Array) -> pa.Array:

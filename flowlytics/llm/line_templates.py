@@ -1,9 +1,9 @@
 """Dropping boilerplate lines, also where they differ in a name, a date or a number.
 
 Lines are parsed as log messages are, with a tree of fixed depth: the first level is a line's token
-count and the next ones are its leading tokens. See He et al., "Drain: an online log parsing approach
-with fixed depth tree" (2017). The fields on which the lines of a leaf disagree are generalised, and
-what remains is a line's template: ``Posted by <*> in the forum``.
+count and the next ones are its leading tokens. See He et al., "Drain: an online log parsing
+approach with fixed depth tree" (2017). The fields on which the lines of a leaf disagree are
+generalised, and what remains is a line's template: ``Posted by <*> in the forum``.
 
 A log parser settles each leaf by reading its lines one after another. Here the lines of a leaf vote
 on each field instead. Votes add up across tasks, so no leaf is gathered in one place however many
@@ -27,11 +27,11 @@ from flowlytics.storage import materialize
 class TemplateTree:
     """How lines are routed, generalised and judged.
 
-    A line's leaf is given by its token count and its first ``depth`` tokens. Tokens with a digit are
-    variables from the outset, unless they are most of the line, as in a table of figures. Each token
-    is a field; a line with more than ``max_fields`` is cut into that many even runs of tokens. The
-    template keeps the best supported fields, at least ``constant_percent`` of them, and it recurs if
-    ``min_documents`` different texts have it.
+    A line's leaf is given by its token count and its first ``depth`` tokens. Tokens with a digit
+    are variables from the outset, unless they are most of the line, as in a table of figures. Each
+    token is a field; a line with more than ``max_fields`` is cut into that many even runs of
+    tokens. The template keeps the best supported fields, at least ``constant_percent`` of them, and
+    it recurs if ``min_documents`` different texts have it.
     """
 
     depth: int = 2
@@ -115,12 +115,13 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """Remove from ``text`` the lines whose template recurs; every row and other column stays.
 
-    With ``keep_first``, the document with the least id keeps its lines of each template, so no content
-    leaves the corpus altogether. ``report_as`` names a column for the numbers of the dropped lines.
+    With ``keep_first``, the document with the least id keeps its lines of each template, so no
+    content leaves the corpus altogether. ``report_as`` names a column for the numbers of the
+    dropped lines.
 
     Lines end at line feeds. Blank lines are never dropped, a null text stays null, and a text that
-    loses every line becomes empty. Exact copies count as one document and are treated alike whatever
-    their ids, which leaves them to document deduplication.
+    loses every line becomes empty. Exact copies count as one document and are treated alike
+    whatever their ids, which leaves them to document deduplication.
     """
     key, dropped = spare_name(docs, "text_hash"), spare_name(docs, "_lines")
     lines = recurring_lines(docs, tree)

@@ -1,10 +1,10 @@
-"""The corpus operators applied to the tables of a folder, each as a job of ``(spark, data_dir)``."""
+"""The corpus operators applied to the tables of a folder, as jobs of ``(spark, data_dir)``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlytics.llm.arrays import as_bytes
-from flowlytics.llm.bpe import decode_documents, encode_documents
+from flowlytics.llm.bpe import round_trip
 from flowlytics.llm.chat_trees import prefix_trees, read_conversations
 from flowlytics.llm.decontamination import flag_contaminated
 from flowlytics.llm.jaccard_join import Similarity, similarity_classes
@@ -73,7 +73,7 @@ def conversation_digests(turns: DataFrame, tokenizer_dir: str | None = None) ->
     """Format conversations as prefix trees, and sum up each one as it reads back from them."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
     trees = materialize(prefix_trees(turns, tokenizer))
-    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn["role"], turn["text"]))
+    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
     return read_conversations(trees, tokenizer).select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
@@ -132,8 +132,7 @@ def byte_pair_digests(
 ) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    encoded = encode_documents(on_all_cores(_texts(spark, data_dir)), tokenizer)
-    return decode_documents(encoded, tokenizer).select(
+    return round_trip(on_all_cores(_texts(spark, data_dir)), tokenizer).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -1,9 +1,9 @@
 """Placing rows in shards by descending a weighted hash tree of regions, racks and shards.
 
-At each level, every child draws an exponential waiting time from a hash of the row's key and its own
-name, at a rate equal to its weight, and the first to arrive takes the row. A child's draw doesn't
-depend on its siblings, so rows only move into or out of subtrees whose weight changes. See Weil et
-al., "CRUSH: controlled, scalable, decentralized placement of replicated data" (2006).
+At each level, every child draws an exponential waiting time from a hash of the row's key and its
+own name, at a rate equal to its weight, and the first to arrive takes the row. A child's draw
+doesn't depend on its siblings, so rows only move into or out of subtrees whose weight changes. See
+Weil et al., "CRUSH: controlled, scalable, decentralized placement of replicated data" (2006).
 
 A shard may be planned but closed. Its subtree then arrives later, by the time between its first
 draw and the first draw of an open shard. Opening or closing a shard thus moves only its own rows.
@@ -64,8 +64,8 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's ``shard``, decided by ``key``, and its ``slot`` there, gapless from 0.
 
-    Slots follow a hash of ``doc_id``, so a shard is shuffled but the same on every run. All rows are
-    kept: those with a null or repeated ``doc_id`` take neighbouring slots, in the order of the
+    Slots follow a hash of ``doc_id``, so a shard is shuffled but the same on every run. All rows
+    are kept: those with a null or repeated ``doc_id`` take neighbouring slots, in the order of the
     ``tie_breaks`` columns. Columns named ``shard`` or ``slot`` are replaced.
 
     No task holds a whole shard. Each is cut into stretches of the hash, which are counted from the
@@ -102,8 +102,10 @@ def _nodes(shards: Sequence[Shard], level: int, path: str) -> list[dict]:
             "weight": sum(shard.weight for shard in below),
             "is_open": all(shard.is_open for shard in below),
         }
-        inner = {"number": label} if _is_leaf(level) else {"children": _nodes(below, level + 1, name)}
-        nodes.append(node | inner)
+        if _is_leaf(level):
+            nodes.append(node | {"number": label})
+        else:
+            nodes.append(node | {"children": _nodes(below, level + 1, name)})
     return nodes
 
 

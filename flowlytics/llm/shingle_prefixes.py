@@ -1,12 +1,12 @@
 """The rarest shingles of every document, from exact counts over the whole corpus.
 
-Put all shingles in one order, rarest first. Two sets with a Jaccard similarity of at least t then have
-a shingle in common among their *prefixes*, the first ``size - ceil(t * size) + 1`` of each. A shingle
-that occurs only once can't be that one, so most documents drop out here.
+Put all shingles in one order, rarest first. Two sets with a Jaccard similarity of at least t then
+have a shingle in common among their *prefixes*, the first ``size - ceil(t * size) + 1`` of each. A
+shingle that occurs only once can't be that one, so most documents drop out here.
 
-Shingles are shuffled as packed blocks of a few bytes each, not as rows. They go to the bucket of their
-hash to be counted, and only those that occur twice or more return to their documents. Very common
-ones are found beforehand and spread over all buckets.
+Shingles are shuffled as packed blocks of a few bytes each, not as rows. They go to the bucket of
+their hash to be counted, and only those that occur twice or more return to their documents. Very
+common ones are found beforehand and spread over all buckets.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlytics.llm.arrays import as_lists, offsets_of, pack, ranges, run_offsets, slices, sums, unpack
+from flowlytics.llm.arrays import (
+    as_lists,
+    offsets_of,
+    pack,
+    ranges,
+    run_offsets,
+    slices,
+    sums,
+    unpack,
+)
 from flowlytics.llm.words import STEP, mix, shingle_sets
 from flowlytics.operators.skew import hot_key_rows
 from flowlytics.session import shuffle_partitions
@@ -81,9 +90,9 @@ def shared_prefixes(
 ) -> DataFrame:
     """``(doc_id, size, lonely, prefix)`` for the ``wanted`` sets that can have a partner.
 
-    A prefix starts with ``lonely`` shingles that no other document has. ``prefix`` lists the rest in
-    order, each as a number that sorts by frequency. Two shingles may, rarely, be counted as one; that
-    can add a candidate but never loses one.
+    A prefix starts with ``lonely`` shingles that no other document has. ``prefix`` lists the rest
+    in order, each as a number that sorts by frequency. Two shingles may, rarely, be counted as one;
+    that can add a candidate but never loses one.
     """
     hot_levels, buckets = census.hot_levels, census.buckets
 
@@ -116,7 +125,8 @@ def _census_rows(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Itera
             columns = [batch["doc_id"][rows], digests, pa.nulls(len(digests)), np.diff(offsets)]
             yield pa.record_batch(columns, _CENSUS)
     heavy = np.flatnonzero(counts > 2 * counts.mean() + 16)
-    yield pa.record_batch([pa.nulls(len(heavy)), pa.nulls(len(heavy)), heavy, counts[heavy]], _CENSUS)
+    nulls = pa.nulls(len(heavy))
+    yield pa.record_batch([nulls, nulls, heavy, counts[heavy]], _CENSUS)
 
 
 def _scatter(
@@ -139,20 +149,21 @@ def _count_bucket(blocks: pa.Table, hot_levels: np.ndarray, buckets: int) -> pa.
     owners, features = unpack(blocks["owners"], "<i8")[0], unpack(blocks["features"], "<u4")[0]
     # Sorting each feature together with its index is much faster than sorting the indices.
     keys = np.sort(features.astype(np.uint64) << 32 | np.arange(len(features), dtype=np.uint64))
-    features, order = (keys >> 32).astype(np.uint32), keys.astype(np.uint32)
-    runs = run_offsets(features)
-    hot = hot_levels.take(_counter(features[runs[:-1]]))
+    in_order, order = keys >> 32, keys.astype(np.uint32)
+    runs = run_offsets(in_order)
+    hot = hot_levels.take(_counter(in_order[runs[:-1]]))
     levels = np.empty(len(features), np.uint8)
     levels[order] = np.repeat(np.where(hot, hot, _level(np.diff(runs))), np.diff(runs))
 
     shared = np.flatnonzero(levels)
-    features = unpack(blocks["features"], "<u4")[0][shared]
-    owners, levels = owners[shared], levels[shared]
-    returned = _blocks(_home(owners, buckets), buckets, owners=owners, features=features, levels=levels)
+    columns = {"owners": owners[shared], "features": features[shared], "levels": levels[shared]}
+    returned = _blocks(_home(columns["owners"], buckets), buckets, **columns)
     return pa.table(returned | {"origin": pa.repeat(blocks["bucket"][0], len(returned["bucket"]))})
 
 
-def _cut_prefixes(sets: pa.Table, blocks: pa.Table, hot_levels: np.ndarray, percent: int) -> pa.Table:
+def _cut_prefixes(
+    sets: pa.Table, blocks: pa.Table, hot_levels: np.ndarray, percent: int
+) -> pa.Table:
     sets = sets.sort_by("doc_id")
     ids, sizes = sets["doc_id"].to_numpy(), sets["size"].to_numpy()
     owners, offsets = unpack(blocks["owners"], "<i8")
@@ -171,8 +182,8 @@ def _cut_prefixes(sets: pa.Table, blocks: pa.Table, hot_levels: np.ndarray, perc
     places, tokens = places[can_link[places]], tokens[can_link[places]]
     firsts = ranges(offsets_of(shared[can_link])[:-1], lengths[can_link])
     prefixes = as_lists(tokens[np.lexsort((tokens, places))[firsts]], offsets_of(lengths[can_link]))
-    columns = {"doc_id": ids, "size": sizes, "lonely": sizes - shared}
-    return pa.table({name: values[can_link] for name, values in columns.items()} | {"prefix": prefixes})
+    counted = pa.table({"doc_id": ids, "size": sizes, "lonely": sizes - shared})
+    return counted.filter(can_link).append_column("prefix", prefixes)
 
 
 def _blocks(targets: np.ndarray, buckets: int, **columns: np.ndarray) -> dict:

@@ -5,8 +5,8 @@ file system and a reader can skip to a document or a position.
 
 ``documents``
     ``doc_id``; ``start``, the number of ids in all earlier documents; ``n_tokens``; ``bits``, the
-    codes of its ids; and ``checkpoints``, the offset in ``bits`` of every block of 256 ids. Files in
-    the order of their names, and the rows in them, ascend by ``doc_id``.
+    codes of its ids; and ``checkpoints``, the offset in ``bits`` of every block of 256 ids. Files
+    in the order of their names, and the rows in them, ascend by ``doc_id``.
 ``code``
     ``id`` and ``length``, which define the canonical code. It is written last, so a folder without
     it is unfinished and can't be read.
@@ -46,13 +46,14 @@ def write_token_files(
     """Tokenize every whole ``text``, append ``end_id``, and write the corpus to a new ``folder``.
 
     The code is built from the counts of all ids, of which only a row per id is fetched. A null text
-    is empty, so it has just the end id. Every row is written: a null ``doc_id`` sorts first, and rows
-    that share one follow the order of their bits. No rows give a corpus without documents.
+    is empty, so it has just the end id. Every row is written: a null ``doc_id`` sorts first, and
+    rows that share one follow the order of their bits. No rows give a corpus without documents.
     """
     vocabulary_size = load_tokenizer(tokenizer_path).get_vocab_size()
     narrow = np.min_scalar_type(max(vocabulary_size - 1, end_id)).newbyteorder("<")
     encode = byte_level_encoder(tokenizer_path)
-    tokenizing = docs.select(F.col("doc_id").cast("long"), as_bytes("text").alias("text")).mapInArrow(
+    texts = docs.select(F.col("doc_id").cast("long"), as_bytes("text").alias("text"))
+    tokenizing = texts.mapInArrow(
         lambda batches: _tokenize(batches, encode, end_id, narrow),
         "doc_id long, ids binary, id long, n_tokens long",
     )
@@ -60,8 +61,8 @@ def write_token_files(
         totals = tokenized.dropna(subset="id").groupBy("id").agg(F.sum("n_tokens").alias("count"))
         counts = totals.toArrow().sort_by("id")
         ids, lengths = counts["id"].to_numpy(), code_lengths(counts["count"].to_numpy(), max_bits)
-        documents = _coded_in_order(tokenized.where("id IS NULL"), HuffmanCode(ids, lengths), narrow)
-        documents.write.parquet(f"{folder}/documents", compression="none")
+        coded = _coded_in_order(tokenized.where("id IS NULL"), HuffmanCode(ids, lengths), narrow)
+        coded.write.parquet(f"{folder}/documents", compression="none")
     code = docs.sparkSession.createDataFrame(pa.table({"id": ids, "length": lengths}), _CODE)
     code.coalesce(1).write.parquet(f"{folder}/code")
 
@@ -94,7 +95,8 @@ def _tokenize(
             columns = [doc_ids, pack(ids, offsets), pa.nulls(len(doc_ids)), np.diff(offsets)]
             yield pa.record_batch(columns, _TOKENIZED)
     used = np.flatnonzero(counts)
-    yield pa.record_batch([pa.nulls(len(used)), pa.nulls(len(used)), used, counts[used]], _TOKENIZED)
+    nulls = pa.nulls(len(used))
+    yield pa.record_batch([nulls, nulls, used, counts[used]], _TOKENIZED)
 
 
 def _coded_in_order(tokenized: DataFrame, code: HuffmanCode, narrow: np.dtype) -> DataFrame:
@@ -104,7 +106,8 @@ def _coded_in_order(tokenized: DataFrame, code: HuffmanCode, narrow: np.dtype) -
     partitions are fixed beforehand from the ids alone, and so hold for every retry of a task.
     """
     parts = shuffle_partitions(tokenized.sparkSession)
-    quantiles = F.percentile_approx("doc_id", [at / parts for at in range(parts)], 10 * parts + 1000)
+    shares = [at / parts for at in range(parts)]
+    quantiles = F.percentile_approx("doc_id", shares, accuracy=10 * parts + 1000)
     borders = np.array(tokenized.select(quantiles).first()[0] or [0], np.int64)[1:]
 
     def part_of(doc_ids: pa.Array) -> pa.Array:

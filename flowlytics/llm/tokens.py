@@ -24,7 +24,7 @@ _CLAUSE_MARKS = b".,;:!?"
 _SLOT_BITS = 20
 _KEY_BYTES = 15
 
-# A space and then Latin or Cyrillic letters, which the byte-level pre-tokenizer leaves in one piece.
+# A space and then Latin or Cyrillic letters, which the byte-level pre-tokenizer never splits.
 _PLAIN_WORD = r"^ [A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}\x{400}-\x{47F}]+$"
 
 
@@ -108,7 +108,7 @@ class WordMemo:
             new = words.take(missing).dictionary_encode()
             numbers[missing] = len(self.ids) + new.indices.to_numpy()
             self.ids = pa.concat_arrays([self.ids, self.encode_words(new.dictionary)])
-            self.table[slots[missing]] = np.stack([low[missing], high[missing], numbers[missing]], 1)
+            self.table[slots[missing]] = np.stack([one[missing] for one in (low, high, numbers)], 1)
         ids, offsets = unpack(self.ids.take(numbers))
         return pack(ids, offsets[word_offsets])
 
@@ -129,7 +129,7 @@ def byte_level_encoder(path: str) -> WordMemo:
     spelling = {byte: character for character, byte in byte_alphabet().items() if byte != ord("\n")}
 
     def encode_words(words: pa.Array) -> pa.Array:
-        """Plain words go straight to the library's model, at half the cost of its whole pipeline."""
+        """Plain words go straight to the library's model, at half the cost of its pipeline."""
         texts = _as_texts(words)
         is_plain = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         lines, _ = ended_lines(texts.filter(is_plain))
@@ -141,7 +141,8 @@ def byte_level_encoder(path: str) -> WordMemo:
         # The tokens' lengths in bytes tell where each word's ids end.
         order = np.argsort(~is_plain, kind="stable")
         ends = offsets_of(pc.binary_length(texts).to_numpy()[order])
-        return pack(ids, np.searchsorted(offsets_of(token_bytes[ids]), ends)).take(np.argsort(order))
+        by_word = pack(ids, np.searchsorted(offsets_of(token_bytes[ids]), ends))
+        return by_word.take(np.argsort(order))
 
     return WordMemo(encode_words)
 

@@ -13,7 +13,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlytics.llm.frames import one_row_per_id
@@ -34,7 +34,8 @@ def quantize(vectors: DataFrame, scale: int = 256) -> DataFrame:
     squares = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
     usable = vectors.where(squares < 2.0**62).select("vec_id", "embedding")
     unique = one_row_per_id(usable, "vec_id", greatest="embedding")
-    return unique.select(F.col("vec_id").cast("long"), F.transform(scaled, _floor).alias("vector"))
+    whole = F.transform(scaled, lambda x: F.floor(x))
+    return unique.select(F.col("vec_id").cast("long"), whole.alias("vector"))
 
 
 def top_inner_products(
@@ -69,7 +70,7 @@ def top_inner_products(
 
 
 class SortedLists:
-    """Two descending lists per dimension, of the values and of their negatives, read from the top."""
+    """Two descending lists per dimension, of the values and their negatives, read from the top."""
 
     def __init__(self, vectors: np.ndarray):
         values = np.concatenate([vectors, -vectors], axis=1).T
@@ -93,7 +94,8 @@ class SortedLists:
         """Pass through the lists and pick up the entries of the sorted ``wanted`` candidates."""
         lists, depths = np.nonzero(np.isin(self.owners, wanted))
         found = np.zeros((len(wanted), len(self.values)), self.values.dtype)
-        found[np.searchsorted(wanted, self.owners[lists, depths]), lists] = self.values[lists, depths]
+        rows = np.searchsorted(wanted, self.owners[lists, depths])
+        found[rows, lists] = self.values[lists, depths]
         return found
 
 
@@ -104,7 +106,7 @@ def read_until_certain(
 
     ``weights`` has a row per query and a weight of at least zero per list.
     """
-    # With these in the lowest places of the scores, no two are equal and the earlier candidate wins.
+    # With these in the scores' lowest places, no two are equal and the earlier candidate wins.
     tie_breaks, weights = np.arange(lists.length)[::-1], weights * lists.length
     winners, depths = np.zeros((len(weights), k), np.intp), np.zeros(len(weights), np.intp)
     for reading in range(1, _READING_ROUNDS + 1):
@@ -123,10 +125,6 @@ def read_until_certain(
     return winners, depths
 
 
-def _floor(value: Column) -> Column:
-    return F.floor(value)
-
-
 def _tiles(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
     """The rows grouped by tile: in one block of their own kind, with every block of the other."""
     return rows.select(
@@ -159,7 +157,7 @@ def _search_block(asked: pa.Table, offered: pa.Table, k: int) -> pa.Table:
 
 
 def _exact_matrix(vectors: pa.ListArray) -> np.ndarray:
-    """The vectors as rows: of doubles if those hold every bound exactly, else of Python integers."""
+    """The vectors as rows: of doubles if those hold every bound exactly, else of big integers."""
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(vectors), max(lengths.max(), 1)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()

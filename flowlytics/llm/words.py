@@ -1,4 +1,4 @@
-"""The words of many texts as 64-bit hashes. A word is a run of bytes other than ASCII white space."""
+"""The words of many texts as 64-bit hashes. Words are separated by ASCII white space."""
 
 import numpy as np
 import pyarrow as pa
