@@ -4,6 +4,8 @@ In each pass every node merges into the neighbour, or itself, with the least has
 a constant share of its nodes whatever its shape, so any chain takes a logarithmic number of passes
 and all passes together cost a few times the first. See Bögeholz, Brand and Todor, "In-database
 connected component analysis" (2020).
+
+That alone would only halve a star, so in every other pass each leaf takes its neighbour's name.
 """
 
 from dataclasses import dataclass
@@ -64,4 +66,6 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
         for end in ("a", "b")
     )
     target = F.min(F.least(*ends))["node"]
+    if seed % 2 == 0:
+        target = F.when(F.count("*") == 1, F.min("b")).otherwise(target)
     return materialize(edges.groupBy(F.col("a").alias("node")).agg(target.alias("component")))

@@ -41,7 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     if estimated_bytes(stored) < _ABSURD_BYTES:
         return stored
     # A checkpoint keeps its plan's size estimate, and each join multiplies those of its sides. In a
-    # loop their digits soon take longer to plan with than the job takes to run, so they are dropped.
+    # loop their digits soon take longer to plan with than the job to run, so they are dropped.
     spark, inner = rows.sparkSession, stored._jdf
     return DataFrame(spark._jsparkSession.createDataFrame(inner.rdd(), inner.schema()), spark)
 
