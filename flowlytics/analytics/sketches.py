@@ -1,6 +1,6 @@
 """Estimates from sketches: summaries of a fixed size that tasks build apart and Spark merges."""
 
-from math import ceil
+from math import ceil, isqrt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from flowlytics.functions.messages import is_incoming
 from flowlytics.functions.text import is_filled, lower_ascii, strip
 from flowlytics.operators.steps import moves_between_visits
 from flowlytics.operators.versions import distinct_messages, latest_runs
+from flowlytics.session import shuffle_partitions
 from flowlytics.sinks.files import replace_parquet
 from flowlytics.sources.tables import read_table
 from flowlytics.storage import materialize, output_folder
@@ -102,13 +103,15 @@ def approx_frequent_replies(
     return frequent_replies(read_table(spark, data_dir, "messages"), share)
 
 
-def audience_overlaps(versions: DataFrame, blocks: int = 8) -> DataFrame:
+def audience_overlaps(versions: DataFrame, blocks: int | None = None) -> DataFrame:
     """Per pair of flows: the contacts in either audience and in both.
 
     The runs are reduced to one sketch per flow first, so the pairs cost nothing per run or contact.
     Flows are dealt into ``blocks`` and each pair of blocks is one join key, which spreads the pairs
-    over the cluster and sends each sketch only about ``blocks`` times.
+    over the cluster and sends each sketch only about ``blocks`` times. By default there are about
+    as many pairs of blocks as shuffle partitions.
     """
+    blocks = blocks or isqrt(2 * shuffle_partitions(versions.sparkSession))
     runs = latest_runs(versions, "flow_uuid", "contact_uuid").dropna()
     sketch = F.theta_sketch_agg(F.xxhash64("contact_uuid"), THETA_PRECISION)
     audiences = materialize(runs.groupBy("flow_uuid").agg(sketch.alias("sketch")))

@@ -1,5 +1,7 @@
 """Strict JSON parsing and lenient typing, on Spark's variant type."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,6 +11,10 @@ from flowlytics.functions.dates import parse_server_time
 
 _END_MARK = "end of the document"
 
+# Spark's parser gives up beyond 1,000 levels of nesting, so it is given this many at a time.
+_LEVELS_AT_ONCE = 900
+_UP_TO_NEXT_BRACKET = r'(?s)(?:[^"\[\]{}]++|"(?:[^"\\]++|\\.)*+"?)*+[\[\]{}]?'
+
 
 def accept_repeated_keys(spark: SparkSession) -> None:
     """Let the session parse objects that repeat a key, which are valid JSON; the last one wins."""
@@ -31,6 +37,23 @@ def parse_document(text: Column) -> Column:
     )
 
 
+def read_at_any_depth(text: Column, read: Callable[[Column], Column]) -> Column:
+    """``read(text)``, with a second try if that is null and the text is nested too deep for Spark.
+
+    For the second try, each value that lies 900 levels down becomes a list of its own JSON text.
+    """
+
+    def second_try(pieces: Column) -> Column:
+        def deepest(after: Column, piece: Column) -> Column:
+            return F.greatest(after + _depth_change(piece), F.lit(0))
+
+        is_deep = F.aggregate(F.reverse(pieces), F.lit(0), deepest) > _LEVELS_AT_ONCE
+        return F.when(is_deep, evaluate_once(_with_deep_values_quoted(text, pieces), read))
+
+    pieces = F.regexp_extract_all(text, F.lit(_UP_TO_NEXT_BRACKET), 0)
+    return F.coalesce(read(text), evaluate_once(pieces, second_try))
+
+
 def elements(value: Column) -> Column:
     """The elements of a JSON array; null for any other value."""
     return _read_as(value, "array<variant>")
@@ -108,11 +131,58 @@ def _typed(value: Column, data_type: T.DataType) -> Column:
         case T.IntegralType():
             return _exactly(value, "BIGINT").try_cast(data_type)
         case _:
-            return _read_as(value, data_type.simpleString())
+            return evaluate_once(value, _scalar_text).try_cast(data_type)
 
 
 def _typed_map(entries: Column, data_type: T.MapType) -> Column:
-    return F.transform_values(entries, lambda _, item: _typed(item, data_type.valueType))
+    keys = F.map_keys(entries)
+
+    def is_last_of_its_key(entry: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, place + 2, F.size(keys)), entry["key"])
+
+    last_entries = F.map_from_entries(F.filter(F.map_entries(entries), is_last_of_its_key))
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    distinct = F.when(has_repeats, last_entries).otherwise(entries)
+    return F.transform_values(distinct, lambda _, item: _typed(item, data_type.valueType))
+
+
+def _scalar_text(value: Column) -> Column:
+    return F.when(elements(value).isNull() & ~is_object(value), _read_as(value, "string"))
+
+
+def _depth_change(piece: Column) -> Column:
+    bracket = F.right(piece, F.lit(1))
+    return F.when(bracket.isin("[", "{"), 1).when(bracket.isin("]", "}"), -1).otherwise(0)
+
+
+def _with_deep_values_quoted(text: Column, pieces: Column) -> Column:
+    """Joins the ``pieces`` of a text in layers that Spark can parse; null if one isn't valid."""
+
+    def state(*values: Column | int | str) -> Column:
+        named = zip(("depth", "taken", "deep_start", "layer", "enclosing"), values, strict=True)
+        return F.struct(*(F.lit(value).alias(name) for name, value in named))
+
+    def step(old: Column, piece: Column) -> Column:
+        depth, taken = old.depth + _depth_change(piece), old.taken + F.length(piece)
+        layer = F.concat(old.layer, piece)
+        border = F.least(depth, old.depth)
+        is_crossing = (depth != old.depth) & (border > 0) & (border % _LEVELS_AT_ONCE == 0)
+        is_outermost = border == _LEVELS_AT_ONCE
+
+        set_aside = F.array_prepend(old.enclosing, F.left(layer, F.length(layer) - 1))
+        deep_start = F.when(is_outermost, taken).otherwise(old.deep_start)
+        entered = state(depth, taken, deep_start, F.right(piece, F.lit(1)), set_aside)
+
+        deep_text = F.when(is_outermost, text.substr(old.deep_start, taken - old.deep_start + 1))
+        stand_in = F.when(F.try_parse_json(layer).isNotNull(), F.to_json(F.array(deep_text)))
+        resumed, rest = F.get(old.enclosing, 0), F.slice(old.enclosing, 2, F.size(old.enclosing))
+        left = state(depth, taken, old.deep_start, F.concat(resumed, stand_in), rest)
+
+        within = state(depth, taken, old.deep_start, layer, old.enclosing)
+        return F.when(~is_crossing, within).when(depth > old.depth, entered).otherwise(left)
+
+    start = state(0, 0, 0, "", F.array().cast("array<string>"))
+    return F.aggregate(pieces, start, step, lambda end: F.when(end.depth == 0, end.layer))
 
 
 def _exactly(value: Column, type_name: str) -> Column:

@@ -1,10 +1,13 @@
 """Finding the themes of short texts with spherical k-means.
 
 A text message is too short to mix themes, so each is given to the one whose words it shares most.
+On its own, k-means splits large themes and lumps small ones together. So it is asked for several
+times as many clusters as are wanted, and those that stand out by the same words are then merged.
 """
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,34 +17,41 @@ from flowlytics.sinks.files import replace_parquet
 from flowlytics.sources.tables import read_table
 from flowlytics.storage import materialize, output_folder
 
-# The topic of the texts that use none of the model's words, such as "?" or an empty one.
+# The topic of the texts that share no word with another, such as "?" or an empty one.
 NO_TOPIC = -1
 
+_CLUSTERS_PER_TOPIC = 3
+
+# Clusters at least this much alike are one theme, even if that leaves fewer than asked for.
+_SAME_THEME = 0.25
 
-def assign_topics(
-    texts: DataFrame, topics: int, vocabulary_size: int = 20_000, seed: int = 1
-) -> DataFrame:
-    """Add to each row with a ``text`` its distinct ``words`` and its ``topic``.
 
-    The model's dimensions are the ``vocabulary_size`` commonest words that occur in several texts.
+def assign_topics(texts: DataFrame, topics: int, features: int = 2**15, seed: int = 1) -> DataFrame:
+    """Add to each row with a ``text`` its distinct ``words`` and its ``topic``, of at most so many.
+
+    Every word is hashed to one of the ``features``, and weighs less the more texts use it.
     """
     words = F.regexp_extract_all(F.lower(empty_if_null("text")), F.lit(r"\p{L}{2,}"), 0)
     worded = materialize(texts.withColumn("words", F.array_distinct(words)))
-    counts = worded.select(F.explode("words").alias("word")).groupBy("word").count()
-    commonest = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "word")
-    vocabulary = [row["word"] for row in commonest.take(vocabulary_size)]
-    if not vocabulary:
+    if worded.isEmpty():
         return worded.withColumn("topic", F.lit(NO_TOPIC))
+    hashed = HashingTF(numFeatures=features, inputCol="words", outputCol="uses").transform(worded)
+    rarity = IDF(minDocFreq=2, inputCol="uses", outputCol="features").fit(hashed)
+    weighted = rarity.transform(hashed).drop("uses")
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    counted = counter.transform(worded)
-    has_direction = F.size(F.unwrap_udt("features")["values"]) > 0
-    k_means = KMeans(
-        k=topics, distanceMeasure="cosine", solver="row", predictionCol="topic", tol=1e-3, seed=seed
-    )
-    usable = counted.where(has_direction)
-    rest = counted.where(~has_direction).withColumn("topic", F.lit(NO_TOPIC))
-    return k_means.fit(usable).transform(usable).unionByName(rest).drop("features")
+    has_direction = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
+    usable = weighted.where(has_direction)
+    if usable.isEmpty():
+        # Nothing tells the texts apart, so those that say anything are one theme.
+        return worded.withColumn("topic", F.when(F.size("words") > 0, 0).otherwise(NO_TOPIC))
+    clusters = _CLUSTERS_PER_TOPIC * topics
+    k_means = KMeans(k=clusters, distanceMeasure="cosine", solver="row", tol=1e-3, seed=seed)
+    model = k_means.fit(usable)
+    centres = np.array(model.clusterCenters())
+    themes = _merge_alike(centres, np.array(model.summary.clusterSizes[: len(centres)]), topics)
+    assigned = model.transform(usable).withColumn("topic", F.get(F.lit(themes), "prediction"))
+    rest = weighted.where(~has_direction).withColumn("topic", F.lit(NO_TOPIC))
+    return assigned.drop("prediction").unionByName(rest).drop("features")
 
 
 def describe_topics(assigned: DataFrame, keywords: int) -> DataFrame:
@@ -93,3 +103,24 @@ def inbox_topics(
     assigned = assign_topics(distinct_messages(inbox, "contact_uuid", "created_on", "text"), topics)
     stored = replace_parquet(assigned, f"{output_folder(spark, out_dir)}/inbox_topics.parquet")
     return describe_topics(stored, keywords)
+
+
+def _merge_alike(centres: np.ndarray, sizes: np.ndarray, at_most: int) -> list[int]:
+    """The theme of each cluster, numbered from the largest, by merging the two most alike in turn.
+
+    A cluster's profile is what its centre has beyond the others' lower third, which removes filler
+    words. The square root keeps a cluster's leading word from hiding the rest of its theme.
+    """
+    profiles = np.sqrt(np.maximum(centres - np.quantile(centres, 1 / 3, axis=0), 0))
+    overlaps = profiles @ profiles.T
+    members = np.diag(sizes).astype(float)
+    while len(members) > 1:
+        products = members @ overlaps @ members.T
+        lengths = np.sqrt(np.diag(products)) + 1e-12
+        likeness = products / np.outer(lengths, lengths) - 2 * np.eye(len(members))
+        if len(members) <= at_most and likeness.max() < _SAME_THEME:
+            break
+        one, other = np.unravel_index(likeness.argmax(), likeness.shape)
+        members[one] += members[other]
+        members = np.delete(members, other, axis=0)
+    return members[np.argsort(-members.sum(axis=1), kind="stable")].argmax(axis=0).tolist()

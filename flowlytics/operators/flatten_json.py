@@ -5,8 +5,9 @@ recurse. Pages are independent, so they stream through Arrow batches without a s
 """
 
 import json
+import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate, chain
 
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CELLS_PER_BATCH = 50_000
+_LEVELS_AT_ONCE = 200
+_STRING_OR_MARK = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]|NaN|Infinity', re.DOTALL)
 
 
 def flatten_pages(pages: DataFrame) -> DataFrame:
@@ -34,7 +37,7 @@ def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         for page_id, body in zip(batch["page_id"].to_pylist(), batch["body"], strict=True):
             for position, record in enumerate(_results(body.as_py())):
-                if isinstance(record, dict):
+                if isinstance(record, tuple):
                     records.append((page_id, position, cells := _cells(record)))
                     cell_count += len(cells) + 1
             if cell_count >= _CELLS_PER_BATCH:
@@ -46,33 +49,72 @@ def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _results(body: str) -> list:
     try:
-        page = json.loads(body, parse_int=str, parse_float=str, parse_constant=_reject)
-    except (ValueError, RecursionError):
+        try:
+            page = _parse(body, _reject)
+        except RecursionError:
+            page = _parse_in_layers(body)
+    except ValueError:
         return []
-    results = page.get("results") if isinstance(page, dict) else None
+    results = dict(page).get("results") if isinstance(page, tuple) else None
     return results if isinstance(results, list) else []
 
 
+def _parse(text: str, constant: Callable[[str], object]) -> object:
+    """Objects become tuples of pairs, which keep a repeated key in its place in the text."""
+    return json.loads(
+        text, object_pairs_hook=tuple, parse_int=str, parse_float=str, parse_constant=constant
+    )
+
+
+def _parse_in_layers(body: str) -> object:
+    """Parse 200 levels at a time, innermost first; NaN holds each parsed value's place."""
+
+    def parse_layer(texts: list[str], values: list) -> object:
+        inner = iter(values)
+        return _parse("NaN".join(texts), lambda _: next(inner))
+
+    layers, depth, taken = [([], [])], 0, 0
+    for mark in _STRING_OR_MARK.finditer(body):
+        if mark[0] in ("[", "{"):
+            depth += 1
+            if depth % _LEVELS_AT_ONCE == 0 and depth > 0:
+                layers[-1][0].append(body[taken : mark.start()])
+                layers.append(([], []))
+                taken = mark.start()
+        elif mark[0] in ("]", "}"):
+            if depth % _LEVELS_AT_ONCE == 0 and depth > 0:
+                texts, values = layers.pop()
+                layers[-1][1].append(parse_layer([*texts, body[taken : mark.end()]], values))
+                taken = mark.end()
+            depth -= 1
+        elif not mark[0].startswith('"'):
+            _reject(mark[0])
+    if depth:
+        raise ValueError("The brackets don't match")
+    [(texts, values)] = layers
+    return parse_layer([*texts, body[taken:]], values)
+
+
 def _reject(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def _cells(record: dict) -> dict[str, str | None]:
+def _cells(record: tuple) -> dict[str, str | None]:
     """Walks the record in the order of its text, with a stack so that any depth will do."""
-    cells = {}
-    stack = [("", iter(record.items()), False)]
+    cells, prefix = {}, ""
+    stack = [(0, iter(record), False)]
     while stack:
-        prefix, entries, in_list = stack[-1]
+        prefix_length, entries, in_list = stack[-1]
+        prefix = prefix[:prefix_length]
         for key, value in entries:
             if value is None or isinstance(value, str):
                 cells[f"{prefix}{key}"] = value
             elif isinstance(value, bool):
                 cells[f"{prefix}{key}"] = "true" if value else "false"
-            elif isinstance(value, dict):
-                stack.append((f"{prefix}{key}_", iter(value.items()), False))
-                break
-            elif not in_list:
-                stack.append((f"{prefix}{key}_", enumerate(value), True))
+            elif (is_object := isinstance(value, tuple)) or not in_list:
+                prefix = f"{prefix}{key}_"
+                inner = iter(value) if is_object else enumerate(value)
+                stack.append((len(prefix), inner, not is_object))
                 break
         else:
             stack.pop()

@@ -1,6 +1,6 @@
 """Matching instants to the overlapping intervals that cover them, without forming all pairs.
 
-The instants and the two ends of every interval are put in one sorted sequence, which is cut into
+A key's instants and the two ends of its intervals are put in one sorted sequence, which is cut into
 small cells. An interval that covers an instant either has an end in the instant's cell, where it
 is found by looking at that cell alone, or it spans the whole cell. Spans are recorded on aligned
 blocks of 1, 2, 4, ... cells, as in a segment tree, so an interval and a cell each touch only a
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlytics.functions.dates import NEVER
-from flowlytics.operators.ordering import number_rows
+from flowlytics.operators.ordering import look_along
 
 # At equal times an interval opens before the instants and closes after them: both ends count.
 _OPENS, _INSTANT, _CLOSES = 0, 1, 2
@@ -29,19 +29,18 @@ def latest_covering(
     events = _instant_events(instants, key).unionByName(
         _interval_events(intervals, key), allowMissingColumns=True
     )
-    numbered = number_rows(events, [], [key, "at", "kind", "id"], "place")
+    numbered = look_along(events, [key], ["at", "kind", "id"], earlier={})
     placed = numbered.withColumn("cell", F.floor(F.col("place") / cell_size))
 
     ending_here = F.collect_list("interval").over(Window.partitionBy("cell", key))
     covering = F.filter("nearby", lambda near: F.col("at").between(near["start"], near["end"]))
     local = (
-        placed.repartition("cell")
-        .withColumn("nearby", ending_here)
+        placed.withColumn("nearby", ending_here)
         .where(F.col("kind") == _INSTANT)
         .select("id", key, "cell", F.array_max(covering).alias("local"))
     )
     best = F.greatest("local", "spanning")
-    return local.join(_best_spanning(placed), "cell", "left").select(
+    return local.join(_best_spanning(placed, key), [key, "cell"], "left").select(
         "id", key, best["id"].alias("interval_id"), best["label"].alias("label")
     )
 
@@ -60,14 +59,11 @@ def _interval_events(intervals: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _best_spanning(placed: DataFrame) -> DataFrame:
-    """Per cell, the best of the intervals that open before it and close after it.
-
-    Such a cell lies between two events of one key, so it holds no other key.
-    """
+def _best_spanning(placed: DataFrame, key: str) -> DataFrame:
+    """Per key and cell, the best of the intervals that open before it and close after it."""
     spans = (
         placed.where(F.col("kind") != _INSTANT)
-        .groupBy("interval")
+        .groupBy(key, "interval")
         .agg((F.min("cell") + 1).alias("from_cell"), F.max("cell").alias("until_cell"))
         .where(F.col("from_cell") < F.col("until_cell"))
         .withColumn("width", F.explode(_block_widths(F.col("until_cell") - F.col("from_cell"))))
@@ -77,18 +73,18 @@ def _best_spanning(placed: DataFrame) -> DataFrame:
     last = F.floor(F.col("until_cell") / F.col("width")) - 1
     blocks = (
         spans.where(first <= last)
-        .select("width", F.explode(F.array(first, last)).alias("block"), "interval")
-        .groupBy("width", "block")
+        .select(key, "width", F.explode(F.array(first, last)).alias("block"), "interval")
+        .groupBy(key, "width", "block")
         .agg(F.max("interval").alias("interval"))
     )
     # No span includes cell 0, so a block wider than a cell's number can't hold that cell.
-    cells = placed.select("cell").where(F.col("cell") > 0).distinct()
+    cells = placed.select(key, "cell").where(F.col("cell") > 0).distinct()
     ancestors = cells.withColumn("width", F.explode(_block_widths(F.col("cell")))).withColumn(
         "block", F.floor(F.col("cell") / F.col("width"))
     )
     # The widest blocks are hot keys; the rebalancing lets Spark split them.
-    found = ancestors.join(blocks.hint("rebalance"), ["width", "block"])
-    return found.groupBy("cell").agg(F.max("interval").alias("spanning"))
+    found = ancestors.join(blocks.hint("rebalance"), [key, "width", "block"])
+    return found.groupBy(key, "cell").agg(F.max("interval").alias("spanning"))
 
 
 def _block_widths(at_most: Column) -> Column:

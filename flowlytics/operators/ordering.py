@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlytics.operators.skew import join_null_safe
+from flowlytics.operators.skew import find_hot_keys, join_null_safe
 from flowlytics.session import shuffle_partitions
 from flowlytics.storage import materialize
 
@@ -51,14 +51,25 @@ def look_along(
     """Add each row's ``place`` in its group, from 1, and the nearest non-null values around it.
 
     ``earlier`` and ``later`` map the name of each new column to the value to look for, among the
-    rows strictly before and strictly after.
+    rows strictly before and strictly after. Only hot keys are sliced; the others take a window.
     """
     values = {**earlier, **(later or {})}
-    sliced = _sort_into_slices(rows, keys, order).withColumns(values)
 
     def nearest(name: str) -> Column:
         return F.expr(f"{'lag' if name in earlier else 'lead'}({name}) IGNORE NULLS")
 
+    def windowed(ordinary: DataFrame) -> DataFrame:
+        whole = Window.partitionBy(*keys).orderBy(*order)
+        found = {name: nearest(name).over(whole) for name in values}
+        place = F.row_number().over(whole).cast("long")
+        return ordinary.withColumns(values).withColumns({**found, "place": place})
+
+    hot = find_hot_keys(rows, keys)
+    if not hot:
+        return windowed(rows)
+    is_hot, _ = hot
+    sliced = _sort_into_slices(rows.where(is_hot), keys, order).withColumns(values)
+
     def handed_on(name: str) -> Column:
         outermost = F.max_by if name in earlier else F.min_by
         return outermost(name, F.when(F.col(name).isNotNull(), F.col(_INDEX))).alias(name)
@@ -79,6 +90,7 @@ def look_along(
         join_null_safe(by_slice, carries, [*keys, _SLICE], "left")
         .withColumns({**found, "place": place})
         .drop(_SLICE, _INDEX, "_carried")
+        .unionByName(windowed(rows.where(~is_hot)))
     )
 
 

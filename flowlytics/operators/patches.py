@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flowlytics.functions.arrays import count_of
 from flowlytics.functions.phones import PHONE_SCHEME, after_prefix
 from flowlytics.functions.text import exact_column, is_filled, null_if_empty
-from flowlytics.operators.skew import join_salted
+from flowlytics.operators.skew import cut_to_keys, join_salted
 from flowlytics.operators.versions import first_per_key
 from flowlytics.programme import STAMP_FIELD
 
@@ -77,9 +77,8 @@ def apply_changes(contacts: DataFrame, winners: DataFrame) -> DataFrame:
     """
     stored = contacts.withColumn("owner", _owner(F.col("uuid"), F.get("urns", 0)))
     holders = stored.select("owner", F.explode(F.array_distinct("urns")).alias("urn"))
-    addressed = join_salted(
-        winners, holders.where(is_filled("urn")), ["urn"], "left", split_right_by="owner"
-    )
+    reached = cut_to_keys(holders.where(is_filled("urn")), winners, "urn")
+    addressed = join_salted(winners, reached, ["urn"], "left", split_right_by="owner")
     owned = addressed.withColumn("owner", F.coalesce("owner", _owner(F.lit(None), F.col("urn"))))
     patches = as_patches(winning_changes(owned, "owner"), "owner")
 

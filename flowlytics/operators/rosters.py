@@ -23,6 +23,7 @@ from flowlytics.operators.patches import (
     patch_stamp,
     winning_changes,
 )
+from flowlytics.operators.skew import cut_to_keys
 
 
 def roster_upload(
@@ -34,7 +35,8 @@ def roster_upload(
 ) -> DataFrame:
     """The upload of any roster that has ``row_id`` and a typed ``phone``."""
     phoned = roster.withColumn("phone", normalize_phone("phone"))
-    return match_by_phone(phoned, contacts, "row_id").select(
+    on_roster = cut_to_keys(contacts.select("uuid", "phone"), phoned, "phone")
+    return match_by_phone(phoned, on_roster, "row_id").select(
         "row_id",
         phone_urn("phone").alias("urn"),
         "contact_uuid",

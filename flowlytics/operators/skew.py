@@ -8,10 +8,11 @@ own per-key summary. These helpers cover the gap.
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlytics.session import shuffle_partitions
+from flowlytics.storage import estimated_bytes, materialize
 
 # A key with more rows than this setting gives is split over several tasks.
 HOT_KEY_SETTING = "spark.flowlytics.hotKeyRows"
@@ -26,6 +27,37 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast ``rows`` unasked."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int] | None:
+    """A test for the keys with too many rows for one task, and the most that one has; else None.
+
+    The keys are counted right away, unless all the rows together are small.
+    """
+    if is_small(rows):
+        return None
+    key_hash = F.xxhash64(*keys)
+    hot = (
+        rows.groupBy(key_hash.alias("key_hash"))
+        .count()
+        .where(F.col("count") > hot_key_rows(rows.sparkSession))
+        .orderBy(F.desc("count"))
+        .take(_MOST_HOT_KEYS)
+    )
+    return (key_hash.isin([row["key_hash"] for row in hot]), hot[0]["count"]) if hot else None
+
+
+def cut_to_keys(large: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Of a large table only the rows with a ``wanted`` key, read once for a count and a join."""
+    if is_small(large):
+        return large
+    return materialize(join_lookup(large, wanted.select(key).distinct(), [key], "semi"))
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -79,20 +111,12 @@ def _salt(
     dealt: DataFrame, repeated: DataFrame, keys: Sequence[str], split_by: str, salt: str
 ) -> tuple[DataFrame, DataFrame] | None:
     """Both sides with a ``salt`` column that is 0 for ordinary keys; None if no key is hot."""
-    share_size = hot_key_rows(dealt.sparkSession)
-    key_hash = F.xxhash64(*keys)
-    hot = (
-        dealt.groupBy(key_hash.alias("key_hash"))
-        .count()
-        .where(F.col("count") > share_size)
-        .orderBy(F.desc("count"))
-        .take(_MOST_HOT_KEYS)
-    )
-    if not hot:
+    found = find_hot_keys(dealt, keys)
+    if not found:
         return None
-    is_hot = key_hash.isin([row["key_hash"] for row in hot])
-    tasks = shuffle_partitions(dealt.sparkSession)
-    shares = F.lit(min(ceil(hot[0]["count"] / share_size), 2 * tasks))
+    is_hot, most_rows = found
+    needed = ceil(most_rows / hot_key_rows(dealt.sparkSession))
+    shares = F.lit(min(needed, 2 * shuffle_partitions(dealt.sparkSession)))
     own_share = F.when(is_hot, F.pmod(F.hash(split_by), shares) + 1).otherwise(0)
     all_shares = F.when(is_hot, F.sequence(F.lit(1), shares)).otherwise(F.array(F.lit(0)))
     return dealt.withColumn(salt, own_share), repeated.withColumn(salt, F.explode(all_shares))

@@ -86,7 +86,7 @@ def ordered_steps(runs: DataFrame, definitions: DataFrame, keep_unknown: bool =
     )
 
 
-def with_prompts(steps: DataFrame, nodes: DataFrame) -> DataFrame:
+def with_prompts(steps: DataFrame, nodes: DataFrame, *more_columns: str) -> DataFrame:
     """Complete ``ordered_steps`` with the ``type`` and ``text`` of the flows' action ``nodes``."""
 
     def described(name: str) -> Column:
@@ -96,7 +96,7 @@ def with_prompts(steps: DataFrame, nodes: DataFrame) -> DataFrame:
     return (
         join_lookup(steps, nodes, ["flow_uuid", "node"])
         .withColumns({"type": described("type"), "text": described("text")})
-        .select(*STEP.names)
+        .select(*STEP.names, *more_columns)
     )
 
 

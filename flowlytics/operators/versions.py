@@ -58,9 +58,3 @@ def high_water_mark(rows: DataFrame, time: str) -> Column | None:
     """The latest value of a timestamp column as a literal, which a scan can filter by."""
     micros = rows.agg(F.unix_micros(F.max(time))).first()[0]
     return None if micros is None else F.timestamp_micros(F.lit(micros))
-
-
-def extent(rows: DataFrame, value: Column | str) -> tuple[Column, Column]:
-    """The least and greatest of a number or date as literals, null if there are no rows."""
-    least, greatest = rows.agg(F.min(value), F.max(value)).first()
-    return F.lit(least), F.lit(greatest)

@@ -24,7 +24,7 @@ from flowlytics.sinks.outbox import (
     in_batches,
     job_outbox,
 )
-from flowlytics.sources.tables import read_table, snapshots
+from flowlytics.sources.tables import ContactSnapshots, read_table
 from flowlytics.storage import output_folder
 
 
@@ -98,9 +98,8 @@ def apply_field_patches(
         .select("request_id", "urn", "target", "new_value")
         .toDF("row_id", "urn", "field_key", "field_value")
     )
-    contacts = read_table(spark, data_dir, "contacts")
-    patched = apply_changes(contacts, winning_changes(changes))
-    snapshots(spark, output_folder(spark, out_dir), "contacts").write(patched)
+    snapshots = ContactSnapshots(spark, data_dir, output_folder(spark, out_dir))
+    patched = snapshots.publish(apply_changes(snapshots.newest(), winning_changes(changes)))
 
     cells = patched.select(
         "uuid",

@@ -10,7 +10,14 @@ from flowlytics.functions.dates import format_server_time, parse_day_argument, p
 from flowlytics.functions.text import fold_accents, is_filled
 from flowlytics.programme import DAY_START_HOUR, ENROLMENT_DAY
 from flowlytics.session import run_together
-from flowlytics.sinks.files import read_csv, replace_csv, replace_parquet, write_csv
+from flowlytics.sinks.batch_tables import BatchTable
+from flowlytics.sinks.files import (
+    read_csv,
+    replace_csv,
+    replace_csv_parts,
+    replace_parquet,
+    write_csv,
+)
 from flowlytics.sources.schemas import TABLES
 from flowlytics.sources.sheets import read_clean_table, read_worksheets
 from flowlytics.sources.tables import read_table
@@ -81,9 +88,9 @@ def missing_contacts(
 ) -> DataFrame:
     """List a day's new contacts who have a phone but lack a due date or appointment date.
 
-    Reads the processed contacts, or the Latin-1 CSV ``contacts_file``, and appends those that
-    aren't on it yet to ``follow_up.csv``. A contact created at the very start of the day belongs to
-    no day, unless ``include_day_start`` is set.
+    Reads the processed contacts, or the Latin-1 CSV ``contacts_file``, and appends them to
+    ``follow_up.csv`` unless it has that day already. A contact created at the very start of the day
+    belongs to no day, unless ``include_day_start`` is set.
     """
     processed = _read_processed(spark, data_dir, contacts_file)
     listed = incomplete_contacts(processed, [parse_day_argument(day)], include_day_start)
@@ -104,7 +111,8 @@ def daily_reports(
     """Write the field report and extend the follow-up list for every day of a period.
 
     All days are done together. Each day's report replaces its own folder of
-    ``field_reports_by_day``, and a rerun appends no one twice. Returns both counts for each day.
+    ``field_reports_by_day``, with only a header if it has no sessions. A rerun appends no day
+    twice, even if its rows have changed since. Returns both counts for each day.
     """
     first, last = parse_day_argument(first_day), parse_day_argument(last_day)
     if last < first:
@@ -114,14 +122,15 @@ def daily_reports(
 
     sessions = sessions_report(_read_sessions(spark, data_dir, worksheets), days)
     reports = sessions.withColumn("report_date", parse_typed_date("fecha"))
-    by_day = reports.hint("rebalance", "report_date")
     processed = _read_processed(spark, data_dir, contacts_file)
     incomplete = incomplete_contacts(processed, days, include_day_start)
-    _, listed = run_together(
-        spark,
-        lambda: write_csv(by_day, f"{folder}/field_reports_by_day", partition_by=["report_date"]),
-        lambda: _extend_follow_up(incomplete, folder),
-    )
+
+    def write_reports() -> None:
+        held = {row["report_date"] for row in reports.select("report_date").distinct().collect()}
+        quiet = (day.isoformat() for day in days if day not in held)
+        replace_csv_parts(reports, f"{folder}/field_reports_by_day", "report_date", quiet)
+
+    _, listed = run_together(spark, write_reports, lambda: _extend_follow_up(incomplete, folder))
 
     calendar = spark.range(len(days)).select(F.date_add(F.lit(first), F.col("id").cast("int")))
     tallies = (
@@ -202,13 +211,27 @@ def _day_of_text(created: Column, days: Sequence[date], include_day_start: bool)
 
 
 def _extend_follow_up(listed: DataFrame, folder: str) -> DataFrame:
-    """Append the rows that the list doesn't hold yet, counting repeats, and return ``listed``."""
+    """Append the days that the list doesn't have yet, and return ``listed``.
+
+    A day is first recorded in ``follow_up_days``, whole or not at all. The list is filled from that
+    record, so an append that was stopped is completed with the rows that it began with.
+    """
     spark, path = listed.sparkSession, f"{folder}/follow_up.csv"
-    listed = new = materialize(listed)
-    if exists(spark, path):
-        new = materialize(listed.exceptAll(read_csv(spark, path, listed.schema)))
-    if not new.isEmpty():
-        write_csv(new.hint("rebalance"), path, mode="append")
+    listed = materialize(listed)
+    recorded = BatchTable(spark, f"{folder}/follow_up_days", listed.schema)
+    # Each is a row per day.
+    days, known = (
+        {row["date"] for row in rows.select("date").distinct().collect()}
+        for rows in (listed, recorded.read())
+    )
+    if days - known:
+        recorded.write(listed.where(F.col("date").isin(days - known)))
+    if days:
+        lacking = recorded.read().where(F.col("date").isin(days))
+        if exists(spark, path):
+            lacking = materialize(lacking.exceptAll(read_csv(spark, path, listed.schema)))
+        if not lacking.isEmpty():
+            write_csv(lacking.hint("rebalance"), path, mode="append")
     return listed
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowlytics.functions.arrays import count_of
-from flowlytics.operators.flatten import flat_columns, flatten
+from flowlytics.operators.flatten import flat_columns, flatten, select_wide
 from flowlytics.operators.flatten_json import flatten_pages
 from flowlytics.operators.versions import first_per_key
 from flowlytics.sinks.files import replace_csv, replace_parquet, safe_name
@@ -20,7 +20,7 @@ from flowlytics.sources.pages import (
     usable_records,
 )
 from flowlytics.sources.schemas import CONTACT, GROUP, MESSAGE, RUN
-from flowlytics.sources.tables import read_table, snapshots
+from flowlytics.sources.tables import ContactSnapshots, read_table
 from flowlytics.storage import materialize, output_folder
 
 
@@ -62,9 +62,9 @@ def log_run_pages(
     folder = output_folder(spark, out_dir)
     entries = read_entries(spark, data_dir, "runs", lines)
     records = _sift(entries, RUN, ["id", "modified_on"], f"{folder}/quarantine/logged_runs")
-    latest = first_per_key(records, ["id"], F.desc("modified_on"), *_last_landed_first())
+    versions = last_landed(records, ["id", "modified_on"])
     log = StepLog(spark, folder)
-    log.extend(latest.select(*RUN.names), read_table(spark, data_dir, "flow_definitions"))
+    log.extend(versions, read_table(spark, data_dir, "flow_definitions"))
     return log.current()
 
 
@@ -80,7 +80,7 @@ def scan_message_pages(
     entries = read_entries(spark, data_dir, "messages", lines)
     required = ["id", "contact", "direction", "created_on"]
     records = _sift(entries, MESSAGE, required, f"{folder}/quarantine/messages")
-    messages = first_per_key(records, ["id"], *_last_landed_first()).select(*MESSAGE.names)
+    messages = last_landed(records, ["id"]).select(*MESSAGE.names)
     return flatten(replace_parquet(messages, f"{folder}/loaded_messages.parquet"))
 
 
@@ -92,7 +92,7 @@ def export_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None
     folder = output_folder(spark, out_dir)
     entries = read_entries(spark, data_dir, "groups")
     records = _sift(entries, GROUP, ["uuid"], f"{folder}/quarantine/groups")
-    groups = first_per_key(records, ["uuid"], *_last_landed_first())
+    groups = last_landed(records, ["uuid"])
     return replace_csv(groups.select(*GROUP.names), f"{folder}/groups.csv")
 
 
@@ -106,9 +106,8 @@ def merge_contact_pages(
     folder = output_folder(spark, out_dir)
     entries = read_entries(spark, data_dir, "contacts")
     records = _sift(entries, CONTACT, ["uuid", "modified_on"], f"{folder}/quarantine/contacts")
-    merged = newest_contacts(read_table(spark, data_dir, "contacts"), records)
-    snapshots(spark, folder, "contacts").write(merged)
-    return merged.select(
+    snapshots = ContactSnapshots(spark, data_dir, folder)
+    return snapshots.publish(newest_contacts(snapshots.newest(), records)).select(
         "uuid",
         "name",
         "phone",
@@ -119,14 +118,20 @@ def merge_contact_pages(
     )
 
 
+def last_landed(records: DataFrame, keys: Sequence[str], *first: Column) -> DataFrame:
+    """Per key, the record that landed last among those ``first`` in order. No page is earliest."""
+    return first_per_key(records, keys, *first, F.desc("page_id"), F.desc("position"))
+
+
 def newest_contacts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Each contact's most recently modified version, marked 'inserted', 'updated' or 'kept'.
 
     On a tie the later record wins, and any incoming record is later than the stored one. A contact
     that a field update created, and that has no uuid yet, gives way to a record with its urn.
+    ``page_id`` is the page that the version came from, or null for a stored one.
     """
     contact = F.struct(*CONTACT.names)
-    newest = first_per_key(incoming, ["uuid"], F.desc("modified_on"), *_last_landed_first())
+    newest = last_landed(incoming, ["uuid"], F.desc("modified_on"))
     outcome = (
         F.when(F.col("old").isNull(), "inserted")
         .when(F.col("new.modified_on") >= F.col("old.modified_on"), "updated")
@@ -138,10 +143,11 @@ def newest_contacts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return (
         stored.dropna(subset="uuid")
         .select("uuid", contact.alias("old"))
-        .join(newest.select("uuid", contact.alias("new")), "uuid", "full")
+        .join(newest.select("uuid", "page_id", contact.alias("new")), "uuid", "full")
         .withColumn("winner", F.when(outcome == "kept", F.col("old")).otherwise(F.col("new")))
-        .select("winner.*", outcome.alias("outcome"))
-        .unionByName(still_awaited.withColumn("outcome", F.lit("kept")))
+        .withColumn("page_id", F.when(outcome != "kept", F.col("page_id")))
+        .select("winner.*", outcome.alias("outcome"), "page_id")
+        .unionByName(still_awaited.withColumn("outcome", F.lit("kept")), allowMissingColumns=True)
     )
 
 
@@ -161,10 +167,9 @@ def export_page_records(
     """
     records = materialize(flatten_pages(read_pages(spark, data_dir, endpoint)))
     columns = flat_columns(records.select("cells"))
-    wide = records.select(
-        *(F.col(name).alias(f"landed_{name}") for name in ("page_id", "position")),
-        *(cell.alias(name.removeprefix("cells_")) for name, cell in columns.items()),
-    )
+    places = {f"landed_{name}": F.col(name) for name in ("page_id", "position")}
+    cells = {name.removeprefix("cells_"): cell for name, cell in columns.items()}
+    wide = select_wide(records, places | cells)
     return replace_csv(wide, f"{output_folder(spark, out_dir)}/endpoints/{safe_name(endpoint)}.csv")
 
 
@@ -175,7 +180,3 @@ def _sift(
     decoded = materialize(decode_entries(entries, schema, required))
     replace_parquet(quarantined(decoded), quarantine)
     return usable_records(decoded)
-
-
-def _last_landed_first() -> list[Column]:
-    return [F.desc("page_id"), F.desc("position")]

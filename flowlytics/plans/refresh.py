@@ -1,17 +1,23 @@
-"""One call that brings all the analysts' datasets up to date."""
+"""One call that brings all the analysts' datasets up to date, from the tables or from the pages."""
 
+from collections.abc import Iterable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlytics.operators.versions import latest_runs
+from flowlytics.operators.versions import distinct_versions
 from flowlytics.plans import entity_exports
+from flowlytics.plans.entity_exports import failures_in_groups, flat_messages, write_contacts
+from flowlytics.plans.page_loads import last_landed, newest_contacts
 from flowlytics.session import run_together
-from flowlytics.sinks.files import read_csv
+from flowlytics.sinks.batch_tables import BatchTable
+from flowlytics.sinks.files import read_csv, replace_csv
 from flowlytics.sinks.step_log import StepLog
-from flowlytics.sources.tables import read_table
-from flowlytics.storage import list_folder, output_folder
+from flowlytics.sources.pages import decode_entries, quarantined, unpack_pages, usable_records
+from flowlytics.sources.schemas import CONTACT, INT, LONG, MESSAGE, RUN, record
+from flowlytics.sources.tables import on_all_cores, read_table
+from flowlytics.storage import list_folder, materialize, output_folder
 
 # The datasets that are replaced: the job that writes each, and where it does.
 _EXPORTS = {
@@ -22,6 +28,13 @@ _EXPORTS = {
     "contacts": (entity_exports.export_contacts, "contacts.csv"),
 }
 
+# The endpoints that feed them: the schema of a record, and the fields that it can't do without.
+_ENDPOINTS = {
+    "runs": (RUN, ["id", "modified_on"]),
+    "messages": (MESSAGE, ["id", "created_on"]),
+    "contacts": (CONTACT, ["uuid", "modified_on"]),
+}
+
 
 def refresh_datasets(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, skip_refresh: bool = False
@@ -34,7 +47,7 @@ def refresh_datasets(
     folder = output_folder(spark, out_dir)
     log = StepLog(spark, folder)
     if not skip_refresh:
-        runs = latest_runs(read_table(spark, data_dir, "flow_runs"))
+        runs = distinct_versions(read_table(spark, data_dir, "flow_runs"))
         run_together(
             spark,
             partial(log.extend, runs, read_table(spark, data_dir, "flow_definitions")),
@@ -42,13 +55,117 @@ def refresh_datasets(
         )
 
     stored = {name: _stored_rows(spark, f"{folder}/{path}") for name, (_, path) in _EXPORTS.items()}
-    counts = (
+    return _stacked(
         rows.select(F.lit(name).alias("dataset"), F.count("*").alias("row_count"))
         for name, rows in {"runs": log.current(), **stored}.items()
     )
-    return reduce(lambda upper, lower: upper.union(lower), counts)
+
+
+def refresh_from_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Carry newly landed pages of runs, messages and contacts into all the refreshed datasets.
+
+    A page is parsed once, by the first call that finds it. A landed record beats the stored one
+    unless that was modified later, so pages may land in any order or twice, and a stopped refresh
+    is finished by running it again. Returns each dataset's records as read back, with their pages.
+    """
+    folder = output_folder(spark, out_dir)
+    log = StepLog(spark, folder)
+    loads = _load_new_pages(spark, data_dir, folder, log)
+
+    def stored_and_landed(name: str) -> list[DataFrame]:
+        return [read_table(spark, data_dir, name), _loaded(spark, folder, name).read(loads)]
+
+    messages = materialize(last_landed(_stacked(stored_and_landed("messages")), ["id"]))
+    contacts = materialize(newest_contacts(*stored_and_landed("contacts")))
+    plain = messages.select(*MESSAGE.names)
+    chosen = {
+        "messages": plain,
+        "inbox": plain.where(F.col("folder") == "inbox"),
+        "failed_messages": failures_in_groups(plain, contacts),
+    }
+
+    def export_messages(name: str) -> DataFrame:
+        written = replace_csv(flat_messages(chosen[name]), f"{folder}/{_EXPORTS[name][1]}")
+        return written.withColumn("dataset", F.lit(name))
+
+    _, wide, *message_exports = run_together(
+        spark,
+        partial(entity_exports.export_flows, spark, data_dir, folder),
+        partial(write_contacts, contacts.select(*CONTACT.names), folder),
+        *(partial(export_messages, name) for name in chosen),
+    )
+    steps = log.current().withColumn("dataset", F.lit("runs"))
+    people = wide.selectExpr("uuid", "uuid AS contact_uuid", "'contacts' AS dataset")
+    return _stacked(
+        [
+            _records(steps, "id", F.col("exit_type"), log.current_pages()),
+            _records(_stacked(message_exports), "id", F.col("status"), messages),
+            _records(people, "uuid", F.lit(None), contacts),
+        ]
+    )
+
+
+def _load_new_pages(spark: SparkSession, data_dir: str, folder: str, log: StepLog) -> list[int]:
+    """Store the records of the pages without a receipt, and return the numbers of all loads.
+
+    The receipts are written last, so a load that was stopped is done again under the same number.
+    """
+    receipts = BatchTable(spark, f"{folder}/loaded/pages", record(page_id=LONG))
+    load = len(receipts.batches())
+    pages = read_table(spark, data_dir, "api_pages").where(F.col("endpoint").isin(*_ENDPOINTS))
+    new_ids = materialize(pages.select("page_id").join(receipts.read(), "page_id", "anti"))
+    [first_new] = new_ids.agg(F.min("page_id")).first()
+    runs = read_table(spark, data_dir, "flow_runs")
+    definitions = read_table(spark, data_dir, "flow_definitions")
+    if first_new is None:
+        log.extend(distinct_versions(runs), definitions)
+        return receipts.batches()
+
+    # The bound lets the scan skip the bodies of old pages.
+    new_pages = pages.where(F.col("page_id") >= first_new).join(new_ids, "page_id", "semi")
+    decoded = {}
+    for endpoint, (schema, required) in _ENDPOINTS.items():
+        entries = unpack_pages(on_all_cores(new_pages.where(F.col("endpoint") == endpoint)))
+        decoded[endpoint] = materialize(decode_entries(entries, schema, required))
+    versions = last_landed(_stacked([runs, usable_records(decoded["runs"])]), ["id", "modified_on"])
+    rejects = _stacked(map(quarantined, decoded.values()))
+    quarantine = BatchTable(spark, f"{folder}/quarantine/loaded_pages", rejects.schema)
+    run_together(
+        spark,
+        partial(log.extend, versions, definitions),
+        partial(quarantine.write, rejects, load),
+        *(
+            partial(_loaded(spark, folder, name).write, usable_records(decoded[name]), load)
+            for name in ("messages", "contacts")
+        ),
+    )
+    receipts.write(new_ids, load)
+    return receipts.batches()
+
+
+def _loaded(spark: SparkSession, folder: str, endpoint: str) -> BatchTable:
+    fields = {field.name: field.dataType for field in _ENDPOINTS[endpoint][0]}
+    schema = record(page_id=LONG, position=INT, **fields)
+    return BatchTable(spark, f"{folder}/loaded/{endpoint}", schema)
+
+
+def _records(written: DataFrame, key: str, state: Column, sources: DataFrame) -> DataFrame:
+    """Per dataset and record: the page that ``sources`` has for it, and its rows as ``written``."""
+    counted = written.groupBy("dataset", key, "contact_uuid", state.alias("state")).count()
+    return counted.join(sources.select(key, "page_id"), key, "left").select(
+        "dataset",
+        F.col(key).cast("string").alias("record_key"),
+        "page_id",
+        "contact_uuid",
+        "state",
+        F.col("count").alias("row_count"),
+    )
 
 
 def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
     has_files = any(name.endswith(".csv") for name in list_folder(spark, path))
     return read_csv(spark, path) if has_files else spark.range(0)
+
+
+def _stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

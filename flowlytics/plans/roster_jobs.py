@@ -2,7 +2,7 @@
 
 Each job reads its sheet of the landed rosters, or a ``worksheet`` saved as CSV, and fills its own
 folder under ``outbox``. Rows that match no contact are set aside there as ``unresolved``. Their
-field update creates the contact, and a rerun after the next download adds its groups.
+field update creates the contact, and ``complete_enrolments`` adds its groups after a download.
 """
 
 from collections.abc import Mapping
@@ -20,7 +20,7 @@ from flowlytics.session import run_together
 from flowlytics.sinks.outbox import GROUP_TARGET, Outbox, in_batches, job_outbox
 from flowlytics.sinks.uploads import publish_cohort, publish_upload
 from flowlytics.sources.sheets import read_clinics, read_roster
-from flowlytics.sources.tables import read_table, snapshots
+from flowlytics.sources.tables import ContactSnapshots, read_table
 from flowlytics.storage import materialize, output_folder
 
 
@@ -39,11 +39,11 @@ def enrol_roster(
     """
     folder = output_folder(spark, out_dir)
     outbox = job_outbox(spark, folder, f"enrol_roster_{parse_day_argument(day)}")
-    contacts = read_table(spark, data_dir, "contacts")
+    snapshots = ContactSnapshots(spark, data_dir, folder)
     roster = read_roster(spark, data_dir, "enrol", worksheet).where(F.col("date") == day)
     clinics = read_clinics(spark, data_dir, clinic_file)
-    upload = materialize(rosters.enrolment_upload(roster, clinics, contacts))
-    _publish_and_apply(upload, programme.ENROLMENT_FIELDS, outbox, contacts, folder)
+    upload = materialize(rosters.enrolment_upload(roster, clinics, snapshots.newest()))
+    _publish_and_apply(upload, programme.ENROLMENT_FIELDS, outbox, snapshots)
     return rosters.with_group_names(upload)
 
 
@@ -62,11 +62,11 @@ def assign_arms(
     """
     folder = output_folder(spark, out_dir)
     outbox = job_outbox(spark, folder, f"assign_arms_{parse_day_argument(day)}")
-    contacts = read_table(spark, data_dir, "contacts")
+    snapshots = ContactSnapshots(spark, data_dir, folder)
     roster = read_roster(spark, data_dir, "arms", worksheet)
     clinics = read_clinics(spark, data_dir, clinic_file)
-    upload = materialize(rosters.arm_upload(roster, clinics, contacts, day))
-    _publish_and_apply(upload, programme.ARM_FIELDS, outbox, contacts, folder)
+    upload = materialize(rosters.arm_upload(roster, clinics, snapshots.newest(), day))
+    _publish_and_apply(upload, programme.ARM_FIELDS, outbox, snapshots)
     return upload.withColumn("group_name", F.get("groups", 0)).drop("groups")
 
 
@@ -130,12 +130,11 @@ def roster_jobs_membership(
 
 
 def _publish_and_apply(
-    upload: DataFrame, fields: FieldColumns, outbox: Outbox, contacts: DataFrame, folder: str
+    upload: DataFrame, fields: FieldColumns, outbox: Outbox, snapshots: ContactSnapshots
 ) -> None:
-    spark = upload.sparkSession
     changes = materialize(rosters.field_changes(upload, fields))
     run_together(
-        spark,
+        upload.sparkSession,
         lambda: publish_upload(upload, changes, outbox),
-        lambda: snapshots(spark, folder, "contacts").write(apply_changes(contacts, changes)),
+        lambda: snapshots.publish(apply_changes(snapshots.newest(), changes)),
     )

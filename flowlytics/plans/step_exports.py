@@ -16,6 +16,7 @@ from flowlytics.operators.steps import (
     ordered_steps,
     printable,
     with_durations,
+    with_prompts,
 )
 from flowlytics.operators.versions import latest_runs, latest_runs_of_flow
 from flowlytics.programme import INCENTIVE_FLOW, LANGUAGE
@@ -55,16 +56,33 @@ def export_runs_window(
     """Export the steps of the runs modified in a time window.
 
     Replaces ``steps.csv``. A run appears as it was at the end of ``after <= modified_on < before``.
-    Either bound may be given alone; with neither, the window is the month of the enrolment drive.
+    A bound that is left out restricts nothing.
     """
-    if after is None and before is None:
-        after, before = ENROLMENT_MONTH
     versions = read_table(spark, data_dir, "flow_runs")
     runs = latest_runs(versions.where(in_time_range("modified_on", after, before)))
     steps = expand_steps(runs, read_table(spark, data_dir, "flow_definitions"))
     return replace_csv(steps, f"{output_folder(spark, out_dir)}/steps.csv")
 
 
+def export_enrolment_month(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Export the steps of the runs modified in the month of the enrolment drive."""
+    after, before = ENROLMENT_MONTH
+    return export_runs_window(spark, data_dir, out_dir, after=after, before=before)
+
+
+def export_timed_steps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export every step with the seconds until the next one and the seconds that its run took.
+
+    Replaces ``timed_steps.csv``, which has the columns of ``steps.csv`` and the two durations.
+    """
+    runs, definitions = _runs_and_definitions(spark, data_dir)
+    timed = with_durations(ordered_steps(runs, definitions))
+    steps = with_prompts(timed, action_nodes(definitions), "step_time", "run_time")
+    return replace_csv(steps, f"{output_folder(spark, out_dir)}/timed_steps.csv")
+
+
 def export_flow(
     spark: SparkSession,
     data_dir: str,

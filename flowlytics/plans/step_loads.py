@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlytics.functions.dates import DAY, MICROS, as_utc, in_time_range, instant, micros_between
-from flowlytics.operators.steps import expand_steps, is_first_row
+from flowlytics.operators.definitions import action_nodes
+from flowlytics.operators.steps import is_first_row, ordered_steps, with_prompts
 from flowlytics.operators.versions import distinct_versions, high_water_mark, latest_runs
 from flowlytics.programme import HISTORY_ANCHOR
 from flowlytics.sinks.batch_tables import BatchTable
@@ -113,12 +114,14 @@ def append_new_steps(
     timeline = BatchTable(spark, f"{output_folder(spark, out_dir)}/step_timeline", STEP)
 
     def steps_of(chosen: Column) -> DataFrame:
-        return expand_steps(latest_runs(versions.where(chosen)), definitions)
-
-    history = timeline.batches() or [
-        timeline.write(steps_of(in_time_range("modified_on", None, history_before)))
-    ]
-    mark = high_water_mark(timeline.read(history), "time")
+        return ordered_steps(latest_runs(versions.where(chosen)), definitions)
+
+    nodes = action_nodes(definitions)
+    is_history = in_time_range("modified_on", None, history_before)
+    history = timeline.batches() or [timeline.write(with_prompts(steps_of(is_history), nodes))]
+    # Each batch is later than those before it, so the newest one with a time has the mark.
+    marks = (high_water_mark(timeline.read([batch]), "time") for batch in reversed(history))
+    mark = next((found for found in marks if found is not None), None)
     if mark is None:
         new_steps = materialize(steps_of(F.lit(True)))
     else:
@@ -127,7 +130,8 @@ def append_new_steps(
     if new_steps.isEmpty():
         logger.info("No step is later than the stored ones.")
     else:
-        timeline.write(new_steps.orderBy(F.asc_nulls_last("time"), "id", "node"))
+        in_time_order = [F.asc_nulls_last("time"), "id", "node"]
+        timeline.write(with_prompts(new_steps, nodes).orderBy(*in_time_order))
     stored = timeline.read_numbered(timeline.batches())
     return stored.withColumn("appended", F.col("batch") > history[-1]).drop("batch")
 

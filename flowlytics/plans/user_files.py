@@ -64,13 +64,12 @@ def move_contacts_from_csv(
 ) -> DataFrame:
     """Add the contacts on any list of urns to groups, remove them from others, or start flows.
 
-    A row stands for the contacts whose first urn it has. If nothing else is asked for, they are
-    added to the group of all participants. Returns one row per contact and action.
+    A row stands for the contacts whose first urn it has. Returns one row per contact and action.
     """
     if both := set(add) & set(remove):
         raise ValueError(f"Can't both add to and remove from {sorted(both)}")
     if not (add or remove or start):
-        add = [EVERYONE]
+        raise ValueError("Name a group to add to or remove from, or a flow to start")
     rows = _read_list(spark, data_dir, file, encoding, skip_initial_space)
     return publish_cohort(
         match_by_urn(rows, read_table(spark, data_dir, "contacts"), "row_id").drop("urn"),
@@ -80,6 +79,13 @@ def move_contacts_from_csv(
     )
 
 
+def add_participants_from_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, file: str | None = None
+) -> DataFrame:
+    """Add the contacts on a list of urns to the group of all participants."""
+    return move_contacts_from_csv(spark, data_dir, out_dir, file=file, add=[EVERYONE])
+
+
 def _read_list(
     spark: SparkSession,
     data_dir: str,

@@ -21,6 +21,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _SETTINGS_LOCK = RLock()
+_ACTIONS_AT_ONCE = 16
 
 
 def build_session(
@@ -68,6 +69,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
     Returns their results in order. A failure is raised once all of them have ended.
     """
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=_ACTIONS_AT_ONCE) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in pending]

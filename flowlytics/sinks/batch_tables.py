@@ -12,10 +12,38 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from flowlytics.functions.dates import DAY, period_number
+from flowlytics.operators.skew import join_null_safe
 from flowlytics.storage import exists, list_folder
 
 _PREFIX = "batch="
 
+# A table with this column is stored in a folder per value, so a batch reads only those it touches.
+PART = "part"
+
+_IDS_PER_PART = 2**20
+_ID_PARTS = 1024
+
+
+def week_part(time: Column | str) -> Column:
+    """The partition of a time."""
+    return period_number(time, 7 * DAY).alias(PART)
+
+
+def id_part(id: str) -> Column:
+    """The partition of a serial number. The ranges wrap around, so no ids can make too many."""
+    return F.pmod(F.floor(F.col(id) / _IDS_PER_PART), F.lit(_ID_PARTS)).alias(PART)
+
+
+def rows_about(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``stored`` rows that agree with a ``wanted`` row on all its columns, ``part`` among them.
+
+    The wanted partitions are fetched, a number for each, and no others are read.
+    """
+    parts = [row[PART] for row in wanted.select(PART).distinct().collect()]
+    keys = wanted.distinct()
+    return join_null_safe(stored.where(F.col(PART).isin(parts)), keys, keys.columns, "semi")
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -95,18 +123,21 @@ class UpsertTable(BatchTable):
         if folded:
             numbered = changes.withColumn("batch", F.lit(batch))
             changes = self._merge(self.read_numbered(folded).unionByName(numbered))
-        self.write(changes, batch)
+        if PART in self.schema.names:
+            self.write(changes.hint("rebalance", PART), batch, partition_by=[PART])
+        else:
+            self.write(changes, batch)
 
-    def current(self, before: int | None = None, among: Column | None = None) -> DataFrame:
+    def current(self, before: int | None = None, about: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was ``before`` a batch.
 
-        The condition ``among`` narrows what is read. It is applied to all versions of a row before
-        they are merged, so it must hold for a newer version whenever it holds for an older one.
+        ``about`` has ``part`` and some of the keys. Only its partitions are read, and only its rows
+        are merged.
         """
         live = self._live(max(self.batches(before), default=-1))
         rows = self.read_numbered(live)
-        if among is not None:
-            rows = rows.where(among)
+        if live and about is not None:
+            rows = rows_about(rows, about)
         return (self._merge(rows) if len(live) > 1 else rows).select(*self.schema.names)
 
     def _span(self, batch: int) -> int:

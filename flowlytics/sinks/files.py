@@ -1,12 +1,15 @@
 """Datasets as folders of CSV or Parquet files. Each writer returns what it wrote, read lazily."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial
+from itertools import accumulate
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from flowlytics.session import temporary_settings
+from flowlytics.session import run_together, temporary_settings
 
 # Without the second option, Spark's parser takes a NUL next to a quote for an escape and drops it.
 DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -45,11 +48,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     """
     reader = spark.read.options(**_CSV_DIALECT, multiLine=True, nullValue=_NEVER_A_CELL)
     if schema is None:
-        return reader.csv(path)
+        return reader.csv(path, maxColumns=_header_text(spark, path).count(",") + 2)
     names = schema.names
     if _case_settings(names):
         schema = StructType([StructField(f"_{at}", f.dataType) for at, f in enumerate(schema)])
-    return reader.csv(path, schema).toDF(*names)
+    return reader.csv(path, schema, maxColumns=len(names) + 1).toDF(*names)
 
 
 def replace_csv(rows: DataFrame, path: str) -> DataFrame:
@@ -58,6 +61,19 @@ def replace_csv(rows: DataFrame, path: str) -> DataFrame:
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
+def replace_csv_parts(rows: DataFrame, path: str, column: str, empty_parts: Iterable[str]) -> None:
+    """Replace the folders ``column=value`` of these rows, and leave the other folders as they are.
+
+    The folders of the values in ``empty_parts`` are replaced too, by a header alone.
+    """
+    header = rows.drop(column).limit(0)
+    write_csv(rows.hint("rebalance", column), path, partition_by=[column])
+    run_together(
+        rows.sparkSession,
+        *(partial(write_csv, header, f"{path}/{column}={value}") for value in empty_parts),
+    )
+
+
 def replace_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path``."""
     rows.write.mode("overwrite").parquet(path)
@@ -72,6 +88,25 @@ def safe_name(name: str) -> str:
     return escaped
 
 
+def part_name(text: Column | str) -> Column:
+    """A partition value for any text: short, plain ASCII that Spark needn't escape again."""
+    encoded = F.translate(F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A")), "%", "~")
+    shortened = F.concat(F.left(encoded, F.lit(100)), F.lit("~~"), F.md5(encoded))
+    return F.when(F.length(encoded).between(1, 150), encoded).otherwise(shortened)
+
+
+def _header_text(spark: SparkSession, path: str) -> str:
+    """An export's text up to its first line feed outside quotes, without parsing it."""
+    lines, wanted = spark.read.text(path, lineSep="\n"), 1
+    while True:
+        fetched = [row["value"] for row in lines.take(wanted)]
+        quotes = accumulate(line.count('"') for line in fetched)
+        last = next((at for at, count in enumerate(quotes) if count % 2 == 0), len(fetched))
+        if last < wanted:
+            return "\n".join(fetched[: last + 1])
+        wanted *= 8
+
+
 def _case_settings(names: Sequence[str]) -> dict[str, str]:
     """Field keys and labels may differ in case alone, which Spark takes for a repeated column."""
     clash = len({name.lower() for name in names}) < len(names)

@@ -15,6 +15,7 @@ from flowlytics.functions.json_values import (
     decode_record,
     is_object,
     parse_document,
+    read_at_any_depth,
 )
 from flowlytics.sources.tables import on_all_cores, read_table
 
@@ -39,7 +40,7 @@ def read_entries(
 
 def page_results(body: Column) -> Column:
     """The ``results`` of a page as variants; null unless the whole body is an object with them."""
-    return F.try_variant_get(parse_document(body), "$.results", "array<variant>")
+    return read_at_any_depth(body, _results)
 
 
 def unpack_pages(pages: DataFrame) -> DataFrame:
@@ -48,11 +49,7 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
     An unreadable page gives one row without a position, whose content is the whole body.
     """
     accept_repeated_keys(pages.sparkSession)
-    results = F.zip_with(
-        page_results(F.col("body")),
-        F.from_json("body", "results array<string>")["results"],
-        lambda value, text: _entry(text, F.when(~is_object(value), NOT_AN_OBJECT)),
-    )
+    results = read_at_any_depth(F.col("body"), _page_entries)
     entries = F.coalesce(results, F.array(_entry(F.col("body"), F.lit(UNREADABLE_PAGE))))
     return pages.select("page_id", "endpoint", F.posexplode(entries).alias("at", "entry")).select(
         "page_id",
@@ -92,18 +89,32 @@ def _read_lines(spark: SparkSession, path: str, endpoint: str) -> DataFrame:
     """The lines in the form of ``unpack_pages``, without pages and positions."""
     accept_repeated_keys(spark)
     line = F.col("value")
+    record = read_at_any_depth(line, lambda text: F.when(is_object(parse_document(text)), text))
     return (
         spark.read.text(path)
         .where(F.trim(line) != "")
+        .withColumn("record", record)
         .select(
             F.lit(None).cast("long").alias("page_id"),
             F.lit(endpoint).alias("endpoint"),
             F.lit(None).cast("int").alias("position"),
-            line.alias("content"),
-            F.when(~is_object(parse_document(line)), NOT_AN_OBJECT).alias("problem"),
+            F.coalesce("record", line).alias("content"),
+            F.when(F.isnull("record"), NOT_AN_OBJECT).alias("problem"),
         )
     )
 
 
+def _results(body: Column) -> Column:
+    return F.try_variant_get(parse_document(body), "$.results", "array<variant>")
+
+
+def _page_entries(body: Column) -> Column:
+    return F.zip_with(
+        _results(body),
+        F.from_json(body, "results array<string>")["results"],
+        lambda value, text: _entry(text, F.when(~is_object(value), NOT_AN_OBJECT)),
+    )
+
+
 def _entry(content: Column, problem: Column) -> Column:
     return F.struct(content.alias("content"), problem.alias("problem"))

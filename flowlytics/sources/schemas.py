@@ -6,6 +6,7 @@ TEXT = T.StringType()
 TEXTS = T.ArrayType(TEXT)
 INT = T.IntegerType()
 LONG = T.LongType()
+REAL = T.DoubleType()
 FLAG = T.BooleanType()
 TIME = T.TimestampType()
 
@@ -80,6 +81,7 @@ TABLES = {
     "flow_runs": RUN,
     "messages": MESSAGE,
     "contacts": CONTACT,
+    "contacts_later": CONTACT,
     "flows": FLOW,
     "flow_definitions": record(fetch_no=LONG, requested_uuid=TEXT, flows=T.ArrayType(_DEFINITION)),
     "contact_fields": record(**_texts("key label value_type")),

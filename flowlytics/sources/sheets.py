@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,12 @@ from flowlytics.functions.text import clean_cell, empty_if_null, exact_column
 from flowlytics.operators.ordering import number_rows
 from flowlytics.sinks.files import DOUBLED_QUOTES
 from flowlytics.sources.tables import read_table
+from flowlytics.storage import first_bytes
 
 LATIN_1 = "ISO-8859-1"
 
+_SNIFFED_BYTES = 2**16
+
 
 def clean_cells(
     rows: DataFrame, columns: Sequence[str] | None = None, keep: Sequence[str] = ()
@@ -32,7 +36,7 @@ def read_string_csv(
     spark: SparkSession, path: str, columns: Sequence[str] | None = None, encoding: str = LATIN_1
 ) -> DataFrame:
     """Chosen columns of a CSV file from a statistics package, cleaned by ``clean_cells``."""
-    return clean_cells(_read_cells(spark, path, encoding), columns)
+    return clean_cells(_read_cells(spark, path, encoding).drop("_origin"), columns)
 
 
 def read_clean_table(
@@ -61,16 +65,10 @@ def read_worksheets(
     Cells are not trimmed. ``row_id`` numbers the rows through the sheets in the order given.
     ``skip_initial_space`` is for files that have a space after each comma.
     """
-    sheets = [
-        _read_cells(spark, path, encoding, skip_initial_space).withColumn(
-            "_origin",
-            F.struct(F.lit(number), "_metadata.file_path", F.monotonically_increasing_id()),
-        )
-        for number, path in enumerate(paths)
-    ]
-    stacked = reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), sheets)
-    cells = [name for name in stacked.columns if name not in ("_origin", "row_id")]
-    return number_rows(stacked, [], ["_origin"], "row_id").select(
+    sheets = (_read_cells(spark, path, encoding, skip_initial_space) for path in paths)
+    stacked = _stacked([sheet.withColumn("_sheet", F.lit(at)) for at, sheet in enumerate(sheets)])
+    cells = [name for name in stacked.columns if name not in ("_sheet", "_origin", "row_id")]
+    return number_rows(stacked, [], ["_sheet", "_origin"], "row_id").select(
         "row_id", *(empty_if_null(exact_column(name)).alias(name) for name in cells)
     )
 
@@ -87,12 +85,28 @@ def read_roster(
 def _read_cells(
     spark: SparkSession, path: str, encoding: str, skip_initial_space: bool = False
 ) -> DataFrame:
-    """Cells may hold line breaks, so a file can't be split: deliver large inputs as many files."""
-    return spark.read.csv(
-        path,
-        header=True,
-        encoding=encoding,
-        multiLine=True,
-        ignoreLeadingWhiteSpace=skip_initial_space,
-        **DOUBLED_QUOTES,
+    """Cells may hold line breaks, so a file can't be split: deliver large inputs as many files.
+
+    Left to itself, Spark finds a file's line end but then also rewrites it inside cells. So the
+    files are read in groups, each with its line end given. ``_origin`` orders the rows.
+    """
+    by_line_end: dict[str | None, list[str]] = {}
+    for file in sorted(spark.read.text(path).inputFiles()):
+        by_line_end.setdefault(_line_end(spark, file), []).append(unquote(file))
+    options = {"header": True, "multiLine": True, "ignoreLeadingWhiteSpace": skip_initial_space}
+    origin = F.struct("_metadata.file_path", F.monotonically_increasing_id())
+    groups = (
+        spark.read.csv(files, encoding=encoding, lineSep=line_end, **options, **DOUBLED_QUOTES)
+        for line_end, files in (by_line_end or {None: [path]}).items()
     )
+    return _stacked([cells.withColumn("_origin", origin) for cells in groups])
+
+
+def _line_end(spark: SparkSession, file: str) -> str | None:
+    """CR LF if the header ends in that, and so do the other lines at the start of the file."""
+    outside_quotes = b"".join(first_bytes(spark, file, _SNIFFED_BYTES).split(b'"')[::2])
+    return "\r\n" if outside_quotes.count(b"\r\n") == outside_quotes.count(b"\n") > 0 else None
+
+
+def _stacked(sheets: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), sheets)

@@ -1,9 +1,13 @@
 """The landed tables of a data folder, as batch or streaming DataFrames."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowlytics.sinks.batch_tables import BatchTable
-from flowlytics.sources.schemas import TABLES
+from flowlytics.sources.schemas import CONTACT, TABLES
 from flowlytics.storage import exists, is_file
 
 FORMATS = ("parquet", "json", "orc")
@@ -17,14 +21,65 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` with its declared schema.
 
     It is the file or folder ``name.parquet``, ``name.json`` (a record per line) or ``name.orc``.
-    If a job has published snapshots of the table in the same folder, the newest one is read.
+    The contacts include what jobs have published in the same folder since they were downloaded,
+    but not those who still await their uuid.
     """
-    published = snapshots(spark, data_dir, name)
-    if published.batches():
-        return published.newest()
-    file_format = _format_of(spark, data_dir, name)
-    reader = spark.read.format(file_format).schema(TABLES[name]).option("mode", "FAILFAST")
-    return reader.load(f"{data_dir}/{name}.{file_format}").select(*TABLES[name].names)
+    if name == "contacts":
+        return ContactSnapshots(spark, data_dir).newest().where(F.isnotnull("uuid"))
+    return _read_landed(spark, data_dir, name)
+
+
+def read_download(spark: SparkSession, folder: str) -> DataFrame:
+    """The contacts just as they were downloaded to ``folder``, whatever jobs have published."""
+    return _read_landed(spark, folder, "contacts")
+
+
+def read_later_contacts(spark: SparkSession, data_dir: str, download: str | None) -> DataFrame:
+    """The contacts in the folder ``download``, or else the table ``contacts_later``."""
+    if download:
+        return read_download(spark, download)
+    return _read_landed(spark, data_dir, "contacts_later")
+
+
+class ContactSnapshots:
+    """The contacts downloaded to ``data_dir``, and the versions that jobs publish in ``out_dir``.
+
+    Each version builds on the one before it. They are filed under a fingerprint of the download's
+    files, so a new download supersedes them all, and they stay readable.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
+        self._spark, self._data_dir, self._out_dir = spark, data_dir, out_dir or data_dir
+
+    def newest(self) -> DataFrame:
+        """All contacts as they are now. Those that a field update created have no uuid yet."""
+        for folder in dict.fromkeys([self._out_dir, self._data_dir]):
+            if exists(self._spark, f"{folder}/contacts.snapshots"):
+                published = self._versions(folder, CONTACT)
+                if published.batches():
+                    return published.newest()
+        return self._downloaded.select(*CONTACT.names)
+
+    def publish(self, contacts: DataFrame) -> DataFrame:
+        """Store the next version, whole or not at all, and read it back with any extra columns."""
+        published = self._versions(self._out_dir, contacts.schema)
+        return published.read([published.write(contacts)])
+
+    def _versions(self, folder: str, schema: StructType) -> BatchTable:
+        path = f"{folder}/contacts.snapshots/download={self._fingerprint}"
+        return BatchTable(self._spark, path, schema)
+
+    @cached_property
+    def _downloaded(self) -> DataFrame:
+        return read_download(self._spark, self._data_dir)
+
+    @cached_property
+    def _fingerprint(self) -> str:
+        """Taken from the very files that were read, in case a download lands while a job runs."""
+        files = self._downloaded.select(
+            "_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time"
+        ).distinct()
+        return files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0] or "empty"
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,9 +113,10 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if parts < cores else rows
 
 
-def snapshots(spark: SparkSession, folder: str, name: str) -> BatchTable:
-    """The successive whole versions of table ``name`` that jobs publish in ``folder``."""
-    return BatchTable(spark, f"{folder}/{name}.snapshots", TABLES[name])
+def _read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    file_format = _format_of(spark, data_dir, name)
+    reader = spark.read.format(file_format).schema(TABLES[name]).option("mode", "FAILFAST")
+    return reader.load(f"{data_dir}/{name}.{file_format}").select(*TABLES[name].names)
 
 
 def _format_of(spark: SparkSession, data_dir: str, name: str) -> str:

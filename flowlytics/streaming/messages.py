@@ -1,24 +1,24 @@
 """Following the messages, which repeat and may arrive weeks late.
 
-By default nothing is too late, at the price of remembering every message id. With a
-``max_lateness`` such as "45 days", a job forgets older ids and ignores messages that come later.
+Nothing is too late. Each job keeps the ids that it has counted in a table by week of creation, so a
+batch looks only at the weeks of its own messages, and adds the new ones to what is stored for them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlytics.functions.dates import HOUR, period_number
 from flowlytics.functions.messages import has_failed, is_outgoing
 from flowlytics.operators.lookups import contacts_in_groups
 from flowlytics.operators.sessions import bursts, session_changes
-from flowlytics.operators.versions import extent
+from flowlytics.operators.versions import distinct_messages
 from flowlytics.programme import MONITORED_GROUPS
-from flowlytics.sinks.batch_tables import UpsertTable
-from flowlytics.sources.schemas import LONG, TEXT, TIME, record
+from flowlytics.sinks.batch_tables import PART, UpsertTable, week_part
+from flowlytics.sources.schemas import FLAG, LONG, REAL, TEXT, TIME, record
 from flowlytics.sources.tables import read_table, stream_table
 from flowlytics.storage import cached, output_folder
-from flowlytics.streaming.copies import thin_copies
 from flowlytics.streaming.runner import follow, start_stream
 
 _TALLY = record(
@@ -28,9 +28,15 @@ _TALLY = record(
     first_failed_on=TIME,
     last_failed_on=TIME,
     last_message_id=LONG,
+    is_monitored=FLAG,
+    part=LONG,
+)
+_TALLY_PARTS = 16
+_HOUR = record(
+    channel_uuid=TEXT, hour_start=TIME, outgoing=LONG, failed=LONG, failure_rate=REAL, part=LONG
 )
 _SESSION = record(
-    contact_uuid=TEXT, session_start=TIME, session_end=TIME, messages=LONG, incoming=LONG
+    contact_uuid=TEXT, session_start=TIME, session_end=TIME, messages=LONG, incoming=LONG, part=LONG
 )
 
 
@@ -40,56 +46,65 @@ def stream_failed_messages(
     out_dir: str | None = None,
     *,
     groups: Sequence[str] = MONITORED_GROUPS,
-    max_lateness: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Keep a live tally of the undelivered messages of each contact in the monitored groups.
 
     Failures are tallied before they are joined, so a batch looks up each changed contact once.
+    ``failure_tallies`` also counts for the other contacts, who may join one of the groups later.
     """
     folder = output_folder(spark, out_dir)
     table = UpsertTable(spark, f"{folder}/failure_tallies", _TALLY, ["contact_uuid"])
-    failures = _arriving(spark, data_dir, has_failed(), max_lateness)
-    tallies = failures.groupBy("contact_uuid").agg(
-        F.count("*").alias("failures"),
-        F.min("created_on").alias("first_failed_on"),
-        F.max("created_on").alias("last_failed_on"),
-        F.max(F.struct("created_on", "id"))["id"].alias("last_message_id"),
-    )
-
-    def write_batch(changed: DataFrame, batch: int) -> None:
+    part = F.pmod(F.xxhash64("contact_uuid"), F.lit(_TALLY_PARTS)).alias(PART)
+    last = F.max(F.struct("last_failed_on", "last_message_id"))
+
+    def count_in(failures: DataFrame, batch: int) -> None:
+        stored = table.current(before=batch, about=failures.select("contact_uuid", part))
+        tallies = (
+            stored.drop("phone", "is_monitored", PART)
+            .union(failures.select("contact_uuid", F.lit(1), "created_on", "created_on", "id"))
+            .groupBy("contact_uuid")
+            .agg(
+                F.sum("failures").alias("failures"),
+                F.min("first_failed_on").alias("first_failed_on"),
+                last.alias("last"),
+            )
+        )
         cohort = contacts_in_groups(read_table(spark, data_dir, "contacts"), groups)
-        phones = cohort.select(F.col("uuid").alias("contact_uuid"), "phone")
-        with cached(changed):
-            # State is saved only for rows that are read, and a join to nobody would read none.
-            changed.count()
-            table.upsert(phones.join(changed, "contact_uuid"), batch)
+        changed = tallies.join(cohort, F.col("contact_uuid") == F.col("uuid"), "left")
+        is_monitored = F.isnotnull("uuid").alias("is_monitored")
+        table.upsert(changed.select("*", "last.*", is_monitored, part).select(*_TALLY.names), batch)
 
-    follow(start_stream(tallies, write_batch, f"{folder}/checkpoints/failure_tallies", every))
-    return table.current()
+    _follow_new_messages(spark, data_dir, has_failed(), count_in, folder, "failure_tallies", every)
+    return table.current().where("is_monitored").drop("is_monitored", PART)
 
 
 def stream_hourly_delivery(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    max_lateness: str | None = None,
-    every: str | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Watch each channel's delivery failures hour by hour, to spot outages."""
     folder = output_folder(spark, out_dir)
-    hours = (
-        _arriving(spark, data_dir, is_outgoing(), max_lateness)
-        .groupBy("channel_uuid", F.window("created_on", "1 hour"))
-        .agg(F.count("*").alias("outgoing"), F.count_if(has_failed()).alias("failed"))
-        .select("channel_uuid", F.col("window.start").alias("hour_start"), "outgoing", "failed")
-        .withColumn("failure_rate", F.col("failed") / F.col("outgoing"))
-    )
-    keys = ["channel_uuid", "hour_start"]
-    table = UpsertTable(spark, f"{folder}/hourly_delivery", hours.schema, keys)
-    follow(start_stream(hours, table.upsert, f"{folder}/checkpoints/hourly_delivery", every))
-    return table.current()
+    keys = ["channel_uuid", "hour_start", PART]
+    table = UpsertTable(spark, f"{folder}/hourly_delivery", _HOUR, keys)
+
+    def count_in(messages: DataFrame, batch: int) -> None:
+        ones = messages.select(
+            "channel_uuid",
+            F.timestamp_seconds(period_number("created_on", HOUR) * HOUR).alias("hour_start"),
+            F.lit(1).alias("outgoing"),
+            F.when(has_failed(), 1).otherwise(0).alias("failed"),
+            PART,
+        )
+        hours = (
+            table.current(before=batch, about=ones.select(*keys))
+            .unionByName(ones, allowMissingColumns=True)
+            .groupBy(*keys)
+            .agg(F.sum("outgoing").alias("outgoing"), F.sum("failed").alias("failed"))
+        )
+        table.upsert(hours.withColumn("failure_rate", F.col("failed") / F.col("outgoing")), batch)
+
+    _follow_new_messages(spark, data_dir, is_outgoing(), count_in, folder, "hourly_delivery", every)
+    return table.current().drop(PART)
 
 
 def stream_message_sessions(
@@ -98,39 +113,55 @@ def stream_message_sessions(
     out_dir: str | None = None,
     *,
     gap_minutes: int = 30,
-    max_lateness: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Group each contact's messages into conversations that end after a stretch of silence.
 
-    Each batch merges its messages with the stored sessions of the same time, so a late message can
-    join two of them. A session that was swallowed stays in ``sessions`` with no messages.
+    Each batch merges its messages with its contacts' stored sessions of the same weeks, so a late
+    message can join two of them. ``sessions`` has a row for each week that a session touches, and
+    one that was swallowed stays there with no messages.
     """
     folder = output_folder(spark, out_dir)
-    sessions = UpsertTable(spark, f"{folder}/sessions", _SESSION, ["contact_uuid", "session_start"])
+    keys = ["contact_uuid", "session_start", PART]
+    sessions = UpsertTable(spark, f"{folder}/sessions", _SESSION, keys)
     gap = gap_minutes * 60
 
-    def write_batch(messages: DataFrame, batch: int) -> None:
-        with cached(bursts(messages, gap)) as arrived:
-            first, last = extent(arrived, F.unix_seconds("session_start"))
-            # A burst lasts less than one gap, and reaches one gap further on either side.
-            ends_late = F.col("session_end") >= F.timestamp_seconds(first - gap)
-            starts_early = F.col("session_start") <= F.timestamp_seconds(last + 2 * gap)
-            stored = sessions.current(before=batch, among=ends_late & starts_early)
-            sessions.upsert(session_changes(stored.where("messages > 0"), arrived, gap), batch)
+    def weeks(margin: int) -> Column:
+        first = F.timestamp_seconds(F.unix_seconds("session_start") - margin)
+        last = F.timestamp_seconds(F.unix_seconds("session_end") + margin)
+        return F.explode(F.sequence(week_part(first), week_part(last))).alias(PART)
 
-    arriving = _arriving(spark, data_dir, F.col("contact.uuid").isNotNull(), max_lateness)
-    follow(start_stream(arriving, write_batch, f"{folder}/checkpoints/sessions", every))
-    return sessions.current().where("messages > 0")
+    def count_in(messages: DataFrame, batch: int) -> None:
+        arrived = bursts(messages, gap)
+        stored = sessions.current(before=batch, about=arrived.select("contact_uuid", weeks(gap)))
+        changes = session_changes(stored.where("messages > 0").drop(PART).distinct(), arrived, gap)
+        sessions.upsert(changes.select("*", weeks(0)), batch)
 
+    has_contact = F.col("contact.uuid").isNotNull()
+    _follow_new_messages(spark, data_dir, has_contact, count_in, folder, "sessions", every)
+    is_first_week = F.col(PART) == week_part("session_start")
+    return sessions.current().where(is_first_week & (F.col("messages") > 0)).drop(PART)
 
-def _arriving(
-    spark: SparkSession, data_dir: str, wanted: Column, max_lateness: str | None
-) -> DataFrame:
-    """The stream of the ``wanted`` messages, each once and without its text."""
-    uuids = (F.col(f"{name}.uuid").alias(f"{name}_uuid") for name in ("contact", "channel"))
-    messages = stream_table(spark, data_dir, "messages").where(wanted)
-    messages = thin_copies(messages.select("id", "created_on", "direction", "status", *uuids), "id")
-    if max_lateness:
-        messages = messages.withWatermark("created_on", max_lateness)
-    return messages.dropDuplicates(["id", "created_on"])
+
+def _follow_new_messages(
+    spark: SparkSession,
+    data_dir: str,
+    wanted: Column,
+    count_in: Callable[[DataFrame, int], None],
+    folder: str,
+    name: str,
+    every: str | None,
+) -> None:
+    """Hand ``count_in`` each ``wanted`` message once, without its text and with its week."""
+    seen = UpsertTable(spark, f"{folder}/{name}_seen", record(id=LONG, part=LONG), ["id"])
+
+    def write_batch(arrived: DataFrame, batch: int) -> None:
+        known = seen.current(before=batch, about=arrived.select("id", PART))
+        with cached(distinct_messages(arrived).join(known, "id", "anti")) as new:
+            seen.upsert(new.select("id", PART), batch)
+            count_in(new, batch)
+
+    uuids = (F.col(f"{ref}.uuid").alias(f"{ref}_uuid") for ref in ("contact", "channel"))
+    columns = ("id", "created_on", "direction", "status", *uuids, week_part("created_on"))
+    arriving = stream_table(spark, data_dir, "messages").where(wanted).select(*columns)
+    follow(start_stream(arriving, write_batch, f"{folder}/checkpoints/{name}", every))

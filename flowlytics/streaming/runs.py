@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlytics.operators.versions import extent, latest_runs
-from flowlytics.sinks.batch_tables import BatchTable, UpsertTable
+from flowlytics.operators.versions import distinct_versions, latest_runs
+from flowlytics.sinks.batch_tables import PART, BatchTable, UpsertTable, id_part
 from flowlytics.sinks.step_log import StepLog
 from flowlytics.sources.schemas import FLAG, LONG, TEXT, TIME, record
 from flowlytics.sources.tables import read_table, stream_table
@@ -12,6 +12,7 @@ from flowlytics.storage import cached, output_folder
 from flowlytics.streaming.runner import follow, start_stream
 
 _STATUS = record(modified_on=TIME, flow_uuid=TEXT, state=TEXT, responded=FLAG)
+_RUN_STATUS = record(id=LONG, status=_STATUS, part=LONG)
 _COUNTS = record(flow_uuid=TEXT, state=TEXT, runs=LONG, responded=LONG)
 
 
@@ -27,7 +28,7 @@ def ingest_runs(
     log = StepLog(spark, folder)
 
     def write_batch(versions: DataFrame, _: int) -> None:
-        log.extend(latest_runs(versions), read_table(spark, data_dir, "flow_definitions"))
+        log.extend(distinct_versions(versions), read_table(spark, data_dir, "flow_definitions"))
 
     arriving = stream_table(spark, data_dir, "flow_runs")
     follow(start_stream(arriving, write_batch, f"{folder}/checkpoints/step_log", every))
@@ -43,13 +44,14 @@ def stream_flow_status(
     from their old count to their new one, and publishes the counts in ``flow_status``.
     """
     folder = output_folder(spark, out_dir)
-    statuses = UpsertTable(spark, f"{folder}/run_status", record(id=LONG, status=_STATUS), ["id"])
+    statuses = UpsertTable(spark, f"{folder}/run_status", _RUN_STATUS, ["id"])
     counts = BatchTable(spark, f"{folder}/flow_status", _COUNTS)
 
     def write_batch(versions: DataFrame, batch: int) -> None:
-        arrived = latest_runs(versions).select("id", F.struct(*_STATUS.names).alias("status"))
-        is_near = F.col("id").between(*extent(versions, "id"))
-        known = statuses.current(before=batch, among=is_near).toDF("id", "old")
+        status = F.struct(*_STATUS.names).alias("status")
+        arrived = latest_runs(versions).select("id", status, id_part("id"))
+        stored = statuses.current(before=batch, about=versions.select("id", id_part("id")))
+        known = stored.drop(PART).toDF("id", "old")
         is_newer = F.col("old").isNull() | (F.col("status.modified_on") > F.col("old.modified_on"))
         with cached(arrived.join(known, "id", "left").where(is_newer)) as changed:
             statuses.upsert(changed.drop("old"), batch)

@@ -11,16 +11,15 @@ from pyspark.sql import functions as F
 from flowlytics.functions.dates import HOUR, MICROS, period_number
 from flowlytics.functions.messages import is_incoming, is_outgoing
 from flowlytics.operators.skew import join_salted
-from flowlytics.operators.versions import extent
-from flowlytics.sinks.batch_tables import BatchTable, UpsertTable
+from flowlytics.sinks.batch_tables import PART, BatchTable, UpsertTable
 from flowlytics.sources.schemas import FLAG, LONG, TEXT, TIME, record
 from flowlytics.sources.tables import stream_table
 from flowlytics.storage import cached, output_folder
 from flowlytics.streaming.runner import follow, start_stream
 
 _PERIOD = ["contact_uuid", "period"]
-_REPLIES = record(contact_uuid=TEXT, period=LONG, first_reply=TIME, last_reply=TIME)
-_PROMPT = record(id=LONG, contact_uuid=TEXT, created_on=TIME, period=LONG, answered=FLAG)
+_REPLIES = record(contact_uuid=TEXT, period=LONG, first_reply=TIME, last_reply=TIME, part=LONG)
+_PROMPT = record(id=LONG, contact_uuid=TEXT, created_on=TIME, period=LONG, answered=FLAG, part=LONG)
 
 
 def stream_unanswered_messages(
@@ -34,30 +33,34 @@ def stream_unanswered_messages(
     """Flag the delivered messages that got no reply in time, as messages arrive.
 
     ``open_prompts`` holds the prompts without a reply so far, and a reply that arrives late
-    withdraws one. A batch revisits only the periods that its own messages can affect. Returns the
-    open prompts whose deadline is behind the newest message seen.
+    withdraws one. A batch revisits only the contacts and periods that its own messages can affect.
+    Returns the open prompts whose deadline is behind the newest message seen.
     """
     folder = output_folder(spark, out_dir)
     replies = UpsertTable(spark, f"{folder}/reply_periods", _REPLIES, _PERIOD)
     prompts = UpsertTable(spark, f"{folder}/open_prompts", _PROMPT, ["id"])
     clock = BatchTable(spark, f"{folder}/message_clock", record(created_on=TIME))
     deadline = F.timestamp_micros(F.unix_micros("created_on") + hours * HOUR * MICROS)
+    week = {PART: F.floor(F.col("period") * hours / (7 * 24))}
 
     def write_batch(arrived: DataFrame, batch: int) -> None:
         with cached(arrived):
             times = arrived.select("created_on").union(clock.newest(before=batch))
             clock.write(times.agg(F.max("created_on").alias("created_on")), batch)
 
-            first, last = extent(arrived, "period")
-            is_near = F.col("period").between(first - 1, last + 1)
-            known_replies = replies.current(before=batch, among=is_near)
-            replies.upsert(_widened_periods(arrived.where("is_reply"), known_replies), batch)
+            around = F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1))
+            counted = arrived.where("is_reply OR is_prompt")
+            near = counted.select("contact_uuid", around.alias("period")).withColumns(week)
 
-            still_open = prompts.current(before=batch, among=is_near).where(~F.col("answered"))
+            known_replies = replies.current(before=batch, about=near)
+            widened = _widened_periods(arrived.where("is_reply"), known_replies)
+            replies.upsert(widened.withColumns(week), batch)
+
+            still_open = prompts.current(before=batch, about=near).where(~F.col("answered"))
             changes = _prompt_changes(
-                arrived.where("is_prompt"), still_open, replies.current(among=is_near), deadline
+                arrived.where("is_prompt"), still_open, replies.current(about=near), deadline
             )
-            prompts.upsert(changes, batch)
+            prompts.upsert(changes.withColumns(week), batch)
 
     has_contact = F.col("contact.uuid").isNotNull()
     arriving = stream_table(spark, data_dir, "messages").select(
@@ -114,5 +117,5 @@ def _prompt_changes(
         join_salted(candidates, deciding, _PERIOD, "left", split_left_by="id")
         .withColumn("answered", answered.eqNullSafe(True))
         .where(F.col("answered") == F.col("is_stored"))
-        .select(*_PROMPT.names)
+        .select(*prompt, "answered")
     )

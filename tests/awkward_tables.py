@@ -90,6 +90,12 @@ class AwkwardTables:
     def contacts(self):
         return [self._contact(uuid) for uuid in self.uuids]
 
+    def contacts_later(self):
+        others = AwkwardTables(seed=len(self.uuids))
+        return [others._contact(uuid) for uuid in [*self.uuids[5:], "new 1", "new 2", "new 3"]] + [
+            others._contact(f"created {last}") | {"phone": f"+52550000000{last}"} for last in "34"
+        ]
+
     def flows(self):
         first = {"seq": 3, "listing": "stored", "uuid": "f1", "name": "incentivesCollect5"}
         return [first] + [

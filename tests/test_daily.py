@@ -4,7 +4,7 @@ import pytest
 
 from flowlytics.plans import daily
 from flowlytics.sources.schemas import TABLES
-from tests.support import csv_records, files_in, land, rows_of
+from tests.support import at, contact, csv_records, files_in, land, rows_of
 
 
 def processed(name: str, created: str) -> dict:
@@ -36,6 +36,49 @@ def test_the_follow_up_list_only_grows_and_never_doubles(spark, tmp_path, out):
     assert report["observaciones"] == "Senal"
 
 
+def test_edited_input_appends_no_day_twice_and_leaves_no_stale_report(spark, tmp_path, out):
+    def run_period(name: str, session_day: str) -> None:
+        people = [processed("ana", "2016-05-07") | {"fields_rp_name": name}]
+        sessions = [{"row_id": 1, "fecha": session_day}]
+        data_dir = land(tmp_path / "in", processed_contacts=people, field_reports=sessions)
+        period = {"first_day": "06/05/2016", "last_day": "07/05/2016"}
+        daily.daily_reports(spark, data_dir, str(out), **period)
+
+    run_period("Ana", "06/05/2016")
+    run_period("Ana Ruiz", "07/05/2016")
+
+    assert [row["fields_rp_name"] for row in csv_records(out / "follow_up.csv")] == ["Ana"]
+    sixth, seventh = sorted((out / "field_reports_by_day").glob("report_date=*"))
+    [session] = csv_records(seventh)
+    assert [file.read_text() for file in sixth.glob("*.csv")] == [",".join(session) + "\n"]
+
+
+def test_a_stopped_append_is_completed_with_the_rows_that_it_began_with(spark, tmp_path, out):
+    def run_day(*names: str) -> None:
+        people = [processed(name, "2016-05-07") for name in names]
+        daily.missing_contacts(spark, land(tmp_path / "in", processed_contacts=people), str(out))
+
+    run_day("ana", "ana")
+    for lost in (out / "follow_up.csv").glob("*.csv"):
+        lost.unlink()
+    run_day("eva")
+    assert [row["contact"] for row in csv_records(out / "follow_up.csv")] == ["ana", "ana"]
+
+
+def test_derived_contacts_count_only_real_dates_and_feed_the_follow_up(spark, tmp_path, out):
+    dates = {"rp_duedate": "1/9/2016", "rp_apptdate": "02/06/2016"}
+    ana = contact("ana", "1", created_on=at(0.123456), fields=dates | {"rp_name": "Ana"})
+    eva = contact("eva", "2", fields=dates | {"rp_duedate": "31/09/2016"})
+    derived = daily.process_contacts(spark, land(tmp_path / "in", contacts=[ana, eva]), str(out))
+
+    columns = ("contact", "contact_created_on", "has_duedate", "has_apptdate", "fields_rp_name")
+    assert rows_of(derived, *columns) == [
+        ("ana", "2016-05-06T12:00:00.123Z", "1", "1", "Ana"),
+        ("eva", "2016-05-06T12:00:00.000Z", "0", "1", None),
+    ]
+    assert rows_of(daily.missing_contacts(spark, str(out / "derived")), "phone") == [("+522",)]
+
+
 def test_a_day_can_include_its_first_instant_but_never_its_end(spark, tmp_path):
     people = [processed(day, f"2016-05-{day}T06:00:00.000Z") for day in ("06", "07")]
     data_dir = land(tmp_path, processed_contacts=people)

@@ -70,12 +70,47 @@ def test_adjacent_windows_share_no_run_and_replace_each_other(spark, data_dir, o
         step_exports.export_runs_window(spark, data_dir, str(out), **bound)
         return {record["id"] for record in csv_records(out / "steps.csv")}
 
+    assert exported() == {"1", "2", "3"}
     assert exported(before=at(20)) == {"1"}
     assert exported(after=at(20).replace(tzinfo=None)) == {"2", "3"}
     assert exported(after=at(99)) == set()
     assert next((out / "steps.csv").glob("*.csv")).read_text() == ",".join(STEP.names) + "\n"
 
 
+def test_without_bounds_runs_of_any_year_are_exported(spark, tmp_path):
+    versions = [run(year, modified_on=at(0).replace(year=year)) for year in (2015, 2016, 2017)]
+    steps = step_exports.export_runs_window(spark, land(tmp_path, flow_runs=versions))
+    assert rows_of(steps, "id") == [(2015,), (2016,), (2017,)]
+
+
+def test_timed_steps_are_written_with_their_fractions(spark, tmp_path, out):
+    versions = [run(1, "AQ", {"q": ("Q", 1.000001)}), run(2)]
+    data_dir = land(tmp_path / "in", flow_runs=versions, flow_definitions=[definition(A=PROMPT)])
+    timed = step_exports.export_timed_steps(spark, data_dir, str(out))
+
+    assert rows_of(timed, "id", "order", "text", "step_time", "run_time") == [
+        (1, 1, PROMPT, 0.000001, 0.000001),
+        (1, 2, None, None, 0.000001),
+        (2, None, None, None, None),
+    ]
+    assert list(csv_records(out / "timed_steps.csv")[0]) == [*STEP.names, "step_time", "run_time"]
+    assert [folder.name for folder in out.iterdir()] == ["timed_steps.csv"]
+
+
+def test_printable_steps_are_written_in_plain_ascii(spark, tmp_path, out):
+    named = {"uuid": "ana", "name": "Peña, 'la güera'😀"}
+    versions = [run(1, "AQ", {"¿sí;no?…": ("Q", 2)}, contact=named)]
+    data_dir = land(tmp_path / "in", flow_runs=versions, flow_definitions=[definition(A=PROMPT)])
+    step_exports.printable_steps(spark, data_dir, str(out))
+
+    columns = ("contact_name", "label", "category", "text")
+    written = csv_records(out / "printable_steps.csv")
+    assert [[row[name] for name in columns] for row in written] == [
+        ["Pe a la g era ", "0", "", " Di s o no "],
+        ["Pe a la g era ", " s no?", "Si", ""],
+    ]
+
+
 def test_each_flow_gets_its_own_dataset(spark, data_dir, out):
     steps = step_exports.export_flow(spark, data_dir, str(out), flow_name=ODD_NAME)
     step_exports.export_flow(spark, data_dir, str(out), flow_name="other")

@@ -1,6 +1,7 @@
 """Reading and writing files. The names and phones in them are made up."""
 
 import json
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +13,7 @@ from flowlytics.sinks.files import replace_csv, safe_name
 from flowlytics.sources.schemas import LONG, TEXT, record
 from flowlytics.sources.sheets import read_clinics, read_string_csv, read_worksheets
 from flowlytics.sources.tables import read_table
-from flowlytics.storage import shared_folder
+from flowlytics.storage import estimated_bytes, materialize, scratch_table, shared_folder
 from tests.support import at, csv_records, in_order, rows_of
 
 CELLS = st.none() | st.text('",\\\r\n #\t\0ñ😀a', max_size=5) | st.text(max_size=5)
@@ -53,6 +54,14 @@ def test_latin_1_cells_stay_text(spark, tmp_path, line_end):
     assert rows_of(cells) == [("", ""), ("NA", ""), ('Peña "la güera"\\,\nRuiz', "007")]
 
 
+def test_line_breaks_in_cells_survive_whatever_ends_the_lines(spark, tmp_path):
+    for name, line_end in {"unix": "\n", "dos 100%": "\r\n"}.items():
+        lines = ["note,id", '"x\r\ny",1', '"x\ny\rz",2', ""]
+        (tmp_path / f"{name}.csv").write_bytes(line_end.join(lines).encode())
+    cells = read_string_csv(spark, str(tmp_path))
+    assert rows_of(cells, "id", "note") == [("1", "x\r\ny")] * 2 + [("2", "x\ny\rz")] * 2
+
+
 def test_a_column_that_the_file_lacks_is_rejected(spark, tmp_path):
     (tmp_path / "people.csv").write_text("id\n1\n")
     with pytest.raises(ValueError, match="phone"):
@@ -122,3 +131,17 @@ def test_a_cluster_gets_no_local_folder_in_place_of_a_shared_one():
     assert shared_folder(configured) == "hdfs:///x"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_size_estimates_stay_bounded_over_many_checkpoints(spark):
+    rows = spark.range(3)
+    for _ in range(9):
+        rows = materialize(rows.join(rows, "id"))
+    assert estimated_bytes(rows) < 1e100 and rows.count() == 3
+
+
+def test_a_scratch_table_is_removed_after_its_block(spark):
+    with scratch_table(spark.range(3)) as stored:
+        folder = Path(stored.inputFiles()[0].removeprefix("file:")).parent
+        assert folder.exists() and stored.count() == 3
+    assert not folder.exists() and folder.parent.exists()

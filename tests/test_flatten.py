@@ -3,12 +3,13 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
-from flowlytics.operators.flatten import MOST_COLUMNS, flatten
+from flowlytics.operators.flatten import flatten
 from flowlytics.plain_sql import plain_sql
+from flowlytics.plans.entity_exports import export_contacts
 from flowlytics.plans.page_loads import export_page_records, flatten_nested
-from tests.support import csv_records, in_order, land, page, rows_of, run_sql
+from flowlytics.sinks.files import read_csv
+from tests.support import contact, csv_records, in_order, land, page, rows_of, run_sql
 
 RECORDS = {
     '{"a": 1, "c": [3, 2, [1, 2, 3]]}': {"a": "1", "c_0": "3", "c_1": "2"},
@@ -16,6 +17,7 @@ RECORDS = {
     '{"c": [[1], 5]}': {"c_1": "5"},
     '{"a": {}, "b": [], "c": null}': {"c": None},
     '{"a": {"b": 1}, "a_b": 2}': {"a_b": "2"},
+    '{"a": {"b": 1}, "a_b": 2, "a": {"b": 3}}': {"a_b": "3"},
     '{"a_b": 2, "a": {"b": null}}': {"a_b": None},
     '{"x": 1.50, "y": -1E3, "z": true}': {"x": "1.50", "y": "-1E3", "z": "true"},
     '{"A.\\u00f1": "{\\"a\\": 1}", "cut": "\\ud83d"}': {"A.ñ": '{"a": 1}', "cut": "?"},
@@ -88,7 +90,13 @@ def test_the_later_of_two_equal_names_wins_where_a_row_has_it(spark):
     assert rows_of(flatten(nested)) == [("2",), ("x",)]
 
 
-def test_a_table_too_wide_to_read_back_is_refused_rather_than_cut(spark):
-    one_key_per_row = spark.range(MOST_COLUMNS + 1).select(F.create_map("id", "id").alias("m"))
-    with pytest.raises(ValueError, match="columns"):
-        flatten(one_key_per_row)
+@pytest.mark.parametrize(("padding", "kept"), [("", 21_000), ("x" * 30, 0)])
+def test_a_contact_with_21000_fields_is_exported(spark, tmp_path, out, padding, kept):
+    fields = {f"{padding}{number}": str(number) for number in range(21_000)}
+    data_dir = land(tmp_path / "in", contacts=[contact("ana", fields={"\n": "x"} | fields)])
+    cells = dict(rows_of(export_contacts(spark, data_dir, str(out)), "column_name", "cell"))
+
+    assert sum(cells.get(f"fields_{key}") == value for key, value in fields.items()) == kept
+    assert len(csv_records(out / "contacts_left_out.csv")) == 21_000 - kept
+    without_schema = read_csv(spark, str(out / "contacts.csv"))
+    assert (len(without_schema.columns), without_schema.count()) == (kept + 9, 1)

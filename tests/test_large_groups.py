@@ -68,6 +68,17 @@ def test_neighbours_are_carried_over_cuts_in_both_directions(skewed):
     assert largest_share_of_a_task(found) < 1.5 / TASKS
 
 
+@pytest.mark.parametrize("hot_from", ["100", "1000"])
+def test_slices_and_windows_find_the_same_neighbours(spark, skewed, hot_from):
+    def neighbours():
+        rare = F.col("rare")
+        return rows_of(ordering.look_along(skewed, ["key"], ["id"], {"a": rare}, {"b": rare}))
+
+    all_sliced = neighbours()
+    with temporary_settings(spark, {HOT_KEY_SETTING: hot_from}):
+        assert neighbours() == all_sliced
+
+
 def test_medians_are_exact(skewed):
     groups = defaultdict(list)
     for key, score in rows_of(skewed, "key", "score"):
@@ -102,7 +113,7 @@ def test_salting_spreads_a_key_that_is_joined_to_its_own_summary(skewed):
 
 
 @pytest.mark.parametrize("cell_size", [1, 5, 64])
-def test_covering_intervals_equal_a_search_of_all_pairs(spark, cell_size):
+def test_covering_intervals_equal_a_search_of_all_pairs(spark, many_tasks, cell_size):
     pick = random.Random(cell_size)
     instants = [(id, pick.choice(KEYS), at(pick.randrange(400))) for id in range(500)]
     intervals = []

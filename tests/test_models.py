@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import islice, product
 
 import numpy as np
 import pandas as pd
@@ -145,6 +146,41 @@ def test_planted_themes_are_recovered(spark, tmp_path, out):
     assert [len(planted) for planted in members.values()] == [1, 1, 1]
 
 
+def invented(prefix: str, count: int) -> list[str]:
+    return ["".join((prefix, *letters)) for letters in islice(product("abcdefgh", repeat=5), count)]
+
+
+def topics_of(spark, folder, texts: list[list[str]], **options) -> list[tuple]:
+    inbox = [message(id, 0, "in", folder="inbox", text=" ".join(t)) for id, t in enumerate(texts)]
+    found = inbox_topics(spark, land(folder, messages=inbox), **options)
+    return rows_of(found, "topic", "messages", "keywords")
+
+
+def test_unequal_themes_with_shared_filler_are_each_found_once(spark, tmp_path):
+    pick, filler = random.Random(1), invented("filler", 6)
+    sizes = {"cita": 1500, "pago": 400, "tos": 120, "alta": 60}
+    texts = [
+        pick.sample(invented(theme, 12), 4) + pick.sample(filler, pick.randint(1, 4))
+        for theme, size in sizes.items()
+        for _ in range(size)
+    ]
+    found = topics_of(spark, tmp_path, texts)
+    assert [({word[:-5] for word in words.split()}, n) for _, n, words in found] == [
+        ({theme}, size) for theme, size in sizes.items()
+    ]
+
+
+def test_a_theme_is_found_among_more_than_20000_words(spark, tmp_path):
+    pick, theme, others = random.Random(1), invented("zeta", 8), invented("ruido", 24_000) * 2
+    pick.shuffle(others)
+    texts = [others[at : at + 24] for at in range(0, len(others), 24)]
+    texts += [pick.sample(theme, 4) for _ in range(400)] + [["zzz"]] * 2
+    found = topics_of(spark, tmp_path, texts)
+
+    assert [set(words.split()) for *_, words in found].count(set(theme)) == 1
+    assert NO_TOPIC not in [topic for topic, *_ in found]
+
+
 def test_an_inbox_of_one_repeated_text_has_one_theme(spark, tmp_path):
     inbox = [message(id, 0, "in", folder="inbox", text="hola") for id in range(3)]
     topics = inbox_topics(spark, land(tmp_path, messages=inbox))

@@ -7,9 +7,10 @@ import pytest
 from flowlytics.analytics import answers, contacts, delivery, flows, quality
 from flowlytics.functions.dates import in_time_range
 from flowlytics.operators.steps import expand_steps
-from flowlytics.operators.versions import latest_runs
+from flowlytics.operators.versions import distinct_versions, latest_runs
 from flowlytics.plans.step_exports import step_durations
 from flowlytics.session import temporary_settings
+from flowlytics.sinks.step_log import StepLog
 from flowlytics.sources.tables import read_table
 from tests.support import at
 
@@ -48,6 +49,14 @@ def test_a_time_window_reaches_the_scan(runs, definitions, plan_of):
     assert "GreaterThanOrEqual(modified_on" in plan_of(expand_steps(recent, definitions))
 
 
+def test_the_current_steps_are_found_without_ranking_them(spark, runs, definitions, out, plan_of):
+    log = StepLog(spark, str(out))
+    one_day = runs.where(in_time_range("modified_on", at(0), at(86_400)))
+    log.extend(distinct_versions(one_day), definitions)
+    plan = plan_of(log.current())
+    assert "LeftAnti" in plan and "Window" not in plan
+
+
 def test_counts_read_neither_texts_nor_paths(spark, sample_dir, plan_of):
     schemas = re.findall("ReadSchema: .*", plan_of(contacts.contact_engagement(spark, sample_dir)))
     assert len(schemas) == 3
