@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flowlytics.functions.dates import NEVER
 from flowlytics.operators.ordering import look_along
+from flowlytics.operators.skew import join_null_safe
 
 # At equal times an interval opens before the instants and closes after them: both ends count.
 _OPENS, _INSTANT, _CLOSES = 0, 1, 2
@@ -40,7 +41,8 @@ def latest_covering(
         .select("id", key, "cell", F.array_max(covering).alias("local"))
     )
     best = F.greatest("local", "spanning")
-    return local.join(_best_spanning(placed, key), [key, "cell"], "left").select(
+    # Null-safe joins push no filter into one use of the events, so all uses share one shuffle.
+    return join_null_safe(local, _best_spanning(placed, key), [key, "cell"], "left").select(
         "id", key, best["id"].alias("interval_id"), best["label"].alias("label")
     )
 
@@ -78,12 +80,12 @@ def _best_spanning(placed: DataFrame, key: str) -> DataFrame:
         .agg(F.max("interval").alias("interval"))
     )
     # No span includes cell 0, so a block wider than a cell's number can't hold that cell.
-    cells = placed.select(key, "cell").where(F.col("cell") > 0).distinct()
+    cells = placed.where(F.isnull("interval") & (F.col("cell") > 0)).select(key, "cell").distinct()
     ancestors = cells.withColumn("width", F.explode(_block_widths(F.col("cell")))).withColumn(
         "block", F.floor(F.col("cell") / F.col("width"))
     )
     # The widest blocks are hot keys; the rebalancing lets Spark split them.
-    found = ancestors.join(blocks.hint("rebalance"), [key, "width", "block"])
+    found = join_null_safe(ancestors, blocks.hint("rebalance"), [key, "width", "block"])
     return found.groupBy(key, "cell").agg(F.max("interval").alias("spanning"))
 
 

@@ -57,6 +57,16 @@ def test_the_current_steps_are_found_without_ranking_them(spark, runs, definitio
     assert "LeftAnti" in plan and "Window" not in plan
 
 
+@pytest.mark.parametrize(
+    ("job", "tables"), [(answers.latest_answers, 1), (delivery.messages_to_runs, 2)]
+)
+def test_rows_that_are_used_twice_are_scanned_once(spark, sample_dir, job, tables):
+    result = job(spark, sample_dir)
+    result.toArrow()
+    as_run = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert as_run.count("FileScan") == tables
+
+
 def test_counts_read_neither_texts_nor_paths(spark, sample_dir, plan_of):
     schemas = re.findall("ReadSchema: .*", plan_of(contacts.contact_engagement(spark, sample_dir)))
     assert len(schemas) == 3
