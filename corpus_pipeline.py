@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
-Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables
-``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were given.
-Null, empty and repeated rows are treated as each stage's operator describes.
+Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the
+tables ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they
+were given. Null, empty and repeated rows are treated as each stage's operator describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
