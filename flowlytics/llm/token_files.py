@@ -27,7 +27,13 @@ from flowlytics.llm.huffman import (
     HuffmanEncoder,
     code_lengths,
 )
-from flowlytics.llm.tokens import ID_TYPE, WordMemo, byte_level_encoder, load_tokenizer
+from flowlytics.llm.tokens import (
+    ID_TYPE,
+    WordMemo,
+    broadcast_memo,
+    byte_level_encoder,
+    load_tokenizer,
+)
 from flowlytics.session import shuffle_partitions
 from flowlytics.storage import scratch_table
 
@@ -51,10 +57,10 @@ def write_token_files(
     """
     vocabulary_size = load_tokenizer(tokenizer_path).get_vocab_size()
     narrow = np.min_scalar_type(max(vocabulary_size - 1, end_id)).newbyteorder("<")
-    encode = byte_level_encoder(tokenizer_path)
+    memo = broadcast_memo(docs.sparkSession, byte_level_encoder(tokenizer_path))
     texts = docs.select(F.col("doc_id").cast("long"), as_bytes("text").alias("text"))
     tokenizing = texts.mapInArrow(
-        lambda batches: _tokenize(batches, encode, end_id, narrow),
+        lambda batches: _tokenize(batches, memo.value, end_id, narrow),
         "doc_id long, ids binary, id long, n_tokens long",
     )
     with scratch_table(tokenizing) as tokenized:

@@ -6,6 +6,7 @@ Spark moves without looking at each id and which training loaders can map direct
 
 import json
 import os
+import pickle
 from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import chain
@@ -13,6 +14,8 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from flowlytics.llm.arrays import offsets_of, pack, unpack, windows
@@ -21,7 +24,7 @@ from flowlytics.llm.words import STEP, ended_lines
 ID_TYPE = "<u4"
 
 _CLAUSE_MARKS = b".,;:!?"
-_SLOT_BITS = 20
+_SLOT_BITS = 21
 _KEY_BYTES = 15
 
 # A space and then Latin or Cyrillic letters, which the byte-level pre-tokenizer never splits.
@@ -113,6 +116,16 @@ class WordMemo:
         return pack(ids, offsets[word_offsets])
 
 
+def broadcast_memo(spark: SparkSession, memo: WordMemo) -> Broadcast:
+    """An empty memo that each Python worker loads once, and so keeps filling from task to task."""
+
+    class WithItsCode:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(memo),)
+
+    return spark.sparkContext.broadcast(WithItsCode())
+
+
 def byte_level_encoder(path: str) -> WordMemo:
     """Texts to binary ids, by the tokenizers library and without added special tokens."""
     tokenizer = load_tokenizer(path)
