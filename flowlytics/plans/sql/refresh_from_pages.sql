@@ -9,7 +9,7 @@ WITH landed_runs AS (
     FROM {{scan_run_pages}} AS scanned JOIN {{timed_page_records}} USING (page_id, position)
     WHERE scanned.modified_on IS NOT NULL
 ), runs AS (
-    FROM (FROM flow_runs UNION ALL BY NAME FROM landed_runs)
+    SELECT * EXCLUDE (position) FROM (FROM flow_runs UNION ALL BY NAME FROM landed_runs)
     QUALIFY row_number() OVER (
         PARTITION BY id ORDER BY modified_on DESC, page_id DESC NULLS LAST, position DESC
     ) = 1
