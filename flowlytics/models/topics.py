@@ -1,8 +1,8 @@
 """Finding the themes of short texts with spherical k-means.
 
 A text message is too short to mix themes, so each is given to the one whose words it shares most.
-On its own, k-means splits large themes and lumps small ones together. So it is asked for several
-times as many clusters as are wanted, and those that stand out by the same words are then merged.
+On its own, k-means splits large themes and lumps small ones together. So it is asked for twice
+as many clusters as are wanted, and those that stand out by the same words are then merged.
 """
 
 import numpy as np
@@ -20,10 +20,10 @@ from flowlytics.storage import materialize, output_folder
 # The topic of the texts that share no word with another, such as "?" or an empty one.
 NO_TOPIC = -1
 
-_CLUSTERS_PER_TOPIC = 3
+_CLUSTERS_PER_TOPIC = 2
 
 # Clusters at least this much alike are one theme, even if that leaves fewer than asked for.
-_SAME_THEME = 0.25
+_SAME_THEME = 0.5
 
 
 def assign_topics(texts: DataFrame, topics: int, features: int = 2**15, seed: int = 1) -> DataFrame:
@@ -91,7 +91,7 @@ def inbox_topics(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    topics: int = 12,
+    topics: int = 24,
     keywords: int = 8,
 ) -> DataFrame:
     """Discover the themes of the messages that contacts send unprompted.
@@ -109,15 +109,15 @@ def _merge_alike(centres: np.ndarray, sizes: np.ndarray, at_most: int) -> list[i
     """The theme of each cluster, numbered from the largest, by merging the two most alike in turn.
 
     A cluster's profile is what its centre has beyond the others' lower third, which removes filler
-    words. The square root keeps a cluster's leading word from hiding the rest of its theme.
+    words. The square root keeps a cluster's leading word from hiding the rest of its theme. Themes
+    are as alike as their clusters are on average, so a large one doesn't swallow the others.
     """
     profiles = np.sqrt(np.maximum(centres - np.quantile(centres, 1 / 3, axis=0), 0))
-    overlaps = profiles @ profiles.T
-    members = np.diag(sizes).astype(float)
+    profiles /= np.linalg.norm(profiles, axis=1, keepdims=True) + 1e-12
+    cosines, members = profiles @ profiles.T, np.diag(sizes + 1e-9)
     while len(members) > 1:
-        products = members @ overlaps @ members.T
-        lengths = np.sqrt(np.diag(products)) + 1e-12
-        likeness = products / np.outer(lengths, lengths) - 2 * np.eye(len(members))
+        shares = members / members.sum(axis=1, keepdims=True)
+        likeness = shares @ cosines @ shares.T - 2 * np.eye(len(members))
         if len(members) <= at_most and likeness.max() < _SAME_THEME:
             break
         one, other = np.unravel_index(likeness.argmax(), likeness.shape)

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import islice, product
+from itertools import combinations, islice, product
 
 import numpy as np
 import pandas as pd
@@ -181,6 +181,13 @@ def test_a_theme_is_found_among_more_than_20000_words(spark, tmp_path):
     assert NO_TOPIC not in [topic for topic, *_ in found]
 
 
+def test_the_sample_themes_are_distinct_and_none_swallows_the_rest(spark, sample_dir):
+    found = rows_of(inbox_topics(spark, sample_dir), "keywords", "share")
+    keywords = [set(words.split()) for words, _ in found]
+    assert len(found) >= 10 and max(share for _, share in found) < 0.35
+    assert max(len(one & other) for one, other in combinations(keywords, 2)) <= 3
+
+
 def test_an_inbox_of_one_repeated_text_has_one_theme(spark, tmp_path):
     inbox = [message(id, 0, "in", folder="inbox", text="hola") for id in range(3)]
     topics = inbox_topics(spark, land(tmp_path, messages=inbox))
