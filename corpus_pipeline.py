@@ -18,9 +18,13 @@ from flowlytics.llm.queries import WORD_TOKENIZER, quality_network, read_corpus_
 from flowlytics.llm.tokens import tokenizer_file
 from flowlytics.storage import output_folder
 
+# Spark hands Python up to 64 MB at a time, and several copies of that lie outside the heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
+    _use_small_batches(spark)
     return drop_low_quality(docs, quality_network(docs, sf_dir))
 
 
@@ -30,6 +34,7 @@ def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     The first keeps them because near copies are still here: a page that many have copied would
     otherwise vanish. A document that this leaves without a word goes.
     """
+    _use_small_batches(spark)
     dropped = spare_name(docs, "dropped_lines")
     is_changed = F.size(dropped) > 0
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
@@ -43,6 +48,7 @@ def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by 80% of their five-word shingles, keep the one with the least id."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -53,6 +59,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``ids``, as little-endian 32-bit integers, and their number."""
+    _use_small_batches(spark)
     return encode_documents(docs, tokenizer_file(WORD_TOKENIZER)).drop("text")
 
 
@@ -73,3 +80,8 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session chooses a size itself. Stages are lazy, so the setting has to stay."""
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_BYTES))

@@ -19,6 +19,9 @@ from flowlytics.llm.arrays import as_lists, map_bytes, offsets_of, pack, ranges,
 from flowlytics.llm.frames import spare_name
 from flowlytics.llm.tokens import ID_TYPE, WordMemo, byte_alphabet, load_tokenizer
 
+# Merging takes far more memory per byte than most work on texts.
+_ENCODING_SLICE_BYTES = 2**19
+
 
 class MergeTable:
     """Merge rules ``(left id, right id, merged id)`` in the order of their ranks.
@@ -168,7 +171,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     null is encoded as the empty text, and columns that already have these names are replaced.
     """
     encode = WordMemo(BytePairEncoder(tokenizer_path))
-    encoded = docs.withColumn("ids", map_bytes("text", encode, "binary"))
+    encoded = docs.withColumn("ids", map_bytes("text", encode, "binary", _ENCODING_SLICE_BYTES))
     return encoded.withColumn("n_tokens", _token_count())
 
 

@@ -24,7 +24,6 @@ from flowlytics.llm.words import STEP, ended_lines
 ID_TYPE = "<u4"
 
 _CLAUSE_MARKS = b".,;:!?"
-_SLOT_BITS = 21
 _KEY_BYTES = 15
 
 # A space and then Latin or Cyrillic letters, which the byte-level pre-tokenizer never splits.
@@ -90,20 +89,21 @@ class WordMemo:
     """Encodes texts through ``encode_words``, which sees only the words that weren't met lately.
 
     ``encode_words`` maps binary words to binary ids. Each slot of a fixed table holds the last word
-    of up to 15 bytes that hashed to it. The memo starts afresh once its ids exceed ``max_bytes``.
+    of up to 15 bytes that hashed to it. The memo starts afresh once its ids take 16 bytes per slot.
     """
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.Array], max_bytes: int = 2**25):
-        self.encode_words, self.max_bytes = encode_words, max_bytes
+    def __init__(self, encode_words: Callable[[pa.Array], pa.Array], slot_bits: int = 20):
+        self.encode_words, self.slot_bits = encode_words, slot_bits
+        self.max_bytes = 16 << slot_bits
         self.table = self.ids = None
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if self.ids is None or self.ids.nbytes > self.max_bytes:
-            self.table = np.zeros((2**_SLOT_BITS, 3), np.uint64)
+            self.table = np.zeros((2**self.slot_bits, 3), np.uint64)
             self.ids = pa.array([], pa.binary())
         words, word_offsets = cut_words(texts)
         low, high, is_long = _spellings(words)
-        slots = (((low ^ low >> 32) * STEP + high) * STEP >> 64 - _SLOT_BITS).view(np.int64)
+        slots = (((low ^ low >> 32) * STEP + high) * STEP >> 64 - self.slot_bits).view(np.int64)
         known_low, known_high, numbers = self.table.take(slots, axis=0).T
 
         missing = np.flatnonzero((known_low != low) | (known_high != high) | is_long)
@@ -157,7 +157,7 @@ def byte_level_encoder(path: str) -> WordMemo:
         by_word = pack(ids, np.searchsorted(offsets_of(token_bytes[ids]), ends))
         return by_word.take(np.argsort(order))
 
-    return WordMemo(encode_words)
+    return WordMemo(encode_words, slot_bits=21)
 
 
 def _spellings(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
