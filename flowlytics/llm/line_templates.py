@@ -29,18 +29,39 @@ class TemplateTree:
 
     A line's leaf is given by its token count and its first ``depth`` tokens. Tokens with a digit
     are variables from the outset, unless they are most of the line, as in a table of figures. Each
-    token is a field; a line with more than ``max_fields`` is cut into that many even runs of
-    tokens. The template keeps the best supported fields, at least ``constant_percent`` of them, and
-    it recurs if ``min_documents`` different texts have it.
+    token is a field, however long the line. The template keeps the best supported fields, at least
+    ``constant_percent`` of them, and it recurs if ``min_documents`` different texts have it.
     """
 
     depth: int = 2
-    max_fields: int = 8
     constant_percent: int = 60
     min_documents: int = 3
 
-    def parse(self, texts: pa.Array) -> pa.Array:
-        """For each line of each text, its fields, each hashed together with its place and leaf."""
+    def route(self, texts: pa.Array) -> pa.Array:
+        """For each line of each text, its ``leaf`` and ``wording`` as hashes, and ``n_tokens``."""
+        tokens, masked, offsets, text_offsets = self._tokens(texts)
+        counts = np.diff(offsets)
+        wordings = sums(_placed(tokens, counts), offsets)
+        columns = self._leaves(masked, offsets).view(np.int64), wordings.view(np.int64), counts
+        lines = pa.StructArray.from_arrays(columns, ["leaf", "wording", "n_tokens"])
+        return as_lists(lines, text_offsets)
+
+    def fields(self, lines: pa.Array) -> pa.Array:
+        """The fields of single lines, each hashed together with its place and leaf."""
+        _, masked, offsets, _ = self._tokens(lines)
+        counts = np.diff(offsets)
+        fields = _placed(masked, counts) + np.repeat(self._leaves(masked, offsets), counts)
+        return as_lists(fields.view(np.int64), offsets)
+
+    def _leaves(self, masked: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        counts = np.diff(offsets)
+        depths = np.minimum(counts, self.depth)
+        leading = _placed(masked[ranges(offsets[:-1], depths)], depths)
+        return mix(sums(leading, offsets_of(depths)) + counts.view(np.uint64))
+
+    @staticmethod
+    def _tokens(texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """The token hashes, the same with 0 for variables, and the offsets of lines and texts."""
         data, text_offsets = ended_lines(texts)
         tokens, starts = hashed_words(data)
         line_offsets = np.append(0, np.flatnonzero(data == ord("\n")) + 1)
@@ -51,17 +72,8 @@ class TemplateTree:
         digits = np.flatnonzero(data - np.uint8(ord("0")) < 10)
         has_digit[np.searchsorted(starts, digits, "right") - 1] = 1
         is_wordy = 2 * sums(has_digit, offsets) <= counts
-        tokens[(has_digit > 0) & np.repeat(is_wordy, counts)] = 0
-
-        places = ranges(0, counts)
-        placed = mix(tokens + (places + 1).view(np.uint64) * STEP)
-        leaves = mix(sums(placed * (places < self.depth), offsets) + counts.view(np.uint64))
-        widths = np.minimum(counts, self.max_fields)
-        cuts = ranges(0, widths) * np.repeat(counts, widths) // np.repeat(widths, widths)
-        field_offsets = np.append(np.repeat(offsets[:-1], widths) + cuts, len(tokens))
-        fields = sums(placed, field_offsets) + np.repeat(leaves, widths)
-        lines = as_lists(fields.view(np.int64), offsets_of(widths))
-        return as_lists(lines, np.searchsorted(line_offsets, text_offsets))
+        masked = tokens * ~((has_digit > 0) & np.repeat(is_wordy, counts))
+        return tokens, masked, offsets, np.searchsorted(line_offsets, text_offsets)
 
 
 DEFAULT_TREE = TemplateTree()
@@ -74,27 +86,15 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = DEFAULT_TREE) -> DataF
     ``template`` as a hash, the ``n_texts`` that have it, and whether this text ``is_first`` among
     them by ``doc_id``.
     """
-    parsed = map_bytes("text", tree.parse, "array<array<long>>")
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), parsed.alias("lines"))
-    needed = F.ceil(F.size("fields") * tree.constant_percent / 100).cast("int").alias("needed")
-    fields = (
+    routed = map_bytes("text", tree.route, "array<struct<leaf:long,wording:long,n_tokens:long>>")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), routed.alias("lines"))
+    all_lines = (
         materialize(texts)
-        .select("doc_id", "text_hash", F.posexplode("lines").alias("line", "fields"))
-        .select("doc_id", "text_hash", "line", needed, F.explode("fields").alias("field"))
-    )
-    votes = fields.groupBy("field").agg(F.count("*").alias("votes"))
-    supported = Lookup(votes.where(F.col("votes") >= tree.min_documents))
-
-    ranked = F.sort_array(F.collect_set(F.struct("votes", "field")), asc=False)
-    least = F.get("ranked", F.col("needed") - 1)["votes"]
-    constants = F.filter("ranked", lambda field: field["votes"] >= least)["field"]
-    lines = materialize(
-        supported.join_to(fields, ["field"])
-        .groupBy("text_hash", "line", "needed")
-        .agg(F.min("doc_id").alias("doc_id"), ranked.alias("ranked"))
-        .where(F.size("ranked") >= F.col("needed"))
-        .select("doc_id", "text_hash", "line", F.xxhash64(constants).alias("template"))
+        .select("doc_id", "text_hash", F.posexplode("lines").alias("line", "route"))
+        .select("doc_id", "text_hash", "line", "route.*")
+        .where(F.col("n_tokens") > 0)
     )
+    lines = materialize(_voted_templates(docs, all_lines, tree))
 
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))["text_hash"]
     templates = Lookup(
@@ -141,3 +141,58 @@ def drop_recurring_lines(
     if report_as:
         changes[report_as] = F.coalesce(dropped, F.array().cast("array<int>"))
     return joined.withColumns(changes).drop(key, dropped)
+
+
+def _placed(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Each token hashed together with its place in its line."""
+    return mix(tokens + ranges(1, counts).view(np.uint64) * STEP)
+
+
+def _voted_templates(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``template`` of each line that has enough well supported fields to recur.
+
+    A template lies within one leaf, so the leaves that too few texts reach need no vote. Lines of
+    the same wording vote once, with the weight of all. Neither changes the outcome.
+    """
+    reached = lines.groupBy("leaf").agg(F.count_distinct("text_hash").alias("n_texts"))
+    leaves = Lookup(reached.where(F.col("n_texts") >= tree.min_documents).select("leaf"))
+    voters = materialize(leaves.join_to(lines, ["leaf"]).drop("leaf", "n_tokens"))
+
+    parsed = map_bytes("text", tree.fields, "array<long>").alias("fields")
+    wordings = materialize(_one_line_per_wording(docs, voters).select("wording", "copies", parsed))
+    needed = F.ceil(F.size("fields") * tree.constant_percent / 100).cast("int").alias("needed")
+    fields = wordings.select("wording", "copies", needed, F.explode("fields").alias("field"))
+    votes = fields.groupBy("field").agg(F.sum("copies").alias("votes"))
+    supported = Lookup(votes.where(F.col("votes") >= tree.min_documents))
+
+    ranked = F.sort_array(F.collect_list(F.struct("votes", "field")), asc=False)
+    least = F.get("ranked", F.col("needed") - 1)["votes"]
+    constants = F.filter("ranked", lambda field: field["votes"] >= least)["field"]
+    templates = Lookup(
+        supported.join_to(fields, ["field"])
+        .groupBy("wording", "needed")
+        .agg(ranked.alias("ranked"))
+        .where(F.size("ranked") >= F.col("needed"))
+        .select("wording", F.xxhash64(constants).alias("template"))
+    )
+    voted = templates.join_to(voters, ["wording"])
+    return voted.groupBy("text_hash", "line", "template").agg(F.min("doc_id").alias("doc_id"))
+
+
+def _one_line_per_wording(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each ``wording`` with the number of its ``copies``, and the ``text`` of one of them."""
+    sources = Lookup(
+        lines.groupBy("wording")
+        .agg(F.count("*").alias("copies"), F.min(F.struct("text_hash", "line")).alias("source"))
+        .select("wording", "copies", "source.*")
+        .groupBy("text_hash")
+        .agg(F.collect_list(F.struct("wording", "copies", "line")).alias("wanted")),
+        F.size("wanted"),
+    )
+
+    def with_texts(all_lines):
+        return F.transform("wanted", lambda one: one.withField("text", all_lines[one["line"]]))
+
+    picked = F.transform(F.array(F.split("text", "\n")), with_texts)[0]
+    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text")
+    return sources.join_to(texts, ["text_hash"]).select(F.inline(picked)).drop("line").distinct()

@@ -20,9 +20,8 @@ def fields_of(line: str, tree: TemplateTree) -> list[tuple]:
     tokens = line.split()
     masked = ["<*>" if any(map(str.isdigit, token)) else token for token in tokens]
     tokens = masked if 2 * masked.count("<*>") <= len(tokens) else tokens
-    count, width = len(tokens), min(len(tokens), tree.max_fields)
-    leaf = (count, *tokens[: tree.depth])
-    return [(leaf, n, *tokens[n * count // width : (n + 1) * count // width]) for n in range(width)]
+    leaf = (len(tokens), *tokens[: tree.depth])
+    return [(leaf, place, token) for place, token in enumerate(tokens)]
 
 
 def brute_force(texts: list[str], tree: TemplateTree) -> list[str]:
@@ -59,6 +58,16 @@ def test_a_long_passage_is_dropped_even_with_a_word_replaced(spark):
     assert cleaned(spark, pages) == [prose(9, at) for at in range(3)]
 
 
+@pytest.mark.parametrize(("length", "gap"), [(27, 7), (80, 20), (20_000, 3)])
+def test_a_long_line_is_dropped_with_variable_words_all_over_it(spark, length, gap):
+    def variant(name: str) -> str:
+        tokens = prose(length, 9).split()
+        return " ".join(name if at % gap == 2 else word for at, word in enumerate(tokens))
+
+    pages = [f"{prose(9, at)}\n{variant(name)}" for at, name in enumerate(["ana", "eva", "zoe"])]
+    assert cleaned(spark, pages) == [prose(9, at) for at in range(3)]
+
+
 @pytest.mark.parametrize(
     "lines",
     [
@@ -75,7 +84,7 @@ def test_other_lines_are_left_alone(spark, lines):
 
 
 @pytest.mark.parametrize(
-    ("tree", "settings"), [(DEFAULT_TREE, {}), (TemplateTree(1, 5, 75, 2), AT_SCALE)]
+    ("tree", "settings"), [(DEFAULT_TREE, {}), (TemplateTree(1, 75, 2), AT_SCALE)]
 )
 def test_random_lines_are_judged_as_by_a_plain_count(spark, tree, settings):
     pick = random.Random(1)
@@ -91,6 +100,12 @@ def test_random_lines_are_judged_as_by_a_plain_count(spark, tree, settings):
         assert cleaned(spark, texts, tree=tree) == expected
 
 
+def test_exact_copies_report_each_dropped_line_once(spark):
+    pages = [f"{prose(9, seed)}\nAll rights reserved." for seed in (0, 0, 1, 2)]
+    result = drop_recurring_lines(documents(spark, pages), report_as="dropped")
+    assert [row["dropped"] for row in result.collect()] == [[1]] * 4
+
+
 def test_odd_rows_and_exact_copies_are_kept(spark):
     footer, many = "All rights reserved.", "\n".join(prose(3, seed) for seed in range(20_000))
     rows = [(at % 4, text, text) for at, text in enumerate(ODD_TEXTS * 3)]
