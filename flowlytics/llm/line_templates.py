@@ -31,11 +31,15 @@ class TemplateTree:
     are variables from the outset, unless they are most of the line, as in a table of figures. Each
     token is a field, however long the line. The template keeps the best supported fields, at least
     ``constant_percent`` of them, and it recurs if ``min_documents`` different texts have it.
+
+    A line of more than ``passage_tokens`` tokens is a passage, which two texts don't share by
+    chance. It also recurs if just two different texts have it word for word.
     """
 
     depth: int = 2
     constant_percent: int = 60
     min_documents: int = 3
+    passage_tokens: int = 50
 
     def route(self, texts: pa.Array) -> pa.Array:
         """For each line of each text, its ``leaf`` and ``wording`` as hashes, and ``n_tokens``."""
@@ -84,7 +88,7 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = DEFAULT_TREE) -> DataF
 
     A row has the text's ``text_hash`` (its ``xxhash64``), the ``line`` number from 0, the
     ``template`` as a hash, the ``n_texts`` that have it, and whether this text ``is_first`` among
-    them by ``doc_id``.
+    them by ``doc_id``. A passage that recurs only word for word is its own template.
     """
     routed = map_bytes("text", tree.route, "array<struct<leaf:long,wording:long,n_tokens:long>>")
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), routed.alias("lines"))
@@ -94,17 +98,19 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = DEFAULT_TREE) -> DataF
         .select("doc_id", "text_hash", "line", "route.*")
         .where(F.col("n_tokens") > 0)
     )
-    lines = materialize(_voted_templates(docs, all_lines, tree))
-
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))["text_hash"]
-    templates = Lookup(
-        lines.groupBy("template")
-        .agg(F.count_distinct("text_hash").alias("n_texts"), first.alias("first_text"))
-        .where(F.col("n_texts") >= tree.min_documents)
+    voted = _recurring(materialize(_voted_templates(docs, all_lines, tree)), tree.min_documents)
+    passages = all_lines.where(F.col("n_tokens") > tree.passage_tokens)
+    verbatim = _recurring(passages.withColumnRenamed("wording", "template"), 2)
+
+    # Where a line recurs in both ways, its template has all the texts of its wording, and decides.
+    widest = F.max(F.struct("n_texts", "is_voted", "template", "is_first")).alias("widest")
+    return (
+        voted.withColumn("is_voted", F.lit(True))
+        .unionByName(verbatim.withColumn("is_voted", F.lit(False)))
+        .groupBy("text_hash", "line")
+        .agg(widest)
+        .select("text_hash", "line", "widest.template", "widest.n_texts", "widest.is_first")
     )
-    is_first = (F.col("text_hash") == F.col("first_text")).alias("is_first")
-    recurring = templates.join_to(lines, ["template"])
-    return recurring.select("text_hash", "line", "template", "n_texts", is_first)
 
 
 def drop_recurring_lines(
@@ -148,6 +154,19 @@ def _placed(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return mix(tokens + ranges(1, counts).view(np.uint64) * STEP)
 
 
+def _recurring(lines: DataFrame, min_texts: int) -> DataFrame:
+    """The ``lines`` whose ``template`` stands in at least ``min_texts`` different texts."""
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))["text_hash"]
+    templates = Lookup(
+        lines.groupBy("template")
+        .agg(F.count_distinct("text_hash").alias("n_texts"), first.alias("first_text"))
+        .where(F.col("n_texts") >= min_texts)
+    )
+    is_first = (F.col("text_hash") == F.col("first_text")).alias("is_first")
+    recurring = templates.join_to(lines, ["template"])
+    return recurring.select("text_hash", "line", "template", "n_texts", is_first)
+
+
 def _voted_templates(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` of each line that has enough well supported fields to recur.
 
@@ -159,9 +178,10 @@ def _voted_templates(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> D
     voters = materialize(leaves.join_to(lines, ["leaf"]).drop("leaf", "n_tokens"))
 
     parsed = map_bytes("text", tree.fields, "array<long>").alias("fields")
-    wordings = materialize(_one_line_per_wording(docs, voters).select("wording", "copies", parsed))
-    needed = F.ceil(F.size("fields") * tree.constant_percent / 100).cast("int").alias("needed")
-    fields = wordings.select("wording", "copies", needed, F.explode("fields").alias("field"))
+    wordings = _one_line_per_wording(docs, voters).select("wording", "copies", parsed)
+    needed = F.ceil(F.size("fields") * tree.constant_percent / 100).cast("int")
+    stored = materialize(wordings.withColumn("needed", needed))
+    fields = stored.select("wording", "copies", "needed", F.explode("fields").alias("field"))
     votes = fields.groupBy("field").agg(F.sum("copies").alias("votes"))
     supported = Lookup(votes.where(F.col("votes") >= tree.min_documents))
 

@@ -68,6 +68,20 @@ def test_a_long_line_is_dropped_with_variable_words_all_over_it(spark, length, g
     assert cleaned(spark, pages) == [prose(9, at) for at in range(3)]
 
 
+def test_two_texts_are_enough_for_an_unchanged_line_of_over_fifty_words(spark):
+    own = [f"{prose(60, 7)} {word}\n{prose(50, 8)}" for word in ("yes", "no")]
+    pages = [f"{text}\n{prose(51, 9)}" for text in own]
+    copies = [f"{prose(70, 6)}\n{prose(70, 6)}"] * 2
+    assert cleaned(spark, pages + copies) == own + copies
+
+
+def test_only_the_first_text_keeps_a_passage_or_any_of_its_variants(spark):
+    passages = [prose(51, 8)] * 2 + [f"{prose(60, 9)} {word}" for word in ("yes", "no", "no")]
+    own = [prose(9, at) for at in range(5)]
+    pages = [f"{text}\n{passage}" for text, passage in zip(own, passages, strict=True)]
+    assert cleaned(spark, pages, keep_first=True) == [pages[0], own[1], pages[2], *own[3:]]
+
+
 @pytest.mark.parametrize(
     "lines",
     [
