@@ -9,6 +9,7 @@ Words are runs of letters, marks and digits, in lower case, so punctuation and l
 nothing. Everything is done with built-in functions.
 """
 
+import logging
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -17,14 +18,22 @@ from pyspark.sql import functions as F
 
 from flowlytics.llm.frames import Lookup, same_columns, spare_name
 
+logger = logging.getLogger(__name__)
+
+
+def _kept(mask: str) -> list[int]:
+    """The positions that a mask hashes."""
+    return [place for place, bit in enumerate(mask) if bit == "1"]
+
 
 @dataclass(frozen=True)
 class SpacedSeeds:
     """What counts as an overlap, and the masks that find it.
 
     A document overlaps an item if they share ``window`` consecutive words, of which at most
-    ``substitutions`` differ. A shorter item must occur whole and unchanged. An item with fewer
-    words than the masks span is too common to prove anything, and is never matched.
+    ``substitutions`` differ. A shorter item must occur whole, with at most one substitution. An
+    item with fewer words than the masks span is too common to prove anything. It is never matched,
+    and a warning gives the number of such items.
     """
 
     masks: tuple[str, ...] = ("11110011", "11010111")
@@ -32,10 +41,11 @@ class SpacedSeeds:
     substitutions: int = 2
 
     def __post_init__(self):
-        if any(len(mask) != self.span or "1" not in mask for mask in self.masks):
+        masks = (*self.masks, *self.short_masks)
+        if any(len(mask) != self.span or "1" not in mask for mask in masks):
             raise ValueError("Masks must be equally long and each keep a word.")
         shifts = range(self.reach + 1)
-        placements = [{shift + place for place in kept} for kept in self.kept for shift in shifts]
+        placements = [{shift + at for at in _kept(mask)} for mask in self.masks for shift in shifts]
         for changed in combinations(range(self.window), self.substitutions):
             if not any(placement.isdisjoint(changed) for placement in placements):
                 raise ValueError(f"The masks miss a window with substitutions at {changed}.")
@@ -51,9 +61,20 @@ class SpacedSeeds:
         return self.window - self.span
 
     @property
-    def kept(self) -> list[list[int]]:
-        """The positions that each mask hashes."""
-        return [[place for place, bit in enumerate(mask) if bit == "1"] for mask in self.masks]
+    def short_substitutions(self) -> int:
+        """How many words may differ in an item that is shorter than the window."""
+        return min(self.substitutions, 1)
+
+    @property
+    def short_masks(self) -> tuple[str, ...]:
+        """The masks for such items. Each skips a quarter of the span, so one avoids any word."""
+        if not self.short_substitutions:
+            return self.masks
+        gap = max(self.span // 4, 1)
+        return tuple(
+            "".join("0" if start <= place < start + gap else "1" for place in range(self.span))
+            for start in range(0, self.span, gap)
+        )
 
 
 DEFAULT_SEEDS = SpacedSeeds()
@@ -105,14 +126,35 @@ def drop_contaminated(
     return same_columns(clean, docs)
 
 
+def unsearched_items(benchmark: DataFrame, seeds: SpacedSeeds = DEFAULT_SEEDS) -> DataFrame:
+    """The distinct ``(item_id, text)`` that are too short to be searched, null texts included."""
+    return benchmark.select("item_id", "text").distinct().where(F.size(_words()) < seeds.span)
+
+
+def _words() -> Column:
+    text = F.lower(F.coalesce("text", F.lit("")))
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
 def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     texts = docs.select(_row_key().alias("row_key"), "doc_id", "text")
+    if skipped := unsearched_items(benchmark, seeds).count():
+        logger.warning("Benchmark items under %d words, not searched: %d", seeds.span, skipped)
+
+    items, length = benchmark.select("item_id", "text").distinct(), F.size(_words())
+    short_items = items.where(length.between(seeds.span, seeds.window - 1))
+    masks = seeds.masks
+    item_seeds = _seeds(items.where(length >= seeds.window), seeds, masks)
+    if not short_items.isEmpty():
+        # Each mask costs a seed per word of the corpus, so these are added only when needed.
+        masks = tuple(dict.fromkeys((*masks, *seeds.short_masks)))
+        item_seeds = item_seeds.unionByName(_seeds(short_items, seeds, seeds.short_masks))
     tests = Lookup(
-        _seeds(benchmark.select("item_id", "text").distinct(), seeds).select(
+        item_seeds.select(
             "seed",
             "item_id",
             F.col("position").alias("item_position"),
@@ -122,9 +164,10 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
     )
     if not tests.fits_broadcast:
         # Bare seeds find the documents with a hit; only theirs are shuffled with the words around.
-        bare = tests.join_to(_seeds(texts, seeds).select("seed", "row_key"), ["seed"], "semi")
-        texts = Lookup(bare.select("row_key").distinct()).join_to(texts, ["row_key"], "semi")
-    hits = tests.join_to(_seeds(texts, seeds), ["seed"])
+        bare = _seeds(texts, seeds, masks).select("seed", "row_key")
+        with_hit = tests.join_to(bare, ["seed"], "semi").select("row_key").distinct()
+        texts = Lookup(with_hit).join_to(texts, ["row_key"], "semi")
+    hits = tests.join_to(_seeds(texts, seeds, masks), ["seed"])
 
     # A window may start or end with a substitution, which is not part of the overlap.
     window_start = F.col("position") - seeds.reach + F.col("shift")
@@ -141,19 +184,18 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
     )
 
 
-def _seeds(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _seeds(texts: DataFrame, seeds: SpacedSeeds, masks: tuple[str, ...]) -> DataFrame:
     """One row per position and mask: the ``seed``, and the word hashes around it as ``context``.
 
     Beyond the ends of the text the context holds nulls. Spark builds it only for rows that use it.
     """
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     margin = F.array_repeat(F.lit(None).cast("long"), seeds.reach)
-    hashes = F.concat(margin, F.transform(words, lambda word: F.xxhash64(word)), margin)
+    hashes = F.concat(margin, F.transform(_words(), lambda word: F.xxhash64(word)), margin)
     last = F.col("word_count") - seeds.span
     first_word = F.col("position") + seeds.reach
     masked = [
-        F.xxhash64(F.lit(number), *(F.get("hashes", first_word + place) for place in kept))
-        for number, kept in enumerate(seeds.kept)
+        F.xxhash64(F.lit(mask), *(F.get("hashes", first_word + place) for place in _kept(mask)))
+        for mask in masks
     ]
     return (
         texts.withColumn("hashes", hashes)
@@ -167,7 +209,8 @@ def _seeds(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
 
 def _matching_shifts(seeds: SpacedSeeds) -> Column:
     """The starts, within a hit's context, of the windows on which document and item agree."""
-    allowed = F.when(F.col("width") == seeds.window, seeds.substitutions).otherwise(0)
+    is_short = F.col("width") < seeds.window
+    allowed = F.when(is_short, seeds.short_substitutions).otherwise(seeds.substitutions)
 
     def agrees(shift: Column) -> Column:
         # A window that runs over the end of either text sums to null, and so is left out.

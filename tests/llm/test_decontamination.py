@@ -11,6 +11,7 @@ from flowlytics.llm.decontamination import (
     benchmark_overlaps,
     drop_contaminated,
     flag_contaminated,
+    unsearched_items,
 )
 from flowlytics.session import temporary_settings
 from tests.llm.support import AT_SCALE, ODD_TEXTS, documents, plan_of, prose, with_clashes, words
@@ -27,7 +28,7 @@ def flags(spark, texts, tests) -> list[bool]:
 
 
 def overlaps_by_brute_force(text: list[str], item: list[str]) -> bool:
-    width, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
+    width, allowed = (13, 2) if len(item) >= 13 else (len(item), 1)
     return len(item) >= 8 and any(
         sum(text[at + n] != item[start + n] for n in range(width)) <= allowed
         for at in range(len(text) - width + 1)
@@ -42,6 +43,20 @@ def test_two_substitutions_anywhere_are_caught_and_three_are_not(spark):
     assert flags(spark, texts, [" ".join(item)]) == [len(at) == 2 for at in changes]
 
 
+def test_a_short_item_is_caught_with_one_substitution_anywhere_and_not_with_two(spark):
+    tests = [words(length, length) for length in range(8, 13)]
+    cases = [(item, at) for item in tests for n in range(3) for at in combinations(item, n)]
+    texts = [" ".join("x" if word in at else word for word in item) for item, at in cases]
+    assert flags(spark, texts, map(" ".join, tests)) == [len(at) < 2 for _, at in cases]
+
+
+def test_items_too_short_to_be_searched_are_counted_and_listed(spark, caplog):
+    tests = [None, "", prose(7, 1), prose(8, 2), prose(13, 3)]
+    assert flags(spark, tests, tests) == [False, False, False, True, True]
+    assert "Benchmark items under 8 words, not searched: 3" in caplog.messages
+    assert rows_of(unsearched_items(items(spark, tests)), "item_id") == [(0,), (1,), (2,)]
+
+
 @pytest.mark.parametrize("settings", [{}, AT_SCALE])
 def test_flags_equal_a_comparison_of_all_windows(spark, settings):
     pick = random.Random(1)
