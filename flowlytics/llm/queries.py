@@ -10,8 +10,11 @@ from flowlytics.llm.decontamination import flag_contaminated
 from flowlytics.llm.jaccard_join import Similarity, similarity_classes
 from flowlytics.llm.language import identify_languages, learn_profiles
 from flowlytics.llm.line_templates import drop_recurring_lines
+from flowlytics.llm.packing import pack_documents
+from flowlytics.llm.periodic_runs import find_runs
 from flowlytics.llm.quality import ByteNetwork, score_quality, train_network
 from flowlytics.llm.sharding import assign_shards, regular_layout, shard_of
+from flowlytics.llm.source_divergence import source_divergences
 from flowlytics.llm.token_files import read_token_files, write_token_files
 from flowlytics.llm.tokens import tokenizer_file
 from flowlytics.llm.top_k import quantize, top_inner_products
@@ -37,6 +40,47 @@ WINDOW best AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
 QUALIFY rank <= 5
 """
 
+# What ``source_audit`` returns, as DuckDB SQL with a row for every source and kept term.
+SOURCE_AUDIT_SQL = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), said AS (
+    SELECT doc, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), counts AS (
+    SELECT lang, source, term, count(doc)::HUGEINT AS n
+    FROM (SELECT DISTINCT lang, source FROM docs)
+    JOIN (SELECT lang, term FROM said GROUP BY ALL HAVING count(DISTINCT doc) >= 10) USING (lang)
+    LEFT JOIN said USING (lang, source, term)
+    GROUP BY ALL
+), own AS (
+    SELECT *, 1 + 1000000000 * (n + 2) // sum(n + 2) OVER (PARTITION BY lang, source) AS p
+    FROM counts
+), usual AS (
+    SELECT lang, term,
+           1 + 1000000000 * (sum(n) + 2) // sum(sum(n) + 2) OVER (PARTITION BY lang) AS q
+    FROM counts GROUP BY lang, term
+), findings AS (
+    SELECT lang, source, 'pair' AS part, item,
+           coalesce(sum((p - q) * (p - q) // (p + q)), 0) AS value
+    FROM (SELECT DISTINCT lang, source FROM docs)
+    JOIN (SELECT DISTINCT lang, source AS item FROM docs) USING (lang)
+    LEFT JOIN own USING (lang, source)
+    LEFT JOIN (SELECT lang, source AS item, term, p AS q FROM own) USING (lang, item, term)
+    WHERE source <> item GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+    FROM own JOIN usual USING (lang, term) WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value, row_number() OVER best::INT AS rank
+FROM findings
+WINDOW best AS (PARTITION BY lang, source, part ORDER BY value DESC, item)
+QUALIFY part = 'pair' OR rank <= 10
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``name.parquet``."""
@@ -146,5 +190,48 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(_texts(spark, data_dir), benchmark).drop("text")
 
 
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack the documents into sequences of up to 2,048 tokens, and list the pieces in them."""
+    tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
+    sequences = pack_documents(on_all_cores(_texts(spark, data_dir)), tokenizer)
+
+    def with_checksum(piece: Column) -> Column:
+        ids = F.substring("ids", 4 * piece["offset"] + 1, 4 * piece["length"])
+        return piece.withField("ids_crc32", F.crc32(ids))
+
+    return sequences.select("sequence_id", F.inline(F.transform("pieces", with_checksum))).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank for each source the others by their divergence from it, and its most typical terms."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("lang", "source", "text")
+    return source_divergences(on_all_cores(docs))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Give each document's longest run, and digests of all its runs and of its collapsed text."""
+    runs = F.col("runs")
+    longest = F.get(runs, F.array_position(runs["length"], F.array_max(runs["length"])) - 1)
+    lines = F.transform(
+        runs, lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"])
+    )
+    return (
+        find_runs(docs.select("doc_id", "text"))
+        .withColumn("longest", longest)
+        .select(
+            "doc_id",
+            F.size(runs).cast("long").alias("n_runs"),
+            "longest.*",
+            F.expr("1000 * longest.length DIV longest.period").alias("exponent_milli"),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

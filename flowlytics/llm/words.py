@@ -1,10 +1,10 @@
-"""The words of many texts as 64-bit hashes. Words are separated by ASCII white space."""
+"""The words of many texts, as they are or as 64-bit hashes. ASCII white space separates them."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from flowlytics.llm.arrays import offsets_of, ranges, sums, unpack, windows
+from flowlytics.llm.arrays import offsets_of, pack, ranges, sums, unpack, windows
 
 # The increment and the two multipliers of the SplitMix64 generator.
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -23,10 +23,18 @@ def ended_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return unpack(pc.binary_join_element_wise(texts.cast(pa.binary()), b"", b"\n"))
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts as binary values, and their offsets by text."""
+    data, text_offsets = ended_lines(texts)
+    edges = _word_edges(data)
+    words_and_gaps = pack(data, np.append(edges, len(data)))
+    words = words_and_gaps.take(np.arange(0, len(edges), 2))
+    return words, np.searchsorted(edges[::2], text_offsets)
+
+
 def hashed_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash and the first byte's index of every word in ``data``."""
-    in_word = (data != 0x20) & (data - np.uint8(0x09) > 4)
-    edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
+    edges = _word_edges(data)
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
 
     # A word is read eight bytes at a time; shifting its last block left drops what follows it.
@@ -66,3 +74,9 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     is_new[offsets] = True
     kept = np.flatnonzero(is_new[:-1])
     return shingles[kept], np.searchsorted(kept, offsets)
+
+
+def _word_edges(data: np.ndarray) -> np.ndarray:
+    """The start and the end of each word, in turn."""
+    in_word = (data != 0x20) & (data - np.uint8(0x09) > 4)
+    return np.flatnonzero(np.diff(in_word, prepend=False, append=False))

@@ -1,5 +1,6 @@
 """Small corpora for the tests. All texts, including the corrupted ones, are made up."""
 
+import hashlib
 import random
 from collections.abc import Iterable
 
@@ -42,6 +43,11 @@ def unpacked(ids: bytes) -> list[int]:
     return np.frombuffer(ids, "<u4").tolist()
 
 
+def sha256(value: str | np.ndarray) -> str:
+    """The digest of a text's UTF-8 bytes, or of an array's."""
+    return hashlib.sha256(value.encode() if isinstance(value, str) else value).hexdigest()
+
+
 def words(count: int, seed: int) -> list[str]:
     """Invented words of letters only, which are nearly all different."""
     pick = random.Random(seed)

@@ -1,6 +1,5 @@
 """The corpus jobs on the sample tables."""
 
-import hashlib
 import zlib
 from collections import defaultdict
 from itertools import accumulate
@@ -14,6 +13,7 @@ from flowlytics.llm import queries
 from flowlytics.llm.jaccard_join import Similarity
 from flowlytics.llm.tokens import load_tokenizer, tokenizer_file
 from tests.llm.all_pairs import brute_force_classes
+from tests.llm.support import sha256
 from tests.support import rows_of
 
 
@@ -22,10 +22,6 @@ def table(data_dir: str, name: str) -> list[dict]:
     return rows.sort_by([(name, "ascending") for name in rows.column_names[:2]]).to_pylist()
 
 
-def sha256(value: str | np.ndarray) -> str:
-    return hashlib.sha256(value.encode() if isinstance(value, str) else value).hexdigest()
-
-
 def is_held_out(doc_id: int) -> bool:
     return zlib.crc32(str(doc_id).encode()) % 4 == 2
 
@@ -102,11 +98,19 @@ def test_boilerplate_goes_and_lines_of_their_own_stay(spark, sample_dir, docs):
     assert np.mean([line in kept for line, texts in holders.items() if len(texts) == 1]) > 0.99
 
 
-def test_nearest_vectors_match_their_sql(spark, sample_dir):
+@pytest.mark.parametrize(
+    ("job", "name", "sql"),
+    [
+        (queries.nearest_vectors, "embeddings", queries.NEAREST_VECTORS_SQL),
+        (queries.source_audit, "documents", queries.SOURCE_AUDIT_SQL),
+    ],
+    ids=["nearest_vectors", "source_audit"],
+)
+def test_a_job_matches_its_sql(spark, sample_dir, job, name, sql):
     with duckdb.connect() as database:
-        database.read_parquet(f"{sample_dir}/embeddings.parquet").create_view("embeddings")
-        expected = database.sql(queries.NEAREST_VECTORS_SQL).to_arrow_table()
-    found = queries.nearest_vectors(spark, sample_dir).toArrow()
+        database.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
+        expected = database.sql(sql).to_arrow_table()
+    found = job(spark, sample_dir).toArrow()
     assert found.column_names == expected.column_names
     assert found.schema.types == expected.schema.types
     assert rows_of(found) == rows_of(expected)
@@ -128,3 +132,20 @@ def test_documents_with_a_benchmark_item_are_flagged(spark, sample_dir, docs):
     flagged = rows_of(queries.contaminated_documents(spark, sample_dir), "doc_id", "contaminated")
     found = {id for id, flag in flagged if flag}
     assert len(flagged) == len(docs) and verbatim <= found and 0 < len(found) < 1.5 * len(verbatim)
+
+
+def test_packed_pieces_cover_every_document_with_little_padding(spark, sample_dir, docs):
+    library = load_tokenizer(tokenizer_file(queries.BYTE_TOKENIZER))
+    ids = {doc["doc_id"]: np.array([*library.encode(doc["text"]).ids, 1], "<u4") for doc in docs}
+    pieces = rows_of(queries.packed_pieces(spark, sample_dir))
+
+    covered, filled = defaultdict(int), defaultdict(int)
+    for doc_id, start, length, checksum, doc_tokens, _, _ in pieces:
+        assert (start, doc_tokens) == (covered[doc_id], len(ids[doc_id]))
+        assert checksum == zlib.crc32(ids[doc_id][start : start + length])
+        covered[doc_id] += length
+    for sequence, offset, length in sorted((*piece[5:], piece[2]) for piece in pieces):
+        assert offset == filled[sequence]
+        filled[sequence] += length
+    assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
+    assert sum(size not in (256, 512, 1024, 2048) for size in filled.values()) <= 1
