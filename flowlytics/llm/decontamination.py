@@ -1,24 +1,32 @@
 """Finding benchmark passages in training documents, even where some words were replaced.
 
 A *spaced seed* is the hash of the words that a fixed mask picks out around a position. Documents
-and benchmark items are joined on their seeds, and the words around each hit are then compared. The
-masks are checked to be lossless: wherever the substitutions fall in a window, some seed avoids them
-all. See Kucherov, Noé and Roytberg, "Multiseed lossless filtration" (2005).
+and benchmark items are joined on their seeds, and the words around each hit, its *context*, are
+then compared. The masks are checked to be lossless: wherever the substitutions fall in a window,
+some seed avoids them all. See Kucherov, Noé and Roytberg, "Multiseed lossless filtration" (2005).
+
+Equal contexts are reduced to one on either side before they meet. So a much copied passage is
+compared once, and a table of zeros costs no more than prose.
 
 Words are runs of letters, marks and digits, in lower case, so punctuation and line breaks hide
-nothing. Everything is done with built-in functions.
+nothing. In scripts without spaces, each character is a word. All is done with built-in functions.
 """
 
-import logging
 from dataclasses import dataclass
-from itertools import combinations
+from functools import reduce
+from itertools import combinations, groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlytics.llm.frames import Lookup, same_columns, spare_name
 
-logger = logging.getLogger(__name__)
+# The blocks of Thai and Lao, Burmese, Khmer, kana, Chinese characters, and half-width kana.
+_UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}\x{FF66}-\x{FF9F}"
+)
+_WORD = rf"[a-z0-9[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]]+|[\p{{L}}\p{{M}}\p{{N}}]"
 
 
 def _kept(mask: str) -> list[int]:
@@ -30,10 +38,10 @@ def _kept(mask: str) -> list[int]:
 class SpacedSeeds:
     """What counts as an overlap, and the masks that find it.
 
-    A document overlaps an item if they share ``window`` consecutive words, of which at most
-    ``substitutions`` differ. A shorter item must occur whole, with at most one substitution. An
-    item with fewer words than the masks span is too common to prove anything. It is never matched,
-    and a warning gives the number of such items.
+    A document overlaps an item if they share ``window`` consecutive words, or all the words of a
+    shorter item. How many may differ goes by their number: ``substitutions`` in a full window, one
+    from the masks' span on, and none below it. By default that is two in 13 words, one in 8 to 12
+    and none in up to 7. Every item that has a word is searched.
     """
 
     masks: tuple[str, ...] = ("11110011", "11010111")
@@ -41,7 +49,7 @@ class SpacedSeeds:
     substitutions: int = 2
 
     def __post_init__(self):
-        masks = (*self.masks, *self.short_masks)
+        masks = (*self.masks, *self.masks_for(self.span))
         if any(len(mask) != self.span or "1" not in mask for mask in masks):
             raise ValueError("Masks must be equally long and each keep a word.")
         shifts = range(self.reach + 1)
@@ -60,15 +68,17 @@ class SpacedSeeds:
         """How far a window that holds a seed can extend on either side of it."""
         return self.window - self.span
 
-    @property
-    def short_substitutions(self) -> int:
-        """How many words may differ in an item that is shorter than the window."""
-        return min(self.substitutions, 1)
-
-    @property
-    def short_masks(self) -> tuple[str, ...]:
-        """The masks for such items. Each skips a quarter of the span, so one avoids any word."""
-        if not self.short_substitutions:
+    def substitutions_in(self, width: int) -> int:
+        """How many of so many compared words may differ."""
+        if width >= self.window:
+            return self.substitutions
+        return min(self.substitutions, 1) if width >= self.span else 0
+
+    def masks_for(self, width: int) -> tuple[str, ...]:
+        """The masks for so many words. For one substitution, each skips a quarter of the span."""
+        if width < self.span:
+            return ("1" * width,)
+        if width >= self.window or not self.substitutions:
             return self.masks
         gap = max(self.span // 4, 1)
         return tuple(
@@ -83,12 +93,13 @@ DEFAULT_SEEDS = SpacedSeeds()
 def benchmark_overlaps(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = DEFAULT_SEEDS
 ) -> DataFrame:
-    """One row per place where a document ``(doc_id, text)`` overlaps an item ``(item_id, text)``.
+    """One row per stretch of a document ``(doc_id, text)`` that overlaps an ``(item_id, text)``.
 
-    The document's words from ``start`` up to ``end``, counted from 0, line up with the item's words
-    from ``item_start``. Repeated rows are reported once.
+    A window counts from its first to its last equal word, and those of one item that touch are one
+    overlap: the document's words from ``start`` up to ``end``, counted from 0. ``item_start`` is
+    the first word of the item that ``start`` lines up with. Repeated rows are reported once.
     """
-    return _overlaps(docs, benchmark, seeds).drop("row_key")
+    return _Search(docs, benchmark, seeds).overlaps().drop("row_key")
 
 
 def flag_contaminated(
@@ -103,7 +114,8 @@ def flag_contaminated(
     key, found = spare_name(docs, "row_key"), spare_name(docs, "longest")
     shortfall = (F.col("start") - F.col("end")).alias("shortfall")
     longest = (
-        _overlaps(docs, benchmark, seeds)
+        _Search(docs, benchmark, seeds)
+        .overlaps()
         .groupBy(F.col("row_key").alias(key))
         .agg(F.min(F.struct(shortfall, "item_id")).alias(found))
     )
@@ -121,67 +133,85 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that ``flag_contaminated`` finds clean, with their columns unchanged."""
     key = spare_name(docs, "row_key")
-    leaks = _overlaps(docs, benchmark, seeds).select(F.col("row_key").alias(key)).distinct()
+    leaks = _Search(docs, benchmark, seeds).leaking_rows().toDF(key)
     clean = Lookup(leaks).join_to(docs.withColumn(key, _row_key()), [key], "anti")
     return same_columns(clean, docs)
 
 
-def unsearched_items(benchmark: DataFrame, seeds: SpacedSeeds = DEFAULT_SEEDS) -> DataFrame:
-    """The distinct ``(item_id, text)`` that are too short to be searched, null texts included."""
-    return benchmark.select("item_id", "text").distinct().where(F.size(_words()) < seeds.span)
+class _Search:
+    """The items' seeds, the documents' hits, and the pairs of their contexts that agree."""
+
+    def __init__(self, docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds):
+        self.items, masks = _item_seeds(benchmark, seeds)
+        wanted = Lookup(self.items.select("seed").distinct())
+        texts = docs.select(_row_key().alias("row_key"), "doc_id", "text")
+        if not wanted.fits_broadcast:
+            # Bare seeds find the documents with a hit; only theirs are shuffled with their context.
+            bare = _seeds(texts, seeds, masks).select("seed", "row_key")
+            with_hit = wanted.join_to(bare, ["seed"], "semi").select("row_key").distinct()
+            texts = Lookup(with_hit).join_to(texts, ["row_key"], "semi")
+        hits = wanted.join_to(_seeds(texts, seeds, masks), ["seed"], "semi")
+        self.hits = _with_key(Lookup(hits).rows, seeds)
+
+        ours = self.hits.select("seed", "key", "context").distinct()
+        theirs = self.items.selectExpr("seed", "item_key", "context AS item_context", "width")
+        self.matches = Lookup(_verified(Lookup(theirs.distinct()).join_to(ours, ["seed"]), seeds))
+
+    def leaking_rows(self) -> DataFrame:
+        """The distinct ``row_key`` of the documents with any overlap."""
+        return self.matches.join_to(self.hits, ["key"], "semi").select("row_key").distinct()
+
+    def overlaps(self) -> DataFrame:
+        """``(row_key, doc_id, item_id, start, end, item_start)``."""
+        owners = self.items.groupBy("item_key", "item_id").agg(F.min("position").alias("at"))
+        matched = (
+            self.matches.join_to(owners, ["item_key"])
+            .groupBy("key", "item_id", "start")
+            .agg(F.max("end").alias("end"), F.min(F.col("at") + F.col("start")).alias("item_start"))
+        )
+        pair = ["row_key", "doc_id", "item_id"]
+        widest = F.max("end").alias("end")
+        # A pair has at most a row for each word of its one document.
+        in_order = Window.partitionBy(*pair).orderBy("start")
+        reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        return (
+            Lookup(matched)
+            .join_to(self.hits, ["key"])
+            .withColumns({edge: F.col("position") + F.col(edge) for edge in ("start", "end")})
+            .groupBy(*pair, "start")
+            .agg(widest, F.min("item_start").alias("item_start"))
+            .withColumn("follows_gap", F.col("start") > reached)
+            .withColumn("stretch", F.count_if("follows_gap").over(in_order))
+            .groupBy(*pair, "stretch")
+            .agg(F.min("start").alias("start"), widest, F.min_by("item_start", "start"))
+            .drop("stretch")
+            .toDF(*pair, "start", "end", "item_start")
+        )
 
 
 def _words() -> Column:
-    text = F.lower(F.coalesce("text", F.lit("")))
-    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0)
 
 
 def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    texts = docs.select(_row_key().alias("row_key"), "doc_id", "text")
-    if skipped := unsearched_items(benchmark, seeds).count():
-        logger.warning("Benchmark items under %d words, not searched: %d", seeds.span, skipped)
-
-    items, length = benchmark.select("item_id", "text").distinct(), F.size(_words())
-    short_items = items.where(length.between(seeds.span, seeds.window - 1))
-    masks = seeds.masks
-    item_seeds = _seeds(items.where(length >= seeds.window), seeds, masks)
-    if not short_items.isEmpty():
-        # Each mask costs a seed per word of the corpus, so these are added only when needed.
-        masks = tuple(dict.fromkeys((*masks, *seeds.short_masks)))
-        item_seeds = item_seeds.unionByName(_seeds(short_items, seeds, seeds.short_masks))
-    tests = Lookup(
-        item_seeds.select(
-            "seed",
-            "item_id",
-            F.col("position").alias("item_position"),
-            F.col("context").alias("item_context"),
-            F.least("word_count", F.lit(seeds.window)).alias("width"),
-        )
-    )
-    if not tests.fits_broadcast:
-        # Bare seeds find the documents with a hit; only theirs are shuffled with the words around.
-        bare = _seeds(texts, seeds, masks).select("seed", "row_key")
-        with_hit = tests.join_to(bare, ["seed"], "semi").select("row_key").distinct()
-        texts = Lookup(with_hit).join_to(texts, ["row_key"], "semi")
-    hits = tests.join_to(_seeds(texts, seeds, masks), ["seed"])
-
-    # A window may start or end with a substitution, which is not part of the overlap.
-    window_start = F.col("position") - seeds.reach + F.col("shift")
-    start = window_start + F.array_position("differences", 0) - 1
-    end = window_start + F.col("width") + 1 - F.array_position(F.reverse("differences"), 0)
-    return (
-        hits.withColumn("shift", F.explode(_matching_shifts(seeds)))
-        .withColumn("differences", _differences(F.col("shift")))
-        .withColumn("lag", F.col("position") - F.col("item_position"))
-        .groupBy("row_key", "doc_id", "item_id", "lag")
-        .agg(F.min(start).alias("start"), F.max(end).alias("end"))
-        .withColumn("item_start", F.col("start") - F.col("lag"))
-        .drop("lag")
-    )
+def _item_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> tuple[DataFrame, tuple[str, ...]]:
+    """The seeds of the items, with the ``width`` to compare, and the masks that they need.
+
+    Each mask costs a seed per word of the corpus, so only those for widths that occur are used.
+    """
+    width = F.least(F.size(_words()), F.lit(seeds.window)).alias("width")
+    items = benchmark.select("item_id", "text", width).where("width > 0")
+    widths = sorted(row["width"] for row in items.select("width").distinct().collect())
+    by_masks = {
+        masks: _seeds(items.where(F.col("width").isin(*alike)), seeds, masks)
+        for masks, alike in groupby(widths or [seeds.window], seeds.masks_for)
+    }
+    stored = Lookup(reduce(lambda upper, lower: upper.union(lower), by_masks.values())).rows
+    all_masks = tuple(dict.fromkeys(mask for masks in by_masks for mask in masks))
+    return _with_key(stored, seeds).withColumnRenamed("key", "item_key"), all_masks
 
 
 def _seeds(texts: DataFrame, seeds: SpacedSeeds, masks: tuple[str, ...]) -> DataFrame:
@@ -191,7 +221,7 @@ def _seeds(texts: DataFrame, seeds: SpacedSeeds, masks: tuple[str, ...]) -> Data
     """
     margin = F.array_repeat(F.lit(None).cast("long"), seeds.reach)
     hashes = F.concat(margin, F.transform(_words(), lambda word: F.xxhash64(word)), margin)
-    last = F.col("word_count") - seeds.span
+    last = F.size("hashes") - 2 * seeds.reach - min(map(len, masks))
     first_word = F.col("position") + seeds.reach
     masked = [
         F.xxhash64(F.lit(mask), *(F.get("hashes", first_word + place) for place in _kept(mask)))
@@ -199,7 +229,6 @@ def _seeds(texts: DataFrame, seeds: SpacedSeeds, masks: tuple[str, ...]) -> Data
     ]
     return (
         texts.withColumn("hashes", hashes)
-        .withColumn("word_count", F.size("hashes") - 2 * seeds.reach)
         .withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
         .withColumn("seed", F.explode(F.array(*masked)))
         .withColumn("context", F.slice("hashes", F.col("position") + 1, seeds.window + seeds.reach))
@@ -207,19 +236,28 @@ def _seeds(texts: DataFrame, seeds: SpacedSeeds, masks: tuple[str, ...]) -> Data
     )
 
 
-def _matching_shifts(seeds: SpacedSeeds) -> Column:
-    """The starts, within a hit's context, of the windows on which document and item agree."""
-    is_short = F.col("width") < seeds.window
-    allowed = F.when(is_short, seeds.short_substitutions).otherwise(seeds.substitutions)
-
-    def agrees(shift: Column) -> Column:
-        # A window that runs over the end of either text sums to null, and so is left out.
-        return F.aggregate(_differences(shift), F.lit(0), lambda total, one: total + one) <= allowed
+def _with_key(seeded: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Add a ``key`` for the seed and its context. A hash skips nulls, so the margin is counted."""
+    words_before = F.least("position", F.lit(seeds.reach))
+    return seeded.withColumn("key", F.xxhash64("seed", words_before, "context"))
 
-    return F.filter(F.sequence(F.lit(0), F.lit(seeds.reach)), agrees)
 
+def _verified(pairs: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The ``(key, item_key)`` that agree on some window, and from where to where around the seed.
 
-def _differences(shift: Column) -> Column:
-    """For each word of a window, 1 where document and item differ and 0 where they agree."""
-    sides = (F.slice(side, shift + 1, F.col("width")) for side in ("context", "item_context"))
-    return F.zip_with(*sides, lambda ours, theirs: (ours != theirs).cast("int"))
+    All their windows hold the seed, so they touch. One that runs over the end of either text has a
+    null among its words, and is left out.
+    """
+    sides = (F.slice(side, F.col("shift") + 1, "width") for side in ("context", "item_context"))
+    allowed = F.get(F.lit([seeds.substitutions_in(n) for n in range(seeds.window + 1)]), "width")
+    differing = F.aggregate("agrees", F.lit(0), lambda total, same: total + (~same).cast("int"))
+    window_start = F.col("shift") - seeds.reach
+    start = window_start + F.array_position("agrees", True) - 1
+    end = window_start + F.col("width") + 1 - F.array_position(F.reverse("agrees"), True)
+    return (
+        pairs.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(seeds.reach))))
+        .withColumn("agrees", F.zip_with(*sides, lambda ours, theirs: ours == theirs))
+        .where(differing <= allowed)
+        .groupBy("key", "item_key")
+        .agg(F.min(start).alias("start"), F.max(end).alias("end"))
+    )

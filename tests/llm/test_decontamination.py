@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, groupby, product
 
 import pytest
 
@@ -11,7 +11,6 @@ from flowlytics.llm.decontamination import (
     benchmark_overlaps,
     drop_contaminated,
     flag_contaminated,
-    unsearched_items,
 )
 from flowlytics.session import temporary_settings
 from tests.llm.support import AT_SCALE, ODD_TEXTS, documents, plan_of, prose, with_clashes, words
@@ -27,13 +26,19 @@ def flags(spark, texts, tests) -> list[bool]:
     return [flag for _, flag in rows_of(flagged, "doc_id", "contaminated")]
 
 
-def overlaps_by_brute_force(text: list[str], item: list[str]) -> bool:
-    width, allowed = (13, 2) if len(item) >= 13 else (len(item), 1)
-    return len(item) >= 8 and any(
-        sum(text[at + n] != item[start + n] for n in range(width)) <= allowed
-        for at in range(len(text) - width + 1)
-        for start in range(len(item) - width + 1)
-    )
+def longest_by_brute_force(text: list[str], item: list[str]) -> int:
+    width, covered = min(len(item), 13), set()
+    for at, start in product(range(len(text) - width + 1), range(len(item) - width + 1)):
+        equal = [at + n for n in range(width) if text[at + n] == item[start + n]]
+        if width - len(equal) <= (width >= 8) + (width >= 13):
+            covered.update(range(equal[0], equal[-1] + 1))
+    stretches = groupby(range(len(text)), covered.__contains__)
+    return max((len(list(places)) for is_in, places in stretches if is_in), default=0)
+
+
+def longest(spark, texts, tests) -> list[tuple]:
+    flagged = flag_contaminated(documents(spark, texts), items(spark, tests))
+    return [row[1:] for row in rows_of(flagged, "doc_id", "overlap_words", "item_id")]
 
 
 def test_two_substitutions_anywhere_are_caught_and_three_are_not(spark):
@@ -50,23 +55,41 @@ def test_a_short_item_is_caught_with_one_substitution_anywhere_and_not_with_two(
     assert flags(spark, texts, map(" ".join, tests)) == [len(at) < 2 for _, at in cases]
 
 
-def test_items_too_short_to_be_searched_are_counted_and_listed(spark, caplog):
-    tests = [None, "", prose(7, 1), prose(8, 2), prose(13, 3)]
-    assert flags(spark, tests, tests) == [False, False, False, True, True]
-    assert "Benchmark items under 8 words, not searched: 3" in caplog.messages
-    assert rows_of(unsearched_items(items(spark, tests)), "item_id") == [(0,), (1,), (2,)]
+def test_the_shortest_items_are_caught_whole_and_unchanged(spark):
+    tests = [None, "?", "What is the capital of Burkina Faso", "Ouagadougou"]
+    texts = [f"{prose(9, 1)} {tests[2]}?", "ouagadougou", tests[2].replace("is", "was"), "?", None]
+    assert longest(spark, texts, tests) == [(7, 2), (1, 3), *[(0, None)] * 3]
+
+
+def test_each_character_of_a_script_without_spaces_is_a_word(spark):
+    question = "一列火车每小时行驶八十公里，三个小时以后它一共行驶了多少公里？"
+    texts = [f"例题quiz{question}答案", question.replace("八", "九"), question[::-1]]
+    assert longest(spark, texts, [question]) == [(29, 0), (29, 0), (0, None)]
 
 
 @pytest.mark.parametrize("settings", [{}, AT_SCALE])
-def test_flags_equal_a_comparison_of_all_windows(spark, settings):
+def test_overlaps_equal_a_comparison_of_all_windows(spark, settings):
     pick = random.Random(1)
-    tests = [pick.choices("ab", k=length) for length in (3, 7, 8, 12, 13, 16)]
-    texts = [pick.choices("ab", k=pick.randint(0, 30)) for _ in range(400)]
-    expected = [any(overlaps_by_brute_force(text, item) for item in tests) for text in texts]
+    tests = [pick.choices("ab", k=length) for length in (6, 7, 8, 12, 13, 16)]
+    texts = [pick.choices("ab", k=pick.randint(0, 40)) for _ in range(400)]
+    lengths = [[longest_by_brute_force(text, item) for item in tests] for text in texts]
+    expected = [(max(own), own.index(max(own)) if any(own) else None) for own in lengths]
 
-    assert 40 < sum(expected) < 360
+    assert {item for _, item in expected} == {None, *range(6)}
     with temporary_settings(spark, settings):
-        assert flags(spark, map(" ".join, texts), map(" ".join, tests)) == expected
+        assert longest(spark, map(" ".join, texts), map(" ".join, tests)) == expected
+
+
+def test_unrelated_words_between_two_overlaps_are_not_counted(spark):
+    item = words(60, 1)
+    text = " ".join([*item[:13], *words(34, 2), *item[47:]])
+    found = benchmark_overlaps(documents(spark, [text]), items(spark, [" ".join(item)]))
+    assert rows_of(found) == [(0, 0, 0, 13, 0), (0, 0, 47, 60, 47)]
+
+
+def test_a_long_table_of_zeros_is_one_overlap(spark):
+    found = benchmark_overlaps(documents(spark, ["0 " * 50_000]), items(spark, ["0 " * 2000]))
+    assert rows_of(found) == [(0, 0, 0, 50_000, 0)]
 
 
 def test_an_overlap_is_located_despite_case_and_punctuation(spark):
