@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +13,7 @@ from flowlytics.operators.membership import group_names
 from flowlytics.operators.skew import join_salted
 from flowlytics.plans.entity_exports import flat_messages
 from flowlytics.programme import LONGEST_COLUMN_NAME
-from flowlytics.session import run_together
-from flowlytics.sinks.files import part_name, replace_csv_parts
+from flowlytics.sinks.files import part_name, part_names, replace_csv_parts
 from flowlytics.sources.tables import read_table
 from flowlytics.storage import list_folder, materialize, output_folder
 
@@ -61,16 +59,12 @@ def export_by_group(
     wide = select_wide(members, cells | {_FOLDER: part})
     by_group = joined.dropna(subset="id").select(*exported.columns, part)
 
-    # One row per group is fetched, to tell which folders are left with only a header.
-    counts = dict(joined.groupBy(part).agg(F.count("id")).collect())
-    without_members = _folders_to_replace(spark, folder, groups) - counts.keys()
-    without_messages = without_members | {name for name, count in counts.items() if not count}
-    replace = partial(replace_csv_parts, column=_FOLDER)
-    run_together(
-        spark,
-        partial(replace, wide, f"{folder}/group_contacts", empty_parts=without_members),
-        partial(replace, by_group, f"{folder}/group_messages", empty_parts=without_messages),
-    )
+    # A group that has no members or no messages left keeps a folder with only a header.
+    members_path = f"{folder}/group_contacts"
+    named = part_names(spark, groups) if groups else None
+    replace_csv_parts(wide, members_path, _FOLDER, named or _folders(spark, members_path))
+    with_members = named or _folders(spark, members_path)
+    replace_csv_parts(by_group, f"{folder}/group_messages", _FOLDER, with_members)
     return joined.select(*phones.columns, *exported.drop("contact_uuid", "contact_name").columns)
 
 
@@ -91,9 +85,6 @@ def _passes(messages: DataFrame, where: Mapping[str, object] | None) -> Column:
     return passes
 
 
-def _folders_to_replace(spark: SparkSession, folder: str, groups: Sequence[str]) -> set[str]:
-    """Those of the named groups, or else all that an earlier export has left."""
-    if groups:
-        return set(spark.range(1).select(F.transform(text_list(groups), part_name)).first()[0])
-    names = list_folder(spark, f"{folder}/group_contacts")
-    return {name.removeprefix(f"{_FOLDER}=") for name in names if name.startswith(f"{_FOLDER}=")}
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    names = list_folder(spark, path)
+    return [name.removeprefix(f"{_FOLDER}=") for name in names if name.startswith(f"{_FOLDER}=")]

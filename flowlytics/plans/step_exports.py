@@ -20,7 +20,7 @@ from flowlytics.operators.steps import (
 )
 from flowlytics.operators.versions import latest_runs, latest_runs_of_flow
 from flowlytics.programme import INCENTIVE_FLOW, LANGUAGE
-from flowlytics.sinks.files import replace_csv, safe_name, write_csv
+from flowlytics.sinks.files import replace_csv, safe_name
 from flowlytics.sources.tables import read_table
 from flowlytics.storage import output_folder
 
@@ -127,7 +127,7 @@ def sort_by_time(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     steps = expand_steps(*_runs_and_definitions(spark, data_dir))
     numbered = number_rows(steps, [], ["time", "id", "node"], "place")
-    write_csv(numbered.drop("place"), f"{output_folder(spark, out_dir)}/steps_by_time.csv")
+    replace_csv(numbered.drop("place"), f"{output_folder(spark, out_dir)}/steps_by_time.csv")
 
     is_untimed = F.col("time").isNull()
     untimed, timed = numbered.agg(F.count_if(is_untimed), F.count("time")).first()

@@ -1,15 +1,20 @@
-"""Datasets as folders of CSV or Parquet files. Each writer returns what it wrote, read lazily."""
+"""Datasets as folders of CSV or Parquet files. Each writer returns what it wrote, read lazily.
+
+A replacement is staged beside the dataset and takes its place only when it is complete. So a job
+that fails or is stopped leaves the old dataset readable.
+"""
 
 from collections.abc import Iterable, Sequence
-from functools import partial
 from itertools import accumulate
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from flowlytics.session import run_together, temporary_settings
+from flowlytics.functions.arrays import text_list
+from flowlytics.session import temporary_settings
+from flowlytics.storage import copy_folder, list_folder, staging_folder, switch_over
 
 # Without the second option, Spark's parser takes a NUL next to a quote for an escape and drops it.
 DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -31,14 +36,12 @@ _NEVER_A_CELL = "\uffff null \uffff"
 
 
 def write_csv(
-    rows: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()
+    rows: DataFrame, path: str, mode: str = "error", partition_by: Sequence[str] = ()
 ) -> None:
-    """Write ``rows`` as CSV. With ``partition_by``, only their own partitions are replaced."""
+    """Write ``rows`` as CSV to a new folder, or with the ``mode`` 'append' to any."""
     writer = rows.write.mode(mode).options(**_CSV_DIALECT, timestampFormat=_CSV_TIME_FORMAT)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     with temporary_settings(rows.sparkSession, _case_settings(rows.columns)):
-        writer.csv(path)
+        writer.partitionBy(*partition_by).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -46,7 +49,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
     Without a ``schema``, the columns are those of the header, as text.
     """
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, nullValue=_NEVER_A_CELL)
+    reader = _csv_reader(spark)
     if schema is None:
         return reader.csv(path, maxColumns=_header_text(spark, path).count(",") + 2)
     names = schema.names
@@ -55,28 +58,42 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return reader.csv(path, schema, maxColumns=len(names) + 1).toDF(*names)
 
 
+def read_csv_parts(
+    spark: SparkSession, path: str, schema: StructType, values: Iterable[str]
+) -> DataFrame:
+    """Only the folders for these ``values`` of the last column. No others are even listed."""
+    folders = [f"{path}/{schema.names[-1]}={value}" for value in values]
+    return _csv_reader(spark).option("basePath", path).csv(folders, schema, maxColumns=len(schema))
+
+
 def replace_csv(rows: DataFrame, path: str) -> DataFrame:
     """Replace the CSV dataset at ``path``. Without rows it still gets its header."""
-    write_csv(rows, path)
+    with staging_folder(rows.sparkSession, path) as staged:
+        write_csv(rows, staged)
+        switch_over(rows.sparkSession, staged, path)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
-def replace_csv_parts(rows: DataFrame, path: str, column: str, empty_parts: Iterable[str]) -> None:
+def replace_csv_parts(rows: DataFrame, path: str, column: str, values: Iterable[str]) -> None:
     """Replace the folders ``column=value`` of these rows, and leave the other folders as they are.
 
-    The folders of the values in ``empty_parts`` are replaced too, by a header alone.
+    The folders of the given ``values`` are replaced even if they get no rows, by a header alone.
     """
-    header = rows.drop(column).limit(0)
-    write_csv(rows.hint("rebalance", column), path, partition_by=[column])
-    run_together(
-        rows.sparkSession,
-        *(partial(write_csv, header, f"{path}/{column}={value}") for value in empty_parts),
-    )
+    spark = rows.sparkSession
+    with staging_folder(spark, path) as staged:
+        write_csv(rows.hint("rebalance", column), staged, partition_by=[column])
+        filled = {name for name in list_folder(spark, staged) if name.startswith(f"{column}=")}
+        if empty := {f"{column}={value}" for value in values} - filled:
+            write_csv(rows.drop(column).limit(0), f"{staged}/header")
+            copy_folder(spark, f"{staged}/header", (f"{staged}/{name}" for name in empty))
+        switch_over(spark, staged, path, sorted(filled | empty))
 
 
 def replace_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path``."""
-    rows.write.mode("overwrite").parquet(path)
+    with staging_folder(rows.sparkSession, path) as staged:
+        rows.write.parquet(staged)
+        switch_over(rows.sparkSession, staged, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -95,6 +112,15 @@ def part_name(text: Column | str) -> Column:
     return F.when(F.length(encoded).between(1, 150), encoded).otherwise(shortened)
 
 
+def part_names(spark: SparkSession, texts: Iterable[str]) -> list[str]:
+    """The ``part_name`` of each text."""
+    return spark.range(1).select(F.transform(text_list(texts), part_name)).first()[0]
+
+
+def _csv_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**_CSV_DIALECT, multiLine=True, nullValue=_NEVER_A_CELL)
+
+
 def _header_text(spark: SparkSession, path: str) -> str:
     """An export's text up to its first line feed outside quotes, without parsing it."""
     lines, wanted = spark.read.text(path, lineSep="\n"), 1

@@ -1,21 +1,31 @@
-"""Hand-made CSV files and worksheets. Every cell is text, so ids and phones keep their form."""
+"""Hand-made CSV files and worksheets. Every cell is text, so ids and phones keep their form.
 
+Such files get pasted together from several systems, so each row may end in LF or in CR LF whatever
+the other rows do. Line breaks inside quoted cells stay as they are.
+"""
+
+import re
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from flowlytics.functions.text import clean_cell, empty_if_null, exact_column
 from flowlytics.operators.ordering import number_rows
+from flowlytics.session import run_together
 from flowlytics.sinks.files import DOUBLED_QUOTES
 from flowlytics.sources.tables import read_table
 from flowlytics.storage import first_bytes
 
 LATIN_1 = "ISO-8859-1"
 
-_SNIFFED_BYTES = 2**16
+# The path of a worksheet saved as CSV, or its rows with a ``row_id`` for their order.
+Worksheet = str | DataFrame
+
+_HEADER_BYTES = 2**16
+_FIRST_LINE_ENDS_IN_CR = re.compile(rb'\r|(?:[^"\r\n]|"[^"]*")*+\r[^\n]')
 
 
 def clean_cells(
@@ -74,9 +84,11 @@ def read_worksheets(
 
 
 def read_roster(
-    spark: SparkSession, data_dir: str, sheet: str, worksheet: str | None = None
+    spark: SparkSession, data_dir: str, sheet: str, worksheet: Worksheet | None = None
 ) -> DataFrame:
-    """The rows of a ``worksheet`` file, or else of the named ``sheet`` of the landed rosters."""
+    """The rows of a ``worksheet``, or else of the named ``sheet`` of the landed rosters."""
+    if isinstance(worksheet, DataFrame):
+        return worksheet
     if worksheet:
         return read_worksheets(spark, [worksheet])
     return read_table(spark, data_dir, "roster_rows").where(F.col("sheet") == sheet)
@@ -87,25 +99,55 @@ def _read_cells(
 ) -> DataFrame:
     """Cells may hold line breaks, so a file can't be split: deliver large inputs as many files.
 
-    Left to itself, Spark finds a file's line end but then also rewrites it inside cells. So the
-    files are read in groups, each with its line end given. ``_origin`` orders the rows.
+    ``_origin`` orders the rows. Files in the old Macintosh format, whose rows all end in a bare CR,
+    are told by their header and read apart.
     """
-    by_line_end: dict[str | None, list[str]] = {}
-    for file in sorted(spark.read.text(path).inputFiles()):
-        by_line_end.setdefault(_line_end(spark, file), []).append(unquote(file))
     options = {"header": True, "multiLine": True, "ignoreLeadingWhiteSpace": skip_initial_space}
+
+    def reader(**more: str) -> DataFrameReader:
+        return spark.read.options(encoding=encoding, **options, **DOUBLED_QUOTES, **more)
+
+    def has_bare_returns(file: str) -> bool:
+        return bool(_FIRST_LINE_ENDS_IN_CR.match(first_bytes(spark, file, _HEADER_BYTES)))
+
+    files = sorted(spark.read.text(path).inputFiles())
+    is_bare = run_together(spark, *(partial(has_bare_returns, file) for file in files))
+    bare = [unquote(file) for file, found in zip(files, is_bare, strict=True) if found]
+    usual = sorted({*map(unquote, files)} - {*bare})
+    sheets = [_with_origin(reader().csv(bare))] if bare else []
+    if usual or not bare:
+        sheets.append(_without_returns(_with_origin(reader(lineSep="\n").csv(usual or path))))
+    return _stacked(sheets)
+
+
+def _with_origin(cells: DataFrame) -> DataFrame:
     origin = F.struct("_metadata.file_path", F.monotonically_increasing_id())
-    groups = (
-        spark.read.csv(files, encoding=encoding, lineSep=line_end, **options, **DOUBLED_QUOTES)
-        for line_end, files in (by_line_end or {None: [path]}).items()
-    )
-    return _stacked([cells.withColumn("_origin", origin) for cells in groups])
+    return cells.withColumn("_origin", origin)
+
 
+def _without_returns(rows: DataFrame) -> DataFrame:
+    """Take the CR off each row that was cut at its LF, and drop the lines that hold nothing else.
 
-def _line_end(spark: SparkSession, file: str) -> str | None:
-    """CR LF if the header ends in that, and so do the other lines at the start of the file."""
-    outside_quotes = b"".join(first_bytes(spark, file, _SNIFFED_BYTES).split(b'"')[::2])
-    return "\r\n" if outside_quotes.count(b"\r\n") == outside_quotes.count(b"\n") > 0 else None
+    It ends the last cell that the row has, which in a short row is not the last column. Quotes
+    can't be seen here any more, so a bare CR at the very end of a row always counts as line end.
+    """
+    *names, last_name = rows.drop("_origin").columns
+    names.append(last_name.removesuffix("\r"))
+    if not names[-1] or names[-1].lower() in map(str.lower, names[:-1]):
+        names[-1] = f"{names[-1] or '_c'}{len(names) - 1}"
+    cells = [exact_column(name) for name in rows.drop("_origin").columns]
+    last_at = F.greatest(F.lit(0), *(F.when(one.isNotNull(), at) for at, one in enumerate(cells)))
+
+    def ended(at: int) -> Column:
+        cell = cells[at]
+        has_return = (F.col("_last_at") == at) & cell.endswith("\r")
+        return F.when(has_return, F.left(cell, F.length(cell) - 1)).otherwise(cell).alias(names[at])
+
+    return (
+        rows.withColumn("_last_at", last_at)
+        .where((F.col("_last_at") > 0) | ~cells[0].eqNullSafe("\r"))
+        .select(*map(ended, range(len(cells))), "_origin")
+    )
 
 
 def _stacked(sheets: Sequence[DataFrame]) -> DataFrame:

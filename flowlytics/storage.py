@@ -1,14 +1,21 @@
-"""Where jobs keep what must outlive an executor, and how they look at any Hadoop file system."""
+"""Where jobs keep what must outlive an executor, and how they use any Hadoop file system.
+
+A dataset is replaced by writing the new one beside it and then switching over with renames. The
+old one is not deleted but kept in the folder ``_retired``, so the step can be undone.
+"""
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlytics.session import is_local
 
+RETIRED = "_retired"
+
 _ABSURD_BYTES = 1e100
 
 
@@ -69,6 +76,53 @@ def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new hidden folder beside ``path``. What the block leaves of it is removed."""
+    file_system, location = _locate(spark, path)
+    staged = f"{file_system.makeQualified(location).getParent()}/_staged-{uuid.uuid4().hex}"
+    try:
+        yield staged
+    finally:
+        file_system.delete(_locate(spark, staged)[1], True)
+
+
+def switch_over(spark: SparkSession, staged: str, path: str, parts: Iterable[str] = ("",)) -> None:
+    """Put a ``staged`` dataset, or the named folders of it, in the place of those at ``path``.
+
+    Each is whole before and after, and absent only between two renames. If the second fails, the
+    first is undone.
+    """
+    file_system, live_root = _locate(spark, path)
+    new_root, old_root = _locate(spark, staged)[1], _retirement_home(file_system, live_root)
+    for part in parts:
+        new, live, old = (root.suffix(f"/{part}") for root in (new_root, live_root, old_root))
+        if was_there := file_system.exists(live):
+            _move(file_system, live, old)
+        try:
+            _move(file_system, new, live)
+        except BaseException:
+            if was_there:
+                _move(file_system, old, live)
+            raise
+
+
+def retire(spark: SparkSession, path: str, parts: Iterable[str]) -> None:
+    """Take the named folders out of the dataset at ``path``, and keep them in ``_retired``."""
+    file_system, live_root = _locate(spark, path)
+    old_root = _retirement_home(file_system, live_root)
+    for part in parts:
+        _move(file_system, live_root.suffix(f"/{part}"), old_root.suffix(f"/{part}"))
+
+
+def copy_folder(spark: SparkSession, path: str, copies: Iterable[str]) -> None:
+    """Copy a folder of a few bytes to each of the new paths, without a Spark job."""
+    file_system, location = _locate(spark, path)
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    for target in copies:
+        copy(file_system, location, *_locate(spark, target), False, file_system.getConf())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` while a block writes several outputs from them. Lost blocks are recomputed."""
@@ -85,6 +139,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_same_place(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths name the same file or folder, however they are spelled."""
+    located = (_locate(spark, path) for path in (one, other))
+    return len({str(file_system.makeQualified(place)) for file_system, place in located}) == 1
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the existing ``path`` is a file and not a folder."""
     file_system, location = _locate(spark, path)
@@ -109,3 +169,15 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _retirement_home(file_system, dataset):
+    """A new place for what is taken out of a dataset: ``_retired/<time>/<its name>`` beside it."""
+    moment = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
+    return file_system.makeQualified(dataset).suffix(f"/../{RETIRED}/{moment}/{dataset.getName()}")
+
+
+def _move(file_system, source, target) -> None:
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(source, target):
+        raise OSError(f"Could not move {source} to {target}")

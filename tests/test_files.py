@@ -1,5 +1,6 @@
 """Reading and writing files. The names and phones in them are made up."""
 
+import csv
 import json
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,15 +9,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from flowlytics import storage
 from flowlytics.sinks.batch_tables import BatchTable, UpsertTable
-from flowlytics.sinks.files import replace_csv, safe_name
+from flowlytics.sinks.files import replace_csv, replace_csv_parts, replace_parquet, safe_name
 from flowlytics.sources.schemas import LONG, TEXT, record
 from flowlytics.sources.sheets import read_clinics, read_string_csv, read_worksheets
 from flowlytics.sources.tables import read_table
 from flowlytics.storage import estimated_bytes, materialize, scratch_table, shared_folder
-from tests.support import at, csv_records, in_order, rows_of
+from tests.support import at, csv_records, files_in, in_order, rows_of
 
 CELLS = st.none() | st.text('",\\\r\n #\t\0ñ😀a', max_size=5) | st.text(max_size=5)
+PIECES = ["a", "ñ", " ", ",", '"', "\n", "\r\n", "\rx"]
 PAIR = record(key=TEXT, n=LONG)
 
 
@@ -37,6 +40,42 @@ def test_an_empty_export_replaces_the_old_one_and_keeps_its_header(spark, out):
     assert [file.read_text() for file in out.glob("*.csv")] == ["id\n"]
 
 
+@pytest.mark.parametrize(
+    "replace",
+    [replace_csv, replace_parquet, lambda rows, path: replace_csv_parts(rows, path, "id", ["7"])],
+)
+def test_a_stopped_export_leaves_the_old_one_as_it_was(spark, tmp_path, out, replace):
+    replace(spark.range(5).selectExpr("'old' AS age", "id"), str(out))
+    before = files_in(tmp_path)
+
+    failing = spark.range(9).selectExpr("if(id < 8, 'new', raise_error('stop')) AS age", "id")
+    with pytest.raises(Exception, match="stop"):
+        replace(failing.coalesce(1), str(out))
+    assert files_in(tmp_path) == before
+
+
+def test_a_failed_switch_over_is_undone(spark, out, monkeypatch):
+    replace_csv(spark.range(1), str(out))
+    move = storage._move
+
+    def refuse_the_new_one(file_system, source, target):
+        if "_staged" in str(source):
+            raise InterruptedError
+        move(file_system, source, target)
+
+    monkeypatch.setattr(storage, "_move", refuse_the_new_one)
+    with pytest.raises(InterruptedError):
+        replace_csv(spark.range(5, 6), str(out))
+    assert csv_records(out) == [{"id": "0"}]
+
+
+def test_an_export_may_be_made_from_the_one_it_replaces_which_is_kept(spark, tmp_path, out):
+    old = replace_csv(spark.range(1), str(out))
+    assert rows_of(replace_csv(old.selectExpr("id + 1 AS id"), f"{out}/")) == [(1,)]
+    [retired] = tmp_path.glob("_retired/*/out")
+    assert csv_records(retired) == [{"id": "0"}]
+
+
 def test_folder_names_stay_inside_their_parent_and_visible():
     assert [safe_name(name) for name in ("a/b", "..", "_x", "a%2Fb")] == [
         "a%2Fb",
@@ -62,6 +101,46 @@ def test_line_breaks_in_cells_survive_whatever_ends_the_lines(spark, tmp_path):
     assert rows_of(cells, "id", "note") == [("1", "x\r\ny")] * 2 + [("2", "x\ny\rz")] * 2
 
 
+@pytest.mark.parametrize(("first", "appended"), [("\r\n", "\n"), ("\n", "\r\n")])
+def test_rows_appended_with_another_line_end_are_all_read(spark, tmp_path, first, appended):
+    rows = [(f"{at:05}", "Peña") for at in range(10_050)]
+    ends = [first] * 10_001 + [appended] * 50
+    lines = (",".join(row) + end for row, end in zip([("id", "name"), *rows], ends, strict=True))
+    (tmp_path / "people.csv").write_bytes("".join(lines).encode("latin-1"))
+    assert rows_of(read_string_csv(spark, str(tmp_path / "people.csv"), ["id", "name"])) == rows
+
+
+@settings(max_examples=6, deadline=None, derandomize=True, database=None)
+@given(
+    rows=st.lists(
+        st.tuples(
+            st.lists(st.lists(st.sampled_from(PIECES), max_size=3).map("".join), max_size=3),
+            st.sampled_from(["\n", "\r\n"]),
+            st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+        ),
+        min_size=150,
+        max_size=200,
+    )
+)
+def test_mixed_line_ends_and_short_rows_are_read_as_they_were_written(
+    spark, tmp_path_factory, rows
+):
+    file = tmp_path_factory.mktemp("mixed") / "sheet.csv"
+    with file.open("w", newline="", encoding="utf-8") as text:
+        for cells, line_end, quoting in [("abc", *rows[0][1:]), *rows]:
+            csv.writer(text, lineterminator=line_end, quoting=quoting).writerow(cells)
+    expected = [(*cells, "", "")[:3] for cells, *_ in rows if cells]
+    found = rows_of(read_worksheets(spark, [str(file)]), "row_id", "a", "b", "c")
+    assert [row[1:] for row in found] == expected
+
+
+def test_a_file_whose_rows_end_in_a_bare_return_is_read_beside_the_others(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'id,name\r1,Ana\r2,"E\nva"\r')
+    (tmp_path / "b.csv").write_bytes(b"id,name,\r\n3,NA,\r\n")
+    cells = read_string_csv(spark, str(tmp_path), ["id", "name"])
+    assert rows_of(cells) == [("1", "Ana"), ("2", "E\nva"), ("3", "")]
+
+
 def test_a_column_that_the_file_lacks_is_rejected(spark, tmp_path):
     (tmp_path / "people.csv").write_text("id\n1\n")
     with pytest.raises(ValueError, match="phone"):
