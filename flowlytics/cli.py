@@ -83,7 +83,7 @@ class _StorePairs(argparse.Action):
 
 def _how_to_read(annotation: object) -> dict[str, object]:
     options = get_args(annotation) if isinstance(annotation, UnionType) else (annotation,)
-    kinds = {get_origin(option) or option for option in options} - {NoneType}
+    kinds = {get_origin(option) or option for option in options} - {NoneType, DataFrame}
     if Mapping in kinds:
         return {"nargs": "+", "action": _StorePairs, "metavar": "KEY=VALUE"}
     if Sequence in kinds:

@@ -17,15 +17,16 @@ from flowlytics.operators.rosters import arm_upload, enrolment_upload
 from flowlytics.programme import ENROLMENT_DAY
 from flowlytics.sinks.batch_tables import BatchTable
 from flowlytics.sinks.outbox import GROUP_TARGET, Outbox, in_batches
+from flowlytics.sinks.uploads import Uploads
 from flowlytics.sources.schemas import LONG, TEXT, TEXTS, record
 from flowlytics.sources.sheets import read_clinics, read_roster
 from flowlytics.sources.tables import read_later_contacts, read_table
-from flowlytics.storage import exists, list_folder, materialize, output_folder
+from flowlytics.storage import materialize, output_folder
 
 _WISH = ["row_id", "urn", "group_name"]
 _ATTEMPT = record(row_id=LONG, urn=TEXT, group_name=TEXT, contact_uuid=TEXT)
 _UPLOADED = record(row_id=LONG, urn=TEXT, contact_uuid=TEXT, groups=TEXTS)
-_ROSTER_JOBS = ("enrol_roster_", "assign_arms_", "stream_enrolment")
+_ROSTER_JOBS = ("enrol_roster", "assign_arms")
 
 
 def complete_enrolments(
@@ -71,11 +72,9 @@ def _unmatched_wishes(spark: SparkSession, data_dir: str, folder: str) -> DataFr
     uploads = [
         enrolment_upload(dated, clinics, contacts),
         arm_upload(read_roster(spark, data_dir, "arms"), clinics, contacts, ENROLMENT_DAY),
+        Uploads(spark, folder).read("unresolved", _UPLOADED, _ROSTER_JOBS),
+        BatchTable(spark, f"{folder}/outbox/stream_enrolment/unresolved", _UPLOADED).read(),
     ]
-    jobs = list_folder(spark, f"{folder}/outbox")
-    tables = (f"{folder}/outbox/{job}/unresolved" for job in jobs if job.startswith(_ROSTER_JOBS))
-    if set_aside := [table for table in tables if exists(spark, table)]:
-        uploads.append(spark.read.schema(_UPLOADED).parquet(*set_aside, recursiveFileLookup=True))
     rows = (upload.select(*_UPLOADED.names) for upload in uploads)
     return (
         reduce(lambda upper, lower: upper.union(lower), rows)

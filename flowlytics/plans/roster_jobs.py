@@ -1,11 +1,14 @@
 """From hand-typed rosters to requests for the server.
 
-Each job reads its sheet of the landed rosters, or a ``worksheet`` saved as CSV, and fills its own
-folder under ``outbox``. Rows that match no contact are set aside there as ``unresolved``. Their
-field update creates the contact, and ``complete_enrolments`` adds its groups after a download.
+Each job reads its sheet of the landed rosters, or a ``worksheet``, and adds one upload to the
+outbox. The same rows and options a second time add nothing, unless they come with a new ``label``.
+
+Rows that match no contact are set aside there as ``unresolved``. Their field update creates the
+contact, and ``complete_enrolments`` adds its groups after a download.
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +21,8 @@ from flowlytics.operators.membership import MEMBER, effective_actions
 from flowlytics.operators.patches import FieldColumns, apply_changes
 from flowlytics.session import run_together
 from flowlytics.sinks.outbox import GROUP_TARGET, Outbox, in_batches, job_outbox
-from flowlytics.sinks.uploads import publish_cohort, publish_upload
-from flowlytics.sources.sheets import read_clinics, read_roster
+from flowlytics.sinks.uploads import Uploads, publish_cohort, publish_upload
+from flowlytics.sources.sheets import Worksheet, read_clinics, read_roster
 from flowlytics.sources.tables import ContactSnapshots, read_table
 from flowlytics.storage import materialize, output_folder
 
@@ -30,20 +33,21 @@ def enrol_roster(
     out_dir: str | None = None,
     *,
     day: str = programme.ENROLMENT_DAY,
-    worksheet: str | None = None,
+    worksheet: Worksheet | None = None,
+    label: str | None = None,
     clinic_file: str | None = None,
 ) -> DataFrame:
     """Enrol the people entered on one day: set nine fields and add them to up to six groups.
 
     Also publishes a contacts snapshot with the fields applied. Returns what each row leads to.
     """
-    folder = output_folder(spark, out_dir)
-    outbox = job_outbox(spark, folder, f"enrol_roster_{parse_day_argument(day)}")
+    folder, job = output_folder(spark, out_dir), f"enrol_roster_{parse_day_argument(day)}"
     snapshots = ContactSnapshots(spark, data_dir, folder)
     roster = read_roster(spark, data_dir, "enrol", worksheet).where(F.col("date") == day)
     clinics = read_clinics(spark, data_dir, clinic_file)
     upload = materialize(rosters.enrolment_upload(roster, clinics, snapshots.newest()))
-    _publish_and_apply(upload, programme.ENROLMENT_FIELDS, outbox, snapshots)
+    write = partial(_publish_and_apply, upload, programme.ENROLMENT_FIELDS, snapshots)
+    Uploads(spark, folder).submit(job, upload, write, label=label)
     return rosters.with_group_names(upload)
 
 
@@ -53,20 +57,21 @@ def assign_arms(
     out_dir: str | None = None,
     *,
     day: str = programme.ENROLMENT_DAY,
-    worksheet: str | None = None,
+    worksheet: Worksheet | None = None,
+    label: str | None = None,
     clinic_file: str | None = None,
 ) -> DataFrame:
     """Give everyone on a roster their clinic, file number and study arm, and the arm's group.
 
     Also publishes a contacts snapshot with the fields applied. ``day`` is the date stamp.
     """
-    folder = output_folder(spark, out_dir)
-    outbox = job_outbox(spark, folder, f"assign_arms_{parse_day_argument(day)}")
+    folder, job = output_folder(spark, out_dir), f"assign_arms_{parse_day_argument(day)}"
     snapshots = ContactSnapshots(spark, data_dir, folder)
     roster = read_roster(spark, data_dir, "arms", worksheet)
     clinics = read_clinics(spark, data_dir, clinic_file)
     upload = materialize(rosters.arm_upload(roster, clinics, snapshots.newest(), day))
-    _publish_and_apply(upload, programme.ARM_FIELDS, outbox, snapshots)
+    write = partial(_publish_and_apply, upload, programme.ARM_FIELDS, snapshots)
+    Uploads(spark, folder).submit(job, upload, write, label=label)
     return upload.withColumn("group_name", F.get("groups", 0)).drop("groups")
 
 
@@ -76,17 +81,20 @@ def recover_contacts(
     out_dir: str | None = None,
     *,
     day: str = programme.ENROLMENT_DAY,
-    worksheet: str | None = None,
+    worksheet: Worksheet | None = None,
+    label: str | None = None,
 ) -> DataFrame:
     """Restore four fields and the status groups of contacts who had dropped out of sight.
 
     ``day`` is the date stamp. Returns what each row leads to.
     """
-    outbox = job_outbox(spark, out_dir, f"recover_contacts_{parse_day_argument(day)}")
+    folder, job = output_folder(spark, out_dir), f"recover_contacts_{parse_day_argument(day)}"
     contacts = read_table(spark, data_dir, "contacts")
     roster = read_roster(spark, data_dir, "recover", worksheet)
     upload = materialize(rosters.recovery_upload(roster, contacts, day))
-    publish_upload(upload, rosters.field_changes(upload, programme.RECOVERY_FIELDS), outbox)
+    changes = rosters.field_changes(upload, programme.RECOVERY_FIELDS)
+    write = partial(publish_upload, upload, changes)
+    Uploads(spark, folder).submit(job, upload, write, label=label)
     return rosters.with_group_names(upload)
 
 
@@ -95,7 +103,8 @@ def migrate_cohort(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    worksheet: str | None = None,
+    worksheet: Worksheet | None = None,
+    label: str | None = None,
     flow_name: str = programme.INCENTIVE_FLOW,
     moves: Mapping[str, str] = programme.MIGRATION_MOVES,
 ) -> DataFrame:
@@ -107,7 +116,8 @@ def migrate_cohort(
     roster = read_roster(spark, data_dir, "migrate", worksheet)
     matched = rosters.match_migrants(roster, read_table(spark, data_dir, "contacts"))
     flow_uuids = [find_flow(read_table(spark, data_dir, "flows"), flow_name)]
-    return publish_cohort(matched, moves, flow_uuids, job_outbox(spark, out_dir, "migrate_cohort"))
+    uploads = Uploads(spark, output_folder(spark, out_dir))
+    return publish_cohort(matched, moves, flow_uuids, uploads, "migrate_cohort", label)
 
 
 def roster_jobs_membership(
@@ -130,7 +140,7 @@ def roster_jobs_membership(
 
 
 def _publish_and_apply(
-    upload: DataFrame, fields: FieldColumns, outbox: Outbox, snapshots: ContactSnapshots
+    upload: DataFrame, fields: FieldColumns, snapshots: ContactSnapshots, outbox: Outbox
 ) -> None:
     changes = materialize(rosters.field_changes(upload, fields))
     run_together(

@@ -1,7 +1,8 @@
 """One-off bulk changes from any list that has a ``phone`` column of urns.
 
 ``file`` is a CSV file or a saved worksheet; without it the landed sheet of ages is used.
-``skip_initial_space`` is for files that have a space after each comma.
+``skip_initial_space`` is for files that have a space after each comma. Each call adds one upload
+to the outbox. The same rows and options again add nothing, unless they have a new ``label``.
 """
 
 from collections.abc import Iterable, Sequence
@@ -14,10 +15,11 @@ from flowlytics.operators.lookups import find_flow, match_by_urn
 from flowlytics.operators.patches import FieldColumns, field_keys, field_patches
 from flowlytics.programme import AGE_FIELDS, EVERYONE
 from flowlytics.session import run_together
-from flowlytics.sinks.outbox import job_outbox
-from flowlytics.sinks.uploads import publish_cohort
-from flowlytics.sources.sheets import LATIN_1, clean_cells, read_roster, read_worksheets
+from flowlytics.sinks.outbox import Outbox
+from flowlytics.sinks.uploads import Uploads, publish_cohort
+from flowlytics.sources.sheets import LATIN_1, Worksheet, clean_cells, read_roster, read_worksheets
 from flowlytics.sources.tables import read_table
+from flowlytics.storage import output_folder
 
 
 def update_fields_from_csv(
@@ -25,7 +27,8 @@ def update_fields_from_csv(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    file: str | None = None,
+    file: Worksheet | None = None,
+    label: str | None = None,
     encoding: str = LATIN_1,
     skip_initial_space: bool = False,
     fields: FieldColumns = AGE_FIELDS,
@@ -40,12 +43,17 @@ def update_fields_from_csv(
     rows = _read_list(spark, data_dir, file, encoding, skip_initial_space, keys)
     patches = field_patches(rows, keys, F.lit(stamp) if stamp else None)
 
-    outbox = job_outbox(spark, out_dir, "update_fields_from_csv")
-    requests, _ = run_together(
-        spark,
-        lambda: outbox.update_fields(patches.where(is_filled("urn")).orderBy("row_id")),
-        lambda: outbox.set_aside(patches, F.when(~is_filled("urn"), "no phone")),
-    )
+    def write(outbox: Outbox) -> None:
+        run_together(
+            spark,
+            lambda: outbox.update_fields(patches.where(is_filled("urn")).orderBy("row_id")),
+            lambda: outbox.set_aside(patches, F.when(~is_filled("urn"), "no phone")),
+        )
+
+    uploads = Uploads(spark, output_folder(spark, out_dir))
+    outbox = uploads.submit("update_fields_from_csv", patches, write, label=label)
+    schema = patches.withColumn("payload", F.lit("")).schema
+    requests = spark.read.schema(schema).parquet(outbox.path("field_requests"))
     values = (F.try_element_at("fields", F.lit(key)).alias(key) for key in keys.values())
     return requests.select("row_id", "urn", *values, "payload")
 
@@ -55,7 +63,8 @@ def move_contacts_from_csv(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    file: str | None = None,
+    file: Worksheet | None = None,
+    label: str | None = None,
     encoding: str = LATIN_1,
     skip_initial_space: bool = False,
     add: Sequence[str] = (),
@@ -75,7 +84,9 @@ def move_contacts_from_csv(
         match_by_urn(rows, read_table(spark, data_dir, "contacts"), "row_id").drop("urn"),
         dict.fromkeys(add, "add") | dict.fromkeys(remove, "remove"),
         [find_flow(read_table(spark, data_dir, "flows"), name) for name in start],
-        job_outbox(spark, out_dir, "move_contacts_from_csv"),
+        Uploads(spark, output_folder(spark, out_dir)),
+        "move_contacts_from_csv",
+        label,
     )
 
 
@@ -89,14 +100,14 @@ def add_participants_from_csv(
 def _read_list(
     spark: SparkSession,
     data_dir: str,
-    file: str | None,
+    file: Worksheet | None,
     encoding: str,
     skip_initial_space: bool,
     columns: Iterable[str] = (),
 ) -> DataFrame:
-    if file:
+    if isinstance(file, str):
         sheet = read_worksheets(spark, [file], encoding, skip_initial_space)
     else:
-        sheet = read_roster(spark, data_dir, "ages")
+        sheet = read_roster(spark, data_dir, "ages", file)
     cells = clean_cells(sheet, sorted({"phone", *columns}), keep=["row_id"])
     return cells.withColumn("urn", F.col("phone"))

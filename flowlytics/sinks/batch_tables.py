@@ -45,6 +45,12 @@ def rows_about(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     return join_null_safe(stored.where(F.col(PART).isin(parts)), keys, keys.columns, "semi")
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls).where(F.lit(False))
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A table whose batches either add up (``read``) or succeed each other (``newest``)."""
@@ -84,12 +90,16 @@ class BatchTable:
         )
         return batch
 
+    def write_row(self, **values: object) -> int:
+        """Store a single row, such as a receipt, as the next batch."""
+        cells = (F.lit(values[f.name]).cast(f.dataType).alias(f.name) for f in self.schema)
+        return self.write(self.spark.range(1, numPartitions=1).select(*cells))
+
     def read_numbered(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its ``batch`` number."""
         schema = StructType([*self.schema, StructField("batch", LongType())])
         if not batches:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(0).select(*nulls).where(F.lit(False))
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, batches)).select(*schema.names)
 

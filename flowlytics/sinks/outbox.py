@@ -35,11 +35,13 @@ def in_batches(
 class Outbox:
     """The requests of one job, with the rows that it couldn't resolve and its report.
 
-    A batch job replaces the tables in ``folder``. A stream adds one ``batch`` at a time to them.
+    A stream adds one ``batch`` at a time to the tables in ``folder``, and an ``upload`` adds a part
+    under its digest. A job that works from a whole table, and so repeats itself, replaces them.
     """
 
     folder: str
     batch: int | None = None
+    upload: str | None = None
 
     def update_fields(self, patches: DataFrame) -> DataFrame:
         """One request per row of ``(row_id, urn, fields)``, to be sent in ``row_id`` order."""
@@ -66,12 +68,15 @@ class Outbox:
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Write the table ``name`` and return what was written."""
-        path = f"{self.folder}/{name}"
         if self.batch is None:
-            return replace_parquet(rows, path)
-        table = BatchTable(rows.sparkSession, path, rows.schema)
+            return replace_parquet(rows, self.path(name))
+        table = BatchTable(rows.sparkSession, self.path(name), rows.schema)
         return table.read([table.write(rows, self.batch)])
 
+    def path(self, name: str) -> str:
+        """Where the table ``name`` is, or this upload's part of it."""
+        return f"{self.folder}/{name}" + (f"/upload={self.upload}" if self.upload else "")
+
 
 def job_outbox(spark: SparkSession, out_dir: str | None, job: str) -> Outbox:
     """The outbox of a batch job. Each job has its own, so none replaces another's requests."""

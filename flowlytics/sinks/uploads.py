@@ -1,17 +1,106 @@
-"""Filling an outbox from a list of people that has been matched to the contacts."""
+"""An outbox in which the uploads of rosters and user files add up.
 
-from collections.abc import Mapping, Sequence
+Each upload is filed under a digest of its rows and parameters, in ``outbox/JOB/TABLE/upload=...``,
+and counts once its numbered receipt is written. So no upload replaces another, one that is handed
+in again adds nothing, and one that was stopped is simply written again.
+"""
 
-from pyspark.sql import Column, DataFrame
+import logging
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StructType
 
 from flowlytics.functions.arrays import text_list
 from flowlytics.functions.text import is_filled
+from flowlytics.operators.digests import table_digest
 from flowlytics.operators.patches import as_patches
+from flowlytics.operators.requests import single_requests
 from flowlytics.operators.rosters import cohort_of, group_additions, group_moves
+from flowlytics.operators.skew import join_lookup
 from flowlytics.session import run_together
+from flowlytics.sinks.batch_tables import BatchTable, no_rows
 from flowlytics.sinks.outbox import GROUP_TARGET, Outbox, contacts_per_group, in_batches
-from flowlytics.storage import materialize
+from flowlytics.sources.schemas import INT, LONG, TEXT, TEXTS, record
+from flowlytics.storage import exists, materialize
+
+logger = logging.getLogger(__name__)
+
+# The tables of an upload that hold requests, in the order in which they are to be sent.
+_REQUESTS = {
+    "field_requests": record(row_id=LONG, urn=TEXT, fields=MapType(TEXT, TEXT)),
+    "group_requests": record(batch_no=LONG, group_name=TEXT, action=TEXT, contacts=TEXTS),
+    "flow_requests": record(batch_no=LONG, flow_uuid=TEXT, contacts=TEXTS),
+}
+
+
+class Uploads:
+    """The uploads accepted in ``out_dir``, numbered from 1. One job at a time may add to them."""
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self._spark, self._folder = spark, f"{out_dir}/outbox"
+        self._receipts = BatchTable(spark, f"{self._folder}/uploads", record(job=TEXT, upload=TEXT))
+
+    def submit(
+        self, job: str, rows: DataFrame, write: Callable[[Outbox], object], **parameters: object
+    ) -> Outbox:
+        """Have ``write`` fill the outbox of this upload, unless it was accepted before.
+
+        An upload is known by its job, its ``parameters`` and its ``rows``. Any ``contact_uuid`` is
+        left out of that, so that it stays the same upload after a new contacts download.
+        """
+        if "contact_uuid" in rows.columns:
+            rows = rows.drop("contact_uuid").distinct()
+        digest = table_digest(rows, job, parameters)
+        outbox = Outbox(f"{self._folder}/{job}", upload=digest)
+        if self._receipts.read().where(F.col("upload") == digest).isEmpty():
+            write(outbox)
+            self._receipts.write_row(job=job, upload=digest)
+        else:
+            logger.warning("This upload of %s is in the outbox already, and adds nothing.", job)
+        return outbox
+
+    def count(self) -> int:
+        """How many uploads were accepted."""
+        return len(self._receipts.batches())
+
+    def read(self, table: str, schema: StructType, jobs: tuple[str, ...] = ("",)) -> DataFrame:
+        """One table of the uploads whose job starts with any of ``jobs``, with ``upload_no``."""
+        receipts = self._receipts.read_numbered(self._receipts.batches())
+        folders = [
+            Outbox(f"{self._folder}/{job}", upload=digest).path(table)
+            for job, digest, _ in receipts.collect()
+            if job.startswith(jobs)
+        ]
+        if not (written := [folder for folder in folders if exists(self._spark, folder)]):
+            return no_rows(self._spark, StructType([*record(upload_no=INT), *schema]))
+        rows = self._spark.read.schema(schema).parquet(*written, recursiveFileLookup=True)
+        digest = F.regexp_extract("_metadata.file_path", r"/upload=(\w+)/[^/]+$", 1)
+        numbered = join_lookup(rows.withColumn("upload", digest), receipts, ["upload"])
+        return numbered.select((F.col("batch") + 1).cast("int").alias("upload_no"), *schema.names)
+
+    def requests(self) -> DataFrame:
+        """What the uploads ask for, as ``single_requests``."""
+        reads = (partial(self.read, table, schema) for table, schema in _REQUESTS.items())
+        return single_requests(*run_together(self._spark, *reads))
+
+    def payloads(self, after: int = 0) -> DataFrame:
+        """For a sender: the requests of the uploads ``after`` a number, in the order to post them.
+
+        A row has the ``upload_no``, the ``table`` that tells the endpoint, and the ``payload``.
+        """
+
+        def queued(turn: int, table: str) -> DataFrame:
+            place = _REQUESTS[table].names[0]
+            rows = self.read(table, record(**{place: LONG}, payload=TEXT))
+            return rows.select("upload_no", F.lit(turn), place, F.lit(table), "payload")
+
+        fields, groups, flows = (queued(turn, table) for turn, table in enumerate(_REQUESTS))
+        order = ["upload_no", "turn", "place"]
+        queue = fields.union(groups).union(flows).toDF(*order, "table", "payload")
+        return queue.where(F.col("upload_no") > after).orderBy(*order, "payload").drop(*order[1:])
 
 
 def publish_upload(upload: DataFrame, changes: DataFrame, outbox: Outbox) -> None:
@@ -36,9 +125,14 @@ def publish_upload(upload: DataFrame, changes: DataFrame, outbox: Outbox) -> Non
 
 
 def publish_cohort(
-    matched: DataFrame, moves: Mapping[str, str], flow_uuids: Sequence[str | None], outbox: Outbox
+    matched: DataFrame,
+    moves: Mapping[str, str],
+    flow_uuids: Sequence[str | None],
+    uploads: Uploads,
+    job: str,
+    label: str | None,
 ) -> DataFrame:
-    """Write the same group moves and flow starts for everyone in ``(row_id, phone, contact_uuid)``.
+    """Upload the same group moves and flow starts for all in ``(row_id, phone, contact_uuid)``.
 
     None among ``flow_uuids`` is a flow that wasn't found: the rest is still written, and all rows
     are set aside. Returns one ``(action, target, contact_uuid, batch_no)`` per contact and action.
@@ -49,12 +143,16 @@ def publish_cohort(
     known_flows = sorted({uuid for uuid in flow_uuids if uuid is not None})
     started = cohort.withColumn("flow_uuid", F.explode(text_list(known_flows)))
     lacks_flow = F.when(F.lit(None in flow_uuids), "unknown flow")
-    run_together(
-        matched.sparkSession,
-        lambda: outbox.change_groups(moved),
-        lambda: outbox.start_flows(started),
-        lambda: outbox.set_aside(matched, F.coalesce(_why_unmatched("phone"), lacks_flow)),
-    )
+
+    def write(outbox: Outbox) -> None:
+        run_together(
+            matched.sparkSession,
+            lambda: outbox.change_groups(moved),
+            lambda: outbox.start_flows(started),
+            lambda: outbox.set_aside(matched, F.coalesce(_why_unmatched("phone"), lacks_flow)),
+        )
+
+    uploads.submit(job, matched, write, moves=dict(moves), flows=known_flows, label=label)
     return moved.select(
         "action", F.col("group_name").alias("target"), "contact_uuid", "batch_no"
     ).union(started.select(F.lit("start"), "flow_uuid", "contact_uuid", "batch_no"))

@@ -3,16 +3,19 @@
 import csv
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from flowlytics.sinks.batch_tables import BatchTable
 from flowlytics.sources.schemas import TABLES
 
 START = datetime(2016, 5, 6, 12, tzinfo=UTC)
@@ -165,3 +168,18 @@ def payloads(folder: Path) -> list[dict]:
 def files_in(folder: Path) -> set[Path]:
     """Every file and folder below ``folder``, to see whether a job wrote anything."""
     return set(folder.rglob("*"))
+
+
+@contextmanager
+def stopping_before(table: str) -> Iterator[None]:
+    """Stop the block's job just as it is about to write to the table whose path ends like this."""
+    write = BatchTable.write
+
+    def write_or_stop(self, *arguments, **options):
+        if self.path.endswith(table):
+            raise InterruptedError
+        return write(self, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(BatchTable, "write", write_or_stop)
+        yield
