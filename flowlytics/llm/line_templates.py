@@ -1,114 +1,65 @@
 """Dropping boilerplate lines, also where they differ in a name, a date or a number.
 
-Lines are parsed as log messages are, with a tree of fixed depth: the first level is a line's token
-count and the next ones are its leading tokens. See He et al., "Drain: an online log parsing
-approach with fixed depth tree" (2017). The fields on which the lines of a leaf disagree are
-generalised, and what remains is a line's template: ``Posted by <*> in the forum``.
-
-A log parser settles each leaf by reading its lines one after another. Here the lines of a leaf vote
-on each field instead. Votes add up across tasks, so no leaf is gathered in one place however many
-lines it has, and the templates don't depend on the order of the rows.
+``template_tree`` says how lines are generalised. Each distinct wording is shuffled once, packed at
+four bytes a token, to the task that has its leaf and that holds the vote. A leaf too large for one
+task is cut into blocks, whose votes and proposals are added up in between. All else that is
+shuffled is a few hashes a line.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from math import ceil
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlytics.llm.arrays import as_lists, map_bytes, offsets_of, ranges, sums
-from flowlytics.llm.frames import Lookup, spare_name
-from flowlytics.llm.words import STEP, ended_lines, hashed_words, mix
+from flowlytics.llm.arrays import as_bytes, map_bytes, slices
+from flowlytics.llm.frames import Lookup, one_row_per_id, spare_name
+from flowlytics.llm.template_tree import LEAST_VOTES, TEMPLATE, Ballot, TemplateTree
+from flowlytics.operators.skew import join_lookup
 from flowlytics.storage import materialize
 
-
-@dataclass(frozen=True)
-class TemplateTree:
-    """How lines are routed, generalised and judged.
-
-    A line's leaf is given by its token count and its first ``depth`` tokens. Tokens with a digit
-    are variables from the outset, unless they are most of the line, as in a table of figures. Each
-    token is a field, however long the line. The template keeps the best supported fields, at least
-    ``constant_percent`` of them, and it recurs if ``min_documents`` different texts have it.
-
-    A line of more than ``passage_tokens`` tokens is a passage, which two texts don't share by
-    chance. It also recurs if just two different texts have it word for word.
-    """
-
-    depth: int = 2
-    constant_percent: int = 60
-    min_documents: int = 3
-    passage_tokens: int = 50
-
-    def route(self, texts: pa.Array) -> pa.Array:
-        """For each line of each text, its ``leaf`` and ``wording`` as hashes, and ``n_tokens``."""
-        tokens, masked, offsets, text_offsets = self._tokens(texts)
-        counts = np.diff(offsets)
-        wordings = sums(_placed(tokens, counts), offsets)
-        columns = self._leaves(masked, offsets).view(np.int64), wordings.view(np.int64), counts
-        lines = pa.StructArray.from_arrays(columns, ["leaf", "wording", "n_tokens"])
-        return as_lists(lines, text_offsets)
-
-    def fields(self, lines: pa.Array) -> pa.Array:
-        """The fields of single lines, each hashed together with its place and leaf."""
-        _, masked, offsets, _ = self._tokens(lines)
-        counts = np.diff(offsets)
-        fields = _placed(masked, counts) + np.repeat(self._leaves(masked, offsets), counts)
-        return as_lists(fields.view(np.int64), offsets)
-
-    def _leaves(self, masked: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        counts = np.diff(offsets)
-        depths = np.minimum(counts, self.depth)
-        leading = _placed(masked[ranges(offsets[:-1], depths)], depths)
-        return mix(sums(leading, offsets_of(depths)) + counts.view(np.uint64))
-
-    @staticmethod
-    def _tokens(texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """The token hashes, the same with 0 for variables, and the offsets of lines and texts."""
-        data, text_offsets = ended_lines(texts)
-        tokens, starts = hashed_words(data)
-        line_offsets = np.append(0, np.flatnonzero(data == ord("\n")) + 1)
-        offsets = np.searchsorted(starts, line_offsets)
-        counts = np.diff(offsets)
-
-        has_digit = np.zeros(len(tokens), np.int64)
-        digits = np.flatnonzero(data - np.uint8(ord("0")) < 10)
-        has_digit[np.searchsorted(starts, digits, "right") - 1] = 1
-        is_wordy = 2 * sums(has_digit, offsets) <= counts
-        masked = tokens * ~((has_digit > 0) & np.repeat(is_wordy, counts))
-        return tokens, masked, offsets, np.searchsorted(line_offsets, text_offsets)
-
-
 DEFAULT_TREE = TemplateTree()
 
+_ROUTES = "array<struct<leaf:long,wording:long,verbatim:long,n_tokens:long>>"
+_PROPOSALS = "wording long, template long, anchor long, constants binary"
+_HOLDERS = "wording long, template long"
+
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = DEFAULT_TREE) -> DataFrame:
-    """The lines whose template recurs, once per distinct text.
+    """The lines with a template that recurs, once per distinct text.
 
     A row has the text's ``text_hash`` (its ``xxhash64``), the ``line`` number from 0, the
     ``template`` as a hash, the ``n_texts`` that have it, and whether this text ``is_first`` among
-    them by ``doc_id``. A passage that recurs only word for word is its own template.
+    them by ``doc_id``. Of several templates, the one that the most texts have is given.
     """
-    routed = map_bytes("text", tree.route, "array<struct<leaf:long,wording:long,n_tokens:long>>")
+    routed = map_bytes("text", tree.route, _ROUTES)
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), routed.alias("lines"))
-    all_lines = (
+    lines = (
         materialize(texts)
         .select("doc_id", "text_hash", F.posexplode("lines").alias("line", "route"))
         .select("doc_id", "text_hash", "line", "route.*")
         .where(F.col("n_tokens") > 0)
     )
-    voted = _recurring(materialize(_voted_templates(docs, all_lines, tree)), tree.min_documents)
-    passages = all_lines.where(F.col("n_tokens") > tree.passage_tokens)
-    verbatim = _recurring(passages.withColumnRenamed("wording", "template"), 2)
 
-    # Where a line recurs in both ways, its template has all the texts of its wording, and decides.
-    widest = F.max(F.struct("n_texts", "is_voted", "template", "is_first")).alias("widest")
+    def with_template(rows: DataFrame, template: str, min_texts: int) -> DataFrame:
+        claim = F.col(template).alias("template"), F.lit(min_texts).alias("min_texts")
+        return rows.select("doc_id", "text_hash", "line", *claim)
+
+    is_passage = F.col("n_tokens") > tree.passage_tokens
+    voted = Lookup(_voted_templates(docs, lines, tree).distinct()).join_to(lines, ["wording"])
+    # A passage without a digit is its own wording, and needn't be counted twice.
+    worded = lines.where(~is_passage | (F.col("wording") != F.col("verbatim")))
+    claims = (
+        with_template(voted, "template", tree.min_documents)
+        .union(with_template(worded, "wording", tree.min_documents))
+        .union(with_template(lines.where(is_passage), "verbatim", min(tree.min_documents, 2)))
+    )
     return (
-        voted.withColumn("is_voted", F.lit(True))
-        .unionByName(verbatim.withColumn("is_voted", F.lit(False)))
+        _recurring(claims)
         .groupBy("text_hash", "line")
-        .agg(widest)
+        .agg(F.max(F.struct("n_texts", "is_first", "template")).alias("widest"))
         .select("text_hash", "line", "widest.template", "widest.n_texts", "widest.is_first")
     )
 
@@ -127,7 +78,7 @@ def drop_recurring_lines(
 
     Lines end at line feeds. Blank lines are never dropped, a null text stays null, and a text that
     loses every line becomes empty. Exact copies count as one document and are treated alike
-    whatever their ids, which leaves them to document deduplication.
+    whatever their ids, which leaves them to document deduplication. No rows give none.
     """
     key, dropped = spare_name(docs, "text_hash"), spare_name(docs, "_lines")
     lines = recurring_lines(docs, tree)
@@ -149,70 +100,95 @@ def drop_recurring_lines(
     return joined.withColumns(changes).drop(key, dropped)
 
 
-def _placed(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Each token hashed together with its place in its line."""
-    return mix(tokens + ranges(1, counts).view(np.uint64) * STEP)
+def texts_before_dropping(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``(doc_id, text)`` of the ``originals`` that ``docs`` hold with some lines dropped.
+
+    Only the hashes of the lines are compared. A text that merely shares an id is not taken.
+    """
+    now, before = (
+        one_row_per_id(rows.select("doc_id", "text"), "doc_id", greatest="text")
+        for rows in (docs, originals)
+    )
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    shortened = (
+        now.select("doc_id", lines.alias("kept"))
+        .join(before.select("doc_id", lines.alias("had")), "doc_id")
+        .where((F.size("kept") < F.size("had")) & (F.size(F.array_except("kept", "had")) == 0))
+    )
+    return Lookup(shortened.select("doc_id")).join_to(before, ["doc_id"], "semi")
 
 
-def _recurring(lines: DataFrame, min_texts: int) -> DataFrame:
-    """The ``lines`` whose ``template`` stands in at least ``min_texts`` different texts."""
+def _recurring(claims: DataFrame) -> DataFrame:
+    """The lines whose ``template`` stands in at least ``min_texts`` different texts."""
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))["text_hash"]
     templates = Lookup(
-        lines.groupBy("template")
-        .agg(F.count_distinct("text_hash").alias("n_texts"), first.alias("first_text"))
-        .where(F.col("n_texts") >= min_texts)
+        claims.groupBy("template", "min_texts", "text_hash")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("template", "min_texts")
+        .agg(F.count("*").alias("n_texts"), first.alias("first_text"))
+        .where(F.col("n_texts") >= F.col("min_texts"))
+        .drop("min_texts")
     )
     is_first = (F.col("text_hash") == F.col("first_text")).alias("is_first")
-    recurring = templates.join_to(lines, ["template"])
+    recurring = templates.join_to(claims, ["template"])
     return recurring.select("text_hash", "line", "template", "n_texts", is_first)
 
 
 def _voted_templates(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each line that has enough well supported fields to recur.
-
-    A template lies within one leaf, so the leaves that too few texts reach need no vote. Lines of
-    the same wording vote once, with the weight of all. Neither changes the outcome.
-    """
-    reached = lines.groupBy("leaf").agg(F.count_distinct("text_hash").alias("n_texts"))
-    leaves = Lookup(reached.where(F.col("n_texts") >= tree.min_documents).select("leaf"))
-    voters = materialize(leaves.join_to(lines, ["leaf"]).drop("leaf", "n_tokens"))
-
-    parsed = map_bytes("text", tree.fields, "array<long>").alias("fields")
-    wordings = _one_line_per_wording(docs, voters).select("wording", "copies", parsed)
-    needed = F.ceil(F.size("fields") * tree.constant_percent / 100).cast("int")
-    stored = materialize(wordings.withColumn("needed", needed))
-    fields = stored.select("wording", "copies", "needed", F.explode("fields").alias("field"))
-    votes = fields.groupBy("field").agg(F.sum("copies").alias("votes"))
-    supported = Lookup(votes.where(F.col("votes") >= tree.min_documents))
-
-    ranked = F.sort_array(F.collect_list(F.struct("votes", "field")), asc=False)
-    least = F.get("ranked", F.col("needed") - 1)["votes"]
-    constants = F.filter("ranked", lambda field: field["votes"] >= least)["field"]
-    templates = Lookup(
-        supported.join_to(fields, ["field"])
-        .groupBy("wording", "needed")
-        .agg(ranked.alias("ranked"))
-        .where(F.size("ranked") >= F.col("needed"))
-        .select("wording", F.xxhash64(constants).alias("template"))
-    )
-    voted = templates.join_to(voters, ["wording"])
-    return voted.groupBy("text_hash", "line", "template").agg(F.min("doc_id").alias("doc_id"))
-
-
-def _one_line_per_wording(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each ``wording`` with the number of its ``copies``, and the ``text`` of one of them."""
-    sources = Lookup(
-        lines.groupBy("wording")
-        .agg(F.count("*").alias("copies"), F.min(F.struct("text_hash", "line")).alias("source"))
-        .select("wording", "copies", "source.*")
-        .groupBy("text_hash")
-        .agg(F.collect_list(F.struct("wording", "copies", "line")).alias("wanted")),
-        F.size("wanted"),
-    )
-
-    def with_texts(all_lines):
-        return F.transform("wanted", lambda one: one.withField("text", all_lines[one["line"]]))
-
-    picked = F.transform(F.array(F.split("text", "\n")), with_texts)[0]
-    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text")
-    return sources.join_to(texts, ["text_hash"]).select(F.inline(picked)).drop("line").distinct()
+    """``(wording, template)`` for the templates with variables; a wording has two at most."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (tree.voters(one["text"][rows]) for one in batches for rows in slices(one["text"]))
+
+    def vote(voters: pa.Table) -> pa.Table:
+        ballot = Ballot(voters, has_whole_leaves=True)
+        proposals = ballot.proposals(ballot.votes(), tree)
+        counted = proposals.group_by(TEMPLATE, use_threads=False).aggregate([([], "count_all")])
+        counted = counted.rename_columns({"count_all": "proposers"})
+        templates = counted.filter(pc.field("proposers") >= LEAST_VOTES)
+        own = proposals.filter(pc.is_in(proposals["template"], templates["template"]))
+        return pa.concat_tables([ballot.holders(templates), own.select(["wording", "template"])])
+
+    [tokens] = lines.agg(F.sum("n_tokens")).first()
+    buckets = ceil((tokens or 1) / tree.block_tokens)
+    blocks = F.ceil(F.sum("n_tokens") / tree.block_tokens).alias("blocks")
+    large = Lookup(lines.groupBy("leaf").agg(blocks).where("blocks > 1"))
+    texts = docs.select(as_bytes("text").alias("text"))
+    voters = texts.mapInArrow(parse, "leaf long, wording long, tokens binary")
+
+    ordinary = large.join_to(voters, ["leaf"], "anti").withColumn("bucket", F.pmod("leaf", buckets))
+    holders = ordinary.groupBy("bucket").applyInArrow(vote, _HOLDERS)
+    if not large.count:
+        return holders
+    block = F.xxhash64("leaf", F.pmod("wording", "blocks")).alias("block")
+    in_blocks = large.join_to(voters, ["leaf"]).select(block, *voters.columns).distinct()
+    return holders.union(_vote_in_blocks(materialize(in_blocks), tree))
+
+
+def _vote_in_blocks(voters: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The same vote for leaves of any size. A block learns only of the fields that it has."""
+
+    def count(key: tuple, block: pa.Table) -> pa.Table:
+        votes = Ballot(block).votes()
+        return votes.append_column("block", pa.repeat(key[0], len(votes)))
+
+    def propose(block: pa.Table, totals: pa.Table) -> pa.Table:
+        return Ballot(block).proposals(totals, tree)
+
+    def match(block: pa.Table, templates: pa.Table) -> pa.Table:
+        return Ballot(block).holders(templates)
+
+    blocks = voters.groupBy("block")
+    counts = materialize(blocks.applyInArrow(count, "field long, votes long, block long"))
+    totals = counts.groupBy("field").agg(F.sum("votes").alias("votes"))
+    supported = totals.where(F.col("votes") >= LEAST_VOTES)
+    known = materialize(join_lookup(counts.drop("votes"), supported, ["field"], "inner"))
+    proposed = blocks.cogroup(known.groupBy("block")).applyInArrow(propose, _PROPOSALS)
+    proposals = materialize(proposed)
+    counted = proposals.groupBy(*TEMPLATE).agg(F.count("*").alias("proposers"))
+    templates = counted.where(F.col("proposers") >= LEAST_VOTES)
+    own = join_lookup(proposals, templates.select("template"), ["template"], "semi")
+    anchors = known.select("block", F.col("field").alias("anchor"))
+    offered = join_lookup(anchors, templates, ["anchor"], "inner")
+    holders = blocks.cogroup(offered.groupBy("block")).applyInArrow(match, _HOLDERS)
+    return holders.union(own.select(*holders.columns))

@@ -16,29 +16,43 @@ def cleaned(spark, texts, **options) -> list[str]:
     return [text for _, text in rows_of(drop_recurring_lines(documents(spark, texts), **options))]
 
 
-def fields_of(line: str, tree: TemplateTree) -> list[tuple]:
+def wording_of(line: str, tree: TemplateTree) -> frozenset:
     tokens = line.split()
     masked = ["<*>" if any(map(str.isdigit, token)) else token for token in tokens]
     tokens = masked if 2 * masked.count("<*>") <= len(tokens) else tokens
     leaf = (len(tokens), *tokens[: tree.depth])
-    return [(leaf, place, token) for place, token in enumerate(tokens)]
+    return frozenset((leaf, place, token) for place, token in enumerate(tokens))
 
 
 def brute_force(texts: list[str], tree: TemplateTree) -> list[str]:
-    lines = [(text, line) for text in texts for line in text.split("\n")]
-    votes = Counter(field for _, line in lines for field in fields_of(line, tree))
-
-    def template(line: str) -> frozenset:
-        fields = sorted(fields_of(line, tree), key=votes.get, reverse=True)
-        needed = ceil(len(fields) * tree.constant_percent / 100)
-        return frozenset(field for field in fields if votes[field] >= votes[fields[needed - 1]])
+    lines = {(text, line) for text in texts for line in text.split("\n") if line.strip()}
+    wordings = {wording_of(line, tree) for _, line in lines}
+    votes, proposal = Counter(field for wording in wordings for field in wording), {}
+    for wording in wordings:
+        share = ceil((len(wording) - tree.depth) * tree.constant_percent / 100)
+        needed = tree.depth + max(share, tree.min_constants)
+        if needed < len(wording):
+            least = sorted(map(votes.get, wording))[-needed]
+            proposal[wording] = frozenset(field for field in wording if votes[field] >= least)
+    voted = {template: count for template, count in Counter(proposal.values()).items() if count > 1}
+
+    def templates(line: str) -> list[tuple]:
+        wording = wording_of(line, tree)
+        fitting = [one for one in voted if one <= wording]
+        fitting.sort(key=lambda one: (-voted[one], [field in one for field in sorted(wording)]))
+        own = voted.keys() & {proposal.get(wording)}
+        held = [(one, tree.min_documents) for one in (wording, *own, *fitting[:1])]
+        return held + [(tuple(line.split()), 2)] * (len(wording) > tree.passage_tokens)
 
     holders = defaultdict(set)
     for text, line in lines:
-        if line.strip():
-            holders[template(line)].add(text)
-    rare = {line for _, line in lines if len(holders[template(line)]) < tree.min_documents}
-    return ["\n".join(line for line in text.split("\n") if line in rare) for text in texts]
+        for template, _ in templates(line):
+            holders[template].add(text)
+
+    def stays(line: str) -> bool:
+        return all(len(holders[template]) < least for template, least in templates(line))
+
+    return ["\n".join(filter(stays, text.split("\n"))) for text in texts]
 
 
 def test_lines_that_differ_only_in_variable_fields_are_dropped(spark):
@@ -87,6 +101,8 @@ def test_only_the_first_text_keeps_a_passage_or_any_of_its_variants(spark):
     [
         ["In the morning we left early", "In the end nobody came back", "In the house it was cold"],
         ["Posted by ana today", "Posted by ana today too", "Written by ana today"],
+        ["I am happy", "I am leaving", "I am Spartacus"],
+        ["It is not so late", "It is not so easy", "It is not so far"],
         ["1 2 3 apples", "4 5 6 apples", "7 8 9 apples"],
         ["only twice", "only twice", "\n".join(["often, but in one document"] * 5)],
         ["", " ", "\t"] * 3,
@@ -97,8 +113,20 @@ def test_other_lines_are_left_alone(spark, lines):
     assert cleaned(spark, pages) == pages
 
 
+@pytest.mark.parametrize("others", [["red"], ["red"] * 3, ["red", "white", "new", "old"]])
+def test_a_frequent_value_of_a_variable_does_not_split_its_template(spark, others):
+    posts = [f"Posted by {name} in the forum under general news today" for name in ("a", "b", "c")]
+    pages = [f"Posted by a on my blog about cheap {kind} wine" for kind in others]
+    assert cleaned(spark, posts + pages)[:3] == [""] * 3
+
+
 @pytest.mark.parametrize(
-    ("tree", "settings"), [(DEFAULT_TREE, {}), (TemplateTree(1, 75, 2), AT_SCALE)]
+    ("tree", "settings"),
+    [
+        (DEFAULT_TREE, {}),
+        (TemplateTree(block_tokens=40, passage_tokens=3), {}),
+        (TemplateTree(1, 75, 2, min_constants=2, block_tokens=100), AT_SCALE),
+    ],
 )
 def test_random_lines_are_judged_as_by_a_plain_count(spark, tree, settings):
     pick = random.Random(1)
@@ -109,6 +137,7 @@ def test_random_lines_are_judged_as_by_a_plain_count(spark, tree, settings):
     texts = ["\n".join(line() for _ in range(pick.randint(1, 9))) for _ in range(250)]
     texts += texts[:20]
     expected = brute_force(texts, tree)
+    assert expected[:250] == brute_force(texts[:250], tree)
     assert 0.2 < sum(map(len, expected)) / sum(map(len, texts)) < 0.95
     with temporary_settings(spark, settings):
         assert cleaned(spark, texts, tree=tree) == expected
