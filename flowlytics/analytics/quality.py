@@ -4,14 +4,17 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, VariantType
 
 from flowlytics.functions.dates import parse_typed_date
-from flowlytics.functions.json_values import accept_repeated_keys, is_object, json_type, members
+from flowlytics.functions.json_texts import page_results, rescued_records
+from flowlytics.functions.json_values import accept_repeated_keys, json_type, members, parse_object
 from flowlytics.functions.text import empty_if_null, matches, null_if_empty
 from flowlytics.operators.definitions import defined_flows
 from flowlytics.operators.membership import memberships
 from flowlytics.operators.versions import distinct_messages, latest_runs
-from flowlytics.sources.pages import page_results, read_pages
+from flowlytics.sources.pages import read_pages
+from flowlytics.sources.schemas import record
 from flowlytics.sources.sheets import read_roster
 from flowlytics.sources.tables import read_table
 
@@ -122,11 +125,17 @@ def record_shapes(pages: DataFrame) -> DataFrame:
     """Per endpoint, top-level key and JSON type: how many records have it, and since when."""
     accept_repeated_keys(pages.sparkSession)
     shape = ["endpoint", "record_key", "json_type"]
+    parsed = parse_object(F.col("body"), record(results=ArrayType(VariantType())))["results"]
+    rescued = rescued_records(F.when(F.isnull("parsed"), F.col("body")), page_results)
+    types = F.transform(
+        "parsed", lambda one: F.transform_values(members(one), lambda _, item: json_type(item))
+    )
     counts = (
-        pages.withColumn("record", F.explode(page_results(F.col("body"))))
-        .where(is_object(F.col("record")))
-        .select("*", F.posexplode_outer(members(F.col("record"))).alias("at", "record_key", "item"))
-        .withColumn("json_type", json_type(F.col("item")))
+        pages.withColumn("parsed", parsed)
+        .withColumn("rescued", rescued)
+        .withColumn("types", F.explode(F.coalesce(types, "rescued.types")))
+        .where(F.isnotnull("types"))
+        .select("*", F.posexplode_outer("types").alias("at", "record_key", "json_type"))
         .groupBy(*shape)
         .agg(
             F.count("*").alias("records"),

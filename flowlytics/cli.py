@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
@@ -13,6 +14,7 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame
 
 from flowlytics import analytics, models, plans, streaming
+from flowlytics.functions.filters import Filter
 from flowlytics.session import build_session
 
 Job = Callable[..., DataFrame]
@@ -74,18 +76,23 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 class _StorePairs(argparse.Action):
-    """Reads ``a=b c`` as ``{"a": "b", "c": "c"}``."""
+    """Reads ``a=b c`` as ``{"a": "b", "c": "c"}``, with each value put through ``const``."""
 
     def __call__(self, parser, namespace, values, option_string=None):
         pairs = (value.partition("=") for value in values)
-        setattr(namespace, self.dest, {key: value or key for key, _, value in pairs})
+        setattr(namespace, self.dest, {key: self.const(value or key) for key, _, value in pairs})
 
 
 def _how_to_read(annotation: object) -> dict[str, object]:
     options = get_args(annotation) if isinstance(annotation, UnionType) else (annotation,)
     kinds = {get_origin(option) or option for option in options} - {NoneType, DataFrame}
+    pairs = {"nargs": "+", "action": _StorePairs}
+    if Mapping[str, Filter] in options:
+        return pairs | {"const": json.loads, "metavar": "NAME=JSON"}
+    if Filter in options:
+        return pairs | {"const": lambda values: values.split("|"), "metavar": "COLUMN=A|B"}
     if Mapping in kinds:
-        return {"nargs": "+", "action": _StorePairs, "metavar": "KEY=VALUE"}
+        return pairs | {"const": str, "metavar": "KEY=VALUE"}
     if Sequence in kinds:
         return {"nargs": "+"}
     if bool in kinds:

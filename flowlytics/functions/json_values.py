@@ -1,7 +1,5 @@
 """Strict JSON parsing and lenient typing, on Spark's variant type."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,9 +9,12 @@ from flowlytics.functions.dates import parse_server_time
 
 _END_MARK = "end of the document"
 
-# Spark's parser gives up beyond 1,000 levels of nesting, so it is given this many at a time.
-_LEVELS_AT_ONCE = 900
-_UP_TO_NEXT_BRACKET = r'(?s)(?:[^"\[\]{}]++|"(?:[^"\\]++|\\.)*+"?)*+[\[\]{}]?'
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "rejected",
+}
 
 
 def accept_repeated_keys(spark: SparkSession) -> None:
@@ -37,21 +38,25 @@ def parse_document(text: Column) -> Column:
     )
 
 
-def read_at_any_depth(text: Column, read: Callable[[Column], Column]) -> Column:
-    """``read(text)``, with a second try if that is null and the text is nested too deep for Spark.
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """A text that is one JSON object and nothing more, as a struct of ``schema``; otherwise null.
 
-    For the second try, each value that lies 900 levels down becomes a list of its own JSON text.
+    It is also null if any value doesn't fit its field, or if the text is beyond what Spark's parser
+    takes: 1,000 levels of nesting, 1,000 digits in a number or 50,000 characters in a key.
     """
+    wrapped = F.concat(F.lit('{"objects":['), text, F.lit(f'],"end":"{_END_MARK}"}}'))
+    wrapper = T.StructType().add("objects", T.ArrayType(schema)).add("end", "string")
+
+    def only_object(parsed: Column) -> Column:
+        is_whole = F.isnull(parsed["rejected"]) & (parsed["end"] == _END_MARK)
+        return F.when(is_whole & (F.size(parsed["objects"]) == 1), F.get(parsed["objects"], 0))
 
-    def second_try(pieces: Column) -> Column:
-        def deepest(after: Column, piece: Column) -> Column:
-            return F.greatest(after + _depth_change(piece), F.lit(0))
+    return evaluate_once(parse_strictly(wrapped, wrapper.add("rejected", "string")), only_object)
 
-        is_deep = F.aggregate(F.reverse(pieces), F.lit(0), deepest) > _LEVELS_AT_ONCE
-        return F.when(is_deep, evaluate_once(_with_deep_values_quoted(text, pieces), read))
 
-    pieces = F.regexp_extract_all(text, F.lit(_UP_TO_NEXT_BRACKET), 0)
-    return F.coalesce(read(text), evaluate_once(pieces, second_try))
+def parse_strictly(text: Column, schema: T.StructType | str) -> Column:
+    """``from_json`` without its extensions to JSON, and for strings of any length."""
+    return F.from_json(text, schema, _STRICT)
 
 
 def elements(value: Column) -> Column:
@@ -88,28 +93,29 @@ def localized_text(message: Column, language: str) -> Column:
     return F.coalesce(evaluate_once(translation, lambda found: _exactly(found, "STRING")), message)
 
 
-def decode_record(text: Column, schema: T.StructType) -> Column:
-    """A JSON object as a struct of ``schema``.
+def untyped(schema: T.StructType) -> T.StructType:
+    """The same fields as variants, so that a value of any type fits.
 
-    A value of the wrong type becomes null without harming its neighbours, and unknown keys are
-    ignored. Variants sort their keys, so the record's own maps are split off by ``from_json``,
-    which keeps them in the order of the text.
+    Variants sort their keys, so a map stays a map, which keeps them in the order of the text.
     """
     variant = T.VariantType()
-    variants_by_key = T.MapType(T.StringType(), variant)
-    untyped = T.StructType()
+    loose, variants_by_key = T.StructType(), T.MapType(T.StringType(), variant)
     for field in schema:
-        is_map = isinstance(field.dataType, T.MapType)
-        untyped.add(field.name, variants_by_key if is_map else variant)
+        loose.add(field.name, variants_by_key if isinstance(field.dataType, T.MapType) else variant)
+    return loose
+
+
+def typed_record(record: Column, schema: T.StructType) -> Column:
+    """An ``untyped`` record as a struct of ``schema``.
 
-    def typed_field(record: Column, field: T.StructField) -> Column:
+    A value of the wrong type becomes null without harming its neighbours.
+    """
+
+    def typed_field(field: T.StructField) -> Column:
         convert = _typed_map if isinstance(field.dataType, T.MapType) else _typed
         return convert(record[field.name], field.dataType).alias(field.name)
 
-    return evaluate_once(
-        F.from_json(text, untyped),
-        lambda record: F.struct(*(typed_field(record, field) for field in schema)),
-    )
+    return F.struct(*map(typed_field, schema))
 
 
 def _typed(value: Column, data_type: T.DataType) -> Column:

@@ -4,22 +4,20 @@ This is done in Python because Spark's JSON functions rewrite numbers, reorder k
 recurse. Pages are independent, so they stream through Arrow batches without a shuffle.
 """
 
-import json
-import re
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from flowlytics.functions.json_texts import page_results
+
 # Tasks receive this module's code, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CELLS_PER_BATCH = 50_000
-_LEVELS_AT_ONCE = 200
-_STRING_OR_MARK = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]|NaN|Infinity', re.DOTALL)
 
 
 def flatten_pages(pages: DataFrame) -> DataFrame:
@@ -36,7 +34,7 @@ def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     records, cell_count = [], 0
     for batch in batches:
         for page_id, body in zip(batch["page_id"].to_pylist(), batch["body"], strict=True):
-            for position, record in enumerate(_results(body.as_py())):
+            for position, record in enumerate(page_results(body.as_py()) or ()):
                 if isinstance(record, tuple):
                     records.append((page_id, position, cells := _cells(record)))
                     cell_count += len(cells) + 1
@@ -47,58 +45,6 @@ def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield _as_batch(records)
 
 
-def _results(body: str) -> list:
-    try:
-        try:
-            page = _parse(body, _reject)
-        except RecursionError:
-            page = _parse_in_layers(body)
-    except ValueError:
-        return []
-    results = dict(page).get("results") if isinstance(page, tuple) else None
-    return results if isinstance(results, list) else []
-
-
-def _parse(text: str, constant: Callable[[str], object]) -> object:
-    """Objects become tuples of pairs, which keep a repeated key in its place in the text."""
-    return json.loads(
-        text, object_pairs_hook=tuple, parse_int=str, parse_float=str, parse_constant=constant
-    )
-
-
-def _parse_in_layers(body: str) -> object:
-    """Parse 200 levels at a time, innermost first; NaN holds each parsed value's place."""
-
-    def parse_layer(texts: list[str], values: list) -> object:
-        inner = iter(values)
-        return _parse("NaN".join(texts), lambda _: next(inner))
-
-    layers, depth, taken = [([], [])], 0, 0
-    for mark in _STRING_OR_MARK.finditer(body):
-        if mark[0] in ("[", "{"):
-            depth += 1
-            if depth % _LEVELS_AT_ONCE == 0 and depth > 0:
-                layers[-1][0].append(body[taken : mark.start()])
-                layers.append(([], []))
-                taken = mark.start()
-        elif mark[0] in ("]", "}"):
-            if depth % _LEVELS_AT_ONCE == 0 and depth > 0:
-                texts, values = layers.pop()
-                layers[-1][1].append(parse_layer([*texts, body[taken : mark.end()]], values))
-                taken = mark.end()
-            depth -= 1
-        elif not mark[0].startswith('"'):
-            _reject(mark[0])
-    if depth:
-        raise ValueError("The brackets don't match")
-    [(texts, values)] = layers
-    return parse_layer([*texts, body[taken:]], values)
-
-
-def _reject(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
 def _cells(record: tuple) -> dict[str, str | None]:
     """Walks the record in the order of its text, with a stack so that any depth will do."""
     cells, prefix = {}, ""

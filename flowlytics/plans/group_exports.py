@@ -1,19 +1,21 @@
 """A dataset of its own for every contact group: the members, and their messages."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlytics.functions.arrays import text_list
 from flowlytics.functions.dates import in_time_range
+from flowlytics.functions.filters import Filter, passes
 from flowlytics.operators.flatten import flat_columns, flatten, select_wide
 from flowlytics.operators.membership import group_names
 from flowlytics.operators.skew import join_salted
-from flowlytics.plans.entity_exports import flat_messages
+from flowlytics.plans.entity_exports import scrubbed_once
 from flowlytics.programme import LONGEST_COLUMN_NAME
 from flowlytics.sinks.files import part_name, part_names, replace_csv_parts
+from flowlytics.sources.schemas import FLAT_MESSAGE
 from flowlytics.sources.tables import read_table
 from flowlytics.storage import list_folder, materialize, output_folder
 
@@ -32,19 +34,18 @@ def export_by_group(
     groups: Sequence[str] = (),
     after: datetime | None = None,
     before: datetime | None = None,
-    where: Mapping[str, object] | None = None,
+    where: Filter | None = None,
 ) -> DataFrame:
     """Export each group's contacts, and their messages under any combination of filters.
 
-    ``where`` gives columns of the message export a value or a list of values; in a text, ``|``
-    separates values. It applies together with the bounds on ``created_on``, and whatever is left
+    ``where`` gives columns of the message export a value or a list of values, which must match
+    exactly. It applies together with the bounds on ``created_on``, and whatever is left
     out restricts nothing. Replaces the chosen groups' folders in ``group_contacts`` and
     ``group_messages``. Returns a row per member and message, or one for a member without any.
     """
     folder = output_folder(spark, out_dir)
-    messages = flatten(read_table(spark, data_dir, "messages"))
-    passing = messages.where(in_time_range("created_on", after, before) & _passes(messages, where))
-    exported = flat_messages(passing)
+    messages = flatten(read_table(spark, data_dir, "messages")).where(passes(FLAT_MESSAGE, where))
+    exported = scrubbed_once(messages.where(in_time_range("created_on", after, before)))
 
     chosen = F.array_intersect(group_names(), text_list(groups)) if groups else group_names()
     contacts = read_table(spark, data_dir, "contacts").where(F.size(chosen) > 0)
@@ -75,16 +76,6 @@ def export_sent_by_group(
     return export_by_group(spark, data_dir, out_dir, after=STUDY_YEAR_START, where=SENT_MESSAGES)
 
 
-def _passes(messages: DataFrame, where: Mapping[str, object] | None) -> Column:
-    passes = F.lit(True)
-    for name, values in (where or {}).items():
-        if name not in messages.columns:
-            raise ValueError(f"Messages have no column {name!r}; they have {messages.columns}")
-        allowed = values.split("|") if isinstance(values, str) else values
-        passes &= F.col(name).isin(list(allowed) if isinstance(allowed, tuple) else allowed)
-    return passes
-
-
 def _folders(spark: SparkSession, path: str) -> list[str]:
     names = list_folder(spark, path)
     return [name.removeprefix(f"{_FOLDER}=") for name in names if name.startswith(f"{_FOLDER}=")]

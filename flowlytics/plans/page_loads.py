@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from flowlytics.functions.arrays import count_of
 from flowlytics.operators.flatten import flat_columns, flatten, select_wide
@@ -13,7 +12,7 @@ from flowlytics.operators.versions import first_per_key
 from flowlytics.sinks.files import replace_csv, replace_parquet, safe_name
 from flowlytics.sinks.step_log import StepLog
 from flowlytics.sources.pages import (
-    decode_entries,
+    as_records,
     quarantined,
     read_entries,
     read_pages,
@@ -34,8 +33,8 @@ def scan_run_pages(
     Returns a summary row per loaded record.
     """
     folder = output_folder(spark, out_dir)
-    entries = read_entries(spark, data_dir, "runs", lines)
-    records = _sift(entries, RUN, ["id"], f"{folder}/quarantine/runs")
+    entries = read_entries(spark, data_dir, "runs", as_records(RUN, ["id"]), lines)
+    records = _sift(entries, f"{folder}/quarantine/runs")
     return replace_parquet(records, f"{folder}/loaded_runs.parquet").select(
         "page_id",
         "position",
@@ -60,8 +59,8 @@ def log_run_pages(
     pages again adds nothing. Returns the log's steps of each run's latest version.
     """
     folder = output_folder(spark, out_dir)
-    entries = read_entries(spark, data_dir, "runs", lines)
-    records = _sift(entries, RUN, ["id", "modified_on"], f"{folder}/quarantine/logged_runs")
+    entries = read_entries(spark, data_dir, "runs", as_records(RUN, ["id", "modified_on"]), lines)
+    records = _sift(entries, f"{folder}/quarantine/logged_runs")
     versions = last_landed(records, ["id", "modified_on"])
     log = StepLog(spark, folder)
     log.extend(versions, read_table(spark, data_dir, "flow_definitions"))
@@ -77,9 +76,9 @@ def scan_message_pages(
     Replaces ``loaded_messages.parquet``, which has that table's schema, and returns it flattened.
     """
     folder = output_folder(spark, out_dir)
-    entries = read_entries(spark, data_dir, "messages", lines)
-    required = ["id", "contact", "direction", "created_on"]
-    records = _sift(entries, MESSAGE, required, f"{folder}/quarantine/messages")
+    decoding = as_records(MESSAGE, ["id", "contact", "direction", "created_on"])
+    entries = read_entries(spark, data_dir, "messages", decoding, lines)
+    records = _sift(entries, f"{folder}/quarantine/messages")
     messages = last_landed(records, ["id"]).select(*MESSAGE.names)
     return flatten(replace_parquet(messages, f"{folder}/loaded_messages.parquet"))
 
@@ -90,8 +89,8 @@ def export_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Replaces ``groups.csv``. ``count`` is the server's figure and may be stale.
     """
     folder = output_folder(spark, out_dir)
-    entries = read_entries(spark, data_dir, "groups")
-    records = _sift(entries, GROUP, ["uuid"], f"{folder}/quarantine/groups")
+    entries = read_entries(spark, data_dir, "groups", as_records(GROUP, ["uuid"]))
+    records = _sift(entries, f"{folder}/quarantine/groups")
     groups = last_landed(records, ["uuid"])
     return replace_csv(groups.select(*GROUP.names), f"{folder}/groups.csv")
 
@@ -104,8 +103,9 @@ def merge_contact_pages(
     Merging the same pages again gives the same snapshot. Returns each contact's ``outcome``.
     """
     folder = output_folder(spark, out_dir)
-    entries = read_entries(spark, data_dir, "contacts")
-    records = _sift(entries, CONTACT, ["uuid", "modified_on"], f"{folder}/quarantine/contacts")
+    decoding = as_records(CONTACT, ["uuid", "modified_on"])
+    entries = read_entries(spark, data_dir, "contacts", decoding)
+    records = _sift(entries, f"{folder}/quarantine/contacts")
     snapshots = ContactSnapshots(spark, data_dir, folder)
     return snapshots.publish(newest_contacts(snapshots.newest(), records)).select(
         "uuid",
@@ -173,10 +173,8 @@ def export_page_records(
     return replace_csv(wide, f"{output_folder(spark, out_dir)}/endpoints/{safe_name(endpoint)}.csv")
 
 
-def _sift(
-    entries: DataFrame, schema: StructType, required: Sequence[str], quarantine: str
-) -> DataFrame:
+def _sift(entries: DataFrame, quarantine: str) -> DataFrame:
     """Parse the entries once, write the unusable ones to ``quarantine`` and return the others."""
-    decoded = materialize(decode_entries(entries, schema, required))
+    decoded = materialize(entries)
     replace_parquet(quarantined(decoded), quarantine)
     return usable_records(decoded)

@@ -1,7 +1,12 @@
-"""One call that brings all the analysts' datasets up to date, from the tables or from the pages."""
+"""One call that brings all the analysts' datasets up to date, from the tables or from the pages.
+
+Both refreshes keep a receipt of the files that they have seen. They read only new run files, and
+rewrite an export only if one of its tables has changed or it is no longer as they left it.
+"""
 
 from collections.abc import Iterable
 from functools import partial, reduce
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +19,25 @@ from flowlytics.session import run_together
 from flowlytics.sinks.batch_tables import BatchTable
 from flowlytics.sinks.files import read_csv, replace_csv
 from flowlytics.sinks.step_log import StepLog
-from flowlytics.sources.pages import decode_entries, quarantined, unpack_pages, usable_records
-from flowlytics.sources.schemas import CONTACT, INT, LONG, MESSAGE, RUN, record
+from flowlytics.sources.arrivals import Arrivals
+from flowlytics.sources.pages import as_records, quarantined, unpack_pages, usable_records
+from flowlytics.sources.schemas import CONTACT, FLAT_MESSAGE, INT, LONG, MESSAGE, RUN, TEXT, record
 from flowlytics.sources.tables import on_all_cores, read_table
 from flowlytics.storage import list_folder, materialize, output_folder
 
-# The datasets that are replaced: the job that writes each, and where it does.
+# The datasets that are replaced: the job that writes each, where it does, and from which tables.
 _EXPORTS = {
-    "flows": (entity_exports.export_flows, "flows.csv"),
-    "inbox": (entity_exports.export_inbox, "folders/inbox.csv"),
-    "messages": (entity_exports.export_messages, "messages.csv"),
-    "failed_messages": (entity_exports.failed_messages, "failed_messages.csv"),
-    "contacts": (entity_exports.export_contacts, "contacts.csv"),
+    "flows": (entity_exports.export_flows, "flows.csv", {"flows"}),
+    "inbox": (entity_exports.export_inbox, "folders/inbox.csv", {"messages"}),
+    "messages": (entity_exports.export_messages, "messages.csv", {"messages"}),
+    "failed_messages": (
+        entity_exports.failed_messages,
+        "failed_messages.csv",
+        {"messages", "contacts"},
+    ),
+    "contacts": (entity_exports.export_contacts, "contacts.csv", {"contacts"}),
 }
+_TABLES = ("flow_runs", "flows", "messages", "contacts")
 
 # The endpoints that feed them: the schema of a record, and the fields that it can't do without.
 _ENDPOINTS = {
@@ -47,14 +58,18 @@ def refresh_datasets(
     folder = output_folder(spark, out_dir)
     log = StepLog(spark, folder)
     if not skip_refresh:
-        runs = distinct_versions(read_table(spark, data_dir, "flow_runs"))
-        run_together(
-            spark,
-            partial(log.extend, runs, read_table(spark, data_dir, "flow_definitions")),
-            *(partial(export, spark, data_dir, folder) for export, _ in _EXPORTS.values()),
-        )
-
-    stored = {name: _stored_rows(spark, f"{folder}/{path}") for name, (_, path) in _EXPORTS.items()}
+        arrivals = Arrivals(spark, data_dir, _TABLES, f"{folder}/loaded/tables")
+        outdated = _outdated_exports(spark, folder, arrivals)
+        actions = [partial(_EXPORTS[name][0], spark, data_dir, folder) for name in outdated]
+        if arrivals.have_changed("flow_runs"):
+            runs = distinct_versions(arrivals.new_rows("flow_runs"))
+            definitions = read_table(spark, data_dir, "flow_definitions")
+            actions.insert(0, partial(log.extend, runs, definitions))
+        if actions:
+            run_together(spark, *actions)
+            arrivals.accept(exports=_export_marks(spark, folder))
+
+    stored = {name: _stored_rows(spark, _export_path(folder, name)) for name in _EXPORTS}
     return _stacked(
         rows.select(F.lit(name).alias("dataset"), F.count("*").alias("row_count"))
         for name, rows in {"runs": log.current(), **stored}.items()
@@ -70,29 +85,44 @@ def refresh_from_pages(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     folder = output_folder(spark, out_dir)
     log = StepLog(spark, folder)
-    loads = _load_new_pages(spark, data_dir, folder, log)
+    arrivals = Arrivals(spark, data_dir, [*_TABLES, "api_pages"], f"{folder}/loaded/with_pages")
+    receipts = BatchTable(spark, f"{folder}/loaded/pages", record(page_id=LONG, endpoint=TEXT))
+    if arrivals.have_changed("flow_runs", "api_pages"):
+        _load_new_pages(arrivals.new_rows("flow_runs"), data_dir, folder, log, receipts)
+    loads = receipts.batches()
+    unexported = receipts.read(loads[arrivals.notes.get("loads", 0) :]).select("endpoint")
+    landed = [row["endpoint"] for row in unexported.distinct().collect()]
+    outdated = _outdated_exports(spark, folder, arrivals, landed)
 
     def stored_and_landed(name: str) -> list[DataFrame]:
         return [read_table(spark, data_dir, name), _loaded(spark, folder, name).read(loads)]
 
-    messages = materialize(last_landed(_stacked(stored_and_landed("messages")), ["id"]))
-    contacts = materialize(newest_contacts(*stored_and_landed("contacts")))
+    messages = last_landed(_stacked(stored_and_landed("messages")), ["id"])
+    contacts = newest_contacts(*stored_and_landed("contacts"))
+    if "messages" in outdated:
+        messages = materialize(messages)
+    if "contacts" in outdated:
+        contacts = materialize(contacts)
     plain = messages.select(*MESSAGE.names)
     chosen = {
         "messages": plain,
         "inbox": plain.where(F.col("folder") == "inbox"),
         "failed_messages": failures_in_groups(plain, contacts),
     }
-
-    def export_messages(name: str) -> DataFrame:
-        written = replace_csv(flat_messages(chosen[name]), f"{folder}/{_EXPORTS[name][1]}")
-        return written.withColumn("dataset", F.lit(name))
-
-    _, wide, *message_exports = run_together(
-        spark,
-        partial(entity_exports.export_flows, spark, data_dir, folder),
-        partial(write_contacts, contacts.select(*CONTACT.names), folder),
-        *(partial(export_messages, name) for name in chosen),
+    writers = {
+        name: partial(replace_csv, flat_messages(rows), _export_path(folder, name))
+        for name, rows in chosen.items()
+    }
+    writers["flows"] = partial(entity_exports.export_flows, spark, data_dir, folder)
+    writers["contacts"] = partial(write_contacts, contacts.select(*CONTACT.names), folder)
+    if outdated or arrivals.have_changed():
+        run_together(spark, *(writers[name] for name in outdated))
+        arrivals.accept(exports=_export_marks(spark, folder), loads=len(loads))
+
+    wide = read_csv(spark, _export_path(folder, "contacts"))
+    message_exports = (
+        read_csv(spark, _export_path(folder, name), FLAT_MESSAGE).withColumn("dataset", F.lit(name))
+        for name in chosen
     )
     steps = log.current().withColumn("dataset", F.lit("runs"))
     people = wide.selectExpr("uuid", "uuid AS contact_uuid", "'contacts' AS dataset")
@@ -105,28 +135,50 @@ def refresh_from_pages(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def _load_new_pages(spark: SparkSession, data_dir: str, folder: str, log: StepLog) -> list[int]:
-    """Store the records of the pages without a receipt, and return the numbers of all loads.
+def _outdated_exports(
+    spark: SparkSession, folder: str, arrivals: Arrivals, also_changed: Iterable[str] = ()
+) -> list[str]:
+    changed = {*filter(arrivals.have_changed, _TABLES), *also_changed}
+    as_left, as_found = arrivals.notes.get("exports", {}), _export_marks(spark, folder)
+    return [
+        name
+        for name, (_, _, tables) in _EXPORTS.items()
+        if tables & changed or as_left.get(name) != as_found[name]
+    ]
+
+
+def _export_marks(spark: SparkSession, folder: str) -> dict[str, str]:
+    """A digest of each export's file names, which Spark makes anew for every write."""
+    listed = {name: sorted(list_folder(spark, _export_path(folder, name))) for name in _EXPORTS}
+    return {name: sha256(repr(files).encode()).hexdigest() for name, files in listed.items()}
+
+
+def _export_path(folder: str, name: str) -> str:
+    return f"{folder}/{_EXPORTS[name][1]}"
+
+
+def _load_new_pages(
+    runs: DataFrame, data_dir: str, folder: str, log: StepLog, receipts: BatchTable
+) -> None:
+    """Store the records of the pages without a receipt, and log their runs with the given ones.
 
     The receipts are written last, so a load that was stopped is done again under the same number.
     """
-    receipts = BatchTable(spark, f"{folder}/loaded/pages", record(page_id=LONG))
-    load = len(receipts.batches())
+    spark, load = runs.sparkSession, len(receipts.batches())
     pages = read_table(spark, data_dir, "api_pages").where(F.col("endpoint").isin(*_ENDPOINTS))
-    new_ids = materialize(pages.select("page_id").join(receipts.read(), "page_id", "anti"))
+    new_ids = materialize(pages.drop("body").join(receipts.read(), "page_id", "anti"))
     [first_new] = new_ids.agg(F.min("page_id")).first()
-    runs = read_table(spark, data_dir, "flow_runs")
     definitions = read_table(spark, data_dir, "flow_definitions")
     if first_new is None:
         log.extend(distinct_versions(runs), definitions)
-        return receipts.batches()
+        return
 
     # The bound lets the scan skip the bodies of old pages.
     new_pages = pages.where(F.col("page_id") >= first_new).join(new_ids, "page_id", "semi")
     decoded = {}
     for endpoint, (schema, required) in _ENDPOINTS.items():
-        entries = unpack_pages(on_all_cores(new_pages.where(F.col("endpoint") == endpoint)))
-        decoded[endpoint] = materialize(decode_entries(entries, schema, required))
+        landed = on_all_cores(new_pages.where(F.col("endpoint") == endpoint))
+        decoded[endpoint] = materialize(unpack_pages(landed, as_records(schema, required)))
     versions = last_landed(_stacked([runs, usable_records(decoded["runs"])]), ["id", "modified_on"])
     rejects = _stacked(map(quarantined, decoded.values()))
     quarantine = BatchTable(spark, f"{folder}/quarantine/loaded_pages", rejects.schema)
@@ -140,7 +192,6 @@ def _load_new_pages(spark: SparkSession, data_dir: str, folder: str, log: StepLo
         ),
     )
     receipts.write(new_ids, load)
-    return receipts.batches()
 
 
 def _loaded(spark: SparkSession, folder: str, endpoint: str) -> BatchTable:

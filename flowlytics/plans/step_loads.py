@@ -1,4 +1,4 @@
-"""Loading steps into a stored log: the first load of the history, and later extensions."""
+"""Loading steps into a stored log: the first load of the history, extensions and compaction."""
 
 import logging
 from collections.abc import Iterator, Mapping
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flowlytics.functions.dates import DAY, MICROS, as_utc, in_time_range, instant, micros_between
 from flowlytics.operators.definitions import action_nodes
+from flowlytics.operators.skew import join_lookup
 from flowlytics.operators.steps import is_first_row, ordered_steps, with_prompts
 from flowlytics.operators.versions import distinct_versions, high_water_mark, latest_runs
 from flowlytics.programme import HISTORY_ANCHOR
@@ -96,6 +97,20 @@ def backfill_daily_slices(
     )
 
 
+def compact_step_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fold the step log's batches into one file set per day, and drop the superseded steps.
+
+    The log is the one in ``out_dir``, by default in ``data_dir``. Its current view is the same at
+    every moment, days that are compact already aren't touched, and a stopped compaction is finished
+    by running it again. Returns all stored steps, each with the rows that its day had before.
+    """
+    log = StepLog(spark, out_dir or data_dir)
+    before = materialize(log.rows_per_day().withColumnRenamed("count", "day_rows_before"))
+    logger.info("Compacted %d days.", len(log.compact()))
+    steps = log.all_versions()
+    return join_lookup(steps, before, ["modified_date"]).select(*steps.columns, "day_rows_before")
+
+
 def append_new_steps(
     spark: SparkSession,
     data_dir: str,

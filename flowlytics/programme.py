@@ -30,6 +30,14 @@ MONITORED_GROUPS = (
     "SE-C Baby",
 )
 
+# The selections of messages that staff have a standing request for.
+STANDING_EXTRACTS = {
+    "undelivered": {"direction": "out", "status": FAILURE_STATUSES},
+    "drive": {"created_on": {"after": "2016-05-06T06:00Z", "before": "2016-05-07T06:00Z"}},
+    "yes": {"folder": "flows", "text": ("si", "Si", "sí", "SI")},
+    "recent_in": {"direction": "in", "created_on": {"after": "2016-01-01T00:00Z"}},
+}
+
 # The day of the enrolment drive, as staff type it.
 ENROLMENT_DAY = "06/05/2016"
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from flowlytics.functions.dates import DAY, period_number
 from flowlytics.operators.skew import join_null_safe
-from flowlytics.storage import exists, list_folder
+from flowlytics.storage import exists, list_folder, retire
 
 _PREFIX = "batch="
 
@@ -111,6 +111,10 @@ class BatchTable:
         """The rows of the last complete batch."""
         return self.read(self.batches(before)[-1:])
 
+    def retire_before(self, batch: int) -> None:
+        """Move the earlier batches to ``_retired``, once this one stands for them all."""
+        retire(self.spark, self.path, [f"{_PREFIX}{older}" for older in self.batches(batch)])
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{_PREFIX}{batch}"
 

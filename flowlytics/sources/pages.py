@@ -2,27 +2,56 @@
 
 Nothing is lost while unpacking. What can't be used keeps its text and is given a ``problem``, so
 that jobs can set it aside.
+
+Spark parses a page once, straight into its records, and a second time only if their text is to be
+kept. Just the bodies that it rejects go to Python. Most of those are broken, but some are merely
+odd or beyond the limits of Spark's parser, and their records are loaded like any others.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from flowlytics.functions.json_texts import line_record, page_results, rescued_records
 from flowlytics.functions.json_values import (
     accept_repeated_keys,
-    decode_record,
-    is_object,
-    parse_document,
-    read_at_any_depth,
+    parse_object,
+    parse_strictly,
+    typed_record,
+    untyped,
 )
+from flowlytics.sources.schemas import TEXTS, record
 from flowlytics.sources.tables import on_all_cores, read_table
 
 UNREADABLE_PAGE = "unreadable page"
 NOT_AN_OBJECT = "not a JSON object"
 
 
+@dataclass(frozen=True)
+class Decoding:
+    """What to make of each JSON object: it is parsed as ``shape``, ``read``, and then judged.
+
+    ``problem_of`` gives null for a usable record, which keeps its text only with ``keeps_text``.
+    """
+
+    shape: StructType
+    read: Callable[[Column], Column]
+    problem_of: Callable[[Column], Column]
+    keeps_text: bool = False
+
+
+def as_records(schema: StructType, required: Sequence[str]) -> Decoding:
+    """Typed records, for which it is a problem to lack a ``required`` field."""
+
+    def problem_of(typed: Column) -> Column:
+        return F.coalesce(*(F.when(typed[name].isNull(), f"no usable {name}") for name in required))
+
+    return Decoding(untyped(schema), lambda parsed: typed_record(parsed, schema), problem_of)
+
+
 def read_pages(spark: SparkSession, data_dir: str, endpoint: str | None = None) -> DataFrame:
     """The landed pages of one endpoint, or of all."""
     pages = read_table(spark, data_dir, "api_pages")
@@ -30,47 +59,30 @@ def read_pages(spark: SparkSession, data_dir: str, endpoint: str | None = None)
 
 
 def read_entries(
-    spark: SparkSession, data_dir: str, endpoint: str, lines: str | None = None
+    spark: SparkSession, data_dir: str, endpoint: str, decoding: Decoding, lines: str | None = None
 ) -> DataFrame:
     """An endpoint's unpacked pages, or the files at ``lines`` with one of its records per line."""
-    if lines:
-        return _read_lines(spark, lines, endpoint)
-    return unpack_pages(read_pages(spark, data_dir, endpoint))
-
+    if not lines:
+        return unpack_pages(read_pages(spark, data_dir, endpoint), decoding)
+    texts = spark.read.text(lines).toDF("body").where(F.trim("body") != "")
+    parsed = F.array_compact(F.array(parse_object(F.col("body"), decoding.shape)))
+    source = {"page_id": F.lit(None).cast("long"), "endpoint": F.lit(endpoint), "parsed": parsed}
+    if_any = F.when(F.size("parsed") > 0, F.col("parsed"))
+    rows = texts.withColumns(source).withColumn("parsed", if_any)
+    entries = _entries(rows, F.array("body"), line_record, NOT_AN_OBJECT, decoding)
+    return entries.withColumn("position", F.lit(None).cast("int"))
 
-def page_results(body: Column) -> Column:
-    """The ``results`` of a page as variants; null unless the whole body is an object with them."""
-    return read_at_any_depth(body, _results)
 
-
-def unpack_pages(pages: DataFrame) -> DataFrame:
-    """One row per element of each page's results: its ``position``, ``content`` and ``problem``.
+def unpack_pages(pages: DataFrame, decoding: Decoding) -> DataFrame:
+    """One row per element of a page's results: ``position``, ``record``, ``problem``, ``content``.
 
     An unreadable page gives one row without a position, whose content is the whole body.
     """
-    accept_repeated_keys(pages.sparkSession)
-    results = read_at_any_depth(F.col("body"), _page_entries)
-    entries = F.coalesce(results, F.array(_entry(F.col("body"), F.lit(UNREADABLE_PAGE))))
-    return pages.select("page_id", "endpoint", F.posexplode(entries).alias("at", "entry")).select(
-        "page_id",
-        "endpoint",
-        F.when(~F.col("entry.problem").eqNullSafe(UNREADABLE_PAGE), F.col("at")).alias("position"),
-        "entry.*",
-    )
-
-
-def decode_entries(entries: DataFrame, schema: StructType, required: Sequence[str]) -> DataFrame:
-    """Add each entry's typed ``record``. One that lacks a ``required`` field gets a problem.
-
-    Only entries with a problem keep their text.
-    """
-    record = F.when(F.col("problem").isNull(), decode_record(F.col("content"), schema))
-    gaps = (F.when(F.col("record")[name].isNull(), f"no usable {name}") for name in required)
-    return (
-        entries.withColumn("record", record)
-        .withColumn("problem", F.coalesce("problem", *gaps))
-        .withColumn("content", F.when(F.col("problem").isNotNull(), F.col("content")))
-    )
+    body = F.col("body")
+    parsed = parse_object(body, record(results=ArrayType(decoding.shape)))["results"]
+    texts = parse_strictly(body, record(results=TEXTS))["results"]
+    rows = pages.withColumn("parsed", parsed)
+    return _entries(rows, texts, page_results, UNREADABLE_PAGE, decoding)
 
 
 def usable_records(decoded: DataFrame) -> DataFrame:
@@ -85,36 +97,34 @@ def quarantined(entries: DataFrame) -> DataFrame:
     )
 
 
-def _read_lines(spark: SparkSession, path: str, endpoint: str) -> DataFrame:
-    """The lines in the form of ``unpack_pages``, without pages and positions."""
-    accept_repeated_keys(spark)
-    line = F.col("value")
-    record = read_at_any_depth(line, lambda text: F.when(is_object(parse_document(text)), text))
+def _entries(
+    rows: DataFrame, texts: Column, records_of: Callable, if_unreadable: str, decoding: Decoding
+) -> DataFrame:
+    """Unpack the objects that Spark has ``parsed`` from each ``body``, or else those rescued."""
+    accept_repeated_keys(rows.sparkSession)
+    rescued = rescued_records(F.when(F.isnull("parsed"), F.col("body")), records_of)
+    reparsed = F.transform("rescued.plain", lambda text: parse_strictly(text, decoding.shape))
+
+    def read(parsed: Column) -> Column:
+        return F.when(parsed.isNotNull(), decoding.read(parsed))
+
+    def problem_of(one: Column) -> Column:
+        return F.when(one.isNull(), NOT_AN_OBJECT).otherwise(decoding.problem_of(one))
+
+    keeps_all, is_readable = F.lit(decoding.keeps_text), F.isnotnull("records")
+    needs_texts = keeps_all | (F.size(F.array_compact("problems")) > 0)
+    contents = F.coalesce("rescued.content", F.when(needs_texts, texts), F.array())
+    lists = {
+        "record": F.coalesce("records", F.array()),
+        "problem": F.coalesce("problems", F.lit([if_unreadable])),
+        "content": F.when(is_readable, contents).otherwise(F.array("body")),
+    }
+    zipped = F.arrays_zip(*(items.alias(name) for name, items in lists.items()))
     return (
-        spark.read.text(path)
-        .where(F.trim(line) != "")
-        .withColumn("record", record)
-        .select(
-            F.lit(None).cast("long").alias("page_id"),
-            F.lit(endpoint).alias("endpoint"),
-            F.lit(None).cast("int").alias("position"),
-            F.coalesce("record", line).alias("content"),
-            F.when(F.isnull("record"), NOT_AN_OBJECT).alias("problem"),
-        )
+        rows.withColumn("rescued", rescued)
+        .withColumn("records", F.transform(F.coalesce("parsed", reparsed), read))
+        .withColumn("problems", F.transform("records", problem_of))
+        .select("*", is_readable.alias("is_readable"), F.posexplode(zipped).alias("at", "entry"))
+        .select("page_id", "endpoint", F.expr("if(is_readable, at, NULL) AS position"), "entry.*")
+        .withColumn("content", F.when(keeps_all | F.isnotnull("problem"), F.col("content")))
     )
-
-
-def _results(body: Column) -> Column:
-    return F.try_variant_get(parse_document(body), "$.results", "array<variant>")
-
-
-def _page_entries(body: Column) -> Column:
-    return F.zip_with(
-        _results(body),
-        F.from_json(body, "results array<string>")["results"],
-        lambda value, text: _entry(text, F.when(~is_object(value), NOT_AN_OBJECT)),
-    )
-
-
-def _entry(content: Column, problem: Column) -> Column:
-    return F.struct(content.alias("content"), problem.alias("problem"))

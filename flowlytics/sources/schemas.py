@@ -46,6 +46,15 @@ MESSAGE = record(
     sent_on=TIME,
 )
 
+FLAT_MESSAGE = record(
+    id=LONG,
+    broadcast=LONG,
+    **_texts("contact_uuid contact_name urn channel_uuid channel_name"),
+    **_texts("direction folder status text"),
+    created_on=TIME,
+    sent_on=TIME,
+)
+
 CONTACT = record(
     **_texts("uuid name language phone"),
     urns=TEXTS,

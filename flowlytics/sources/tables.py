@@ -1,12 +1,14 @@
 """The landed tables of a data folder, as batch or streaming DataFrames."""
 
+import re
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowlytics.sinks.batch_tables import BatchTable
+from flowlytics.sinks.batch_tables import BatchTable, no_rows
 from flowlytics.sources.schemas import CONTACT, TABLES
 from flowlytics.storage import exists, is_file
 
@@ -29,6 +31,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _read_landed(spark, data_dir, name)
 
 
+def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The files and folders on which ``read_table`` depends."""
+    landed = f"{data_dir}/{name}.{_format_of(spark, data_dir, name)}"
+    published = f"{data_dir}/{name}.snapshots"
+    return [landed, published] if exists(spark, published) else [landed]
+
+
+def read_files(spark: SparkSession, data_dir: str, name: str, files: Sequence[str]) -> DataFrame:
+    """Just these files of the table ``name``, whatever characters their paths hold."""
+    if not files:
+        return no_rows(spark, TABLES[name])
+    patterns = [re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", file) for file in files]
+    return _read_landed(spark, data_dir, name, patterns)
+
+
 def read_download(spark: SparkSession, folder: str) -> DataFrame:
     """The contacts just as they were downloaded to ``folder``, whatever jobs have published."""
     return _read_landed(spark, folder, "contacts")
@@ -113,10 +130,12 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if parts < cores else rows
 
 
-def _read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _read_landed(
+    spark: SparkSession, data_dir: str, name: str, paths: list[str] | None = None
+) -> DataFrame:
     file_format = _format_of(spark, data_dir, name)
     reader = spark.read.format(file_format).schema(TABLES[name]).option("mode", "FAILFAST")
-    return reader.load(f"{data_dir}/{name}.{file_format}").select(*TABLES[name].names)
+    return reader.load(paths or f"{data_dir}/{name}.{file_format}").select(*TABLES[name].names)
 
 
 def _format_of(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowlytics.functions.text import empty_if_null
 from flowlytics.session import run_together
 from flowlytics.sinks.batch_tables import BatchTable
-from flowlytics.sources.pages import UNREADABLE_PAGE, quarantined, unpack_pages
+from flowlytics.sources.pages import UNREADABLE_PAGE, Decoding, quarantined, unpack_pages
 from flowlytics.sources.schemas import INT, LONG, TEXT, record
 from flowlytics.sources.tables import on_all_cores, stream_table
 from flowlytics.storage import cached, output_folder
@@ -35,7 +35,7 @@ def stream_page_ingest(
 
     def write_batch(pages: DataFrame, batch: int) -> None:
         received = pages.groupBy("endpoint").agg(F.count("*").alias("pages"))
-        with cached(_with_keys(unpack_pages(on_all_cores(pages)))) as entries:
+        with cached(_keyed_entries(on_all_cores(pages))) as entries:
             keyed = entries.where(F.col("problem").isNull())
             run_together(
                 spark,
@@ -58,13 +58,14 @@ def _records_table(spark: SparkSession, folder: str) -> BatchTable:
     return BatchTable(spark, f"{folder}/records", _RECORD)
 
 
-def _with_keys(entries: DataFrame) -> DataFrame:
-    return (
-        entries.withColumn("ids", F.from_json("content", "id string, uuid string"))
-        .withColumn("key", F.coalesce("ids.id", "ids.uuid"))
-        .withColumn("problem", F.coalesce("problem", F.when(F.col("key").isNull(), NO_KEY)))
-        .drop("ids")
+def _keyed_entries(pages: DataFrame) -> DataFrame:
+    by_key = Decoding(
+        record(id=TEXT, uuid=TEXT),
+        lambda ids: F.struct(F.coalesce(ids["id"], ids["uuid"]).alias("key")),
+        lambda keyed: F.when(keyed["key"].isNull(), NO_KEY),
+        keeps_text=True,
     )
+    return unpack_pages(pages, by_key).select("*", "record.key").drop("record")
 
 
 def _counts(receipts: DataFrame, records: DataFrame, quarantine: DataFrame) -> DataFrame:

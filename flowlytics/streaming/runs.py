@@ -17,18 +17,26 @@ _COUNTS = record(flow_uuid=TEXT, state=TEXT, runs=LONG, responded=LONG)
 
 
 def ingest_runs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    every: str | None = None,
+    compact_after: int | None = None,
 ) -> DataFrame:
     """Keep the step log current from arriving runs, resuming where the last ingest stopped.
 
     The stream keeps no state, so no run is too late: new versions are appended, and the returned
-    view shows each run's latest one. Definitions are read anew for every batch.
+    view shows each run's latest one. Definitions are read anew for every batch. With
+    ``compact_after``, the log is compacted whenever that many batches have been added to it.
     """
     folder = output_folder(spark, out_dir)
     log = StepLog(spark, folder)
 
     def write_batch(versions: DataFrame, _: int) -> None:
         log.extend(distinct_versions(versions), read_table(spark, data_dir, "flow_definitions"))
+        if compact_after and log.batches_since_compaction() >= compact_after:
+            log.compact()
 
     arriving = stream_table(spark, data_dir, "flow_runs")
     follow(start_stream(arriving, write_batch, f"{folder}/checkpoints/step_log", every))

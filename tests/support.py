@@ -3,6 +3,7 @@
 import csv
 import json
 import math
+import os
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -170,6 +171,14 @@ def files_in(folder: Path) -> set[Path]:
     return set(folder.rglob("*"))
 
 
+def make_unreadable(*files: Path) -> None:
+    """Deliberately corrupt files but keep their size and time, to show that no job opens them."""
+    for file in files:
+        status = file.stat()
+        file.write_bytes(bytes(status.st_size))
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
 @contextmanager
 def stopping_before(table: str) -> Iterator[None]:
     """Stop the block's job just as it is about to write to the table whose path ends like this."""

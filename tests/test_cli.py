@@ -21,6 +21,13 @@ def test_options_are_read_by_their_type():
     assert options("top_paths", "in", "--count", "3")["count"] == 3
 
 
+def test_filters_are_read_as_lists_and_extracts_as_json():
+    parsed = options("export_by_group", "in", "--where", "status=sent|failed", "broadcast=7")
+    assert parsed["where"] == {"status": ["sent", "failed"], "broadcast": ["7"]}
+    parsed = options("route_message_extracts", "in", "--extracts", "all={}", 'a={"text": "=|"}')
+    assert parsed["extracts"] == {"all": {}, "a": {"text": "=|"}}
+
+
 def test_a_job_writes_its_outputs_and_its_result(spark, tmp_path, out, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     data_dir = land(tmp_path / "in", messages=[message(1, text="a;b")])

@@ -96,7 +96,8 @@ def test_a_document_must_end_where_its_value_ends(check):
 def test_a_badly_typed_value_harms_no_other(spark):
     body = """{"id": "7", "flow": [], "responded": 1, "exit_type": "expired", "extra": {},
         "path": [5, {"node": "a", "time": "later"}], "values": {"z": {"value": 3}, "a": null}}"""
-    [(record,)] = rows_of(spark.range(1), json_values.decode_record(F.lit(body), RUN))
+    parsed = json_values.parse_strictly(F.lit(body), json_values.untyped(RUN))
+    [(record,)] = rows_of(spark.range(1), json_values.typed_record(parsed, RUN))
 
     assert (record["id"], record["flow"], record["responded"]) == (None, None, None)
     assert record["exit_type"] == "expired"

@@ -40,13 +40,19 @@ def test_only_the_chosen_groups_are_replaced(spark, data_dir, out):
     assert header.read_text().startswith("id,broadcast,contact_uuid")
 
 
-@pytest.mark.parametrize("statuses", [["delivered", "failed"], "delivered|failed"])
+@pytest.mark.parametrize("statuses", [["delivered", "failed"], ("delivered", "failed")])
 def test_all_filters_apply_together(spark, data_dir, statuses):
     where = {"status": statuses, "broadcast": 7, "contact_uuid": "ana"}
     chosen = export_by_group(spark, data_dir, groups=["T1"], after=at(1), where=where)
     assert rows_of(chosen, "id") == [(2,)]
 
 
+def test_a_bar_in_a_filter_value_is_a_character_like_any_other(spark, tmp_path):
+    texts = [message(1, text="si|no"), message(2, text="si")]
+    data_dir = land(tmp_path / "bar", contacts=[contact("ana", groups=["T1"])], messages=texts)
+    assert rows_of(export_by_group(spark, data_dir, where={"text": "si|no"}), "id") == [(1,)]
+
+
 def test_a_filter_on_an_unknown_column_is_rejected(spark, data_dir, out):
     with pytest.raises(ValueError, match="colour"):
         export_by_group(spark, data_dir, str(out), where={"colour": "red"})

@@ -9,6 +9,7 @@ from flowlytics.plans import page_loads
 from flowlytics.plans.refresh import refresh_from_pages
 from flowlytics.sinks.batch_tables import BatchTable
 from flowlytics.sinks.step_log import StepLog
+from flowlytics.streaming.pages import endpoint_records, stream_page_ingest
 from tests.support import (
     at,
     contact,
@@ -62,6 +63,28 @@ def test_a_deeply_nested_record_costs_its_page_no_rows(spark, tmp_path, depth):
     assert page_schema_drift(spark, data_dir).count() == 3
 
 
+@pytest.mark.parametrize(
+    ("key", "value", "kind"),
+    [("n", "7" * 1200, "number"), ("k" * 60_000, "1.50", "number"), ("ñ", nested(1100), "object")],
+    ids=["long number", "long key", "deep value"],
+)
+def test_a_page_beyond_the_limits_of_spark_is_loaded_whole(spark, tmp_path, out, key, value, kind):
+    answers = '"values":{"z":{"value":"s\\ud83d"},"a":null}'
+    outsized = f'{{"id":1,"uuid":"a","{key}":{value},{answers},"responded":true}}'
+    body = f'{{"results": [{outsized}, {{"id": 2, "uuid": "b"}}]}}'
+    data_dir = land(tmp_path / "in", api_pages=[page(1, "runs", body), page(2, "groups", body)])
+    (tmp_path / "lines").write_text(outsized, encoding="utf-8")
+
+    runs = page_loads.scan_run_pages(spark, data_dir)
+    assert rows_of(runs, "id", "responded", "answers") == [(1, True, 2), (2, None, 0)]
+    assert page_loads.scan_run_pages(spark, "unused", lines=str(tmp_path / "lines")).count() == 1
+    assert rows_of(page_loads.export_groups(spark, data_dir), "uuid") == [("a",), ("b",)]
+    shapes = rows_of(page_schema_drift(spark, data_dir), "record_key", "json_type", "share")
+    assert (key, kind, 0.5) in shapes
+    stream_page_ingest(spark, data_dir, str(out))
+    assert ("1", outsized) in rows_of(endpoint_records(spark, str(out), "runs"), "key", "content")
+
+
 def test_a_list_or_an_object_is_no_text(spark, tmp_path):
     records = [
         {"id": 1, "flow": {"uuid": [1]}, "exit_type": {"a": 1}},

@@ -11,6 +11,8 @@ from flowlytics.operators.versions import distinct_versions, latest_runs
 from flowlytics.plans.step_exports import step_durations
 from flowlytics.session import temporary_settings
 from flowlytics.sinks.step_log import StepLog
+from flowlytics.sources.pages import as_records, read_entries
+from flowlytics.sources.schemas import RUN
 from flowlytics.sources.tables import read_table
 from tests.support import at
 
@@ -99,8 +101,16 @@ def test_a_hot_flow_is_split_when_definitions_are_too_large_to_broadcast(
         contacts.daily_activity,
         delivery.messages_to_runs,
         quality.field_quality,
-        quality.page_schema_drift,
     ],
 )
 def test_analyses_stay_in_the_jvm_and_join_only_on_keys(spark, sample_dir, plan_of, job):
     assert not re.search("Python|Cartesian|NestedLoop", plan_of(job(spark, sample_dir)))
+
+
+def test_a_page_is_parsed_once_and_only_rejected_bodies_reach_python(spark, sample_dir, plan_of):
+    drift = plan_of(quality.page_schema_drift(spark, sample_dir))
+    load = plan_of(read_entries(spark, sample_dir, "runs", as_records(RUN, ["id"])))
+    for plan in (drift, load):
+        assert not re.search("BatchEvalPython|Cartesian|NestedLoop", plan)
+        assert plan.count("from_json(StructField(objects") == plan.count("rescue(") == 1
+        assert re.search(r"rescue\(CASE WHEN isnull\(parsed#\d+\) THEN cast\(body", plan)
