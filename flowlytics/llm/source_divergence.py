@@ -6,7 +6,7 @@ partial counts leave as compressed Arrow tables, one per *shard* of the vocabula
 thus spread over all shards, and a frequent term is one entry per source and table.
 
 Each shard merges its tables and keeps the terms that enough documents have. Only the totals of the
-sources then cross shards, and every shard works out its own share of each divergence.
+sources then cross shards, and each bundle of merged shards works out its share of the divergences.
 
 The measure is the triangular discrimination, the sum of (p - q)² / (p + q), on smoothed shares in
 billionths. See Topsøe, "Some inequalities for information divergence and related measures of
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from flowlytics.functions.text import empty_if_null
 from flowlytics.llm.arrays import ranges, run_offsets, slices
 from flowlytics.llm.words import ended_lines, hashed_words
+from flowlytics.operators.skew import join_lookup
 from flowlytics.session import shuffle_partitions
 from flowlytics.storage import estimated_bytes, materialize
 
@@ -73,16 +74,14 @@ def source_divergences(docs: DataFrame, audit: Audit = DEFAULT_AUDIT) -> DataFra
     merged = materialize(_merged_shards(texts, audit))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (row for batch in batches for row in batch.to_struct_array()):
-            profiles = _Profiles(shard, audit)
+        for bundle in (row for batch in batches for row in batch.to_struct_array()):
+            profiles = _Profiles(bundle, audit)
             yield from profiles.pair_sums()
             yield profiles.leading_terms()
 
-    # Every language gets at least one row, so its pairs are listed even if it keeps no term.
     findings = (
-        _languages(texts, merged)
-        .join(merged.select("lang", "shard", "counts"), "lang", "left")
-        .repartition(shuffle_partitions(docs.sparkSession), "lang", "shard")
+        _bundles(merged, materialize(_languages(texts, merged)), audit)
+        .repartition(shuffle_partitions(docs.sparkSession), "lang", "bundle")
         .mapInArrow(compare, _FINDINGS)
         .groupBy("lang", "source", "part", "item")
         .agg(F.sum("value").alias("value"))
@@ -145,6 +144,21 @@ def _languages(texts: DataFrame, merged: DataFrame) -> DataFrame:
     return sources.join(vocabularies, "lang", "left").fillna(0, "n_terms")
 
 
+def _bundles(merged: DataFrame, languages: DataFrame, audit: Audit) -> DataFrame:
+    """Each language with the ``counts`` of as many of its shards as a task works on at once.
+
+    A bundle reports on every pair of sources, so there are no more of them than memory calls for.
+    A language that keeps no term gets one without counts.
+    """
+    needed = F.ceil(F.col("n_terms") * F.size("sources") / audit.entries_at_once).alias("bundles")
+    bundled = (
+        join_lookup(merged, languages.select("lang", needed), ["lang"], "inner")
+        .groupBy("lang", F.pmod("shard", "bundles").alias("bundle"))
+        .agg(F.collect_list("counts").alias("counts"))
+    )
+    return languages.join(bundled, "lang", "left")
+
+
 def _count_terms(rows: pa.RecordBatch) -> pa.Table:
     """The ``occurrences`` and ``documents`` of each language, source and term in some texts."""
     pieces = pc.split_pattern_regex(pc.ascii_lower(rows["text"]).cast(pa.binary()), _SEPARATORS)
@@ -195,7 +209,7 @@ def _scatter(counts: pa.Table, shards: int) -> pa.RecordBatch:
 def _kept_by_language(counts: pa.Table, min_documents: int) -> Iterator[pa.RecordBatch]:
     spread = _summed([counts], ["lang", "term"]).filter(pc.field("documents") >= min_documents)
     kept = counts.join(spread, ["lang", "term"], join_type="left semi", use_threads=False)
-    kept = kept.sort_by([("lang", "ascending"), ("term", "ascending")])
+    kept = kept.sort_by("lang")
     offsets = run_offsets(kept["lang"].combine_chunks().dictionary_encode().indices.to_numpy())
     for language in (kept[start:end] for start, end in zip(offsets, offsets[1:], strict=False)):
         totals = _summed([language], ["source"])
@@ -227,14 +241,14 @@ def _difference(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 
 
 class _Profiles:
-    """One language's counts in one shard, as sparse cells of source and term in term order."""
-
-    def __init__(self, shard: pa.StructScalar, audit: Audit):
-        self.audit, self.lang = audit, shard["lang"]
-        self.sources, totals = shard["sources"].values.flatten()
-        self.totals, self.n_terms = totals.to_numpy(), shard["n_terms"].as_py()
-        if shard["counts"].is_valid:
-            cells = _unpacked(shard["counts"])
+    """One language's counts in one bundle, as sparse cells of source and term in term order."""
+
+    def __init__(self, bundle: pa.StructScalar, audit: Audit):
+        self.audit, self.lang = audit, bundle["lang"]
+        self.sources, totals = bundle["sources"].values.flatten()
+        self.totals, self.n_terms = totals.to_numpy(), bundle["n_terms"].as_py()
+        if bundle["counts"].is_valid:
+            cells = pa.concat_tables(map(_unpacked, bundle["counts"].values)).sort_by("term")
         else:
             nothing = self.sources[:0]
             cells = pa.table({"source": nothing, "term": nothing, "occurrences": self.totals[:0]})
