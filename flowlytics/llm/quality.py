@@ -76,15 +76,16 @@ def train_network(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 4096,
-    chunks_per_document: int = 8,
+    max_bytes: int = 2**25,
     steps: int = 600,
 ) -> ByteNetwork:
     """Fit a network to the ``(doc_id, label)`` rows that have a document and a label of 0 or 1.
 
-    The fit sees a bounded sample: the ``max_documents`` labelled documents with the least hash, and
-    ``chunks_per_document`` chunks spread evenly over each, 8 MB by default. The same tables give
-    the same network. Of contradicting labels the lower counts, and of rows with one id a single
-    text. Without examples of both labels, every text scores the smoothed share of label 1.
+    The fit sees a bounded sample of whole documents: the labelled ones in the order of their hash,
+    until they are ``max_documents`` or have ``max_bytes``. Each of their chunks can be drawn. The
+    same tables give the same network. Of contradicting labels the lower counts, and of rows with
+    one id a single text. Without examples of both labels, every text scores the smoothed share of
+    label 1.
     """
     chosen = (
         labels.where(F.col("label").isin(0, 1))
@@ -94,21 +95,19 @@ def train_network(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_documents)
     )
-    slack = F.greatest(F.length("bytes") - CHUNK_BYTES, F.lit(0))
-    starts = (slack * ((at + 0.5) / chunks_per_document) for at in range(chunks_per_document))
-    chunks = F.array(*(F.substring("bytes", at.cast("int") + 1, CHUNK_BYTES) for at in starts))
+    texts = docs.select("doc_id", as_bytes("text").alias("bytes"))
+    sizes = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label")
+    listed = sizes.agg(F.max(F.length("bytes")).alias("size"), F.xxhash64("doc_id").alias("hash"))
+    listed = listed.toArrow().sort_by("hash")
+    fitting = listed.filter(offsets_of(listed["size"].to_numpy())[:-1] < max_bytes)
     sample = (
-        docs.select("doc_id", as_bytes("text").alias("bytes"))
-        .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "label", chunks.alias("chunks"))
+        texts.join(F.broadcast(docs.sparkSession.createDataFrame(fitting)), "doc_id")
         .groupBy("doc_id", "label")
-        .agg(F.max("chunks").alias("chunks"))
+        .agg(F.max("bytes").alias("bytes"))
         .toArrow()
         .sort_by("doc_id")
     )
-    symbols, _ = _covering_chunks(sample["chunks"].combine_chunks().flatten())
-    chunk_labels = np.repeat(sample["label"].to_numpy(), chunks_per_document)
-    return _fit(_mark_repeats(symbols), chunk_labels, steps)
+    return _fit(*_covering_chunks(sample["bytes"]), sample["label"].to_numpy(), steps)
 
 
 def score_quality(docs: DataFrame, network: ByteNetwork, threshold: float = 0.7) -> DataFrame:
@@ -156,8 +155,11 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def _fit(chunks: np.ndarray, labels: np.ndarray, steps: int) -> ByteNetwork:
-    """Adam on batches with as many chunks of either label; the true odds are put back last."""
+def _fit(chunks: np.ndarray, offsets: np.ndarray, labels: np.ndarray, steps: int) -> ByteNetwork:
+    """Adam on batches with as many documents of either label, and any one chunk of each.
+
+    The true odds of the labels are put back last.
+    """
     random = np.random.default_rng(0)
     network = ByteNetwork(
         filters=0.1 * random.standard_normal((FILTER_WIDTH, _REPEAT + 1, FILTERS), np.float32),
@@ -172,9 +174,10 @@ def _fit(chunks: np.ndarray, labels: np.ndarray, steps: int) -> ByteNetwork:
     squares = {name: np.zeros_like(values) for name, values in weights.items()}
     for step in range(1, steps + 1) if len(bad) and len(good) else ():
         batch = np.concatenate([random.choice(side, _BATCH_CHUNKS // 2) for side in (bad, good)])
+        drawn = _mark_repeats(chunks[random.integers(offsets[batch], offsets[batch + 1])])
         # Some chunks of either label are cut short, so that brevity isn't taken for monotony.
         lengths = random.integers(CHUNK_BYTES / _SHORTENED_SHARE, size=len(batch))
-        gradients = _gradients(network, _shortened(chunks[batch], lengths), labels[batch])
+        gradients = _gradients(network, _shortened(drawn, lengths), labels[batch])
         rate = _LEARNING_RATE * (1 - step / (steps + 1))
         for name, gradient in gradients.items():
             means[name] += 0.1 * (gradient - means[name])

@@ -55,6 +55,45 @@ def test_every_run_of_bytes_lies_in_some_chunk(length):
     assert {run for run in seen if max(run) < 256} == runs(text)
 
 
+def test_scores_equal_a_plain_forward_pass(spark, network):
+    def log_odds(chunk: bytes) -> float:
+        def repeats(end: int) -> bool:
+            return end > 8 and chunk[end - 8 : end] in chunk[max(end - 32, 0) : end - 1]
+
+        symbols = [257 if repeats(at + 1) else byte for at, byte in enumerate(chunk)]
+        symbols += [256] * (256 - len(chunk))
+        windows = (symbols[at : at + 4] for at in range(253))
+        pooled = np.max([network.filters[range(4), window].sum(0) for window in windows], axis=0)
+        units = np.maximum(pooled @ network.hidden + network.hidden_bias, 0)
+        return (units @ network.output + network.output_bias).item()
+
+    def score(text: bytes) -> float:
+        last = max(len(text) - 256, 0)
+        mean = np.mean([log_odds(text[at : at + 256]) for at in {*range(0, last, 240), last}])
+        return 1 / (1 + np.exp(-mean))
+
+    texts = ["", "ja " * 40, prose(70, 1), prose(40, 2) + junk(30, 3), *ODD_TEXTS[4:7]]
+    scored = rows_of(score_quality(documents(spark, texts), network), "doc_id", "score")
+    expected = [score(text.encode()) for text in texts]
+    assert [found for _, found in scored] == pytest.approx(expected, rel=1e-3, abs=1e-9)
+
+
+def test_the_fit_draws_from_all_chunks_of_whole_documents(spark, monkeypatch):
+    texts = ["".join(chr(33 + at) * 240 for at in range(first, first + 40)) for first in (0, 40)]
+    labels = spark.createDataFrame([(0, 0), (1, 1)], LABELS)
+    seen, gradients = set(), quality._gradients
+
+    def watched(network, chunks, labels):
+        seen.update(chunks[:, 0].tolist())
+        return gradients(network, chunks, labels)
+
+    monkeypatch.setattr(quality, "_gradients", watched)
+    train_network(documents(spark, texts), labels, max_bytes=9600, steps=20)
+    assert not seen
+    train_network(documents(spark, texts), labels, max_bytes=9601, steps=20)
+    assert seen >= {ord(text[at]) for text in texts for at in range(0, 9600 - 256, 240)}
+
+
 def test_the_gradients_are_those_of_the_loss(network):
     exact = quality.ByteNetwork(*(0.3 * values.astype(float) for values in vars(network).values()))
     random = np.random.default_rng(1)
@@ -91,6 +130,6 @@ def test_the_fit_does_not_depend_on_the_order_of_the_rows(training):
 @pytest.mark.parametrize(("labels", "share"), [([], 1 / 2), ([(0, 1)], 2 / 3)])
 def test_without_both_labels_every_text_scores_their_share(spark, labels, share):
     docs = documents(spark, [None, "text"])
-    network = train_network(docs, spark.createDataFrame(labels, LABELS), chunks_per_document=1)
+    network = train_network(docs, spark.createDataFrame(labels, LABELS))
     assert rows_of(score_quality(docs, network), "score") == [(pytest.approx(share),)] * 2
     assert rows_of(score_quality(documents(spark, []), network)) == []
