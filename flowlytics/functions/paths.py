@@ -21,12 +21,6 @@ def last_node(path: Column) -> Column:
     return F.try_element_at(path["node"], F.lit(-1))
 
 
-def visits_by_time(path: Column) -> Column:
-    """The visits that have a time, earliest first. A node's first entry is its first visit."""
-    visits = F.arrays_zip(path["time"].alias("time"), path["node"].alias("node"))
-    return F.sort_array(F.filter(visits, lambda visit: visit["time"].isNotNull()))
-
-
 def retried_nodes(path: Column) -> Column:
     """A node for every time it comes back two visits later.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlytics.functions import paths
-from flowlytics.functions.arrays import with_following
+from flowlytics.functions.arrays import count_of, with_following
 from flowlytics.functions.dates import NEVER, micros_between, seconds_between
 from flowlytics.functions.text import STEP_NOISE, empty_if_null, scrub_text, to_printable_ascii
 from flowlytics.operators.definitions import action_nodes, defined_flows
@@ -22,6 +22,9 @@ FREE_TEXT_COLUMNS = ("flow_name", "contact_name", "label", "category", "value",
 _HEADER = STEP.names[: STEP.names.index("node")]
 _NESTED_HEADER = ("flow.uuid", "flow.name", "contact.uuid", "contact.name")
 
+# The ways in which a run can name a node, in the order in which they are sorted.
+_ANSWER, _VISIT, _RETRY = 0, 1, 2
+
 
 def expand_steps(
     runs: DataFrame, definitions: DataFrame, language: str = LANGUAGE, keep_unknown: bool = False
@@ -40,47 +43,58 @@ def expand_steps(
 def ordered_steps(runs: DataFrame, definitions: DataFrame, keep_unknown: bool = False) -> DataFrame:
     """The rows of ``expand_steps`` without ``type`` and ``text``, and with ``is_defined``.
 
-    A run's answers, last first, and then its visits, earliest first, form one list of sightings.
-    A node's first sighting gives its time, and is its answer if it has one.
+    A run's answers, visits and retries are sorted into one list of *sightings*, by node and then by
+    kind. One pass finds where each kind begins for each node, and a second merges those into steps.
+    So a run costs a sort, however many different nodes it has.
     """
-    path, node = F.col("path"), F.col("node")
+    node, sightings, starts = F.col("node"), F.col("sightings"), F.col("starts")
     flows = defined_flows(definitions).withColumn("is_defined", F.lit(True))
     flat = runs.select("*", *(F.col(name).alias(name.replace(".", "_")) for name in _NESTED_HEADER))
-    sighted = (
-        join_lookup(flat, flows, ["flow_uuid"])
-        .select(
-            "*",
-            F.coalesce(F.reverse(F.map_entries("values")), F.array()).alias("answers"),
-            paths.visits_by_time(path).alias("visits"),
-            paths.retried_nodes(path).alias("retried"),
-        )
-        .select(
-            "*",
-            F.concat("answers.value.node", "visits.node").alias("sighted_nodes"),
-            F.concat("answers.value.time", "visits.time").alias("sighted_times"),
-        )
-    )
-    answered_nodes = F.array_intersect(paths.route(path), "answers.value.node")
     keeps_all = F.col("is_defined") | F.lit(keep_unknown)
-    nodes = F.when(keeps_all, paths.visited_nodes(path)).otherwise(answered_nodes)
 
-    is_step, is_answer = node.isNotNull(), F.col("answer").isNotNull()
-    mistakes = F.when(is_answer, paths.mistakes_at(node, F.col("retried"))).when(is_step, 0)
+    def begins_kind(at: Column) -> Column:
+        this, previous = F.get(sightings, at), F.get(sightings, at - 1)
+        is_same = (this["kind"] == previous["kind"]) & (this["node"] == previous["node"])
+        return ~is_same.eqNullSafe(True)
+
+    def step(start: Column, turn: Column) -> Column:
+        """Null unless a node begins here that was visited. Sorts by time, nulls last, and node."""
+        first = F.get(sightings, start)
+        visits, retries, end = (F.get(starts, turn + later) for later in (1, 2, 3))
+
+        def is_here(at: Column) -> Column:
+            return F.get(sightings, at)["node"].eqNullSafe(first["node"])
+
+        def merged(micros: Column, answer_at: Column, mistakes: Column) -> Column:
+            cells = {"micros": micros, "node": first["node"], "answer_at": answer_at}
+            return F.struct(*(cell.alias(name) for name, cell in cells.items()), mistakes)
+
+        mistakes = F.when(is_here(retries), end - retries).otherwise(0).alias("mistakes")
+        answered_at = _micros(F.get("answers", first["rank"])["value"]["time"])
+        answered = F.when(is_here(visits), merged(answered_at, first["rank"], mistakes))
+        passed = F.when(keeps_all, merged(first["rank"], F.lit(None), F.lit(0).alias("mistakes")))
+        either = F.when(first["kind"] == _ANSWER, answered).otherwise(passed)
+        return F.when(first["node"].isNotNull() & ~is_here(start - 1), either)
+
+    is_step, is_answer = node.isNotNull(), F.isnotnull("answer_at")
     return (
-        sighted.withColumn("in_order", F.sort_array(F.transform(nodes, _sort_key))["node"])
-        .select("*", F.posexplode_outer("in_order").alias("at", "node"))
-        .withColumn("sighting", _first_sighting(node))
-        .withColumn("answer", F.get("answers", "sighting"))
+        join_lookup(flat, flows, ["flow_uuid"])
+        .withColumn("answers", F.coalesce(F.reverse(F.map_entries("values")), F.array()))
+        .withColumn("sightings", _sightings(F.col("answers"), F.col("path")))
+        .withColumn("starts", F.filter(F.sequence(F.lit(0), count_of(sightings)), begins_kind))
+        .withColumn("steps", F.sort_array(F.array_compact(F.transform(starts, step))))
+        .select(*_HEADER, "is_defined", "answers", F.posexplode_outer("steps").alias("at", "step"))
+        .select("*", "step.*", F.get("answers", F.col("step.answer_at")).alias("answer"))
         .select(
             *_HEADER,
             "is_defined",
             "node",
-            F.get("sighted_times", "sighting").alias("time"),
+            F.timestamp_micros(F.nullif("micros", F.lit(NEVER))).alias("time"),
             F.when(is_answer, "values").when(is_step, "steps").alias("origin"),
             F.when(is_answer, F.col("answer.key")).when(is_step, "0").alias("label"),
             "answer.value.category",
             F.when(is_step, empty_if_null("answer.value.value")).alias("value"),
-            mistakes.alias("mistakes"),
+            "mistakes",
             (F.col("at") + 1).alias("order"),
         )
     )
@@ -148,11 +162,19 @@ def printable(steps: DataFrame, nodes: DataFrame) -> DataFrame:
     return with_prompts(clean_steps, nodes.withColumn("text", cleaned("text"))).fillna("", "text")
 
 
-def _first_sighting(node: Column) -> Column:
-    return F.array_position("sighted_nodes", node).cast("int") - 1
+def _sightings(answers: Column, path: Column) -> Column:
+    """Sorted ``(node, kind, rank)``. Answers rank by their place in the list, visits by time."""
+
+    def seen(node: Column, kind: int, rank: Column) -> Column:
+        columns = node.alias("node"), F.lit(kind).alias("kind"), rank.cast("long").alias("rank")
+        return F.struct(*columns)
+
+    answered = F.transform(answers, lambda answer, at: seen(answer["value"]["node"], _ANSWER, at))
+    visited = F.transform(path, lambda visit: seen(visit["node"], _VISIT, _micros(visit["time"])))
+    retried = F.transform(paths.retried_nodes(path), lambda node: seen(node, _RETRY, F.lit(0)))
+    return F.sort_array(F.concat(answered, visited, retried))
 
 
-def _sort_key(node: Column) -> Column:
-    """Sorts by time with nulls last, and then by node."""
-    micros = F.unix_micros(F.get("sighted_times", _first_sighting(node)))
-    return F.struct(F.coalesce(micros, F.lit(NEVER)).alias("micros"), node.alias("node"))
+def _micros(time: Column) -> Column:
+    """A time as a number by which null sorts last."""
+    return F.coalesce(F.unix_micros(time), F.lit(NEVER))

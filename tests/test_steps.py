@@ -90,6 +90,17 @@ def test_steps_of_unknown_flows_can_be_kept(spark, definitions):
     assert rows_of(steps, "order", "node", "text") == [(1, "A", "unknown flow"), (2, "Q", None)]
 
 
+def test_a_path_of_very_many_different_nodes_is_merged_with_its_answers(spark, definitions):
+    nodes = [f"node {number}" for number in range(60_000)]
+    path = [visit for node in nodes for visit in (node, "error", node)]
+    answers = {node: (node, 3 * number + 3) for number, node in enumerate(nodes) if number % 2}
+    steps = expand_steps(frame(spark, "flow_runs", [run(1, path, answers)]), definitions)
+
+    expected = [(node, number % 2) for number, node in enumerate(nodes)]
+    expected.insert(1, ("error", 0))
+    assert [row[1:] for row in rows_of(steps, "order", "node", "mistakes")] == expected
+
+
 def test_prompts_come_in_the_chosen_language(definitions):
     assert rows_of(action_nodes(definitions, "eng"), "node", "text") == [("A", "Hi"), ("Q", "?")]
 
