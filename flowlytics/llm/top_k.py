@@ -9,11 +9,11 @@ Every block of queries meets every block of candidates in a task of its own, and
 blocks are then merged. The queries of a block share their reads, so bounds are matrix products.
 """
 
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlytics.llm.frames import one_row_per_id
@@ -25,17 +25,21 @@ _READING_ROUNDS = 4
 def quantize(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """``(vec_id, embedding)`` as ``(vec_id, vector)``, each component x as ``floor(scale * x)``.
 
-    Rows take no part if their id or vector is null, if a component is null or not finite, or if the
-    vector is so long that a score might not fit in 64 bits. Of rows that share an id, the one with
-    the greatest vector counts.
+    The whole numbers are kept as doubles, which hold them exactly at any size. Rows take no part if
+    their id or vector is null, or if a component is null or not finite. Of rows that share an id,
+    the one with the greatest vector counts.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    # A null component makes the sum null, and NaN is greater than any number.
-    squares = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = vectors.where(squares < 2.0**62).select("vec_id", "embedding")
+
+    def whole(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled)).otherwise(scaled)
+
+    # NaN counts as greater than infinity.
+    is_finite = F.forall("embedding", lambda component: F.abs(component) < inf)
+    usable = vectors.where(is_finite).select("vec_id", "embedding")
     unique = one_row_per_id(usable, "vec_id", greatest="embedding")
-    whole = F.transform(scaled, lambda x: F.floor(x))
-    return unique.select(F.col("vec_id").cast("long"), whole.alias("vector"))
+    vector = F.transform("embedding", whole).alias("vector")
+    return unique.select(F.col("vec_id").cast("long"), vector)
 
 
 def top_inner_products(
@@ -49,7 +53,8 @@ def top_inner_products(
 
     Both tables come from ``quantize``. A query isn't matched with the candidate of its own id, ties
     go to the smaller id, and a shorter vector counts as padded with zeros. The block sizes bound a
-    task's memory and don't affect the result.
+    task's memory and don't affect the result. Without queries or candidates there are no rows. The
+    job fails if a score that is to be returned doesn't fit in 64 bits.
     """
     query_blocks = max(ceil(queries.count() / query_block), 1)
     candidate_blocks = max(ceil(candidates.count() / candidate_block), 1)
@@ -59,13 +64,16 @@ def top_inner_products(
 
     asked = _tiles(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
     offered = _tiles(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best = Window.partitionBy("query_id").orderBy(F.desc("overflow"), F.desc("score"), "vec_id")
+    too_large = F.format_string("The score of vectors %s and %s overflows", "query_id", "vec_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(too_large))
     return (
         asked.cogroup(offered)
-        .applyInArrow(search, "query_id long, vec_id long, score long")
+        .applyInArrow(search, "query_id long, vec_id long, score long, overflow long")
         .where(F.col("query_id") != F.col("vec_id"))
-        .select("query_id", rank.alias("rank"), "vec_id", "score")
+        .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k)
+        .select("query_id", "rank", "vec_id", score.alias("score"))
     )
 
 
@@ -136,8 +144,9 @@ def _tiles(rows: DataFrame, own: str, own_count: int, other: str, other_count: i
 
 
 def _search_block(asked: pa.Table, offered: pa.Table, k: int) -> pa.Table:
+    """A block's winners. ``overflow`` is the sign of what a score has beyond 64 bits."""
     if not len(asked) or not len(offered):
-        return pa.table(dict.fromkeys(("query_id", "vec_id", "score"), np.empty(0, np.int64)))
+        return pa.table([np.empty(0, np.int64)] * 4, ["query_id", "vec_id", "score", "overflow"])
     offered, k = offered.sort_by("vec_id"), min(k, len(offered))
     matrix = _exact_matrix(pa.concat_arrays(asked["vector"].chunks + offered["vector"].chunks))
     queries, lists = matrix[: len(asked)], SortedLists(matrix[len(asked) :])
@@ -147,11 +156,14 @@ def _search_block(asked: pa.Table, offered: pa.Table, k: int) -> pa.Table:
     wanted = np.unique(winners)
     values = lists.values_of(wanted)
     scores = [(weights * values[np.searchsorted(wanted, one)]).sum(axis=1) for one in winners.T]
+    exact = np.concatenate(scores)
+    fitting = np.clip(exact, -(2**63), 2**63 - 1)
     return pa.table(
         {
             "query_id": np.tile(asked["vec_id"].to_numpy(), k),
             "vec_id": offered["vec_id"].to_numpy()[winners.T.ravel()],
-            "score": np.concatenate(scores).astype(np.int64),
+            "score": fitting.astype(np.int64),
+            "overflow": np.sign(exact - fitting).astype(np.int64),
         }
     )
 
@@ -159,7 +171,7 @@ def _search_block(asked: pa.Table, offered: pa.Table, k: int) -> pa.Table:
 def _exact_matrix(vectors: pa.ListArray) -> np.ndarray:
     """The vectors as rows: of doubles if those hold every bound exactly, else of big integers."""
     lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(lengths.max(), 1)), np.int64)
+    matrix = np.zeros((len(vectors), max(lengths.max(), 1)))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
     greatest_bound = (int(np.abs(matrix).max()) ** 2 + 1) * matrix.size
-    return matrix.astype(np.float64 if greatest_bound < 2**53 else object)
+    return matrix if greatest_bound < 2**53 else np.frompyfunc(int, 1, 1)(matrix)

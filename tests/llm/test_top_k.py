@@ -52,9 +52,20 @@ def test_huge_components_are_still_exact(spark):
     assert search(spark, list(vectors.items()), k=3) == brute_force(vectors, list(vectors), 3)
 
 
+def test_every_finite_vector_is_a_candidate(spark):
+    vectors = {0: [1.0, 0.0], 1: [1e7, 0.0], 2: [0.5, 1e30], 3: [-1e30, 0.0], 4: [0.25, 0.0]}
+    found = search(spark, list(vectors.items()), "vec_id = 0", k=3)
+    assert found == brute_force(vectors, [0], 3) and [row[2] for row in found] == [1, 2, 4]
+
+
+def test_a_returned_score_beyond_64_bits_fails_the_job(spark):
+    with pytest.raises(Exception, match="The score of vectors 0 and 1 overflows"):
+        search(spark, [(0, [1.0]), (1, [1e30]), (2, [1.0])], "vec_id = 0", k=1)
+
+
 def test_unusable_rows_take_no_part_and_fewer_than_k_are_all_returned(spark):
     usable = {1: [1.0, -0.001], 2: [0.0, 0.0], 3: [0.5], 4: []}
-    unusable = [None, [None, 1.0], [math.nan, 1.0], [math.inf], [-math.inf], [1e30]]
+    unusable = [None, [None, 1.0], [math.nan, 1.0], [math.inf], [-math.inf]]
     rows = [*usable.items(), *enumerate(unusable, 10), (None, [1.0]), (1, usable[1]), (3, [0.25])]
     assert search(spark, rows) == brute_force(usable, list(usable), 5)
 
