@@ -27,6 +27,9 @@ from flowlytics.llm.shingle_prefixes import shared_prefixes, take_census
 from flowlytics.llm.words import shingle_sets
 from flowlytics.operators.components import connected_components
 
+# A document's earlier text goes by its id with this bit flipped, which serial ids never reach.
+_STAND_IN_BIT = 2**62
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -55,7 +58,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILAR
 
     A text that is null or has no word has no shingle and links to nothing. Rows that share an id
     are one document, with the greatest of their texts, and a row without an id is none. Columns
-    other than ``doc_id`` and ``text`` are ignored.
+    other than ``doc_id`` and ``text`` are ignored, and no rows give none.
     """
     join = _Join(docs, similarity)
     classes = Lookup(_least_of_components(join.stars()))
@@ -76,19 +79,50 @@ def similar_pairs(
     return join.all_links(), join.membership.select("doc_id", "set_id")
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
-    """One row for each class, the one with the least id, and any rows without an id."""
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY, earlier: DataFrame | None = None
+) -> DataFrame:
+    """One row for each class, the one with the least id, and any rows without an id.
+
+    ``earlier`` has the ``(doc_id, text)`` that some of the documents had before they were edited.
+    Two documents then link if any of their texts do, so an edit can't hide a copy.
+    """
     named = one_row_per_id(docs, "doc_id", greatest="text")
-    classes = similarity_classes(named, similarity)
+    if earlier is None:
+        classes = similarity_classes(named, similarity)
+    else:
+        classes = _classes_by_either_text(named, earlier, similarity)
     later = Lookup(classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
     firsts = same_columns(later.join_to(named, ["doc_id"], "anti"), docs)
     return firsts.union(docs.where(F.isnull("doc_id")))
 
 
+def _classes_by_either_text(
+    docs: DataFrame, earlier: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """``(doc_id, component_id)`` of the documents that are linked or have an earlier text.
+
+    That text is joined under a stand-in for its id. Its links are then given to the real one.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    stand_in = doc_id.bitwiseXOR(_STAND_IN_BIT)
+    texts = docs.select(doc_id, "text").union(earlier.select(stand_in, "text"))
+    join = _Join(texts, similarity, _STAND_IN_BIT)
+    equal = join.membership.where("doc_id != set_id").select("doc_id", "set_id")
+    links = join.stars().union(equal)
+
+    owners = Lookup(earlier.select(stand_in.alias("stand_in"), doc_id.alias("owner")).distinct())
+    for end in links.columns:
+        known = owners.join_to(links.withColumn("stand_in", F.col(end)), ["stand_in"], "left")
+        links = known.withColumn(end, F.coalesce("owner", end)).select("doc_id", "root")
+    stars = links.select(F.explode(F.array("doc_id", "root")).alias("doc_id"), "root")
+    return _least_of_components(Lookup(stars).rows).toDF("doc_id", "component_id")
+
+
 class _Join:
     """What both kinds of result start from: the distinct sets that may link, and their cells."""
 
-    def __init__(self, docs: DataFrame, similarity: Similarity):
+    def __init__(self, docs: DataFrame, similarity: Similarity, twin_bit: int = 0):
         self.similarity = similarity
         words, percent = similarity.shingle_words, similarity.percent
         texts = one_row_per_id(docs.select("doc_id", "text"), "doc_id", greatest="text").select(
@@ -98,7 +132,7 @@ class _Join:
         self.membership = _membership(census.sets)
         distinct = self.membership.where("doc_id = set_id AND n_shingles > 0")
         wanted = distinct.withColumnRenamed("n_shingles", "size")
-        found = shared_prefixes(texts, census, wanted, words, percent)
+        found = shared_prefixes(texts, census, wanted, words, percent, twin_bit)
         prefixes = Lookup(found, F.size("prefix")).rows
         members = Lookup(_cell_members(prefixes, percent))
         self.members = members.rows

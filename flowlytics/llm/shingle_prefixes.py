@@ -86,18 +86,24 @@ def take_census(texts: DataFrame, shingle_words: int) -> Census:
 
 
 def shared_prefixes(
-    texts: DataFrame, census: Census, wanted: DataFrame, shingle_words: int, percent: int
+    texts: DataFrame,
+    census: Census,
+    wanted: DataFrame,
+    shingle_words: int,
+    percent: int,
+    twin_bit: int = 0,
 ) -> DataFrame:
     """``(doc_id, size, lonely, prefix)`` for the ``wanted`` sets that can have a partner.
 
     A prefix starts with ``lonely`` shingles that no other document has. ``prefix`` lists the rest
     in order, each as a number that sorts by frequency. Two shingles may, rarely, be counted as one;
-    that can add a candidate but never loses one.
+    that can add a candidate but never loses one. Ids that differ only in ``twin_bit`` are two texts
+    of one document, and what only they share is lonely too.
     """
     hot_levels, buckets = census.hot_levels, census.buckets
 
     def count(blocks: pa.Table) -> pa.Table:
-        return _count_bucket(blocks, hot_levels, buckets)
+        return _count_bucket(blocks, hot_levels, buckets, twin_bit)
 
     def cut(sets: pa.Table, blocks: pa.Table) -> pa.Table:
         return _cut_prefixes(sets, blocks, hot_levels, percent)
@@ -144,7 +150,9 @@ def _scatter(
             yield pa.record_batch(_blocks(targets, buckets, owners=owners, features=features))
 
 
-def _count_bucket(blocks: pa.Table, hot_levels: np.ndarray, buckets: int) -> pa.Table:
+def _count_bucket(
+    blocks: pa.Table, hot_levels: np.ndarray, buckets: int, twin_bit: int
+) -> pa.Table:
     """Send every shingle that isn't alone back to its document, with the level of its count."""
     owners, features = unpack(blocks["owners"], "<i8")[0], unpack(blocks["features"], "<u4")[0]
     # Sorting each feature together with its index is much faster than sorting the indices.
@@ -152,8 +160,11 @@ def _count_bucket(blocks: pa.Table, hot_levels: np.ndarray, buckets: int) -> pa.
     in_order, order = keys >> 32, keys.astype(np.uint32)
     runs = run_offsets(in_order)
     hot = hot_levels.take(_counter(in_order[runs[:-1]]))
+    documents = np.diff(runs)
+    pairs = runs[:-1][documents == 2]
+    documents[documents == 2] -= (owners[order[pairs]] ^ owners[order[pairs + 1]]) == twin_bit
     levels = np.empty(len(features), np.uint8)
-    levels[order] = np.repeat(np.where(hot, hot, _level(np.diff(runs))), np.diff(runs))
+    levels[order] = np.repeat(np.where(hot, hot, _level(documents)), np.diff(runs))
 
     shared = np.flatnonzero(levels)
     columns = {"owners": owners[shared], "features": features[shared], "levels": levels[shared]}
