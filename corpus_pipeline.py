@@ -2,7 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the
 tables ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they
-were given. Null, empty and repeated rows are treated as each stage's operator describes.
+were given, of which they need only ``doc_id`` and ``text``. Texts of any length are read whole, and
+no rows give none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from flowlytics.llm.bpe import encode_documents
 from flowlytics.llm.decontamination import drop_contaminated
 from flowlytics.llm.frames import spare_name
 from flowlytics.llm.jaccard_join import drop_near_duplicates
-from flowlytics.llm.line_templates import drop_recurring_lines
+from flowlytics.llm.line_templates import drop_recurring_lines, texts_before_dropping
 from flowlytics.llm.quality import drop_low_quality
 from flowlytics.llm.queries import WORD_TOKENIZER, quality_network, read_corpus_table
 from flowlytics.llm.tokens import tokenizer_file
@@ -23,42 +24,55 @@ _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    It learns from the labelled ``documents`` of the folder. Each row is scored by its own text,
+    repeated rows too, and a null text as the empty one.
+    """
     _use_small_batches(spark)
-    return drop_low_quality(docs, quality_network(docs, sf_dir))
+    labelled = read_corpus_table(spark, sf_dir, "documents")
+    return drop_low_quality(docs, quality_network(labelled, sf_dir))
 
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop recurring lines from all but the first document that has them, and update ``n_chars``.
+    """Drop recurring lines from all but the first document with them, and update any ``n_chars``.
 
     The first keeps them because near copies are still here: a page that many have copied would
-    otherwise vanish. A document that this leaves without a word goes.
+    otherwise vanish. A document that this leaves without a word goes. Null and empty texts pass
+    unchanged, and repeated rows are treated alike.
     """
     _use_small_batches(spark)
     dropped = spare_name(docs, "dropped_lines")
     is_changed = F.size(dropped) > 0
-    n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
-    return (
-        drop_recurring_lines(docs, keep_first=True, report_as=dropped)
-        .where(~is_changed | F.col("text").rlike(r"\S"))
-        .withColumn("n_chars", n_chars)
-        .drop(dropped)
-    )
+    cleaned = drop_recurring_lines(docs, keep_first=True, report_as=dropped)
+    if "n_chars" in docs.columns:
+        n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
+        cleaned = cleaned.withColumn("n_chars", n_chars)
+    return cleaned.where(~is_changed | F.col("text").rlike(r"\S")).drop(dropped)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80% of their five-word shingles, keep the one with the least id."""
+    """Of documents linked by 80% of their five-word shingles, keep the one with the least id.
+
+    A near copy loses the lines that it shares with its original, so a shortened text also links
+    as it stands in ``documents``. Of rows with one id, the greatest text stays. Rows without an id
+    or without a word are linked to nothing.
+    """
     _use_small_batches(spark)
-    return drop_near_duplicates(docs)
+    originals = read_corpus_table(spark, sf_dir, "documents")
+    return drop_near_duplicates(docs, earlier=texts_before_dropping(docs, originals))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark. Null and empty texts are clean."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``ids``, as little-endian 32-bit integers, and their number."""
+    """Replace each text by its ``ids``, as little-endian 32-bit integers, and their number.
+
+    Every row is encoded, and a null text has no ids.
+    """
     _use_small_batches(spark)
     return encode_documents(docs, tokenizer_file(WORD_TOKENIZER)).drop("text")
 
