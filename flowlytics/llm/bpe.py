@@ -168,7 +168,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add each whole text's ``ids``, as little-endian unsigned 32-bit integers, and ``n_tokens``.
 
     No special token is added, but one that a text spells out becomes its id. Every row is kept,
-    null is encoded as the empty text, and columns that already have these names are replaced.
+    null is encoded as the empty text, and columns that already have these names are replaced. No
+    rows give none.
     """
     encode = WordMemo(BytePairEncoder(tokenizer_path))
     encoded = docs.withColumn("ids", map_bytes("text", encode, "binary", _ENCODING_SLICE_BYTES))

@@ -66,7 +66,7 @@ def assign_shards(
 
     Slots follow a hash of ``doc_id``, so a shard is shuffled but the same on every run. All rows
     are kept: those with a null or repeated ``doc_id`` take neighbouring slots, in the order of the
-    ``tie_breaks`` columns. Columns named ``shard`` or ``slot`` are replaced.
+    ``tie_breaks`` columns. Columns named ``shard`` or ``slot`` are replaced. No rows give none.
 
     No task holds a whole shard. Each is cut into stretches of the hash, which are counted from the
     keys alone and then numbered on their own.

@@ -7,13 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from flowlytics.llm.jaccard_join import DEFAULT_SIMILARITY
 from flowlytics.llm.queries import WORD_TOKENIZER
 from flowlytics.llm.tokens import load_tokenizer, tokenizer_file
-from tests.llm.support import ODD_TEXTS, unpacked
-from tests.support import parquet_records
+from tests.llm.all_pairs import brute_force_classes
+from tests.llm.support import ODD_TEXTS, documents, unpacked, with_clashes
+from tests.support import parquet_records, rows_of
 
 FOOTER = "Sign up for the weekly letter from the editors"
 ORIGINAL, EXACT_COPY, NEAR_COPY, JUNK, LEAK, ONLY_FOOTER, *WITH_FOOTER = range(10**6, 10**6 + 9)
+LONG_LINES, EDITED_COPY = 2 * 10**6, 2 * 10**6 + 1
 
 
 def land(folder, sample_dir: str, docs: pa.Table) -> str:
@@ -33,7 +36,10 @@ def stages(spark, sample_dir, tmp_path_factory):
     clean = [row["text"] for row in good.to_pylist() if row["quality"] and row["n_chars"] > 1500]
     fresh = [" ".join(reversed(text.split())) for text in dict.fromkeys(clean)]
     item = pq.read_table(f"{sample_dir}/benchmark.parquet")["text"][0].as_py().split()
+    paragraphs = [" ".join(text.split()[:70]) for text in fresh[10:16]]
     planted = {
+        LONG_LINES: "\n".join([*paragraphs, fresh[16][:150]]),
+        EDITED_COPY: "\n".join([*paragraphs, fresh[17][:150]]),
         ORIGINAL: fresh[0],
         EXACT_COPY: fresh[0],
         NEAR_COPY: f"{fresh[0]} and the",
@@ -60,6 +66,35 @@ def test_each_stage_removes_its_own_planted_cases(stages):
     assert len(stages[-1]) > 700
 
 
+def test_a_copy_that_lost_its_shared_lines_still_goes(stages):
+    raw, shortened, unique = ({row["doc_id"]: row["text"] for row in rows} for rows in stages[:3])
+    assert "\n" not in shortened[EDITED_COPY]
+    assert LONG_LINES in unique and EDITED_COPY not in unique
+    for texts in (raw, unique):
+        left = [texts[doc_id] for doc_id in unique if doc_id is not None]
+        classes = brute_force_classes(left, DEFAULT_SIMILARITY)
+        assert all(number == component for number, _, component in classes)
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_by_itself(spark, sample_dir, name, stage):
+    sample = pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist()
+    very_long = " ".join(reversed(" ".join(sample[:200]).split()))
+    texts, ids = [very_long, very_long, very_long, None, ""], [1, 1, None, 2, 3]
+    docs = with_clashes(documents(spark, texts, ids), "score", "kept", "root", "key")
+    result = stage(spark, docs, sample_dir)
+
+    kept = [doc_id for (doc_id,) in rows_of(result, "doc_id")]
+    if name == "quality_classifier":
+        assert kept in ([None, 1, 1], [None, 1, 1, 2, 3])
+    else:
+        assert kept == ([None, 1, 2, 3] if name == "ngram_jaccard_join" else [None, 1, 1, 2, 3])
+    if name == "bpe_encoding":
+        assert rows_of(result.where("doc_id > 1"), "n_tokens") == [(0,), (0,)]
+    else:
+        assert result.columns == docs.columns and set(rows_of(result)) <= set(rows_of(docs))
+
+
 def test_a_recurring_line_stays_only_in_its_first_document(stages):
     rows = {row["doc_id"]: row for row in stages[1]}
     assert [FOOTER in rows[id]["text"] for id in WITH_FOOTER] == [True, False, False]

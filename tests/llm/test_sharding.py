@@ -1,5 +1,6 @@
 """Placement in the hash tree: balance, confined movement and slots."""
 
+import math
 import re
 from collections import Counter, defaultdict
 from dataclasses import replace
@@ -7,6 +8,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from flowlytics.llm.sharding import Shard, assign_shards, regular_layout, shard_of, write_shards
 from flowlytics.session import temporary_settings
@@ -30,6 +32,37 @@ def assert_in_proportion(placed: np.ndarray, layout: list[Shard]) -> None:
         assert abs(counts[number] - expected) < 4.5 * expected**0.5
 
 
+def descend_plainly(key: int, shards: list[Shard]) -> int:
+    seed = xxh64_intdigest(xxh64_intdigest(str(key).encode(), 42).to_bytes(8, "little"), 42)
+
+    def children(below: list[Shard], level: int) -> dict[str, list[Shard]]:
+        nodes = defaultdict(list)
+        for one in below:
+            nodes["/".join(["", one.region, one.rack, str(one.number)][: level + 2])].append(one)
+        return nodes
+
+    def draw(name: str, below: list[Shard]) -> float:
+        uniform = ((xxh64_intdigest(name.encode(), seed) >> 12) + 0.5) / 2**52
+        return -math.log(uniform) / sum(one.weight for one in below)
+
+    def arrival(name: str, below: list[Shard]) -> float:
+        if len({one.is_open for one in below}) == 1:
+            return draw(name, below) if below[0].is_open else math.inf
+        nodes = children(below, name.count("/")).items()
+        first_open, first = (min(time(*node) for node in nodes) for time in (arrival, draw))
+        return draw(name, below) + first_open - first
+
+    for level in range(3):
+        _, shards = min(children(shards, level).items(), key=lambda node: arrival(*node))
+    return shards[0].number
+
+
+def test_placements_equal_a_plain_descent(spark):
+    layout = [replace(shard, weight=1.0 + shard.number % 3) for shard in regular_layout(19)]
+    [placed] = placements(spark, layout)
+    assert placed[:2000].tolist() == [descend_plainly(key, layout) for key in range(2000)]
+
+
 @pytest.mark.parametrize("count", [1, 3, 4, 13, 24, 25])
 def test_one_more_shard_takes_its_share_and_nothing_else_moves(spark, count):
     before, after = placements(spark, regular_layout(count), regular_layout(count + 1))
