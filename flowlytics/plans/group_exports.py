@@ -39,8 +39,8 @@ def export_by_group(
     """Export each group's contacts, and their messages under any combination of filters.
 
     ``where`` gives columns of the message export a value or a list of values, which must match
-    exactly. It applies together with the bounds on ``created_on``, and whatever is left
-    out restricts nothing. Replaces the chosen groups' folders in ``group_contacts`` and
+    exactly. It applies together with the bounds on ``created_on``, and whatever is left out
+    restricts nothing. Replaces the chosen groups' folders in ``group_contacts`` and
     ``group_messages``. Returns a row per member and message, or one for a member without any.
     """
     folder = output_folder(spark, out_dir)

@@ -168,3 +168,16 @@ class UpsertTable(BatchTable):
     def _merge(self, numbered: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
         return numbered.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "batch")
+
+
+@dataclass(frozen=True)
+class TallyTable(UpsertTable):
+    """A table in which a batch's rows add to the earlier ones of their keys, by the ``totals``.
+
+    So a batch stores its own counts and reads nothing, except when it is its turn to fold.
+    """
+
+    totals: Sequence[Column] = ()
+
+    def _merge(self, numbered: DataFrame) -> DataFrame:
+        return numbered.groupBy(*self.keys).agg(*self.totals)

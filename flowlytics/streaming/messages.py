@@ -5,6 +5,8 @@ batch looks only at the weeks of its own messages, and adds the new ones to what
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +17,11 @@ from flowlytics.operators.lookups import contacts_in_groups
 from flowlytics.operators.sessions import bursts, session_changes
 from flowlytics.operators.versions import distinct_messages
 from flowlytics.programme import MONITORED_GROUPS
-from flowlytics.sinks.batch_tables import PART, UpsertTable, week_part
+from flowlytics.session import run_together
+from flowlytics.sinks.batch_tables import PART, TallyTable, UpsertTable, week_part
 from flowlytics.sources.schemas import FLAG, LONG, REAL, TEXT, TIME, record
 from flowlytics.sources.tables import read_table, stream_table
-from flowlytics.storage import cached, output_folder
+from flowlytics.storage import cached, materialize, output_folder
 from flowlytics.streaming.runner import follow, start_stream
 
 _TALLY = record(
@@ -29,9 +32,7 @@ _TALLY = record(
     last_failed_on=TIME,
     last_message_id=LONG,
     is_monitored=FLAG,
-    part=LONG,
 )
-_TALLY_PARTS = 16
 _HOUR = record(
     channel_uuid=TEXT, hour_start=TIME, outgoing=LONG, failed=LONG, failure_rate=REAL, part=LONG
 )
@@ -50,33 +51,34 @@ def stream_failed_messages(
 ) -> DataFrame:
     """Keep a live tally of the undelivered messages of each contact in the monitored groups.
 
-    Failures are tallied before they are joined, so a batch looks up each changed contact once.
+    A batch just appends its own tallies. The groups' members are read once, when the job starts.
     ``failure_tallies`` also counts for the other contacts, who may join one of the groups later.
     """
     folder = output_folder(spark, out_dir)
-    table = UpsertTable(spark, f"{folder}/failure_tallies", _TALLY, ["contact_uuid"])
-    part = F.pmod(F.xxhash64("contact_uuid"), F.lit(_TALLY_PARTS)).alias(PART)
     last = F.max(F.struct("last_failed_on", "last_message_id"))
+    totals = [
+        F.sum("failures").alias("failures"),
+        F.min("first_failed_on").alias("first_failed_on"),
+        *(last[name].alias(name) for name in ("last_failed_on", "last_message_id")),
+    ]
+    as_last_seen = [F.max_by(name, "batch").alias(name) for name in ("phone", "is_monitored")]
+    path = f"{folder}/failure_tallies"
+    table = TallyTable(spark, path, _TALLY, ["contact_uuid"], totals=totals + as_last_seen)
+    members = contacts_in_groups(read_table(spark, data_dir, "contacts"), groups)
+    cohort = materialize(members.select("uuid", "phone"))
 
     def count_in(failures: DataFrame, batch: int) -> None:
-        stored = table.current(before=batch, about=failures.select("contact_uuid", part))
         tallies = (
-            stored.drop("phone", "is_monitored", PART)
-            .union(failures.select("contact_uuid", F.lit(1), "created_on", "created_on", "id"))
+            failures.select("contact_uuid", F.lit(1), "created_on", "created_on", "id")
+            .toDF(*(name for name in _TALLY.names if name not in ("phone", "is_monitored")))
             .groupBy("contact_uuid")
-            .agg(
-                F.sum("failures").alias("failures"),
-                F.min("first_failed_on").alias("first_failed_on"),
-                last.alias("last"),
-            )
+            .agg(*totals)
+            .join(cohort, F.col("contact_uuid") == F.col("uuid"), "left")
         )
-        cohort = contacts_in_groups(read_table(spark, data_dir, "contacts"), groups)
-        changed = tallies.join(cohort, F.col("contact_uuid") == F.col("uuid"), "left")
-        is_monitored = F.isnotnull("uuid").alias("is_monitored")
-        table.upsert(changed.select("*", "last.*", is_monitored, part).select(*_TALLY.names), batch)
+        table.upsert(tallies.withColumn("is_monitored", F.isnotnull("uuid")).drop("uuid"), batch)
 
     _follow_new_messages(spark, data_dir, has_failed(), count_in, folder, "failure_tallies", every)
-    return table.current().where("is_monitored").drop("is_monitored", PART)
+    return table.current().where("is_monitored").drop("is_monitored")
 
 
 def stream_hourly_delivery(
@@ -156,10 +158,12 @@ def _follow_new_messages(
     seen = UpsertTable(spark, f"{folder}/{name}_seen", record(id=LONG, part=LONG), ["id"])
 
     def write_batch(arrived: DataFrame, batch: int) -> None:
-        known = seen.current(before=batch, about=arrived.select("id", PART))
-        with cached(distinct_messages(arrived).join(known, "id", "anti")) as new:
-            seen.upsert(new.select("id", PART), batch)
-            count_in(new, batch)
+        with cached(distinct_messages(arrived)) as distinct:
+            known = seen.current(before=batch, about=distinct.select("id", PART))
+            unseen = cached(distinct.join(known, "id", "anti")) if batch else nullcontext(distinct)
+            with unseen as new:
+                remember = partial(seen.upsert, new.select("id", PART), batch)
+                run_together(spark, remember, partial(count_in, new, batch))
 
     uuids = (F.col(f"{ref}.uuid").alias(f"{ref}_uuid") for ref in ("contact", "channel"))
     columns = ("id", "created_on", "direction", "status", *uuids, week_part("created_on"))

@@ -8,9 +8,10 @@ from types import SimpleNamespace
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from flowlytics import storage
-from flowlytics.sinks.batch_tables import BatchTable, UpsertTable
+from flowlytics.sinks.batch_tables import BatchTable, TallyTable, UpsertTable
 from flowlytics.sinks.files import replace_csv, replace_csv_parts, replace_parquet, safe_name
 from flowlytics.sources.schemas import LONG, TEXT, record
 from flowlytics.sources.sheets import read_clinics, read_string_csv, read_worksheets
@@ -204,6 +205,13 @@ def test_upserts_survive_replays_and_are_folded(spark, out):
     assert folders == {"batch=3", "batch=5", "batch=6"}
 
 
+def test_tallies_add_up_once_however_they_are_replayed_and_folded(spark, out):
+    table = TallyTable(spark, str(out), PAIR, ["key"], fold_every=2, totals=[F.sum("n").alias("n")])
+    for batch in (0, 1, 1, 2, 3, 3, 4):
+        table.upsert(spark.createDataFrame([("a", 1), (None, batch)], PAIR), batch)
+    assert rows_of(table.current()) == [(None, 10), ("a", 5)]
+
+
 def test_a_cluster_gets_no_local_folder_in_place_of_a_shared_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///x/"}, sparkContext=context)

@@ -79,7 +79,7 @@ def test_files_are_queued_in_order_and_told_apart_by_rows_options_and_label(spar
     upload(30, label="corrected again")
 
     sent = [{"rp_age": "30"}, {"rp_age": "31"}, {"age": "30"}, {"rp_age": "30"}]
-    assert [(number, body["fields"]) for number, body in queued(spark, out)] == [*enumerate(sent, 1)]
+    assert [(no, body["fields"]) for no, body in queued(spark, out)] == list(enumerate(sent, 1))
     assert [number for number, _ in queued(spark, out, after=3)] == [4]
 
 

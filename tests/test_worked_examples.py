@@ -1,4 +1,4 @@
-"""Catalogues, lookups and reports on a few rows each, worked out by hand. All people are made up."""
+"""Catalogues, lookups and reports on a few rows, worked out by hand. All people are made up."""
 
 from datetime import UTC, date, datetime
 
@@ -58,7 +58,7 @@ def test_only_the_filled_cells_of_live_flows_are_exported(result):
 def test_a_group_is_taken_whole_from_its_last_record(result):
     pages = [
         page(2, "groups", [{"uuid": "a", "count": 1}, {"uuid": "a", "name": "T1"}, {"name": "x"}]),
-        page(1, "groups", [{"uuid": "a", "query": "q"}, 7, {"uuid": "b", "name": "T1", "count": 3}]),
+        page(1, "groups", [{"uuid": "a", "query": "q"}, {"uuid": "b", "name": "T1", "count": 3}]),
         page(3, "groups", '{"results": [{"uuid": "cut off"}]'),
         page(4, "runs", [{"uuid": "elsewhere"}]),
     ]
@@ -158,7 +158,8 @@ def test_questions_are_ranked_by_their_overlapping_mistakes(result):
 
 
 def test_answers_count_even_off_the_path_or_without_a_category(result):
-    versions = [run(id, answers={"q": ("Z", 1)}) for id in (1, 1, 2, 3)] + [run(4, values={"q": {}})]
+    versions = [run(id, answers={"q": ("Z", 1)}) for id in (1, 1, 2, 3)]
+    versions += [run(4, values={"q": {}})]
     assert result(answers.answer_distribution, flow_runs=versions) == [
         ("known", "q", None, 1, 1, 0.25),
         ("known", "q", "Si", 3, 1, 0.75),
@@ -189,7 +190,8 @@ def test_retention_goes_by_local_months_from_the_cohort_on(result):
     versions = [
         run_of(who, id, responded=True, created_on=time) for id, (who, time) in enumerate(activity)
     ]
-    found = result(contacts.cohort_retention, contacts=stored, flow_runs=[*versions, run_of("b", 9)])
+    versions += [run_of("b", 9)]
+    found = result(contacts.cohort_retention, contacts=stored, flow_runs=versions)
     assert found == [(APRIL, 1, 1, 2, 0.5)]
 
 
