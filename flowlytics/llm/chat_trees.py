@@ -14,17 +14,22 @@ import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
-from flowlytics.llm.arrays import ranges
-from flowlytics.llm.tokens import encode_each, load_tokenizer
+from flowlytics.llm.arrays import ranges, unpack
+from flowlytics.llm.tokens import (
+    WordMemo,
+    broadcast_memo,
+    byte_level_encoder,
+    load_tokenizer,
+    token_spellings,
+)
 
 _TURN = pa.struct({"role": pa.string(), "text": pa.string()})
 _INTERVAL = pa.struct({"start": pa.int32(), "end": pa.int32()})
@@ -111,9 +116,9 @@ def prefix_trees(
 
     A null role or text is empty, and a null ``conv_id`` is an id like any other. Every row is a
     turn, repeats too; they go by ``turn`` with null last, then by role and text. Other columns are
-    ignored.
+    ignored, and no rows give no trees.
     """
-    tokenizer = load_tokenizer(tokenizer_path)
+    memo = broadcast_memo(turns.sparkSession, byte_level_encoder(tokenizer_path))
     said = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
     ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", said.alias("said"))))
     conversations = (
@@ -126,17 +131,14 @@ def prefix_trees(
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         tree = _Tree()
-        for batch in batches:
-            for conv_id, rows in zip(batch["conv_id"].to_pylist(), batch["turns"], strict=True):
-                said = [(row["role"], row["text"]) for row in rows.as_py()]
-                shared = tree.shared_turns(said)
-                own = _tokenize(said[len(shared) :], tokenizer, template)
-                size = tree.size + sum(len(turn.ids) for turn in own)
-                is_full = size > max_tokens or len(tree.conversations) >= max_conversations
-                if tree.conversations and (is_full or not shared):
-                    yield tree.as_row()
-                    tree, shared, own = _Tree(), [], shared + own
-                tree.add(conv_id, len(shared), own)
+        for conv_id, own in _tokenized(batches, memo.value, template):
+            shared = tree.shared_turns(own)
+            size = tree.size + sum(len(turn.ids) for turn in own[shared:])
+            is_full = size > max_tokens or len(tree.conversations) >= max_conversations
+            if tree.conversations and (is_full or not shared):
+                yield tree.as_row()
+                tree, shared = _Tree(), 0
+            tree.add(conv_id, shared, own[shared:])
         if tree.conversations:
             yield tree.as_row()
 
@@ -151,10 +153,10 @@ def read_conversations(
     A row has the ``conv_id``, the ``formatted`` text, the ``turns`` parsed from it, and as
     ``loss_text`` everything under the loss mask, unescaped.
     """
-    tokenizer = load_tokenizer(tokenizer_path)
+    spellings = token_spellings(load_tokenizer(tokenizer_path))
 
     def decode(ids: np.ndarray) -> str:
-        return tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return unpack(spellings.take(ids))[0].tobytes().decode(errors="replace")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for tree in (row for batch in batches for row in batch.to_struct_array()):
@@ -193,13 +195,10 @@ class _Tree:
     path: list[int] = field(default_factory=list)
     size: int = 0
 
-    def shared_turns(self, said: list[tuple[str, str]]) -> list[_Turn]:
-        shared = []
-        for node, turn in zip(self.path, said, strict=False):
-            if self.turns[node].said != turn:
-                break
-            shared.append(self.turns[node])
-        return shared
+    def shared_turns(self, turns: list[_Turn]) -> int:
+        """How many opening turns a conversation has in common with the latest one."""
+        pairs = zip(self.path, turns, strict=False)
+        return [*(self.turns[node].said == turn.said for node, turn in pairs), False].index(False)
 
     def add(self, conv_id: int | None, shared: int, own: list[_Turn]) -> None:
         del self.path[shared:]
@@ -235,17 +234,26 @@ def _with_ancestors(node: dict) -> list[tuple[int, int]]:
     return [*ancestors, (node["start"], node["end"])]
 
 
-def _tokenize(
-    said: list[tuple[str, str]], tokenizer: Tokenizer, template: ChatTemplate
-) -> list[_Turn]:
-    """A turn's parts are encoded apart, so that no token straddles the edge of the loss mask."""
-    turns = []
-    for role, text in said:
-        parts = encode_each(tokenizer, template.parts(role, text))
-        ids = np.fromiter(chain.from_iterable(parts), np.int32)
-        is_trained = [False, role == template.trained_role, False]
-        turns.append(_Turn((role, text), ids, np.repeat(is_trained, [len(part) for part in parts])))
-    return turns
+def _tokenized(
+    batches: Iterator[pa.RecordBatch], encode: WordMemo, template: ChatTemplate
+) -> Iterator[tuple[int | None, list[_Turn]]]:
+    """Each conversation's id and turns. The distinct turns of many are encoded in one call.
+
+    A turn's parts are encoded apart, so that no token straddles the edge of the loss mask.
+    """
+    for batch in batches:
+        for first in range(0, len(batch), _ROWS_PER_BATCH):
+            rows = batch.slice(first, _ROWS_PER_BATCH).to_pydict()
+            said = [[(turn["role"], turn["text"]) for turn in turns] for turns in rows["turns"]]
+            known = dict.fromkeys(turn for turns in said for turn in turns)
+            parts = [part for turn in known for part in template.parts(*turn)]
+            ids, offsets = unpack(encode(pa.array(parts, pa.binary())), "<i4")
+            for at, turn in enumerate(known):
+                edges = offsets[3 * at : 3 * at + 4]
+                mask = np.repeat([False, turn[0] == template.trained_role, False], np.diff(edges))
+                known[turn] = _Turn(turn, ids[edges[0] : edges[-1]], mask)
+            for conv_id, turns in zip(rows["conv_id"], said, strict=True):
+                yield conv_id, [known[turn] for turn in turns]
 
 
 def _escape(text: str, controls: tuple[str, ...]) -> str:

@@ -19,7 +19,7 @@ from flowlytics.llm.token_files import read_token_files, write_token_files
 from flowlytics.llm.tokens import tokenizer_file
 from flowlytics.llm.top_k import quantize, top_inner_products
 from flowlytics.sources.tables import on_all_cores
-from flowlytics.storage import materialize, output_folder
+from flowlytics.storage import output_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -116,7 +116,7 @@ def shard_documents(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
 def conversation_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Format conversations as prefix trees, and sum up each one as it reads back from them."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
-    trees = materialize(prefix_trees(turns, tokenizer))
+    trees = prefix_trees(turns, tokenizer)
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
     return read_conversations(trees, tokenizer).select(
         "conv_id",

@@ -57,6 +57,17 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | dict(zip(map(chr, range(0x100, 0x200)), hidden))
 
 
+def token_spellings(tokenizer: Tokenizer) -> pa.Array:
+    """The bytes that each id of a byte-level tokenizer stands for."""
+    vocabulary, alphabet = tokenizer.get_vocab(), byte_alphabet()
+    added = tokenizer.get_added_tokens_decoder()
+    spellings = [b""] * (max(vocabulary.values()) + 1)
+    for token, token_id in vocabulary.items():
+        is_added = token_id in added
+        spellings[token_id] = token.encode() if is_added else bytes(map(alphabet.get, token))
+    return pa.array(spellings, pa.binary())
+
+
 def encode_each(tokenizer: Tokenizer, texts: Sequence[str]) -> list[list[int]]:
     """The library's ids for each text, worked out on the one core that a task has."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -133,12 +144,7 @@ def byte_level_encoder(path: str) -> WordMemo:
     only_splits = splitter.get("use_regex") and not splitter.get("add_prefix_space")
     if tokenizer.normalizer or splitter.get("type") != "ByteLevel" or not only_splits:
         raise ValueError(f"{path} is not a byte-level tokenizer that leaves the text as it is.")
-    vocabulary = tokenizer.get_vocab()
-    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-    token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-    for token_id, added in tokenizer.get_added_tokens_decoder().items():
-        token_bytes[token_id] = len(added.content.encode())
-
+    token_bytes = pc.binary_length(token_spellings(tokenizer)).to_numpy()
     spelling = {byte: character for character, byte in byte_alphabet().items() if byte != ord("\n")}
 
     def encode_words(words: pa.Array) -> pa.Array:

@@ -91,6 +91,14 @@ def test_odd_rows_come_back_in_a_defined_order(spark):
     assert odd[2] == [text or "" for text in texts] and odd[3] == "".join(odd[2])
 
 
+def test_a_conversation_of_very_many_turns_is_a_tree_by_itself(spark):
+    conversations = {1: [("user", "0")], 2: [("user", str(at)) for at in range(20_000)]}
+    trees = prefix_trees(turn_rows(spark, conversations), TOKENIZER)
+    read = rows_of(read_conversations(trees, TOKENIZER), "conv_id", "turns.text")
+    assert read == [(id, [text for _, text in said]) for id, said in conversations.items()]
+    assert trees.count() == 2
+
+
 def test_no_turns_give_no_trees(spark):
     trees = prefix_trees(spark.createDataFrame([], TURNS), TOKENIZER)
     assert rows_of(read_conversations(trees, TOKENIZER)) == []
