@@ -1,14 +1,16 @@
 """Exact search for the greatest inner products, by aggregation without random access.
 
-Each dimension of a block of candidates is a sorted list. A query reads all lists in step, from the
-end that its weight favours. What has been read gives every candidate a lower and an upper bound on
-its score, and the query stops once no outsider's upper bound reaches the k-th lower bound. See
-Fagin, Lotem and Naor, "Optimal aggregation algorithms for middleware" (2001).
+Each dimension of a block of candidates is a sorted list. All lists are read in step from both ends,
+since weights have either sign. What has been read gives every candidate a lower and an upper bound
+on its score. Those whose upper bound falls short of the k-th lower bound are dropped, and a query
+stops once no outsider is left. See Fagin, Lotem and Naor, "Optimal aggregation algorithms for
+middleware" (2001).
 
 Every block of queries meets every block of candidates in a task of its own, and the winners of the
 blocks are then merged. The queries of a block share their reads, so bounds are matrix products.
 """
 
+from collections.abc import Iterator
 from math import ceil, inf
 
 import numpy as np
@@ -18,8 +20,7 @@ from pyspark.sql import functions as F
 
 from flowlytics.llm.frames import one_row_per_id
 
-_QUERIES_AT_ONCE = 256
-_READING_ROUNDS = 4
+_QUERIES_AT_ONCE = 32
 
 
 def quantize(vectors: DataFrame, scale: int = 256) -> DataFrame:
@@ -78,25 +79,30 @@ def top_inner_products(
 
 
 class SortedLists:
-    """Two descending lists per dimension, of the values and their negatives, read from the top."""
+    """An ascending list per dimension, read from both ends towards the middle."""
 
     def __init__(self, vectors: np.ndarray):
-        values = np.concatenate([vectors, -vectors], axis=1).T
-        self.owners = np.argsort(-values, axis=1)
-        self.values = np.take_along_axis(values, self.owners, axis=1)
+        self.owners = np.argsort(vectors.T, axis=1)
+        self.values = np.take_along_axis(vectors.T, self.owners, axis=1)
         self.length = len(vectors)
 
-    def bounds(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """The least and the greatest value that each candidate can have, after ``depth`` entries.
+    def readings(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Read half of each list, and then three quarters of the rest, again and again.
 
-        An unread value lies between the last one read and the list's known minimum.
+        Gives the depth from either end, and by candidate and dimension the sum and the difference
+        of the greatest and the least value that it can have. An unread value lies between the last
+        two that were read.
         """
-        read = self.values[:, :depth]
-        least = np.repeat(self.values[:, -1:], self.length, axis=1)
-        greatest = np.repeat(read[:, -1:], self.length, axis=1)
-        for bound in (least, greatest):
-            np.put_along_axis(bound, self.owners[:, :depth], read, axis=1)
-        return least, greatest
+        known = np.zeros_like(self.values)
+        is_unread = np.ones(self.values.shape, bool)
+        read, depth = 0, ceil(self.length / 4)
+        while 2 * read < self.length:
+            for new in (slice(read, depth), slice(self.length - depth, self.length - read)):
+                np.put_along_axis(known, self.owners[:, new], self.values[:, new], axis=1)
+                np.put_along_axis(is_unread, self.owners[:, new], False, axis=1)
+            low, high = self.values[:, depth - 1], self.values[:, -depth]
+            yield depth, np.where(is_unread.T, high + low, 2 * known.T), is_unread.T * (high - low)
+            read, depth = depth, depth + ceil((self.length - 2 * depth) * 3 / 8)
 
     def values_of(self, wanted: np.ndarray) -> np.ndarray:
         """Pass through the lists and pick up the entries of the sorted ``wanted`` candidates."""
@@ -112,24 +118,28 @@ def read_until_certain(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each query's ``k`` best candidates in no order, and the depth at which it could stop.
 
-    ``weights`` has a row per query and a weight of at least zero per list.
+    ``weights`` has a row per query. A few queries at a time share the candidates still in play.
     """
     # With these in the scores' lowest places, no two are equal and the earlier candidate wins.
     tie_breaks, weights = np.arange(lists.length)[::-1], weights * lists.length
     winners, depths = np.zeros((len(weights), k), np.intp), np.zeros(len(weights), np.intp)
-    for reading in range(1, _READING_ROUNDS + 1):
-        uncertain = np.flatnonzero(depths == 0)
-        if not len(uncertain):
+    groups = np.array_split(np.arange(len(weights)), ceil(len(weights) / _QUERIES_AT_ONCE))
+    uncertain = [(asking, np.arange(lists.length)) for asking in groups]
+    for depth, doubled_centres, spreads in lists.readings():
+        searches, uncertain = uncertain, []
+        for asking, in_play in searches:
+            rows = in_play if len(in_play) < lists.length else slice(None)
+            estimates = weights[asking] @ doubled_centres[rows].T + tie_breaks[rows]
+            margins = abs(weights[asking]) @ spreads[rows].T
+            bar = np.partition(estimates - margins, -k, axis=1)[:, [-k]]
+            can_win = estimates + margins >= bar
+            is_certain = can_win.sum(axis=1) == k
+            winners[asking[is_certain]] = in_play[can_win[is_certain].nonzero()[1]].reshape(-1, k)
+            depths[asking[is_certain]] = depth
+            if not is_certain.all():
+                uncertain.append((asking[~is_certain], in_play[can_win[~is_certain].any(axis=0)]))
+        if not uncertain:
             break
-        depth = ceil(lists.length * reading / _READING_ROUNDS)
-        least, greatest = lists.bounds(depth)
-        for asking in np.array_split(uncertain, ceil(len(uncertain) / _QUERIES_AT_ONCE)):
-            lower = weights[asking] @ least + tie_breaks
-            upper = weights[asking] @ greatest + tie_breaks
-            leaders = np.argpartition(lower, -k, axis=1)[:, -k:]
-            bar = np.take_along_axis(lower, leaders[:, :1], axis=1)
-            is_certain = (upper >= bar).sum(axis=1) == k
-            winners[asking[is_certain]], depths[asking[is_certain]] = leaders[is_certain], depth
     return winners, depths
 
 
@@ -149,8 +159,7 @@ def _search_block(asked: pa.Table, offered: pa.Table, k: int) -> pa.Table:
         return pa.table([np.empty(0, np.int64)] * 4, ["query_id", "vec_id", "score", "overflow"])
     offered, k = offered.sort_by("vec_id"), min(k, len(offered))
     matrix = _exact_matrix(pa.concat_arrays(asked["vector"].chunks + offered["vector"].chunks))
-    queries, lists = matrix[: len(asked)], SortedLists(matrix[len(asked) :])
-    weights = np.maximum(np.concatenate([queries, -queries], axis=1), 0)
+    weights, lists = matrix[: len(asked)], SortedLists(matrix[len(asked) :])
 
     winners, _ = read_until_certain(lists, weights, k)
     wanted = np.unique(winners)
@@ -173,5 +182,5 @@ def _exact_matrix(vectors: pa.ListArray) -> np.ndarray:
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(vectors), max(lengths.max(), 1)))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    greatest_bound = (int(np.abs(matrix).max()) ** 2 + 1) * matrix.size
+    greatest_bound = 4 * (int(np.abs(matrix).max()) ** 2 + 1) * matrix.size
     return matrix if greatest_bound < 2**53 else np.frompyfunc(int, 1, 1)(matrix)

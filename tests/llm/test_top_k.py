@@ -43,10 +43,17 @@ def test_results_equal_those_of_all_pairs(spark, dimensions, levels, blocks):
 def test_reading_stops_as_soon_as_no_outsider_can_qualify():
     vectors = np.random.default_rng(1).integers(-10, 10, (400, 3)).astype(float)
     vectors[[17, 250]] = 100
-    winners, depths = read_until_certain(SortedLists(vectors), np.array([[1.0, 2, 3, 0, 0, 0]]), 2)
+    winners, depths = read_until_certain(SortedLists(vectors), np.array([[1.0, 2, 3]]), 2)
     assert sorted(winners[0]) == [17, 250] and depths[0] <= 100
 
 
+def test_most_queries_stop_before_the_end_even_on_dense_vectors():
+    vectors = np.floor(32 * np.random.default_rng(1).standard_normal((2000, 64)))
+    winners, depths = read_until_certain(SortedLists(vectors), vectors[:100], 5)
+    expected = np.argsort(-vectors[:100] @ vectors.T, axis=1, kind="stable")[:, :5]
+    assert (np.sort(winners) == np.sort(expected)).all() and np.mean(depths < 1000) > 0.8
+
+
 def test_huge_components_are_still_exact(spark):
     vectors = {id: [2.0**21 + id / 256, -(2.0**21) + id % 3] for id in range(12)}
     assert search(spark, list(vectors.items()), k=3) == brute_force(vectors, list(vectors), 3)
