@@ -38,12 +38,13 @@ def accumulate_uploads(
     migrate: Sequence[Worksheet] = (),
     update: Sequence[Worksheet] = (),
     fields: FieldColumns = AGE_FIELDS,
+    label: str | None = None,
 ) -> DataFrame:
     """Run a day's rosters and files into one outbox, in which every upload keeps its requests.
 
     Each worksheet is an upload of its job, in the order of the options; ``update`` takes files of
     ``fields``. If none is given, the five landed sheets are uploaded. What the outbox has accepted
-    before adds nothing, so a stopped call is finished by running it again.
+    before, under the same ``label``, adds nothing. So a stopped call is finished by repeating it.
 
     Returns all that the outbox asks for: a row per upload, action, recipient and target, with
     whether a later upload has ``superseded`` it.
@@ -51,16 +52,16 @@ def accumulate_uploads(
     folder = output_folder(spark, out_dir)
     if not (enrol or arms or recover or migrate or update):
         enrol = arms = recover = migrate = update = [None]
-    for sheet in enrol:
-        roster_jobs.enrol_roster(spark, data_dir, folder, day=day, worksheet=sheet)
-    for sheet in arms:
-        roster_jobs.assign_arms(spark, data_dir, folder, day=day, worksheet=sheet)
-    for sheet in recover:
-        roster_jobs.recover_contacts(spark, data_dir, folder, day=day, worksheet=sheet)
-    for sheet in migrate:
-        roster_jobs.migrate_cohort(spark, data_dir, folder, worksheet=sheet)
-    for sheet in update:
-        update_fields_from_csv(spark, data_dir, folder, file=sheet, fields=fields)
+    for job, sheets in (
+        (partial(roster_jobs.enrol_roster, day=day), enrol),
+        (partial(roster_jobs.assign_arms, day=day), arms),
+        (partial(roster_jobs.recover_contacts, day=day), recover),
+        (roster_jobs.migrate_cohort, migrate),
+    ):
+        for sheet in sheets:
+            job(spark, data_dir, folder, worksheet=sheet, label=label)
+    for file in update:
+        update_fields_from_csv(spark, data_dir, folder, file=file, fields=fields, label=label)
     return Uploads(spark, folder).requests()
 
 

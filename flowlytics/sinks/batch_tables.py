@@ -80,11 +80,11 @@ class BatchTable:
                 f"{self.path} already has batch {last}, so a stream that is at batch {batch} has"
                 " lost its checkpoint. Start it again with a new output folder."
             )
+        if exists(self.spark, self._folder(batch)):
+            retire(self.spark, self.path, [f"{_PREFIX}{batch}"])
         (
             rows.select(*self.schema.names)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*partition_by)
             .parquet(self._folder(batch))
         )

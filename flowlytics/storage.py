@@ -12,11 +12,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlytics.session import is_local
+from flowlytics.session import is_local, temporary_settings
 
 RETIRED = "_retired"
 
 _ABSURD_BYTES = 1e100
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,11 +40,19 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or f"{shared_folder(spark)}/flowlytics-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint, which cuts their lineage."""
+def materialize(rows: DataFrame, frees_shuffles: bool = False) -> DataFrame:
+    """Compute ``rows`` once into a reliable checkpoint, which cuts their lineage.
+
+    With ``frees_shuffles``, Spark gives back the disk of the shuffles that led to them right away,
+    and not at some later garbage collection.
+    """
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
+    if frees_shuffles:
+        # A DataFrame takes this setting on when it is made.
+        with temporary_settings(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
+            rows = rows.select("*")
     stored = rows.checkpoint()
     if estimated_bytes(stored) < _ABSURD_BYTES:
         return stored
