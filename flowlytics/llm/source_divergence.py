@@ -130,7 +130,10 @@ def _merged_shards(texts: DataFrame, audit: Audit) -> DataFrame:
 
 
 def _languages(texts: DataFrame, merged: DataFrame) -> DataFrame:
-    """Per language: its ``n_terms``, and all its ``sources`` in order with their totals."""
+    """Per language: its ``n_terms``, and all its ``sources`` in order with their totals.
+
+    That list is only as long as the ranking of pairs that each one of its sources gets.
+    """
     occurring = texts.select(F.col("lang").cast("binary"), F.col("source").cast("binary"), F.lit(0))
     sources = (
         merged.select("lang", F.inline(F.arrays_zip("sources", "totals")).alias("source", "total"))
