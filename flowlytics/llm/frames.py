@@ -21,9 +21,10 @@ class Lookup:
     Where rows hold lists, ``weight`` says how many short rows each one counts for.
     """
 
-    def __init__(self, rows: DataFrame, weight: Column | int = 1):
+    def __init__(self, rows: DataFrame, weight: Column | int = 1, frees_shuffles: bool = False):
         spark, counter = rows.sparkSession, Observation()
-        stored = materialize(rows.observe(counter, F.sum(F.lit(weight)).alias("count")))
+        counted = rows.observe(counter, F.sum(F.lit(weight)).alias("count"))
+        stored = materialize(counted, frees_shuffles)
         self.count = counter.get["count"] or 0
         bound = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
         self.fits_broadcast = self.count <= bound

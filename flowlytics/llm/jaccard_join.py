@@ -133,7 +133,7 @@ class _Join:
         distinct = self.membership.where("doc_id = set_id AND n_shingles > 0")
         wanted = distinct.withColumnRenamed("n_shingles", "size")
         found = shared_prefixes(texts, census, wanted, words, percent, twin_bit)
-        prefixes = Lookup(found, F.size("prefix")).rows
+        prefixes = Lookup(found, F.size("prefix"), frees_shuffles=True).rows
         members = Lookup(_cell_members(prefixes, percent))
         self.members = members.rows
 
