@@ -131,11 +131,13 @@ def _without_returns(rows: DataFrame) -> DataFrame:
     It ends the last cell that the row has, which in a short row is not the last column. Quotes
     can't be seen here any more, so a bare CR at the very end of a row always counts as line end.
     """
-    *names, last_name = rows.drop("_origin").columns
-    names.append(last_name.removesuffix("\r"))
+    names = rows.drop("_origin").columns
+    if not names:
+        return rows
+    cells = [exact_column(name) for name in names]
+    names[-1] = names[-1].removesuffix("\r")
     if not names[-1] or names[-1].lower() in map(str.lower, names[:-1]):
         names[-1] = f"{names[-1] or '_c'}{len(names) - 1}"
-    cells = [exact_column(name) for name in rows.drop("_origin").columns]
     last_at = F.greatest(F.lit(0), *(F.when(one.isNotNull(), at) for at, one in enumerate(cells)))
 
     def ended(at: int) -> Column:

@@ -142,6 +142,14 @@ def test_a_file_whose_rows_end_in_a_bare_return_is_read_beside_the_others(spark,
     assert rows_of(cells) == [("1", "Ana"), ("2", "E\nva"), ("3", "")]
 
 
+def test_an_empty_worksheet_adds_nothing_to_one_with_spaces_after_its_commas(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"")
+    (tmp_path / "b.csv").write_bytes(b'id, "name"\r\n1, "A\r\nna"\r\n2, \r\n3, Eva \n')
+    files = [str(tmp_path / name) for name in ("a.csv", "b.csv")]
+    sheets = read_worksheets(spark, files, skip_initial_space=True)
+    assert rows_of(sheets, "id", "name") == [("1", "A\r\nna"), ("2", ""), ("3", "Eva ")]
+
+
 def test_a_column_that_the_file_lacks_is_rejected(spark, tmp_path):
     (tmp_path / "people.csv").write_text("id\n1\n")
     with pytest.raises(ValueError, match="phone"):
