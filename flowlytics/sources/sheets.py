@@ -1,32 +1,25 @@
 """Hand-made CSV files and worksheets. Every cell is text, so ids and phones keep their form.
 
-Such files get pasted together from several systems, so each row may end in LF or in CR LF whatever
+Such files get pasted together from several systems, so each row may end in LF, CR LF or CR whatever
 the other rows do. Line breaks inside quoted cells stay as they are.
 """
 
-import re
 from collections.abc import Sequence
-from functools import partial, reduce
-from urllib.parse import unquote
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlytics.functions.text import clean_cell, empty_if_null, exact_column
 from flowlytics.operators.ordering import number_rows
-from flowlytics.session import run_together
-from flowlytics.sinks.files import DOUBLED_QUOTES
+from flowlytics.sources.csv_blocks import read_cells
 from flowlytics.sources.tables import read_table
-from flowlytics.storage import first_bytes
 
 LATIN_1 = "ISO-8859-1"
 
 # The path of a worksheet saved as CSV, or its rows with a ``row_id`` for their order.
 Worksheet = str | DataFrame
 
-_HEADER_BYTES = 2**16
-_FIRST_LINE_ENDS_IN_CR = re.compile(rb'\r|(?:[^"\r\n]|"[^"]*")*+\r[^\n]')
-
 
 def clean_cells(
     rows: DataFrame, columns: Sequence[str] | None = None, keep: Sequence[str] = ()
@@ -46,7 +39,7 @@ def read_string_csv(
     spark: SparkSession, path: str, columns: Sequence[str] | None = None, encoding: str = LATIN_1
 ) -> DataFrame:
     """Chosen columns of a CSV file from a statistics package, cleaned by ``clean_cells``."""
-    return clean_cells(_read_cells(spark, path, encoding).drop("_origin"), columns)
+    return clean_cells(read_cells(spark, path, encoding).drop("_origin"), columns)
 
 
 def read_clean_table(
@@ -60,7 +53,7 @@ def read_clean_table(
 
 def read_clinics(spark: SparkSession, data_dir: str, file: str | None = None) -> DataFrame:
     """The cleaned clinic codes and study arms. The file's header may use any case."""
-    cells = _read_cells(spark, file, LATIN_1) if file else read_table(spark, data_dir, "clinics")
+    cells = read_cells(spark, file, LATIN_1) if file else read_table(spark, data_dir, "clinics")
     return clean_cells(cells.toDF(*map(str.lower, cells.columns)), ["clues", "cl_treatmentarm"])
 
 
@@ -75,7 +68,7 @@ def read_worksheets(
     Cells are not trimmed. ``row_id`` numbers the rows through the sheets in the order given.
     ``skip_initial_space`` is for files that have a space after each comma.
     """
-    sheets = (_read_cells(spark, path, encoding, skip_initial_space) for path in paths)
+    sheets = (read_cells(spark, path, encoding, skip_initial_space) for path in paths)
     stacked = _stacked([sheet.withColumn("_sheet", F.lit(at)) for at, sheet in enumerate(sheets)])
     cells = [name for name in stacked.columns if name not in ("_sheet", "_origin", "row_id")]
     return number_rows(stacked, [], ["_sheet", "_origin"], "row_id").select(
@@ -94,63 +87,5 @@ def read_roster(
     return read_table(spark, data_dir, "roster_rows").where(F.col("sheet") == sheet)
 
 
-def _read_cells(
-    spark: SparkSession, path: str, encoding: str, skip_initial_space: bool = False
-) -> DataFrame:
-    """Cells may hold line breaks, so a file can't be split: deliver large inputs as many files.
-
-    ``_origin`` orders the rows. Files in the old Macintosh format, whose rows all end in a bare CR,
-    are told by their header and read apart.
-    """
-    options = {"header": True, "multiLine": True, "ignoreLeadingWhiteSpace": skip_initial_space}
-
-    def reader(**more: str) -> DataFrameReader:
-        return spark.read.options(encoding=encoding, **options, **DOUBLED_QUOTES, **more)
-
-    def has_bare_returns(file: str) -> bool:
-        return bool(_FIRST_LINE_ENDS_IN_CR.match(first_bytes(spark, file, _HEADER_BYTES)))
-
-    files = sorted(spark.read.text(path).inputFiles())
-    is_bare = run_together(spark, *(partial(has_bare_returns, file) for file in files))
-    bare = [unquote(file) for file, found in zip(files, is_bare, strict=True) if found]
-    usual = sorted({*map(unquote, files)} - {*bare})
-    sheets = [_with_origin(reader().csv(bare))] if bare else []
-    if usual or not bare:
-        sheets.append(_without_returns(_with_origin(reader(lineSep="\n").csv(usual or path))))
-    return _stacked(sheets)
-
-
-def _with_origin(cells: DataFrame) -> DataFrame:
-    origin = F.struct("_metadata.file_path", F.monotonically_increasing_id())
-    return cells.withColumn("_origin", origin)
-
-
-def _without_returns(rows: DataFrame) -> DataFrame:
-    """Take the CR off each row that was cut at its LF, and drop the lines that hold nothing else.
-
-    It ends the last cell that the row has, which in a short row is not the last column. Quotes
-    can't be seen here any more, so a bare CR at the very end of a row always counts as line end.
-    """
-    names = rows.drop("_origin").columns
-    if not names:
-        return rows
-    cells = [exact_column(name) for name in names]
-    names[-1] = names[-1].removesuffix("\r")
-    if not names[-1] or names[-1].lower() in map(str.lower, names[:-1]):
-        names[-1] = f"{names[-1] or '_c'}{len(names) - 1}"
-    last_at = F.greatest(F.lit(0), *(F.when(one.isNotNull(), at) for at, one in enumerate(cells)))
-
-    def ended(at: int) -> Column:
-        cell = cells[at]
-        has_return = (F.col("_last_at") == at) & cell.endswith("\r")
-        return F.when(has_return, F.left(cell, F.length(cell) - 1)).otherwise(cell).alias(names[at])
-
-    return (
-        rows.withColumn("_last_at", last_at)
-        .where((F.col("_last_at") > 0) | ~cells[0].eqNullSafe("\r"))
-        .select(*map(ended, range(len(cells))), "_origin")
-    )
-
-
 def _stacked(sheets: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), sheets)

@@ -7,7 +7,7 @@ old one is not deleted but kept in the folder ``_retired``, so the step can be u
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import closing, contextmanager
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +58,12 @@ def materialize(rows: DataFrame, frees_shuffles: bool = False) -> DataFrame:
         return stored
     # A checkpoint keeps its plan's size estimate, and each join multiplies those of its sides. In a
     # loop their digits soon take longer to plan with than the job to run, so they are dropped.
-    spark, inner = rows.sparkSession, stored._jdf
+    return with_fixed_plan(stored)
+
+
+def with_fixed_plan(rows: DataFrame) -> DataFrame:
+    """``rows`` as they are planned now: every later job gets the same splits. Stores nothing."""
+    spark, inner = rows.sparkSession, rows._jdf
     return DataFrame(spark._jsparkSession.createDataFrame(inner.rdd(), inner.schema()), spark)
 
 
@@ -160,13 +165,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
-def first_bytes(spark: SparkSession, file: str, count: int) -> bytes:
-    """The start of a file, given by its URI."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(file))
-    with closing(location.getFileSystem(spark._jsc.hadoopConfiguration()).open(location)) as stream:
-        return bytes(stream.readNBytes(count))
-
-
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if there is no such folder."""
     file_system, location = _locate(spark, path)
