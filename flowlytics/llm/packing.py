@@ -6,8 +6,9 @@ longest pieces of its own tier that fit, then those of the shorter tiers, and on
 that nothing fits is the shortest waiting piece cut. So few documents are broken, short ones don't
 pay for attention over a long window, and sequences are full.
 
-The sequences of a tier are then dealt into *steps* of equally many tokens, and within a step to the
-devices, so that each has about the same attention cost and none waits for another.
+A tier that runs out goes on with the shorter tiers' pieces until its sequences make whole *steps*,
+which all have equally many tokens. They are then dealt to the steps and their devices, so that each
+device has about the same attention cost and none waits for another.
 
 Token ids are shuffled once, in the narrowest type that holds them, into *pools* of bounded size. A
 pool is a random sample of the corpus, whatever its sources, and is packed by one task.
@@ -43,6 +44,7 @@ from flowlytics.llm.tokens import (
     byte_level_encoder,
     load_tokenizer,
 )
+from flowlytics.session import shuffle_partitions
 
 _WINDOWS = "doc_id long, start long, doc_tokens long, repeat long, ids binary"
 _SEQUENCES = (
@@ -53,6 +55,7 @@ _SEQUENCES = (
 # A pool numbers its sequences and its steps from this multiple of its own number.
 _NUMBERS_PER_POOL = 2**32
 _SEQUENCES_PER_BATCH = 256
+_POOLS_PER_TASK = 16
 
 # What a document counts for besides its text, so that a pool of empty ones is bounded too.
 _DOCUMENT_BYTES = 64
@@ -77,6 +80,12 @@ class Packing:
             raise ValueError(f"Contexts must be positive and ascend: {self.contexts}")
         if any(self.device_tokens % context for context in self.contexts):
             raise ValueError("Every context must divide the tokens of a device.")
+        if min(self.devices, self.device_tokens, self.pool_bytes) < 1:
+            raise ValueError("Devices, their tokens and the size of a pool must be positive.")
+
+    @property
+    def step_tokens(self) -> int:
+        return self.devices * self.device_tokens
 
 
 DEFAULT_PACKING = Packing()
@@ -89,8 +98,9 @@ def pack_documents(
 
     A row has a unique ``sequence_id``, its ``context``, the ``step`` and ``device`` that train on
     it, its ``n_tokens``, and its ``ids`` as little-endian unsigned 32-bit integers. Only a pool's
-    last sequence can be short, and is padded to its context. Each of the ``pieces`` lies at an
-    ``offset`` and has ``length`` of the ``doc_tokens`` ids of ``doc_id``, from ``start`` on.
+    last sequence can be short, and is padded to its context; only one of its steps can lack
+    sequences. Each of the ``pieces`` lies at an ``offset`` and has ``length`` of the ``doc_tokens``
+    ids of ``doc_id``, from ``start`` on.
 
     Every id lies in exactly one piece. A null text is empty, so it has just the end id. Every row
     is packed, also if its id is null or repeated; where ids are unique, the result doesn't depend
@@ -102,18 +112,24 @@ def pack_documents(
     texts = docs.select(F.col("doc_id").cast("long"), as_bytes("text").alias("text"))
     [size] = texts.agg(F.sum(F.length("text").cast("long") + _DOCUMENT_BYTES)).first()
     pools = ceil((size or 1) / packing.pool_bytes)
+    tasks = max(min(pools, shuffle_partitions(docs.sparkSession)), ceil(pools / _POOLS_PER_TASK))
     return (
         texts.mapInArrow(lambda batches: _windows(batches, memo.value, packing, narrow), _WINDOWS)
         .withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "repeat"), F.lit(pools)))
-        .repartition("pool")
+        .repartitionById(tasks, (F.col("pool") % tasks).cast("int"))
         .sortWithinPartitions("pool", "doc_id", "start", "doc_tokens", "ids")
         .mapInArrow(lambda batches: _pack_pools(batches, packing, narrow), _SEQUENCES)
     )
 
 
-def fill_sequences(lengths: np.ndarray, contexts: tuple[int, ...]) -> np.ndarray:
-    """Pack items of these lengths. Gives ``sequence, item, start, length`` of each piece."""
-    tiers, pieces, sequence = [_Tier() for _ in contexts], [], 0
+def fill_sequences(
+    lengths: np.ndarray, contexts: tuple[int, ...], step_tokens: int = 1
+) -> np.ndarray:
+    """Pack items of these lengths. Gives ``sequence, item, start, length`` of each piece.
+
+    Every tier but the last one used gets a multiple of ``step_tokens``.
+    """
+    tiers, pieces, sequence, placed = [_Tier() for _ in contexts], [], 0, 0
 
     def route(item: int, start: int, length: int) -> None:
         tiers[bisect_right(contexts, length - 1)].put(item, start, length)
@@ -121,7 +137,7 @@ def fill_sequences(lengths: np.ndarray, contexts: tuple[int, ...]) -> np.ndarray
     for item, length in enumerate(lengths.tolist()):
         route(item, 0, length)
     for level, context in reversed(list(enumerate(contexts))):
-        while tiers[level].lengths:
+        while tiers[level].lengths or (placed % step_tokens and any(t.lengths for t in tiers)):
             gap = context
             for tier in tiers[level::-1]:
                 while piece := tier.take_longest(gap):
@@ -131,7 +147,7 @@ def fill_sequences(lengths: np.ndarray, contexts: tuple[int, ...]) -> np.ndarray
                 item, start, length = lowest.take_longest(lowest.lengths[0])
                 pieces.append((sequence, item, start, gap))
                 route(item, start + gap, length - gap)
-            sequence += 1
+            sequence, placed = sequence + 1, placed + context
     return np.array(pieces, np.int64).reshape(-1, 4).T
 
 
@@ -141,13 +157,16 @@ def balance_steps(
     """The step and the device of each sequence. A step has sequences of one context.
 
     A tier's sequences are dealt in laps, the costliest first, and in each lap the group that has
-    the least so far gets the most. The steps of the tiers are then interleaved evenly.
+    the least so far gets the most. If they don't make whole steps, the cheapest get a short one of
+    their own. The steps of the tiers are then interleaved evenly.
     """
-    groups, progress = np.zeros(len(costs), np.int64), []
+    groups, progress, hands = np.zeros(len(costs), np.int64), [], []
     for context in np.unique(contexts):
         members = np.flatnonzero(contexts == context)
         members = members[np.argsort(-costs[members], kind="stable")]
-        steps = ceil(len(members) * context / (packing.devices * packing.device_tokens))
+        steps, rest = divmod(len(members), packing.step_tokens // context)
+        hands += zip(np.split(members, [len(members) - rest]), (steps, 1), strict=True)
+    for members, steps in (hand for hand in hands if len(hand[0])):
         loads = np.zeros(steps * packing.devices, np.int64)
         for first in range(0, len(members), len(loads)):
             lap = members[first : first + len(loads)]
@@ -249,12 +268,17 @@ class _PackedPool:
     def __init__(self, windows: pa.RecordBatch, packing: Packing, narrow: np.dtype):
         self.pad_id = packing.pad_id
         self.ids, id_offsets = unpack(windows["ids"], narrow)
-        sequences, items, starts, lengths = fill_sequences(np.diff(id_offsets), packing.contexts)
+        sequences, items, starts, lengths = fill_sequences(
+            np.diff(id_offsets), packing.contexts, packing.step_tokens
+        )
         self.offsets, self.lengths = run_offsets(sequences), lengths
         self.sources = id_offsets[items] + starts
 
         self.n_tokens = sums(lengths, self.offsets)
         self.contexts = np.take(packing.contexts, np.searchsorted(packing.contexts, self.n_tokens))
+        if self.contexts[:-1].sum() % packing.step_tokens:
+            # The last sequence joins the step that is begun, however short it is.
+            self.contexts[-1] = self.contexts[-2]
         costs = sums(lengths**2, self.offsets)
         self.steps, self.devices = balance_steps(self.contexts, costs, packing)
         pieces = {
