@@ -1,11 +1,13 @@
-"""A day's uploads in one call, and their settlement once the next contacts download is there."""
+"""A day's uploads in one call, their delivery, and their settlement by the next download."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlytics.operators.deliveries import RESPONSE, RetryRule, delivery_states
 from flowlytics.operators.digests import table_digest
 from flowlytics.operators.patches import FieldColumns, as_patches
 from flowlytics.operators.requests import check_requests, request_outcomes
@@ -14,6 +16,7 @@ from flowlytics.plans.user_files import update_fields_from_csv
 from flowlytics.programme import AGE_FIELDS, ENROLMENT_DAY
 from flowlytics.session import run_together
 from flowlytics.sinks.batch_tables import BatchTable
+from flowlytics.sinks.files import replace_parquet
 from flowlytics.sinks.outbox import GROUP_TARGET, Outbox, in_batches
 from flowlytics.sinks.uploads import Uploads
 from flowlytics.sources.schemas import INT, TEXT, record
@@ -65,6 +68,45 @@ def accumulate_uploads(
     return Uploads(spark, folder).requests()
 
 
+def track_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    responses: str | DataFrame | None = None,
+    now: datetime | None = None,
+    max_attempts: int = RetryRule.max_attempts,
+    first_wait: int = RetryRule.first_wait,
+) -> DataFrame:
+    """Record how the server answered each request, and list those that can be posted now.
+
+    A sender posts all of ``outbox/due`` in ``out_dir``, by default in ``data_dir``, in any order.
+    It logs each attempt as a JSON line with ``request_id``, ``answered_on`` and any HTTP
+    ``status``, and hands that log in as ``responses`` to get the next list. Attempts are kept in
+    ``outbox/responses``, each once however often it is handed in. A log with an unreadable line is
+    refused, because a request whose success went unnoticed would be posted twice.
+
+    Returns the state of every uploaded request; ``delivery_states`` explains them.
+    """
+    folder, rule = out_dir or data_dir, RetryRule(max_attempts, first_wait)
+    log = BatchTable(spark, f"{folder}/outbox/responses", RESPONSE)
+    if isinstance(responses, str):
+        responses = spark.read.options(mode="FAILFAST", timeZone="UTC").json(responses, RESPONSE)
+    if responses is not None:
+        typed = responses.select(*(F.col(field.name).cast(field.dataType) for field in RESPONSE))
+        new = materialize(typed.subtract(log.read()))
+        if not new.where(F.isnull("request_id") | F.isnull("answered_on")).isEmpty():
+            raise ValueError("Every response needs its request_id and answered_on.")
+        if not new.isEmpty():
+            log.write(new)
+
+    queue = Uploads(spark, folder).queue()
+    states = materialize(delivery_states(queue, log.read(), now or datetime.now(UTC), rule))
+    due = states.where(F.col("state") == "due").select("request_id", "table", "payload")
+    replace_parquet(due, f"{folder}/outbox/due")
+    return states.drop("recipients", "table", "payload")
+
+
 def settle_outbox(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, download: str | None = None
 ) -> DataFrame:

@@ -91,16 +91,33 @@ class Uploads:
 
         A row has the ``upload_no``, the ``table`` that tells the endpoint, and the ``payload``.
         """
+        turn = F.array_position(text_list(_REQUESTS), F.col("table"))
+        return (
+            self.queue()
+            .where(F.col("upload_no") > after)
+            .orderBy("upload_no", turn, "place", "payload")
+            .select("upload_no", "table", "payload")
+        )
+
+    def queue(self) -> DataFrame:
+        """A row per ``payload`` to post, with a lasting ``request_id`` and its ``recipients``.
 
-        def queued(turn: int, table: str) -> DataFrame:
-            place = _REQUESTS[table].names[0]
-            rows = self.read(table, record(**{place: LONG}, payload=TEXT))
-            return rows.select("upload_no", F.lit(turn), place, F.lit(table), "payload")
+        The ``target`` of the ``action`` is a urn, a group or a flow. The ``place`` is the row of a
+        field update, or the number of a batch of contacts.
+        """
 
-        fields, groups, flows = (queued(turn, table) for turn, table in enumerate(_REQUESTS))
-        order = ["upload_no", "turn", "place"]
-        queue = fields.union(groups).union(flows).toDF(*order, "table", "payload")
-        return queue.where(F.col("upload_no") > after).orderBy(*order, "payload").drop(*order[1:])
+        def queued(table: str, *parts: str) -> DataFrame:
+            rows = self.read(table, StructType([*_REQUESTS[table], *record(payload=TEXT)]))
+            return rows.selectExpr("upload_no", *parts, "payload").withColumn("table", F.lit(table))
+
+        named = ["upload_no", "action", "place", "target"]
+        return (
+            queued("field_requests", "'set'", "row_id", "urn", "array(urn)")
+            .union(queued("group_requests", "action", "batch_no", "group_name", "contacts"))
+            .union(queued("flow_requests", "'start'", "batch_no", "flow_uuid", "contacts"))
+            .toDF(*named, "recipients", "payload", "table")
+            .select(F.md5(F.concat_ws("/", *named)).alias("request_id"), "*")
+        )
 
 
 def publish_upload(upload: DataFrame, changes: DataFrame, outbox: Outbox) -> None:
