@@ -7,6 +7,8 @@ thus spread over all shards, and a frequent term is one entry per source and tab
 
 Each shard merges its tables and keeps the terms that enough documents have. Only the totals of the
 sources then cross shards, and each bundle of merged shards works out its share of the divergences.
+A term that neither of two sources uses adds the same as any other such term, so only the terms that
+a source does use are compared one by one.
 
 The measure is the triangular discrimination, the sum of (p - q)² / (p + q), on smoothed shares in
 billionths. See Topsøe, "Some inequalities for information divergence and related measures of
@@ -86,9 +88,12 @@ def source_divergences(docs: DataFrame, audit: Audit = DEFAULT_AUDIT) -> DataFra
         .groupBy("lang", "source", "part", "item")
         .agg(F.sum("value").alias("value"))
     )
+    forth, back = F.struct("source", "item"), F.expr("struct(item AS source, source AS item)")
+    ways = F.when(F.col("part") == "pair", F.array(forth, back)).otherwise(F.array(forth))
     place = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
     return (
-        findings.withColumn("rank", F.row_number().over(place))
+        findings.select("lang", F.inline(ways), "part", "value")
+        .select("lang", "source", "part", "item", "value", F.row_number().over(place).alias("rank"))
         .where((F.col("part") == "pair") | (F.col("rank") <= audit.top_terms))
         .withColumns({name: F.col(name).cast("string") for name in ("lang", "source", "item")})
     )
@@ -259,26 +264,37 @@ class _Profiles:
         self.terms, self.term_of = terms.dictionary, terms.indices.to_numpy()
         self.source_of = pc.index_in(cells["source"], self.sources).to_numpy()
         self.counts = cells["occurrences"].to_numpy()
+        self.shares = self._shares(self.counts, self.totals[self.source_of])
+        self.unused_shares = self._shares(np.zeros_like(self.totals), self.totals)
 
     def pair_sums(self) -> Iterator[pa.RecordBatch]:
-        """What these terms add to the divergence of each source from each other one."""
+        """What these terms add to each pair of sources, as two parts under the earlier source.
+
+        The earlier one's part counts all terms as unused by both, and corrects that for the terms
+        that it uses. The later one's part corrects it for those that it alone uses.
+        """
         count = len(self.sources)
         width = max(self.audit.entries_at_once // count, 1)
         for block in np.array_split(np.arange(count), ceil(count / width)):
-            sums = np.zeros((len(block), count), np.int64)
-            for first_term in range(0, len(self.terms), width):
-                shares = self._dense_shares(first_term, min(first_term + width, len(self.terms)))
-                for row, source in zip(sums, block, strict=True):
-                    row += _difference(shares[source], shares).sum(axis=1)
+            if_unused = _difference(self.unused_shares[block, None], self.unused_shares)
+            sums = len(self.terms) * if_unused * (block[:, None] < np.arange(count))
+            for first in range(0, len(self.terms), width):
+                shares, is_used = self._dense_shares(first, min(first + width, len(self.terms)))
+                for row in np.flatnonzero(is_used[:, block].any(axis=0)):
+                    source = block[row]
+                    terms = np.flatnonzero(is_used[:, source])
+                    found = _difference(shares[terms, source, None], shares[terms]) - if_unused[row]
+                    found[:, :source] *= ~is_used[terms, :source]
+                    sums[row] += found.sum(axis=0)
             rows, others = np.nonzero(block[:, None] != np.arange(count))
-            yield self._findings("pair", block[rows], self.sources.take(others), sums[rows, others])
+            earlier, later = np.minimum(block[rows], others), np.maximum(block[rows], others)
+            yield self._findings("pair", earlier, self.sources.take(later), sums[rows, others])
 
     def leading_terms(self) -> pa.RecordBatch:
         """Those of these terms in which each source most exceeds its language."""
         overall = np.zeros(len(self.terms), np.int64)
         np.add.at(overall, self.term_of, self.counts)
-        own = self._shares(self.counts, self.totals[self.source_of])
-        usual = self._shares(overall[self.term_of], self.totals.sum())
+        own, usual = self.shares, self._shares(overall[self.term_of], self.totals.sum())
         values, cells = _difference(own, usual), np.flatnonzero(own > usual)
 
         cells = cells[np.lexsort((self.term_of[cells], -values[cells], self.source_of[cells]))]
@@ -287,15 +303,18 @@ class _Profiles:
         terms = self.terms.take(self.term_of[cells])
         return self._findings("term", self.source_of[cells], terms, values[cells])
 
-    def _dense_shares(self, first_term: int, end_term: int) -> np.ndarray:
+    def _dense_shares(self, first_term: int, end_term: int) -> tuple[np.ndarray, np.ndarray]:
+        """By term and source: the share, and whether the source uses the term."""
         cells = slice(*np.searchsorted(self.term_of, [first_term, end_term]))
-        counts = np.zeros((len(self.sources), end_term - first_term), np.int64)
-        counts[self.source_of[cells], self.term_of[cells] - first_term] = self.counts[cells]
-        return self._shares(counts, self.totals[:, None])
+        used = self.term_of[cells] - first_term, self.source_of[cells]
+        shares = np.tile(self.unused_shares, (end_term - first_term, 1))
+        is_used = np.zeros(shares.shape, bool)
+        shares[used], is_used[used] = self.shares[cells], True
+        return shares, is_used
 
     def _shares(self, counts: np.ndarray, totals: np.ndarray | int) -> np.ndarray:
         smoothing = self.audit.smoothing
-        return 1 + billionths(counts + smoothing, totals + smoothing * self.n_terms)
+        return 1 + billionths(counts + smoothing, np.maximum(totals + smoothing * self.n_terms, 1))
 
     def _findings(
         self, part: str, sources: np.ndarray, items: pa.Array, values: np.ndarray

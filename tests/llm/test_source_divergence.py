@@ -76,6 +76,13 @@ def test_random_texts_are_audited_as_by_plain_counters(spark, audit, settings):
         assert audited(spark, rows, audit) == expected
 
 
+def test_many_sources_that_each_use_few_of_the_terms(spark):
+    pick, terms = random.Random(2), [a + b for a in "abcdefghij" for b in "klmnopqrst"]
+    rows = [("en", f"site {at % 40}", " ".join(pick.choices(terms, k=at % 8))) for at in range(120)]
+    audit = Audit(min_documents=2, entries_at_once=500)
+    assert audited(spark, rows, audit) == brute_force(rows, audit)
+
+
 def test_odd_texts_repeated_rows_and_sources_without_terms(spark):
     rows = [("odd", f"source {at % 3}", text) for at, text in enumerate(ODD_TEXTS)] * 2
     rows += [("odd", "mute", "12 34"), ("odd", "long", "x y " * 700_000), ("one", "only", "x")]
