@@ -9,6 +9,7 @@ from flowlytics.functions.text import is_filled
 from flowlytics.operators.skew import join_lookup
 from flowlytics.session import run_together
 from flowlytics.sinks.files import replace_parquet
+from flowlytics.sinks.step_log import StepLog
 from flowlytics.sources.tables import read_download, read_later_contacts, read_table
 from flowlytics.storage import is_same_place, materialize, output_folder
 
@@ -56,6 +57,29 @@ def purge_deleted_contacts(
     return replace_parquet(named_receipt, f"{folder}/purge_receipt.parquet")
 
 
+def purge_step_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, download: str | None = None
+) -> DataFrame:
+    """Take the steps of deleted contacts out of the step log, and keep them out of later loads.
+
+    The log is in ``out_dir``, by default in ``data_dir``, and contacts count as deleted as in
+    ``purge_deleted_contacts``. The log is compacted on the way, and ``refresh_changed_days`` then
+    rewrites the days that lost runs. The old files stay in ``_retired`` for their owner to destroy.
+
+    Returns for each day that the log had its ``steps_erased``, and its ``steps_left`` as read back.
+    """
+    later = read_later_contacts(spark, data_dir, download)
+    deleted = read_download(spark, data_dir).join(later, "uuid", "anti")
+    log = StepLog(spark, out_dir or data_dir)
+    days = materialize(log.rows_per_day().drop("count"))
+    erased = log.erase(deleted.select(F.col("uuid").alias("contact_uuid")))
+    return (
+        days.join(erased.withColumnRenamed("count", "steps_erased"), days.columns, "left")
+        .join(log.rows_per_day().withColumnRenamed("count", "steps_left"), days.columns, "left")
+        .fillna(0)
+    )
+
+
 def _urns(contacts: DataFrame) -> DataFrame:
     held = contacts.select(F.explode("urns").alias("subject"))
     return held.where(is_filled("subject")).distinct()
