@@ -78,7 +78,7 @@ def test_random_texts_are_audited_as_by_plain_counters(spark, audit, settings):
 
 def test_many_sources_that_each_use_few_of_the_terms(spark):
     pick, terms = random.Random(2), [a + b for a in "abcdefghij" for b in "klmnopqrst"]
-    rows = [("en", f"site {at % 40}", " ".join(pick.choices(terms, k=at % 8))) for at in range(120)]
+    rows = [("en", f"s{at % 40}", " ".join(pick.choices(terms, k=at % 8))) for at in range(120)]
     audit = Audit(min_documents=2, entries_at_once=500)
     assert audited(spark, rows, audit) == brute_force(rows, audit)
 
