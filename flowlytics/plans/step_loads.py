@@ -105,7 +105,8 @@ def compact_step_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
     by running it again. Returns all stored steps, each with the rows that its day had before.
     """
     log = StepLog(spark, out_dir or data_dir)
-    before = materialize(log.rows_per_day().withColumnRenamed("count", "day_rows_before"))
+    # A row per day, which Spark would take to be as large as the steps that were counted.
+    before = F.broadcast(materialize(log.rows_per_day().toDF("modified_date", "day_rows_before")))
     logger.info("Compacted %d days.", len(log.compact()))
     steps = log.all_versions()
     return join_lookup(steps, before, ["modified_date"]).select(*steps.columns, "day_rows_before")

@@ -13,7 +13,10 @@ from flowlytics.operators import screening
 from flowlytics.operators.versions import first_in_place, first_per_key
 from flowlytics.plain_sql import plain_sql
 from flowlytics.plans.changed_days import refresh_changed_days
+from flowlytics.plans.step_loads import compact_step_log
 from flowlytics.session import temporary_settings
+from flowlytics.sources.schemas import STEP
+from flowlytics.streaming.runs import ingest_runs
 from tests.support import (
     at,
     contact,
@@ -102,3 +105,11 @@ def test_a_refresh_by_day_shuffles_runs_and_messages_once_each(spark, wide_dir,
     for name in ("flow_runs", "messages"):
         Path(wide_dir, f"{name}.parquet").touch()
     assert shuffled(spark, partial(refresh_changed_days, spark, wide_dir, str(out)))[1] == []
+
+
+def test_a_compaction_shuffles_the_steps_once_and_stores_them_compressed(spark, wide_dir, out):
+    ingest_runs(spark, wide_dir, str(out))
+    tables, steps = shuffled(spark, lambda: compact_step_log(spark, str(out)).select(*STEP.names))
+    assert tables < 1.4
+    assert sum(map(size_of, out.glob("step_log/*/*/*.parquet"))) < 0.7 * TABLE_BYTES
+    assert steps == rows_of(run_sql(wide_dir, plain_sql("run_steps")))
