@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowlytics.functions.arrays import count_of
 from flowlytics.operators.flatten import flat_columns, flatten, select_wide
 from flowlytics.operators.flatten_json import flatten_pages
-from flowlytics.operators.versions import first_per_key
+from flowlytics.operators.versions import first_in_place
 from flowlytics.sinks.files import replace_csv, replace_parquet, safe_name
 from flowlytics.sinks.step_log import StepLog
 from flowlytics.sources.pages import (
@@ -120,7 +120,7 @@ def merge_contact_pages(
 
 def last_landed(records: DataFrame, keys: Sequence[str], *first: Column) -> DataFrame:
     """Per key, the record that landed last among those ``first`` in order. No page is earliest."""
-    return first_per_key(records, keys, *first, F.desc("page_id"), F.desc("position"))
+    return first_in_place(records, keys, *first, F.desc("page_id"), F.desc("position"))
 
 
 def newest_contacts(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from flowlytics.operators.versions import distinct_versions
 from flowlytics.plans import entity_exports
 from flowlytics.plans.entity_exports import failures_in_groups, flat_messages, write_contacts
 from flowlytics.plans.page_loads import last_landed, newest_contacts
-from flowlytics.session import run_together
+from flowlytics.session import run_together, shuffle_partitions
 from flowlytics.sinks.batch_tables import BatchTable
 from flowlytics.sinks.files import read_csv, replace_csv
 from flowlytics.sinks.step_log import StepLog
@@ -202,7 +202,11 @@ def _loaded(spark: SparkSession, folder: str, endpoint: str) -> BatchTable:
 
 def _records(written: DataFrame, key: str, state: Column, sources: DataFrame) -> DataFrame:
     """Per dataset and record: the page that ``sources`` has for it, and its rows as ``written``."""
-    counted = written.groupBy("dataset", key, "contact_uuid", state.alias("state")).count()
+    described = written.select("dataset", key, "contact_uuid", state.alias("state"))
+    # One shuffle by key serves both the count and the join. These rows compress so well that Spark
+    # would merge them into too few tasks, so their number is given.
+    by_key = described.repartition(shuffle_partitions(written.sparkSession), key)
+    counted = by_key.groupBy(*described.columns).count()
     return counted.join(sources.select(key, "page_id"), key, "left").select(
         "dataset",
         F.col(key).cast("string").alias("record_key"),

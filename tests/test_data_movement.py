@@ -13,6 +13,7 @@ from flowlytics.operators import screening
 from flowlytics.operators.versions import first_in_place, first_per_key
 from flowlytics.plain_sql import plain_sql
 from flowlytics.plans.changed_days import refresh_changed_days
+from flowlytics.plans.refresh import refresh_from_pages
 from flowlytics.plans.step_loads import compact_step_log
 from flowlytics.session import temporary_settings
 from flowlytics.sources.schemas import STEP
@@ -113,3 +114,11 @@ def test_a_compaction_shuffles_the_steps_once_and_stores_them_compressed(spark,
     assert tables < 1.4
     assert sum(map(size_of, out.glob("step_log/*/*/*.parquet"))) < 0.7 * TABLE_BYTES
     assert steps == rows_of(run_sql(wide_dir, plain_sql("run_steps")))
+
+
+def test_a_refresh_from_pages_shuffles_the_runs_once_and_no_single_message(spark, wide_dir, out):
+    tables, records = shuffled(spark, partial(refresh_from_pages, spark, wide_dir, str(out)))
+    assert tables < 1.7
+    for dataset in ("runs", "messages"):
+        counts = sorted((int(row[1]), row[-1]) for row in records if row[0] == dataset)
+        assert counts == [(id, 1) for id in range(PEOPLE)]
