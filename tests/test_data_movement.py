@@ -13,9 +13,11 @@ from flowlytics.operators import screening
 from flowlytics.operators.versions import first_in_place, first_per_key
 from flowlytics.plain_sql import plain_sql
 from flowlytics.plans.changed_days import refresh_changed_days
+from flowlytics.plans.purge import purge_step_log
 from flowlytics.plans.refresh import refresh_from_pages
 from flowlytics.plans.step_loads import compact_step_log
 from flowlytics.session import temporary_settings
+from flowlytics.sinks.step_log import StepLog
 from flowlytics.sources.schemas import STEP
 from flowlytics.streaming.runs import ingest_runs
 from tests.support import (
@@ -122,3 +124,12 @@ def test_a_refresh_from_pages_shuffles_the_runs_once_and_no_single_message(spark
     for dataset in ("runs", "messages"):
         counts = sorted((int(row[1]), row[-1]) for row in records if row[0] == dataset)
         assert counts == [(id, 1) for id in range(PEOPLE)]
+
+
+def test_an_erasure_shuffles_the_kept_steps_once(spark, wide_dir, out):
+    ingest_runs(spark, wide_dir, str(out))
+    tables, days = shuffled(spark, partial(purge_step_log, spark, wide_dir, str(out)))
+    assert tables < 1.5
+    assert sum(erased for _, erased, _ in days) == PEOPLE // 100
+    kept = [(id,) for id in range(PEOPLE) if id % 100 != 2]
+    assert rows_of(StepLog(spark, str(out)).all_versions(), "id") == kept
