@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlytics.functions.text import is_filled
-from flowlytics.operators.skew import join_lookup
+from flowlytics.operators.screening import with_keys, without_keys
 from flowlytics.session import run_together
 from flowlytics.sinks.files import replace_parquet
 from flowlytics.sinks.step_log import StepLog
@@ -39,9 +39,9 @@ def purge_deleted_contacts(
     def purge(table: str, subject: str, erased: DataFrame) -> DataFrame:
         rows = read_table(spark, data_dir, table)
         named = rows.withColumn("subject", F.col(subject))
-        kept = join_lookup(named, erased, ["subject"], "anti").select(*rows.columns)
+        kept = without_keys(named, erased, ["subject"]).select(*rows.columns)
         written = replace_parquet(kept, f"{folder}/{table}.parquet")
-        counts = named.groupBy("subject").count().join(erased, "subject", "semi")
+        counts = with_keys(named, erased, ["subject"]).groupBy("subject").count()
         return counts.select(F.lit(table), "subject", F.lit("erased"), "count").union(
             written.select(F.lit(table), F.lit(None), F.lit("kept"), F.count("*"))
         )

@@ -13,7 +13,7 @@ from flowlytics.operators import screening
 from flowlytics.operators.versions import first_in_place, first_per_key
 from flowlytics.plain_sql import plain_sql
 from flowlytics.plans.changed_days import refresh_changed_days
-from flowlytics.plans.purge import purge_step_log
+from flowlytics.plans.purge import purge_deleted_contacts, purge_step_log
 from flowlytics.plans.refresh import refresh_from_pages
 from flowlytics.plans.step_loads import compact_step_log
 from flowlytics.session import temporary_settings
@@ -133,3 +133,12 @@ def test_an_erasure_shuffles_the_kept_steps_once(spark, wide_dir, out):
     assert sum(erased for _, erased, _ in days) == PEOPLE // 100
     kept = [(id,) for id in range(PEOPLE) if id % 100 != 2]
     assert rows_of(StepLog(spark, str(out)).all_versions(), "id") == kept
+
+
+def test_a_purge_does_not_shuffle_the_rows_that_it_keeps(spark, wide_dir, out):
+    tables, receipt = shuffled(spark, partial(purge_deleted_contacts, spark, wide_dir, str(out)))
+    assert tables < 0.3
+    for name in ("flow_runs", "messages"):
+        erased = sorted((name, uuid(id), "erased", 1) for id in range(2, PEOPLE, 100))
+        kept = run_sql(wide_dir, f"SELECT id FROM {name}").num_rows - len(erased)
+        assert [row for row in receipt if row[0] == name] == [(name, None, "kept", kept), *erased]
