@@ -142,3 +142,9 @@ def test_a_purge_does_not_shuffle_the_rows_that_it_keeps(spark, wide_dir, out):
         erased = sorted((name, uuid(id), "erased", 1) for id in range(2, PEOPLE, 100))
         kept = run_sql(wide_dir, f"SELECT id FROM {name}").num_rows - len(erased)
         assert [row for row in receipt if row[0] == name] == [(name, None, "kept", kept), *erased]
+
+
+def test_an_ingest_shuffles_the_runs_once_and_not_the_current_steps(spark, wide_dir, out):
+    tables, steps = shuffled(spark, partial(ingest_runs, spark, wide_dir, str(out)))
+    assert tables < 1.4
+    assert steps == rows_of(run_sql(wide_dir, plain_sql("run_steps")))
