@@ -31,16 +31,17 @@ def first_in_place(rows: DataFrame, keys: Sequence[str], *order: Column | str) -
     return single.unionByName(first_per_key(suspects, keys, *order))
 
 
-def latest_runs(runs: DataFrame, *columns: Column | str) -> DataFrame:
+def latest_runs(runs: DataFrame, *columns: Column | str, in_place: bool = False) -> DataFrame:
     """Each run's latest version, once.
 
     Name the ``columns`` that are needed to have them computed before the shuffle, which then
     carries only those, ``id`` and ``modified_on``. ``flow_uuid`` and ``contact_uuid`` may be named.
+    With ``in_place``, runs that have one row aren't shuffled. That pays unless a window follows.
     """
     if columns:
         uuids = {"flow_uuid": F.col("flow.uuid"), "contact_uuid": F.col("contact.uuid")}
         runs = runs.withColumns(uuids).select("id", "modified_on", *columns)
-    return first_per_key(runs, ["id"], F.desc("modified_on"))
+    return (first_in_place if in_place else first_per_key)(runs, ["id"], F.desc("modified_on"))
 
 
 def latest_runs_of_flow(runs: DataFrame, flow_uuid: str | None) -> DataFrame:

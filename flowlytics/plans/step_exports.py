@@ -10,6 +10,7 @@ from flowlytics.functions.dates import in_time_range
 from flowlytics.operators.definitions import action_nodes
 from flowlytics.operators.lookups import STORED_ONLY, find_flow
 from flowlytics.operators.ordering import number_rows
+from flowlytics.operators.skew import is_small
 from flowlytics.operators.steps import (
     FREE_TEXT_COLUMNS,
     expand_steps,
@@ -77,7 +78,7 @@ def export_timed_steps(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Replaces ``timed_steps.csv``, which has the columns of ``steps.csv`` and the two durations.
     """
-    runs, definitions = _runs_and_definitions(spark, data_dir)
+    runs, definitions = _runs_and_definitions(spark, data_dir, in_place=False)
     timed = with_durations(ordered_steps(runs, definitions))
     steps = with_prompts(timed, action_nodes(definitions), "step_time", "run_time")
     return replace_csv(steps, f"{output_folder(spark, out_dir)}/timed_steps.csv")
@@ -125,9 +126,16 @@ def sort_by_time(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Replaces ``steps_by_time.csv``, whose files hold the untimed steps first when read by name.
     """
-    steps = expand_steps(*_runs_and_definitions(spark, data_dir))
-    numbered = number_rows(steps, [], ["time", "id", "node"], "place")
-    replace_csv(numbered.drop("place"), f"{output_folder(spark, out_dir)}/steps_by_time.csv")
+    runs, definitions = _runs_and_definitions(spark, data_dir)
+    nodes, order = action_nodes(definitions), ["time", "id", "node"]
+    if is_small(nodes):
+        # A broadcast join keeps the order, so the prompts needn't go through the sort.
+        numbered = number_rows(ordered_steps(runs, definitions), [], order, "place")
+        steps = with_prompts(numbered, F.broadcast(nodes))
+    else:
+        numbered = number_rows(expand_steps(runs, definitions), [], order, "place")
+        steps = numbered.drop("place")
+    replace_csv(steps, f"{output_folder(spark, out_dir)}/steps_by_time.csv")
 
     is_untimed = F.col("time").isNull()
     untimed, timed = numbered.agg(F.count_if(is_untimed), F.count("time")).first()
@@ -143,7 +151,7 @@ def sort_by_time(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def step_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every step the seconds until the next one and the seconds that its whole run took."""
-    steps = ordered_steps(*_runs_and_definitions(spark, data_dir))
+    steps = ordered_steps(*_runs_and_definitions(spark, data_dir, in_place=False))
     return with_durations(steps).select("id", "node", "order", "time", "step_time", "run_time")
 
 
@@ -152,6 +160,8 @@ def flow_nodes(spark: SparkSession, data_dir: str, *, language: str = LANGUAGE)
     return action_nodes(read_table(spark, data_dir, "flow_definitions"), language)
 
 
-def _runs_and_definitions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    runs = latest_runs(read_table(spark, data_dir, "flow_runs"))
+def _runs_and_definitions(
+    spark: SparkSession, data_dir: str, in_place: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    runs = latest_runs(read_table(spark, data_dir, "flow_runs"), in_place=in_place)
     return runs, read_table(spark, data_dir, "flow_definitions")

@@ -15,6 +15,7 @@ from flowlytics.plain_sql import plain_sql
 from flowlytics.plans.changed_days import refresh_changed_days
 from flowlytics.plans.purge import purge_deleted_contacts, purge_step_log
 from flowlytics.plans.refresh import refresh_from_pages
+from flowlytics.plans.step_exports import sort_by_time
 from flowlytics.plans.step_loads import compact_step_log
 from flowlytics.session import temporary_settings
 from flowlytics.sinks.step_log import StepLog
@@ -148,3 +149,18 @@ def test_an_ingest_shuffles_the_runs_once_and_not_the_current_steps(spark, wide_
     tables, steps = shuffled(spark, partial(ingest_runs, spark, wide_dir, str(out)))
     assert tables < 1.4
     assert steps == rows_of(run_sql(wide_dir, plain_sql("run_steps")))
+
+
+def test_a_sort_by_time_is_the_only_shuffle_of_the_steps(spark, wide_dir, out):
+    tables, places = shuffled(spark, partial(sort_by_time, spark, wide_dir, str(out)))
+    assert tables < 1.4
+    assert places == rows_of(run_sql(wide_dir, plain_sql("sort_by_time")))
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_sorted_steps_get_their_prompts_with_or_without_broadcasts(spark, wide_dir, out, threshold):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        sort_by_time(spark, wide_dir, str(out))
+    written = csv_records(out / "steps_by_time.csv")
+    assert list(written[0]) == STEP.names and {step["text"] for step in written} == {"hola"}
+    assert [int(step["id"]) for step in written] == list(range(PEOPLE))
