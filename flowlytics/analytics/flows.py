@@ -92,12 +92,12 @@ def flow_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def transitions(versions: DataFrame) -> DataFrame:
     """Per flow and pair of consecutive nodes: the moves, their share and their mean duration."""
     counts = (
-        moves_between_visits(latest_runs(versions, "flow_uuid", "path"))
+        moves_between_visits(latest_runs(versions, "flow_uuid", "path"), mark_repeats=True)
         .dropna(subset=["from_node", "to_node"])
         .groupBy("flow_uuid", "from_node", "to_node")
         .agg(
             F.count("*").alias("moves"),
-            F.count_distinct("id").alias("runs"),
+            F.count_if(~F.col("is_repeat")).alias("runs"),
             F.avg("micros").alias("micros"),
         )
     )

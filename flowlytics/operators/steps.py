@@ -114,17 +114,34 @@ def with_prompts(steps: DataFrame, nodes: DataFrame, *more_columns: str) -> Data
     )
 
 
-def moves_between_visits(runs: DataFrame) -> DataFrame:
+def moves_between_visits(runs: DataFrame, mark_repeats: bool = False) -> DataFrame:
     """One row per run and visit, with ``from_node``, the next ``to_node`` and the ``micros`` to it.
 
     ``micros`` is null after the last visit, where a time is unknown and where the clock went back.
+    ``mark_repeats`` adds ``is_repeat``, which is false on just one of a run's moves between the
+    same nodes. Runs can then be counted without remembering their ids.
     """
-    micros = micros_between("this.time", "following.time")
-    return runs.select("*", F.inline(with_following(F.col("path")))).select(
-        *(name for name in runs.columns if name != "path"),
-        F.col("this.node").alias("from_node"),
-        F.col("following.node").alias("to_node"),
-        F.when(micros >= 0, micros).alias("micros"),
+
+    def move(visits: Column) -> Column:
+        micros = micros_between(visits["this"]["time"], visits["following"]["time"])
+        return F.struct(
+            visits["this"]["node"].alias("from_node"),
+            visits["following"]["node"].alias("to_node"),
+            F.when(micros >= 0, micros).alias("micros"),
+        )
+
+    def is_same(node: str) -> Column:
+        return F.col(f"this.{node}").eqNullSafe(F.col(f"following.{node}"))
+
+    others = [name for name in runs.columns if name != "path"]
+    moves = F.transform(with_following(F.col("path")), move)
+    if not mark_repeats:
+        return runs.select(*others, F.inline(moves))
+    is_repeat = F.isnotnull("following") & is_same("from_node") & is_same("to_node")
+    return (
+        runs.select(*others, F.sort_array(moves).alias("moves"))
+        .select(*others, F.inline(with_following(F.col("moves"))))
+        .select(*others, "this.*", is_repeat.alias("is_repeat"))
     )
 
 

@@ -3,12 +3,14 @@
 All people are made up, and their names and texts are random digits, which no shuffle can compress.
 """
 
+import re
 from functools import partial
 from pathlib import Path
 from random import Random
 
 import pytest
 
+from flowlytics.analytics.flows import transitions
 from flowlytics.operators import screening
 from flowlytics.operators.versions import first_in_place, first_per_key
 from flowlytics.plain_sql import plain_sql
@@ -26,6 +28,7 @@ from tests.support import (
     contact,
     csv_records,
     definition,
+    frame,
     land,
     message,
     rows_of,
@@ -164,3 +167,15 @@ def test_sorted_steps_get_their_prompts_with_or_without_broadcasts(spark, wide_d
     written = csv_records(out / "steps_by_time.csv")
     assert list(written[0]) == STEP.names and {step["text"] for step in written} == {"hola"}
     assert [int(step["id"]) for step in written] == list(range(PEOPLE))
+
+
+def test_transitions_count_their_runs_without_a_group_per_run(spark, capsys):
+    runs = [run(1, "ABABAAA"), run(2, "AB"), run(3), run(4, "A"), run(5) | {"path": None}]
+    counted = transitions(frame(spark, "flow_runs", runs))
+    counted.explain()
+    assert not re.search(r"keys=\[[^]]*\bid#", capsys.readouterr().out)
+    assert rows_of(counted, "from_node", "to_node", "moves", "runs") == [
+        ("A", "A", 2, 1),
+        ("A", "B", 3, 2),
+        ("B", "A", 2, 1),
+    ]
