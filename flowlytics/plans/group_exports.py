@@ -14,7 +14,7 @@ from flowlytics.operators.membership import group_names
 from flowlytics.operators.skew import join_salted
 from flowlytics.plans.entity_exports import scrubbed_once
 from flowlytics.programme import LONGEST_COLUMN_NAME
-from flowlytics.sinks.files import part_name, part_names, replace_csv_parts
+from flowlytics.sinks.files import part_name, part_names, replace_csv_parts, short_splits
 from flowlytics.sources.schemas import FLAT_MESSAGE
 from flowlytics.sources.tables import read_table
 from flowlytics.storage import list_folder, materialize, output_folder
@@ -25,6 +25,9 @@ SENT_MESSAGES = {"direction": ["out"], "status": ["sent", "delivered"]}
 
 _FOLDER = "group"
 
+# A group with this share of all memberships fills a file in every task, and isn't gathered first.
+_LARGE_SHARE = 0.02
+
 
 def export_by_group(
     spark: SparkSession,
@@ -57,15 +60,21 @@ def export_by_group(
 
     cells = flat_columns(contacts, as_text=True, longest_name=LONGEST_COLUMN_NAME)
     part = part_name("group_name").alias(_FOLDER)
-    wide = select_wide(members, cells | {_FOLDER: part})
-    by_group = joined.dropna(subset="id").select(*exported.columns, part)
+    is_large = F.col("group_name").isin(_large_groups(members))
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        return rows.where(is_large).union(rows.where(~is_large).hint("rebalance", "group_name"))
+
+    wide = select_wide(gathered(members), cells | {_FOLDER: part})
+    by_group = gathered(joined.dropna(subset="id")).select(*exported.columns, part)
 
     # A group that has no members or no messages left keeps a folder with only a header.
     members_path = f"{folder}/group_contacts"
     named = part_names(spark, groups) if groups else None
-    replace_csv_parts(wide, members_path, _FOLDER, named or _folders(spark, members_path))
-    with_members = named or _folders(spark, members_path)
-    replace_csv_parts(by_group, f"{folder}/group_messages", _FOLDER, with_members)
+    with short_splits(spark):
+        for rows, path in ((wide, members_path), (by_group, f"{folder}/group_messages")):
+            replaced = named or _folders(spark, members_path)
+            replace_csv_parts(rows, path, _FOLDER, replaced, is_gathered=True)
     return joined.select(*phones.columns, *exported.drop("contact_uuid", "contact_name").columns)
 
 
@@ -76,6 +85,13 @@ def export_sent_by_group(
     return export_by_group(spark, data_dir, out_dir, after=STUDY_YEAR_START, where=SENT_MESSAGES)
 
 
+def _large_groups(members: DataFrame) -> list[str]:
+    """Fetches the names of the large groups, of which there can be fifty at most."""
+    sizes = members.groupBy("group_name").count()
+    large = sizes.where(F.col("count") >= _LARGE_SHARE * members.count())
+    return [row["group_name"] for row in large.collect()]
+
+
 def _folders(spark: SparkSession, path: str) -> list[str]:
     names = list_folder(spark, path)
     return [name.removeprefix(f"{_FOLDER}=") for name in names if name.startswith(f"{_FOLDER}=")]

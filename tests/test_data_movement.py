@@ -15,6 +15,7 @@ from flowlytics.operators import screening
 from flowlytics.operators.versions import first_in_place, first_per_key
 from flowlytics.plain_sql import plain_sql
 from flowlytics.plans.changed_days import refresh_changed_days
+from flowlytics.plans.group_exports import export_by_group
 from flowlytics.plans.purge import purge_deleted_contacts, purge_step_log
 from flowlytics.plans.refresh import refresh_from_pages
 from flowlytics.plans.step_exports import sort_by_time
@@ -179,3 +180,13 @@ def test_transitions_count_their_runs_without_a_group_per_run(spark, capsys):
         ("A", "B", 3, 2),
         ("B", "A", 2, 1),
     ]
+
+
+def test_messages_are_not_shuffled_again_for_each_large_group(spark, wide_dir, out):
+    tables, rows = shuffled(spark, partial(export_by_group, spark, wide_dir, str(out)))
+    assert tables < 1.4 and len(rows) == 2 * PEOPLE
+    for group, people in {"ALL": range(PEOPLE), "T1": range(1, PEOPLE), "T2": [0]}.items():
+        messages = csv_records(out / "group_messages" / f"group={group}")
+        members = csv_records(out / "group_contacts" / f"group={group}")
+        assert sorted(int(one["id"]) for one in messages) == list(people)
+        assert sorted(one["uuid"] for one in members) == sorted(map(uuid, people))
