@@ -70,7 +70,7 @@ def wide_dir(tmp_path_factory):
     )
 
 
-def shuffled(spark, job) -> tuple[float, list[tuple]]:
+def shuffled(spark, job, threshold: str = "10k") -> tuple[float, list[tuple]]:
     """The bytes that a job shuffles, in units of one wide table, and its rows."""
     disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 
@@ -78,7 +78,7 @@ def shuffled(spark, job) -> tuple[float, list[tuple]]:
         return {file for top in disk.localDirsString() for file in Path(top).glob("*/*.data")}
 
     before = files()
-    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         rows = rows_of(job())
     return sum(map(size_of, files() - before)) / TABLE_BYTES, rows
 
@@ -141,7 +141,8 @@ def test_an_erasure_shuffles_the_kept_steps_once(spark, wide_dir, out):
 
 
 def test_a_purge_does_not_shuffle_the_rows_that_it_keeps(spark, wide_dir, out):
-    tables, receipt = shuffled(spark, partial(purge_deleted_contacts, spark, wide_dir, str(out)))
+    purge = partial(purge_deleted_contacts, spark, wide_dir, str(out))
+    tables, receipt = shuffled(spark, purge, threshold="-1")
     assert tables < 0.3
     for name in ("flow_runs", "messages"):
         erased = sorted((name, uuid(id), "erased", 1) for id in range(2, PEOPLE, 100))
